@@ -67,10 +67,11 @@ def frequent_values(rows: DataFrame, column: str, one_in: int = 1000) -> DataFra
             F.count("*").alias("rows"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for no input, where a global aggregate would fail.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"), F.sum("rows").alias("rows")
     )
-    leaders = F.when(F.col("rows") > 0, F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in)))
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     return (
         merged.select("rows", F.inline(leaders))
         .where(F.col("count") * one_in >= F.col("rows"))

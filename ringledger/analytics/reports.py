@@ -13,17 +13,18 @@ from ringledger.operators.ordering import ranked
 from ringledger.schema import OUTCOMES
 
 _KEYS = ("language", "call_hour", "duration_bucket", "call_date", "agent_id")
-_COUNTS = ("total_calls", *OUTCOMES, "promises", "promised", "promised_oversized")
+_AMOUNTS = ("promises", "promised", "promised_oversized")
 
 
 def tally(calls: DataFrame) -> DataFrame:
     """What each stored call contributes to the reports."""
-    exact, oversized = split_amount(observed_amount())
+    amount = observed_amount()
+    exact, oversized = split_amount(amount)
     return calls.select(
         *_KEYS,
         F.lit(1).alias("total_calls"),
         *(has_outcome(outcome).cast("int").alias(outcome) for outcome in OUTCOMES),
-        observed_amount().isNotNull().cast("int").alias("promises"),
+        amount.isNotNull().cast("int").alias("promises"),
         exact.alias("promised"),
         oversized.alias("promised_oversized"),
     )
@@ -32,16 +33,16 @@ def tally(calls: DataFrame) -> DataFrame:
 def condense(tallies: DataFrame) -> DataFrame:
     """Add tallies up once by agent and once by the other keys, which have few combinations."""
     few_values = [key for key in _KEYS if key != "agent_id"]
-    return tallies.groupingSets([few_values, ["agent_id"]], *_KEYS).agg(*sums(*_COUNTS))
+    return tallies.groupingSets([few_values, ["agent_id"]], *_KEYS).agg(*sums("total_calls", *OUTCOMES, *_AMOUNTS))
 
 
-def _totals_by(tallies: DataFrame, key: str) -> DataFrame:
-    return tallies.where(F.col(key).isNotNull()).groupBy(key).agg(*sums(*_COUNTS))
+def _totals_by(tallies: DataFrame, key: str, *counts: str) -> DataFrame:
+    return tallies.where(F.col(key).isNotNull()).groupBy(key).agg(*sums("total_calls", *counts))
 
 
 def connect_rate_by_language(tallies: DataFrame) -> DataFrame:
     """The share of calls that connect in each language, best first."""
-    rates = _totals_by(tallies, "language").select(
+    rates = _totals_by(tallies, "language", "connected").select(
         "language",
         "total_calls",
         F.col("connected").alias("connected_calls"),
@@ -52,7 +53,7 @@ def connect_rate_by_language(tallies: DataFrame) -> DataFrame:
 
 def callback_rate_by_hour(tallies: DataFrame, hours: int = 5) -> DataFrame:
     """The local hours in which the largest share of calls ends with a request to call back."""
-    rates = _totals_by(tallies, "call_hour").select(
+    rates = _totals_by(tallies, "call_hour", "callback_requested").select(
         "call_hour",
         "total_calls",
         F.col("callback_requested").alias("callbacks"),
@@ -63,7 +64,7 @@ def callback_rate_by_hour(tallies: DataFrame, hours: int = 5) -> DataFrame:
 
 def duration_bucket_analysis(tallies: DataFrame) -> DataFrame:
     """Each duration bucket's share of calls and the mean of the amounts really promised in it."""
-    totals = _totals_by(tallies, "duration_bucket")
+    totals = _totals_by(tallies, "duration_bucket", *_AMOUNTS)
     all_calls = totals.select(F.sum("total_calls")).scalar()
     mean_amount = mean_to_the_cent(F.col("promised"), F.col("promised_oversized"), F.col("promises"))
     buckets = totals.select(
@@ -77,10 +78,9 @@ def duration_bucket_analysis(tallies: DataFrame) -> DataFrame:
 
 def top_agents(tallies: DataFrame, agents: int = 3) -> DataFrame:
     """The busiest agents, with their calls split by outcome."""
-    volumes = _totals_by(tallies, "agent_id").select("agent_id", "total_calls", *OUTCOMES)
-    return ranked(volumes, "total_calls", "agent_id").limit(agents)
+    return ranked(_totals_by(tallies, "agent_id", *OUTCOMES), "total_calls", "agent_id").limit(agents)
 
 
 def call_volume_by_date(tallies: DataFrame) -> DataFrame:
     """Calls and connected calls on each local date that has any, in date order."""
-    return _totals_by(tallies, "call_date").select("call_date", "total_calls", "connected").orderBy("call_date")
+    return _totals_by(tallies, "call_date", "connected").orderBy("call_date")

@@ -24,11 +24,12 @@ def _centres(customers: DataFrame, segments: int, seed: int) -> list[list[float]
     Most customers have few calls and thus the same shares as many others, so the clustering runs
     on the distinct shares, weighted by their customers.
     """
-    points = customers.groupBy(*_SHARES).count().select(array_to_vector(F.array(*_SHARES)).alias("features"), "count")
-    with cached(points):
-        if points.isEmpty():
-            return [[0.0] * len(_SHARES)]
-        model = KMeans(k=segments, seed=seed, weightCol="count", tol=0.005).fit(points)
+    with cached(customers.groupBy(*_SHARES).count()) as points:
+        first_points = points.select(*_SHARES).take(segments + 1)
+        if len(first_points) <= segments:
+            return sorted(map(list, first_points)) or [[0.0] * len(_SHARES)]
+        features = points.withColumn("features", array_to_vector(F.array(*_SHARES)))
+        model = KMeans(k=segments, seed=seed, weightCol="count", tol=0.005).fit(features)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 

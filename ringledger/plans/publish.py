@@ -1,7 +1,7 @@
 """Publish from the store: the five business reports, an analyst's own SQL, and full exports."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from ringledger.analytics import reports
 from ringledger.operators.enrichment import flags_as_integers, times_as_text, to_records
 from ringledger.operators.validation import ARRIVAL_ORDER
 from ringledger.plans.load import CALLS, LoadSummary, full_refresh
-from ringledger.schema import CALL_COLUMNS, CALLS_SCHEMA
-from ringledger.session import cached, concurrently, empty_table
+from ringledger.schema import CALL_COLUMNS, OUTCOMES
+from ringledger.session import cached, concurrently
 from ringledger.sources import exports
 from ringledger.sources.store import Store
 
@@ -23,16 +23,17 @@ REPORT_FILES = {
     "q4_top_agents": reports.top_agents,
     "q5_call_volume_by_date": reports.call_volume_by_date,
 }
+_MOST_MEASURES = 1 + len(OUTCOMES)
 
 
 def write_reports(tallies: DataFrame, output_folder: str) -> None:
     """Write the five reports from condensed tallies, each as one CSV file in place of the earlier one."""
+
+    def write(name: str) -> None:
+        exports.write_csv_file(REPORT_FILES[name](tallies), f"{output_folder}/{name}.csv")
+
     with cached(tallies):
-        writes = [
-            partial(exports.write_csv_file, report(tallies), f"{output_folder}/{name}.csv")
-            for name, report in REPORT_FILES.items()
-        ]
-        concurrently(tallies.sparkSession, *writes)
+        concurrently(tallies.sparkSession, *(partial(write, name) for name in REPORT_FILES))
 
 
 def publish_reports(store: Store, output_folder: str) -> None:
@@ -51,21 +52,21 @@ def refresh_and_publish(
 
 def read_reports(spark: SparkSession, output_folder: str) -> DataFrame:
     """All figures of the published reports in one table, for a dashboard or to compare two runs."""
-    no_tallies = reports.tally(empty_table(spark, CALLS_SCHEMA))
-
-    def lines_of(name: str) -> DataFrame:
-        measures = REPORT_FILES[name](no_tallies).columns[1:]
-        schema = ", ".join(["group_value string", *(f"{measure} double" for measure in measures)])
-        return exports.read_csv(spark, f"{output_folder}/{name}.csv", schema).select(
-            F.lit(name).alias("report"),
-            F.monotonically_increasing_id().alias("line"),
-            "group_value",
-            F.map_from_arrays(F.lit(measures), F.array(*measures)).alias("figures"),
-        )
-
-    lines = reduce(DataFrame.unionByName, map(lines_of, REPORT_FILES))
-    numbered = lines.withColumn("row_no", F.row_number().over(Window.partitionBy("report").orderBy("line")))
-    return numbered.select("report", "row_no", "group_value", F.explode("figures").alias("measure", "measure_value"))
+    cells = [f"cell_{at}" for at in range(_MOST_MEASURES)]
+    schema = ", ".join(f"{name} string" for name in ("group_value", *cells))
+    lines = exports.read_csv_lines(spark, [f"{output_folder}/{name}.csv" for name in REPORT_FILES], schema).select(
+        F.substring_index("_metadata.file_name", ".", 1).alias("report"),
+        F.monotonically_increasing_id().alias("line"),
+        "group_value",
+        F.array(*cells).alias("figure"),
+    )
+    in_file = Window.partitionBy("report").orderBy("line")
+    return (
+        lines.withColumns({"row_no": F.row_number().over(in_file) - 1, "measure": F.first("figure").over(in_file)})
+        .select("report", "row_no", "group_value", F.inline(F.arrays_zip("measure", "figure")))
+        .where((F.col("row_no") > 0) & F.col("measure").isNotNull())
+        .select("report", "row_no", "group_value", "measure", F.col("figure").cast("double").alias("measure_value"))
+    )
 
 
 def run_sql(store: Store, sql: str, output_folder: str, name: str) -> DataFrame:
@@ -78,7 +79,8 @@ def run_sql(store: Store, sql: str, output_folder: str, name: str) -> DataFrame:
         spark.conf.set(setting, store.spark.conf.get(setting))
     tables = Store(spark, store.location).snapshot()
     for table in tables.tables():
-        tables.read(table).createTempView(table)
+        # Spark would let SQL insert into a view of bare files, but not into a projection of them.
+        tables.read(table).select("*").createTempView(table)
     answer = spark.sql(sql)
     exports.export_csv(answer, f"{output_folder}/{name}")
     return answer

@@ -16,6 +16,11 @@ from ringledger.sources import files
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Noting the Python line behind every column costs ten calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and solvers run the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Stream state grows with agents and customers, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,9 +50,10 @@ def _without_exponents(rows: DataFrame) -> DataFrame:
         expanded = F.call_function("format_number", number, F.lit(_PLAIN_DECIMAL))
         return F.when(text.contains("E"), expanded).otherwise(text)
 
-    return rows.select(
-        *(plain(rows[at]).alias(name) if kind == "double" else rows[at] for at, (name, kind) in enumerate(rows.dtypes))
-    )
+    # Columns are addressed by position, as an analyst's names may repeat or hold any character.
+    numbered = rows.toDF(*(f"column_{at}" for at in range(len(rows.columns))))
+    doubles = {name: plain(F.col(name)) for name, kind in numbered.dtypes if kind == "double"}
+    return numbered.withColumns(doubles).toDF(*rows.columns)
 
 
 def _write_csv(rows: DataFrame, folder: str) -> None:
@@ -64,8 +65,9 @@ def write_csv_file(report: DataFrame, path: str) -> None:
     spark = report.sparkSession
     numbered = report.withColumn("_row", F.monotonically_increasing_id())
     with files.draft_folder(spark, files.qualified(spark, path).rpartition("/")[0]) as draft:
-        _write_csv(numbered.repartition(1).sortWithinPartitions("_row").drop("_row"), f"{draft}/rows")
-        files.publish(spark, files.only_match(spark, f"{draft}/rows/part-*"), path, replace=True)
+        _write_csv(numbered.coalesce(1).sortWithinPartitions("_row").drop("_row"), f"{draft}/rows")
+        (written,) = files.matching(spark, f"{draft}/rows/part-*")
+        files.publish(spark, written, path, replace=True)
 
 
 def export_csv(rows: DataFrame, folder: str) -> None:
@@ -74,10 +76,19 @@ def export_csv(rows: DataFrame, folder: str) -> None:
         _write_csv(rows, edition)
 
 
+def _csv_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
+    """Unless some other text stands for null, Spark reads a quoted empty text as null too."""
+    return spark.read.schema(schema).options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV written here. Unless another text stands for null, Spark reads "" as null too."""
-    reader = spark.read.schema(schema).options(**_CSV_DIALECT)
-    return reader.csv(path, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST")
+    """Read CSV that was written here back exactly."""
+    return _csv_reader(spark, schema).csv(path, mode="FAILFAST")
+
+
+def read_csv_lines(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:
+    """Read CSV files of different widths, headers included. Short lines are filled up with nulls."""
+    return _csv_reader(spark, schema).csv(paths, header=False)
 
 
 def export_json_lines(rows: DataFrame, folder: str) -> None:

@@ -27,11 +27,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def only_match(spark: SparkSession, pattern: str) -> str:
-    """The path of the one file that a glob pattern matches."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern matches."""
     file_system, location = _locate(spark, pattern)
-    (match,) = file_system.globStatus(location)
-    return match.getPath().toString()
+    return [match.getPath().toString() for match in file_system.globStatus(location) or ()]
 
 
 def input_files(rows: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def _as_deliveries(texts: DataFrame, folder: str) -> DataFrame:
 def empty_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The files of zero bytes in a folder. Spark lists them, but none of its readers gives a row for one."""
     sized = spark.read.options(**_WHOLE_FILES).format("binaryFile").load(folder)
-    listed = files.input_files(sized).select(*_file_columns(spark, folder, F.col("value")))
+    listed = files.input_files(sized).select(*_file_columns(spark, folder, F.col("uri")))
     scanned = sized.select(*_file_columns(spark, folder, F.col("_metadata.file_path")))
     return listed.join(scanned, "file_name", "left_anti").select(*FILE_COLUMNS, F.lit("").alias("body"))
 

@@ -49,7 +49,7 @@ class Snapshot:
 
     def paths(self, table: str) -> list[str]:
         """The folders and files that hold a table's rows."""
-        return list(self._tables[table]["paths"])
+        return [path if ":/" in path else f"{self.store.location}/{path}" for path in self._tables[table]["paths"]]
 
     def schema(self, table: str) -> StructType:
         """The columns of a table."""
@@ -88,13 +88,13 @@ class Update(Snapshot):
     def adopt(self, table: str, schema: StructType, path: str) -> None:
         """Add existing Parquet data to a table without copying it. The data is only ever read."""
         self.create(table, schema)
-        self._tables[table]["paths"].append(files.qualified(self.store.spark, path))
+        self._list(table, [*self.paths(table), files.qualified(self.store.spark, path)])
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it or adding columns as needed. Returns them as written."""
         self._admit_columns(table, rows.schema.toNullable())
         folder = self.store.write_rows(table, rows)
-        self._tables[table]["paths"].append(folder)
+        self._list(table, [*self.paths(table), folder])
         return self.read(table, [folder])
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
@@ -104,16 +104,21 @@ class Update(Snapshot):
 
     def substitute(self, match: Match, rows: DataFrame | None) -> None:
         """Put rows, or none, in the place of matched ones. Only the files that hold a match are rewritten."""
-        outdated = set(match.data_files)
-        remaining = []
-        for path in self.paths(match.table):
-            if any(f"{name}/".startswith(f"{path}/") for name in outdated):
-                remaining += sorted(set(map(_as_path, self.read(match.table, [path]).inputFiles())) - outdated)
-            else:
-                remaining.append(path)
-        self._tables[match.table]["paths"] = remaining
         kept = match.neighbours
-        self.append(match.table, kept if rows is None else kept.unionByName(rows, allowMissingColumns=True))
+        self.rewrite(match.table, match.data_files, kept if rows is None else kept.unionByName(rows))
+
+    def rewrite(self, table: str, data_files: Sequence[str], rows: DataFrame) -> None:
+        """Let rows stand in for some of a table's files. Folders without such a file stay listed whole."""
+        outdated = set(data_files)
+        affected = outdated | {name.rpartition("/")[0] for name in outdated}
+        whole = [path for path in self.paths(table) if path not in affected]
+        broken_up = self.read(table, [path for path in self.paths(table) if path in affected])
+        self._list(table, whole + sorted(set(map(_as_path, broken_up.inputFiles())) - outdated))
+        self.append(table, rows)
+
+    def _list(self, table: str, paths: Sequence[str]) -> None:
+        """Paths inside the store are listed relative to it, so that it can be copied or moved."""
+        self._tables[table]["paths"] = [path.removeprefix(f"{self.store.location}/") for path in paths]
 
     def _admit_columns(self, table: str, incoming: StructType) -> None:
         self.create(table, incoming)

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ringledger.plans.upkeep import merge_small_files
 from ringledger.sources.store import Store, Update
 
+# Every batch adds a few small files to each table. This often, they are merged.
+BATCHES_PER_COMPACTION = 25
+
 
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -39,5 +43,7 @@ def stream_into(
             with store.update() as update:
                 apply(update, batch)
                 update.stream_batches[name] = batch_no
+                if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+                    merge_small_files(update)
 
     return start(rows.writeStream.foreachBatch(apply_once), f"{store.location}/_checkpoints/{name}", every)
