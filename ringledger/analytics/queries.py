@@ -176,7 +176,8 @@ WITH days AS (
           FROM (SELECT DISTINCT language FROM stored_calls))
     LEFT JOIN stored_calls USING (language, call_date) GROUP BY ALL)
 SELECT *, avg(total_calls) OVER (w ROWS 6 PRECEDING) AS avg_calls_7d,
-    total_calls - lag(total_calls, 7) OVER w AS change_from_last_week, (sum(total_calls) OVER w)::BIGINT AS running_calls
+    total_calls - lag(total_calls, 7) OVER w AS change_from_last_week,
+    (sum(total_calls) OVER w)::BIGINT AS running_calls
 FROM days WINDOW w AS (PARTITION BY language ORDER BY call_date)
 """
 
@@ -200,7 +201,8 @@ def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DURATION_PERCENTILES_SQL = """
 SELECT language, call_outcome, n AS total_calls, seconds[(50 * n + 99) // 100] AS p50_seconds,
-    seconds[(90 * n + 99) // 100] AS p90_seconds, seconds[(99 * n + 99) // 100] AS p99_seconds, seconds[n] AS max_seconds
+    seconds[(90 * n + 99) // 100] AS p90_seconds, seconds[(99 * n + 99) // 100] AS p99_seconds,
+    seconds[n] AS max_seconds
 FROM (SELECT language, call_outcome, count(*) AS n, list_sort(list(call_duration_seconds)) AS seconds
       FROM stored_calls WHERE call_duration_seconds >= 0 GROUP BY ALL)
 """
@@ -215,7 +217,8 @@ PEAK_CONCURRENT_CALLS_SQL = """
 SELECT call_date, count(*) AS calls_started, max(lines) AS peak_calls,
     first(start_time_ist ORDER BY lines DESC, start_time_ist) AS peak_at
 FROM (SELECT c.call_id, c.call_date, c.start_time_ist, count(*) AS lines
-      FROM stored_calls c JOIN stored_calls o ON o.start_time_ist <= c.start_time_ist AND c.start_time_ist < o.end_time_ist
+      FROM stored_calls c JOIN stored_calls o
+        ON o.start_time_ist <= c.start_time_ist AND c.start_time_ist < o.end_time_ist
       WHERE c.end_time_ist > c.start_time_ist GROUP BY ALL)
 GROUP BY ALL
 """
@@ -243,7 +246,8 @@ def callback_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
 CALLBACK_FOLLOW_UP_SQL = """
 SELECT r.call_id, r.customer_phone, n.call_id AS next_call_id, n.call_outcome AS next_outcome,
     date_sub('second', r.start_time_ist, n.start_time_ist) AS wait_seconds
-FROM stored_calls r LEFT JOIN stored_calls n ON n.customer_phone = r.customer_phone AND n.start_time_ist > r.start_time_ist
+FROM stored_calls r LEFT JOIN stored_calls n
+  ON n.customer_phone = r.customer_phone AND n.start_time_ist > r.start_time_ist
 WHERE r.call_outcome = 'callback_requested'
 QUALIFY row_number() OVER (PARTITION BY r.call_id ORDER BY n.start_time_ist, n.call_id) = 1
 """
@@ -255,7 +259,8 @@ def over_contacted_customers(spark: SparkSession, data_dir: str, limit: int = 3)
 
 
 OVER_CONTACTED_CUSTOMERS_SQL = """
-SELECT customer_phone, count(*) AS calls_over_limit, max(calls_24h) AS max_calls_24h, min(start_time_ist) AS first_over_at
+SELECT customer_phone, count(*) AS calls_over_limit, max(calls_24h) AS max_calls_24h,
+    min(start_time_ist) AS first_over_at
 FROM (SELECT c.call_id, c.customer_phone, c.start_time_ist, count(*) AS calls_24h
       FROM stored_calls c JOIN stored_calls o ON o.customer_phone = c.customer_phone
        AND o.start_time_ist <= c.start_time_ist AND o.start_time_ist > c.start_time_ist - INTERVAL 24 HOUR GROUP BY ALL)
@@ -272,7 +277,8 @@ _ATTEMPTS_SQL = """
 SELECT call_id, call_outcome, first(call_id) OVER in_order AS first_call_id, row_number() OVER in_order AS attempt_no,
     lag(call_outcome) OVER in_order AS previous_outcome, count(*) OVER whole AS chain_calls,
     bool_or(call_outcome = 'connected') OVER whole AS chain_connected
-FROM (SELECT *, count(*) FILTER (NOT retry_flag) OVER (PARTITION BY customer_phone ORDER BY start_time_ist, call_id) AS chain_no
+FROM (SELECT *, count(*) FILTER (NOT retry_flag)
+          OVER (PARTITION BY customer_phone ORDER BY start_time_ist, call_id) AS chain_no
       FROM stored_calls)
 WINDOW whole AS (PARTITION BY customer_phone, chain_no), in_order AS (whole ORDER BY start_time_ist, call_id)
 """
@@ -285,7 +291,8 @@ def retry_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RETRY_EFFECTIVENESS_SQL = f"""
-SELECT attempt_no, previous_outcome, count(*) AS total_calls, {_CONNECTED} AS connected, {_CONNECT_RATE} AS connect_rate_pct
+SELECT attempt_no, previous_outcome, count(*) AS total_calls, {_CONNECTED} AS connected,
+    {_CONNECT_RATE} AS connect_rate_pct
 FROM ({_ATTEMPTS_SQL}) GROUP BY ALL
 """
 

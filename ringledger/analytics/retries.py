@@ -6,25 +6,17 @@ is not flagged as a retry; any other continues the chain of the call before it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions.measures import connect_rate, has_outcome, outcome_count, quotient, total_calls
 from ringledger.functions.times import to_micros
 from ringledger.operators.ordering import MAX, TIME_SLICE_MICROS, Running
 from ringledger.operators.skew import find_hot_keys
-from ringledger.session import materialize
 
 _NUMBER = "customer_phone"
-_ATTEMPT_COLUMNS = (
-    "call_id",
-    "call_outcome",
-    "first_call_id",
-    "attempt_no",
-    "previous_outcome",
-    "chain_calls",
-    "chain_connected",
-)
+_CALL_ORDER = ("start_time_ist", "call_id")
+_CHAIN_COLUMNS = ("first_call_id", "attempt_no", "previous_outcome", "chain_calls", "chain_connected")
 
 
 def _link(pieces: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -47,19 +39,19 @@ def _link(pieces: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     )
 
 
-def _link_in_slices(calls: DataFrame) -> DataFrame:
-    """Link the calls of hot numbers: first within slices of time, then across the slices' edges.
+def _link_in_slices(calls: DataFrame, is_hot: Column) -> DataFrame:
+    """Link the calls of hot numbers first within slices of time, and then across the slices' edges.
 
     Only a slice's first and last run can be part of a longer chain, so the second step sees at most
-    two rows per slice.
+    two rows per slice. Other numbers have no slices, and are complete after the first step.
     """
     slice_keys = [_NUMBER, "slice"]
-    run_keys = [*slice_keys, "run_no"]
-    sliced = calls.withColumn("slice", quotient(to_micros(F.col("start_time_ist")), TIME_SLICE_MICROS))
-    local = _link(sliced, slice_keys, ["start_time_ist", "call_id"]).withColumnRenamed("chain_no", "run_no")
+    sliced = calls.withColumn("slice", F.when(is_hot, quotient(to_micros(F.col("start_time_ist")), TIME_SLICE_MICROS)))
+    local = _link(sliced, slice_keys, _CALL_ORDER).withColumnRenamed("chain_no", "run_no")
 
-    runs = local.where(F.col("attempt_no") == F.col("chain_calls")).select(
-        *run_keys,
+    runs = local.where(is_hot & (F.col("attempt_no") == F.col("chain_calls"))).select(
+        *slice_keys,
+        "run_no",
         F.col("first_call_id").alias("call_id"),
         (F.col("run_no") == 0).alias("retry_flag"),
         "call_outcome",
@@ -67,14 +59,18 @@ def _link_in_slices(calls: DataFrame) -> DataFrame:
         F.col("chain_connected").alias("connected"),
         (F.col("run_no") == F.max("run_no").over(Window.partitionBy(*slice_keys))).alias("is_last"),
     )
-    edges = _link(runs.where(F.col("retry_flag") | F.col("is_last")), [_NUMBER], ["slice", "run_no"])
-    return local.join(edges.select(*run_keys, F.struct(*_ATTEMPT_COLUMNS).alias("edge")), run_keys, "left").withColumns(
+    edges = (
+        _link(runs.where(F.col("retry_flag") | F.col("is_last")), [_NUMBER], ["slice", "run_no"])
+        .groupBy(*slice_keys)
+        .agg(F.map_from_entries(F.collect_list(F.struct("run_no", F.struct(*_CHAIN_COLUMNS)))).alias("edges"))
+    )
+    edge = F.try_element_at("edges", "run_no")
+    whole = {name: F.coalesce(edge[name], name) for name in ("first_call_id", "chain_calls", "chain_connected")}
+    return local.join(edges, slice_keys, "left").withColumns(
         {
-            "first_call_id": F.coalesce("edge.first_call_id", "first_call_id"),
-            "attempt_no": F.col("attempt_no") + F.coalesce(F.col("edge.attempt_no") - 1, F.lit(0)),
-            "previous_outcome": F.coalesce("previous_outcome", "edge.previous_outcome"),
-            "chain_calls": F.coalesce("edge.chain_calls", "chain_calls"),
-            "chain_connected": F.coalesce("edge.chain_connected", "chain_connected"),
+            **whole,
+            "attempt_no": F.col("attempt_no") + F.coalesce(edge["attempt_no"] - 1, F.lit(0)),
+            "previous_outcome": F.coalesce("previous_outcome", edge["previous_outcome"]),
         }
     )
 
@@ -83,11 +79,8 @@ def attempts(calls: DataFrame) -> DataFrame:
     """Each call's place in its chain, the outcome that led to it, and how the whole chain went."""
     pieces = calls.withColumns({"calls": F.lit(1), "connected": has_outcome("connected")})
     is_hot = find_hot_keys(calls, [_NUMBER])
-    ordinary = pieces if is_hot is None else pieces.where(~is_hot)
-    linked = _link(ordinary, [_NUMBER], ["start_time_ist", "call_id"]).select(*_ATTEMPT_COLUMNS)
-    if is_hot is None:
-        return linked
-    return linked.unionByName(_link_in_slices(pieces.where(is_hot)).select(*_ATTEMPT_COLUMNS))
+    linked = _link(pieces, [_NUMBER], _CALL_ORDER) if is_hot is None else _link_in_slices(pieces, is_hot)
+    return linked.select("call_id", "call_outcome", *_CHAIN_COLUMNS)
 
 
 def chains(calls: DataFrame) -> DataFrame:
@@ -117,23 +110,39 @@ def _transitions(calls: DataFrame) -> DataFrame:
     )
 
 
+def _with_one_more_retry(moves: Column, chances: Column) -> Column:
+    """From each outcome's chance of connecting within some retries, its chance within one more."""
+
+    def add_successes(total: Column, move: Column) -> Column:
+        later = F.coalesce(F.try_element_at(chances, move.next_outcome), F.lit(0.0))
+        return total + move.steps * F.when(move.next_outcome == "connected", 1.0).otherwise(later)
+
+    return F.transform_values(moves, lambda _, out: F.aggregate(out.moves, F.lit(0.0), add_successes) / out.steps)
+
+
 def connect_chance(calls: DataFrame, most_retries: int = 10) -> DataFrame:
     """The chance of reaching a customer within 1 to ``most_retries`` retries of a failed call.
 
-    Outcomes are taken as a Markov chain per language that ends at ``connected``. Each join with the
-    small table of transitions extends every outcome's list of chances by one retry.
+    Outcomes are taken as a Markov chain per language that ends at ``connected``. Its matrix has an
+    entry per pair of outcomes, twelve for the four that validation allows, and so fits one row.
     """
-    steps = materialize(_transitions(calls))
-    state = ["language", "last_outcome"]
-    onward = steps.withColumn("onward", F.lit(None).cast("array<double>"))
-    for retries in range(1, most_retries + 1):
-        chances = []
-        for spare in range(retries):
-            after_step = F.coalesce(F.get("onward", spare - 1), F.lit(0.0))
-            success = F.when(F.col("next_outcome") == "connected", 1.0).otherwise(after_step)
-            chances.append(F.sum(F.col("steps") * success) / F.sum("steps"))
-        known = onward.groupBy(*state).agg(F.sum("steps").alias("observed_steps"), F.array(*chances).alias("chances"))
-        by_next = known.select("language", F.col("last_outcome").alias("next_outcome"), F.col("chances").alias("onward"))
-        onward = steps.join(by_next, ["language", "next_outcome"], "left")
-    listed = known.select(*state, "observed_steps", F.posexplode("chances").alias("index", "connect_chance"))
-    return listed.select(*state, (F.col("index") + 1).alias("retries"), "observed_steps", "connect_chance")
+    moves = F.sort_array(F.collect_list(F.struct("next_outcome", "steps")))
+    matrices = (
+        _transitions(calls)
+        .repartition("language")
+        .groupBy("language", "last_outcome")
+        .agg(F.struct(F.sum("steps").alias("steps"), moves.alias("moves")).alias("out"))
+        .groupBy("language")
+        .agg(F.map_from_entries(F.collect_list(F.struct("last_outcome", "out"))).alias("matrix"))
+    )
+    by_retries = F.aggregate(
+        F.sequence(F.lit(1), F.lit(most_retries)),
+        F.array(F.lit(None).cast("map<string,double>")),
+        lambda known, _: F.array_append(known, _with_one_more_retry(F.col("matrix"), F.element_at(known, -1))),
+    )
+    return (
+        matrices.select("*", F.posexplode(by_retries).alias("retries", "chances"))
+        .select("*", F.explode("chances").alias("last_outcome", "connect_chance"))
+        .withColumn("observed_steps", F.try_element_at("matrix", "last_outcome")["steps"])
+        .select("language", "last_outcome", "retries", "observed_steps", "connect_chance")
+    )

@@ -13,9 +13,9 @@ from ringledger.rehearsal import batches, faults
 from ringledger.schema import CALL_FEED_SCHEMA
 from ringledger.session import build_session
 from ringledger.sources import exports
+from ringledger.sources.arrivals import watch_parquet
 from ringledger.sources.store import Store
 from ringledger.streaming import loads
-from ringledger.streaming.runner import watch_parquet
 
 ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "agent-scorecard": agents.scorecard,

@@ -41,6 +41,5 @@ def train(store: Store, calls: DataFrame) -> None:
 def with_estimated_amounts(store: Store, calls: DataFrame) -> DataFrame:
     """Add ``predicted_amount``, and ``amount_filled``: the real amount if there is one, else the prediction."""
     predicted = F.sinh(_clip(F.col("score"), _LARGEST_FINITE_SCORE))
-    return AMOUNT_MODEL.score(store.snapshot(), calls).select(
-        *calls.columns, predicted.alias("predicted_amount"), F.coalesce(observed_amount(), predicted).alias("amount_filled")
-    )
+    estimates = {"predicted_amount": predicted, "amount_filled": F.coalesce(observed_amount(), predicted)}
+    return AMOUNT_MODEL.score(store.snapshot(), calls).withColumns(estimates).select(*calls.columns, *estimates)

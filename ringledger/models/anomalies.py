@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions.parsing import is_finite
-from ringledger.operators.skew import look_up
+from ringledger.operators.joins import look_up
 from ringledger.schema import DISPOSITION_CODES, OUTCOMES
 from ringledger.session import materialize
 

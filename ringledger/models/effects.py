@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.operators.skew import look_up
+from ringledger.operators.joins import look_up
 from ringledger.sources.store import Snapshot, Store
 
 

@@ -11,8 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.sources.store import Store
-
 # With these, about 0.2% of the keys that were never added pass the filter.
 _KEYS_PER_WORD = 3
 _BITS_PER_KEY = 6
@@ -23,7 +21,7 @@ def _word_no(key: str, words: Column) -> Column:
 
 
 def _bits(key: str) -> Column:
-    """A word with the key's bits set. A shift uses only the low six bits of its distance."""
+    """A word with the key's bits set. Every six bits of a second hash pick one of the 64."""
     lots = F.xxhash64(F.lit("bits"), key)
     distances = [F.shiftrightunsigned(lots, 6 * at).bitwiseAND(63).cast("int") for at in range(_BITS_PER_KEY)]
     bits = [F.call_function("shiftleft", F.lit(1).cast("long"), distance) for distance in distances]
@@ -43,16 +41,6 @@ class BloomFilter:
         grouped = rows.groupBy(_word_no(key, words).alias("word_no"))
         return cls(grouped.agg(F.bit_or(_bits(key)).alias("bits"), words.alias("words")))
 
-    @classmethod
-    def load(cls, store: Store, name: str) -> "BloomFilter":
-        """The filter that was last saved under a name."""
-        return cls(store.read(name))
-
-    def save(self, store: Store, name: str) -> None:
-        """Keep the filter for later batches."""
-        with store.update() as update:
-            update.replace(name, self.table)
-
     def screen(self, rows: DataFrame, key: str, flag: str) -> DataFrame:
         """Add a flag that is true for every key in the filter and for few others. Keys should be distinct."""
         words = F.coalesce(self.table.select(F.max("words")).scalar(), F.lit(1))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.measures import observed_amount
 from ringledger.functions.parsing import parse_amount, parse_flag, parse_timestamp
+from ringledger.functions.reuse import built_once
 from ringledger.functions.times import (
     calendar_fields,
     format_time,
@@ -22,24 +23,38 @@ from ringledger.schema import CALL_COLUMNS, LOCAL_OFFSET, RECORD_FIELDS
 # A medium call lasts this long, both ends included. Anything less is short, anything more long.
 MEDIUM_CALL_SECONDS = (60, 300)
 
+_PARSERS = {
+    "start_time": parse_timestamp,
+    "end_time": parse_timestamp,
+    "amount_promised": parse_amount,
+    "retry_flag": parse_flag,
+}
 
-def with_typed_values(records: DataFrame) -> DataFrame:
-    """Give the amount and flag of raw records their types, the only ones that JSON has besides text."""
-    return records.withColumns(
-        {"amount_promised": parse_amount(F.col("amount_promised")), "retry_flag": parse_flag(F.col("retry_flag"))}
-    )
+
+@built_once
+def _parsed(*fields: str) -> dict[str, Column]:
+    return {field: _PARSERS[field](F.col(field)) for field in fields}
 
 
 def conform(records: DataFrame) -> DataFrame:
     """Give the times, amount and flag of raw records their types. A bad field blanks only itself."""
-    times = {name: parse_timestamp(F.col(name)) for name in ("start_time", "end_time")}
-    return with_typed_values(records).withColumns(times)
+    return records.withColumns(_parsed(*_PARSERS))
+
+
+def with_typed_values(records: DataFrame) -> DataFrame:
+    """Like :func:`conform`, but leaving the times as text, as they are in JSON."""
+    return records.withColumns(_parsed("amount_promised", "retry_flag"))
+
+
+@built_once
+def _local_times() -> dict[str, Column]:
+    start, end = utc_to_local(F.col("start_time")), utc_to_local(F.col("end_time"))
+    return {"start_time_ist": start, "end_time_ist": end, **calendar_fields(start)}
 
 
 def with_local_times(typed: DataFrame) -> DataFrame:
     """Add start and end on the Indian clock, and the hour, date and weekend flag of that start."""
-    local = typed.withColumns({f"{name}_ist": utc_to_local(F.col(name)) for name in ("start_time", "end_time")})
-    return local.withColumns(calendar_fields(F.col("start_time_ist")))
+    return typed.withColumns(_local_times())
 
 
 def duration_bucket(seconds: Column, medium: tuple[int, int] = MEDIUM_CALL_SECONDS) -> Column:
@@ -50,15 +65,16 @@ def duration_bucket(seconds: Column, medium: tuple[int, int] = MEDIUM_CALL_SECON
 
 def with_duration(typed: DataFrame) -> DataFrame:
     """Add the call's length in seconds and its bucket."""
-    timed = typed.withColumn("call_duration_seconds", seconds_between(F.col("start_time"), F.col("end_time")))
-    return timed.withColumn("duration_bucket", duration_bucket(F.col("call_duration_seconds")))
+    seconds = seconds_between(F.col("start_time"), F.col("end_time"))
+    return typed.withColumns({"call_duration_seconds": seconds, "duration_bucket": duration_bucket(seconds)})
 
 
 def with_imputed_amount(typed: DataFrame) -> DataFrame:
     """Fill missing amounts with 0 and flag them, so that means can leave them out."""
-    is_missing = F.col("amount_promised").isNull() | F.isnan("amount_promised")
-    amount = F.when(is_missing, 0.0).otherwise(F.col("amount_promised"))
-    return typed.withColumns({"is_amount_imputed": is_missing, "amount_promised": amount})
+    amount = F.col("amount_promised")
+    is_missing = F.isnull(amount) | F.isnan(amount)
+    filled = F.when(is_missing, 0.0).otherwise(amount)
+    return typed.withColumns({"is_amount_imputed": is_missing, "amount_promised": filled})
 
 
 def enrich(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

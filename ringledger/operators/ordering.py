@@ -71,18 +71,20 @@ class Running:
         frame = between(Window.unboundedPreceding, Window.currentRow if self.inclusive else -1)
         return rows.withColumn(self.name, self.fold.many(self.value).over(frame))
 
-    def over_slices(self, rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    def over_slices(self, rows: DataFrame, keys: Sequence[str], width: int, where: Column | None = None) -> DataFrame:
         """Add the aggregate for keys of any size, or over the whole table if there are no keys.
 
         Each slice of ``width`` positions is folded on its own, and is then given what precedes it
-        from a second window that sees just one row per slice.
+        from a second window that sees just one row per slice. ``where`` picks the keys to slice.
         """
         slice_keys = [*keys, "_slice"]
-        sliced = rows.withColumn("_slice", quotient(self.position, width))
-        totals = sliced.groupBy(*slice_keys).agg(self.fold.many(self.value).alias("_total"))
+        where = F.lit(True) if where is None else where
+        sliced = rows.withColumn("_slice", F.when(where, quotient(self.position, width)))
+        totals = sliced.where(where).groupBy(*slice_keys).agg(self.fold.many(self.value).alias("_total"))
         carried = Running("_carried", self.fold, F.col("_total"), F.col("_slice")).over_keys(totals, keys)
         return (
-            self.over_keys(sliced.join(carried.drop("_total"), slice_keys, "left"), slice_keys)
+            self.over_keys(sliced.repartition(*slice_keys), slice_keys)
+            .join(carried, slice_keys, "left")
             .withColumn(self.name, self.fold.two(F.col("_carried"), F.col(self.name)))
             .select(*rows.columns, self.name)
         )
@@ -90,7 +92,4 @@ class Running:
     def over_timelines(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the aggregate where positions are microseconds, slicing only the hot keys."""
         is_hot = find_hot_keys(rows, keys)
-        if is_hot is None:
-            return self.over_keys(rows, keys)
-        hot = self.over_slices(rows.where(is_hot), keys, TIME_SLICE_MICROS)
-        return self.over_keys(rows.where(~is_hot), keys).unionByName(hot)
+        return self.over_keys(rows, keys) if is_hot is None else self.over_slices(rows, keys, TIME_SLICE_MICROS, is_hot)

@@ -277,6 +277,7 @@ CALLS_IN_OTHER_ZONE_SQL = """
 SELECT call_id, timezone('Europe/London', timezone('Asia/Kolkata', start_time_ist)) AS start_time_local,
     timezone('Europe/London', timezone('Asia/Kolkata', end_time_ist)) AS end_time_local,
     hour(start_time_local)::INTEGER AS call_hour, start_time_local::DATE AS call_date,
-    isodow(start_time_local) > 5 AS is_weekend, date_sub('second', start_time_ist, end_time_ist) AS call_duration_seconds
+    isodow(start_time_local) > 5 AS is_weekend,
+    date_sub('second', start_time_ist, end_time_ist) AS call_duration_seconds
 FROM stored_calls
 """

@@ -16,10 +16,6 @@ HOT_KEY_ROWS_SETTING = "spark.ringledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 MOST_HOT_KEYS = 10_000
 
-# A lookup table is broadcast if it measures no more than this.
-BROADCAST_BYTES_SETTING = "spark.ringledger.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
-
 _PROBES_PER_HOT_KEY = 100
 
 
@@ -83,18 +79,3 @@ def salted_join(
     scattered = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(replicated, [*keys, "_salt"], "left").drop("_salt")
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table, and tell whether it is small enough to send to every executor."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    texts = [name for name, data_type in table.dtypes if data_type == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(table.columns) + 1)
-    return (table.select(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
-
-
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str) -> DataFrame:
-    """Left-join a table with one row per key: broadcast if it is measured to fit, else salted."""
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), "left")
-    return salted_join(rows, table, keys, find_hot_keys(rows, keys), spread_by)

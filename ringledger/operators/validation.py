@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.parsing import parse_amount, parse_flag, parse_timestamp
+from ringledger.functions.reuse import built_once
+from ringledger.operators.joins import narrow_to
 from ringledger.operators.ordering import first_per_key
 from ringledger.operators.skew import find_hot_keys, with_key_totals
 from ringledger.schema import BAD_TYPE, DUPLICATE, LANGUAGES, MISSING_FIELD, OUTCOMES, RECORD_FIELDS, REQUIRED_FIELDS
@@ -51,16 +53,19 @@ def _any(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
+@built_once
 def is_malformed(field: str) -> Column:
     """Whether a field is present and fails its check."""
     return F.col(field).isNotNull() & ~FIELD_CHECKS[field](F.col(field))
 
 
+@built_once
 def lacks_required_field() -> Column:
     """Whether any required field is null."""
     return _any(F.col(field).isNull() for field in REQUIRED_FIELDS)
 
 
+@built_once
 def own_fault() -> Column:
     """What is wrong with a record taken on its own: ``missing_field``, ``bad_type`` or null."""
     return F.when(lacks_required_field(), MISSING_FIELD).when(_any(map(is_malformed, FIELD_CHECKS)), BAD_TYPE)
@@ -76,14 +81,14 @@ def mark_duplicates(
 ) -> DataFrame:
     """Apply the duplicate rule to records whose column ``reason`` holds their own fault so far.
 
-    The ids in ``taken`` count as accepted before the first record. Those that occur in the batch
-    travel through the same shuffle as the records, so the records are shuffled only once.
+    The ids in ``taken`` count as accepted before the first record. They travel through the same
+    shuffle as the records, which spares a join.
     """
     reason, arrival = F.col("reason"), F.struct(*order)
     rows = checked.withColumn("_is_record", F.lit(True))
     if taken is not None:
-        claims = taken.select("call_id").join(checked.select("call_id").distinct(), "call_id", "left_semi")
-        rows = rows.unionByName(claims.withColumn("_is_record", F.lit(False)), allowMissingColumns=True)
+        claims = taken.select("call_id", F.lit(False).alias("_is_record"))
+        rows = rows.unionByName(claims, allowMissingColumns=True)
 
     totals = {
         "_accepted_at": F.min(F.when(reason.isNull(), arrival)),
@@ -97,6 +102,8 @@ def mark_duplicates(
 
 def validate(records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, taken: DataFrame | None = None) -> DataFrame:
     """Add the column ``reason``: the first rule that a record fails, or null if it is accepted."""
+    if taken is not None:
+        (taken,) = narrow_to(records.select("call_id"), taken)
     return mark_duplicates(records.withColumn("reason", own_fault()), order, taken)
 
 

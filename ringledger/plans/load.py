@@ -23,6 +23,8 @@ INGESTION_LOG = "ingestion_log"
 REJECTED_RECORDS = "rejected_records"
 UNREADABLE_FILES = "unreadable_files"
 
+CORE_TABLES = {CALLS: CALLS_SCHEMA, INGESTION_LOG: INGESTION_LOG_SCHEMA}
+
 TableWriter = Callable[[str, DataFrame], DataFrame]
 
 
@@ -65,8 +67,8 @@ class LoadSummary:
 
 def ensure_tables(update: Update) -> None:
     """Create the calls table and the log where they are absent."""
-    update.create(CALLS, CALLS_SCHEMA)
-    update.create(INGESTION_LOG, INGESTION_LOG_SCHEMA)
+    for table, schema in CORE_TABLES.items():
+        update.create(table, schema)
 
 
 def next_run_id(tables: Snapshot) -> int:
@@ -93,18 +95,14 @@ def write_batch(update: Update, judged: DataFrame, write_calls: TableWriter) ->
     Raises:
         RepeatedKeyError: two of the calls have the same id.
     """
-    spark = judged.sparkSession
     run_id = next_run_id(update)
-    calls, rejects = concurrently(
-        spark,
-        lambda: write_calls(CALLS, enrich(accepted(judged))),
-        lambda: update.append(REJECTED_RECORDS, rejected(judged).withColumn("run_id", F.lit(run_id).cast("long"))),
-    )
-    _, buckets, reasons = concurrently(
-        spark,
+    calls = write_calls(CALLS, enrich(accepted(judged)))
+    rejects = rejected(judged).withColumn("run_id", F.lit(run_id).cast("long"))
+    reasons, buckets, _ = concurrently(
+        judged.sparkSession,
+        lambda: update.append(REJECTED_RECORDS, rejects).groupBy("reason").count().collect(),
+        lambda: calls.groupBy("duration_bucket").agg(F.count("*"), F.count_if("is_amount_imputed")).collect(),
         lambda: require_unique(calls),
-        calls.groupBy("duration_bucket").agg(F.count("*"), F.count_if("is_amount_imputed")).collect,
-        rejects.groupBy("reason").count().collect,
     )
     by_bucket = {bucket: count for bucket, count, _ in buckets}
     return LoadSummary(run_id, by_bucket, dict(reasons), sum(imputed for _, _, imputed in buckets)), calls
@@ -143,10 +141,8 @@ def append_batch(store: Store, records: DataFrame, order: Sequence[str] = ARRIVA
 
 def load_files(store: Store, input_folder: str, *, append: bool = False) -> LoadSummary:
     """Load a folder of JSON array files as one batch, keeping the unreadable files aside."""
-    deliveries = json_records.read_deliveries(store.spark, input_folder)
-    with store.update() as update, cached(json_records.unpack_deliveries(deliveries)) as unpacked:
-        update.append(UNREADABLE_FILES, json_records.unreadable_files(unpacked).hint("rebalance"))
-        records = json_records.delivered_records(unpacked)
+    with store.update() as update, json_records.open_folder(store.spark, input_folder) as (records, unreadable):
+        update.append(UNREADABLE_FILES, unreadable)
         if append:
             return add_calls(update, records, json_records.FILE_ORDER)[0]
         return replace_calls(update, records, json_records.FILE_ORDER)

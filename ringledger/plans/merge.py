@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from ringledger.analytics import reports
 from ringledger.functions.measures import sums
 from ringledger.operators.enrichment import enrich_latest
+from ringledger.operators.joins import narrow_to
 from ringledger.operators.validation import ARRIVAL_ORDER, as_record_text, own_fault, rejected, well_formed
 from ringledger.plans.load import CALLS, REJECTED_RECORDS, LoadSummary, add_calls, ensure_tables
 from ringledger.schema import CALL_COLUMNS
-from ringledger.session import cached, concurrently
+from ringledger.session import cached
 from ringledger.sources.store import Store, Update
 
 DAILY_VOLUME = "daily_volume"
@@ -20,20 +21,25 @@ MERGE_ACTIONS = "merge_actions"
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 
-def winning_versions(incoming: DataFrame, calls: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
-    """The incoming calls that are new or start later than the stored version, with their ``merge_action``.
+def winning_versions(
+    records: DataFrame, calls: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, origins: DataFrame | None = None
+) -> DataFrame:
+    """The latest versions in a batch that are new or start later than the stored call, with their ``merge_action``.
 
-    On an equal start the stored version stays, unless ``arrivals`` (``call_id``, ``start_time_ist``,
-    ``ingest_seq``) shows that it came from a record with a larger ``ingest_seq``.
+    On an equal start the stored call stays, unless ``origins`` (``call_id``, ``start_time_ist`` and
+    the columns of ``order``) shows that it came from a record that belongs later in the order.
     """
     version = ["call_id", "start_time_ist"]
-    stored = calls.select(*version).join(incoming.select("call_id"), "call_id", "left_semi")
     start, stored_start = F.col("start_time_ist"), F.col("_stored_start")
     wins = start > stored_start
-    if arrivals is not None:
-        known = arrivals.join(incoming.select("call_id"), "call_id", "left_semi")
-        stored = stored.join(known.groupBy(*version).agg(F.min("ingest_seq").alias("_stored_seq")), version, "left")
-        wins |= (start == stored_start) & (F.col("ingest_seq") < F.col("_stored_seq"))
+    if origins is None:
+        (stored,) = narrow_to(records.select("call_id"), calls.select(*version))
+    else:
+        stored, origins = narrow_to(records.select("call_id"), calls.select(*version), origins)
+        stored = stored.join(origins.groupBy(*version).agg(F.min(F.struct(*order)).alias("_origin")), version, "left")
+        wins |= (start == stored_start) & (F.struct(*order) < F.col("_origin"))
+
+    incoming = enrich_latest(well_formed(records), order)
     action = F.when(stored_start.isNull(), INSERTED).when(wins, UPDATED)
     compared = incoming.join(stored.withColumnRenamed("start_time_ist", "_stored_start"), "call_id", "left")
     return compared.where(action.isNotNull()).select(*incoming.columns, action.alias("merge_action"))
@@ -54,13 +60,10 @@ def upsert_latest(store: Store, records: DataFrame, order: Sequence[str] = ARRIV
     records = as_record_text(records)
     with store.update() as update:
         ensure_tables(update)
-        with cached(winning_versions(enrich_latest(well_formed(records), order), update.read(CALLS))) as winners:
-            concurrently(
-                store.spark,
-                lambda: store_versions(update, winners),
-                lambda: update.replace(MERGE_ACTIONS, winners.select("call_id", "merge_action")),
-                lambda: update.append(REJECTED_RECORDS, rejected(records.withColumn("reason", own_fault()))),
-            )
+        update.append(REJECTED_RECORDS, rejected(records.withColumn("reason", own_fault())))
+        with cached(winning_versions(records, update.read(CALLS), order)) as winners:
+            store_versions(update, winners)
+            update.replace(MERGE_ACTIONS, winners.select("call_id", "merge_action"))
 
 
 def calls_with_merge_action(store: Store) -> DataFrame:

@@ -11,7 +11,7 @@ from ringledger.operators.enrichment import flags_as_integers, times_as_text, to
 from ringledger.operators.validation import ARRIVAL_ORDER
 from ringledger.plans.load import CALLS, LoadSummary, full_refresh
 from ringledger.schema import CALL_COLUMNS, OUTCOMES
-from ringledger.session import cached, concurrently
+from ringledger.session import cached, child_session, concurrently
 from ringledger.sources import exports
 from ringledger.sources.store import Store
 
@@ -33,6 +33,8 @@ def write_reports(tallies: DataFrame, output_folder: str) -> None:
         exports.write_csv_file(REPORT_FILES[name](tallies), f"{output_folder}/{name}.csv")
 
     with cached(tallies):
+        # Fill the cache first, or each of the writers would start computing it.
+        tallies.write.format("noop").mode("append").save()
         concurrently(tallies.sparkSession, *(partial(write, name) for name in REPORT_FILES))
 
 
@@ -74,9 +76,7 @@ def run_sql(store: Store, sql: str, output_folder: str, name: str) -> DataFrame:
 
     The tables are offered as views in a session of their own, so they can't shadow the caller's.
     """
-    spark = store.spark.newSession()
-    for setting in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
-        spark.conf.set(setting, store.spark.conf.get(setting))
+    spark = child_session(store.spark)
     tables = Store(spark, store.location).snapshot()
     for table in tables.tables():
         # Spark would let SQL insert into a view of bare files, but not into a projection of them.

@@ -27,36 +27,24 @@ UNREADABLE_MESSAGES = "unreadable_messages"
 
 def stage_files(store: Store, input_folder: str) -> None:
     """Turn a folder of JSON array files into the tables ``file_records`` and ``unreadable_files``."""
-    deliveries = json_records.read_deliveries(store.spark, input_folder)
-    with store.update() as update, cached(json_records.unpack_deliveries(deliveries)) as unpacked:
-        concurrently(
-            store.spark,
-            lambda: update.replace(FILE_RECORDS, json_records.delivered_records(unpacked).hint("rebalance")),
-            lambda: update.append(UNREADABLE_FILES, json_records.unreadable_files(unpacked).hint("rebalance")),
-        )
+    with store.update() as update, json_records.open_folder(store.spark, input_folder) as (records, unreadable):
+        update.replace(FILE_RECORDS, records.hint("rebalance"))
+        update.append(UNREADABLE_FILES, unreadable)
 
 
 def stage_messages(store: Store, messages: DataFrame) -> None:
     """Turn JSON messages into the typed table ``message_records``, and keep ``unreadable_messages`` whole."""
     unpacked = json_records.unpack_messages(json_records.drop_redeliveries(messages))
     with store.update() as update, cached(unpacked):
-        typed = conform(unpacked).select("message_id", "is_readable", *RECORD_FIELDS)
-        unreadable = unpacked.where(~F.col("is_readable")).select(*messages.columns)
-        concurrently(
-            store.spark,
-            lambda: update.replace(MESSAGE_RECORDS, typed),
-            lambda: update.append(UNREADABLE_MESSAGES, unreadable),
-        )
+        update.replace(MESSAGE_RECORDS, conform(unpacked).select("message_id", "is_readable", *RECORD_FIELDS))
+        update.append(UNREADABLE_MESSAGES, unpacked.where(~F.col("is_readable")).select(*messages.columns))
 
 
 def split_batch(store: Store, records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> None:
     """Write every record of a batch, untouched, to either ``accepted_records`` or ``quarantine``."""
     with store.update() as update, cached(validate(records, order)) as judged:
-        concurrently(
-            store.spark,
-            lambda: update.replace(ACCEPTED_RECORDS, accepted(judged)),
-            lambda: update.replace(QUARANTINE, rejected(judged)),
-        )
+        update.replace(ACCEPTED_RECORDS, accepted(judged))
+        update.replace(QUARANTINE, rejected(judged))
 
 
 def replay_repaired(store: Store, order: Sequence[str] = ARRIVAL_ORDER) -> None:

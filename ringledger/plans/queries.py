@@ -57,7 +57,9 @@ def etl_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(load.CALLS)
 
 
-_ADDED_CALLS_SQL = steps.ENRICHED_TEMPLATE_SQL.format(parsed=f"({steps.JUDGED_AGAINST_STORED_SQL}) WHERE reason IS NULL")
+_ADDED_CALLS_SQL = steps.ENRICHED_TEMPLATE_SQL.format(
+    parsed=f"({steps.JUDGED_AGAINST_STORED_SQL}) WHERE reason IS NULL"
+)
 ETL_INCREMENTAL_APPEND_SQL = f"SELECT * FROM stored_calls UNION ALL {_ADDED_CALLS_SQL}"
 
 
@@ -131,8 +133,8 @@ def replay_repaired_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _TRIMMED = "trim({0}, ' ' || chr(9) || chr(10) || chr(160))"
 _REPAIRED_TIME = f"regexp_replace(replace({_TRIMMED}, ' ', 'T'), 'Z$', '') AS {{0}}"
-_REPAIRED_CHOICE = f"""coalesce([v FOR v IN {{1}} IF lower(v) = lower({_TRIMMED}) AND strlen(v) = strlen({_TRIMMED})][1],
-    {_TRIMMED}) AS {{0}}"""
+_REPAIRED_CHOICE = f"""coalesce(
+    [v FOR v IN {{1}} IF lower(v) = lower({_TRIMMED}) AND strlen(v) = strlen({_TRIMMED})][1], {_TRIMMED}) AS {{0}}"""
 _REPAIRED_RECORDS_SQL = f"""(
 SELECT * REPLACE ({_REPAIRED_TIME.format("start_time")}, {_REPAIRED_TIME.format("end_time")},
     {_REPAIRED_CHOICE.format("call_outcome", "['connected', 'no_answer', 'dropped', 'callback_requested']")},
@@ -155,7 +157,8 @@ def conform_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 _FIELD_TEXTS = ", ".join(f"json_extract_string(record, '$.{field}') AS {field}" for field in RECORD_FIELDS)
 MESSAGE_RECORDS_SQL = f"""
 SELECT *, record IS NOT NULL AS is_readable, {_FIELD_TEXTS}
-FROM (SELECT DISTINCT message_id, received_at, if(try(json_type(payload)) = 'OBJECT', payload, NULL) AS record FROM call_feed)
+FROM (SELECT DISTINCT message_id, received_at, if(try(json_type(payload)) = 'OBJECT', payload, NULL) AS record
+      FROM call_feed)
 """
 FILE_RECORDS_SQL = f"""
 SELECT *, {_FIELD_TEXTS}

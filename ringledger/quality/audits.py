@@ -41,16 +41,18 @@ def compare_calls(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return (
         old.join(new, "call_id", "full")
         .withColumn("unequal", F.concat_ws(",", *unequal))
-        .select("call_id", status.alias("status"), F.when(status == "changed", F.col("unequal")).alias("changed_columns"))
+        .withColumns({"status": status, "changed_columns": F.when(status == "changed", F.col("unequal"))})
+        .select("call_id", "status", "changed_columns")
     )
 
 
 def summarize_loaded_ids(store: Store, calls: DataFrame) -> None:
     """Save a summary of the calls' ids that takes a few bytes per call, for :func:`screen_ids`."""
-    BloomFilter.of(calls, "call_id").save(store, LOADED_IDS)
+    with store.update() as update:
+        update.replace(LOADED_IDS, BloomFilter.of(calls, "call_id").table)
 
 
 def screen_ids(store: Store, records: DataFrame) -> DataFrame:
     """Each id of a batch, and whether it may have been loaded, judged from the saved summary alone."""
     ids = records.where(F.col("call_id").isNotNull()).groupBy("call_id").agg(F.count("*").alias("records"))
-    return BloomFilter.load(store, LOADED_IDS).screen(ids, "call_id", "maybe_stored")
+    return BloomFilter(store.read(LOADED_IDS)).screen(ids, "call_id", "maybe_stored")

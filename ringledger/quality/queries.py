@@ -43,8 +43,8 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RUN_SUMMARY_SQL = f"""
-SELECT count(*) AS records_read, count(*) FILTER (reason IS NULL) AS records_accepted, count(reason) AS records_rejected,
-    count(DISTINCT call_id) FILTER (reason IS NULL) AS records_after_dedup,
+SELECT count(*) AS records_read, count(*) FILTER (reason IS NULL) AS records_accepted,
+    count(reason) AS records_rejected, count(DISTINCT call_id) FILTER (reason IS NULL) AS records_after_dedup,
     count(*) FILTER (reason IS NULL AND amount IS NULL) AS amounts_imputed
 FROM ({JUDGED_RECORDS_SQL})
 """
@@ -104,10 +104,11 @@ SELECT field_name, value, value IS NOT NULL AND CASE field_name
 FROM ({PARSED_RECORDS_SQL}) UNPIVOT INCLUDE NULLS (value FOR field_name IN ({", ".join(RECORD_FIELDS)}))
 """
 FIELD_QUALITY_PROFILE_SQL = f"""
-SELECT field_name, count(*) - count(value) AS null_rows, count(*) FILTER (value = '') AS empty_rows,
+SELECT field_name, count(found.field_name) - count(value) AS null_rows, count(*) FILTER (value = '') AS empty_rows,
     count(*) FILTER (is_invalid) AS invalid_rows, count(DISTINCT value) AS distinct_values,
     max(length(value))::INTEGER AS max_length
-FROM ({_FIELD_VALUES_SQL}) GROUP BY ALL
+FROM unnest({list(RECORD_FIELDS)}) fields(field_name) LEFT JOIN ({_FIELD_VALUES_SQL}) found USING (field_name)
+GROUP BY ALL
 """
 
 
@@ -145,8 +146,10 @@ SCHEMA_DRIFT_SQL = f"""
 SELECT source_table, member.key AS json_key,
     CASE WHEN member.type = 'VARCHAR' THEN 'string' WHEN member.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
          ELSE lower(member.type) END AS json_type,
-    count(*) AS records, member.key IN {RECORD_FIELDS} AS is_expected, min(timezone('UTC', received_at))::DATE AS first_seen
-FROM (SELECT 'call_files' AS source_table, received_at, record FROM ({FILE_RECORDS_SQL}) WHERE json_type(record) = 'OBJECT'
+    count(*) AS records, member.key IN {RECORD_FIELDS} AS is_expected,
+    min(timezone('UTC', received_at))::DATE AS first_seen
+FROM (SELECT 'call_files' AS source_table, received_at, record FROM ({FILE_RECORDS_SQL})
+      WHERE json_type(record) = 'OBJECT'
       UNION ALL
       SELECT 'call_feed', received_at, record FROM ({MESSAGE_RECORDS_SQL})), json_each(record) AS member
 GROUP BY ALL
@@ -162,8 +165,8 @@ IMPLAUSIBLE_CALLS_SQL = """
 SELECT call_id, 'ends_before_start' AS finding FROM stored_calls WHERE end_time_ist < start_time_ist
 UNION ALL SELECT call_id, 'negative_amount' FROM stored_calls WHERE amount_promised < 0
 UNION ALL SELECT call_id, 'empty_agent' FROM stored_calls WHERE agent_id = ''
-UNION ALL SELECT call_id, 'bad_phone' FROM stored_calls WHERE NOT regexp_full_match(customer_phone, '[0-9]{10}')
-UNION ALL SELECT call_id, 'unknown_disposition' FROM stored_calls WHERE NOT regexp_full_match(disposition_code, 'D0[1-5]')
+UNION ALL SELECT call_id, 'bad_phone' FROM stored_calls WHERE customer_phone NOT SIMILAR TO '[0-9]{10}'
+UNION ALL SELECT call_id, 'unknown_disposition' FROM stored_calls WHERE disposition_code NOT SIMILAR TO 'D0[1-5]'
 """
 
 

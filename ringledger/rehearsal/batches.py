@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.draws import draw, draw_between, draw_from
 from ringledger.functions.times import format_time
+from ringledger.operators.joins import look_up
 from ringledger.operators.ordering import SUM, Running
 from ringledger.rehearsal.faults import DEFAULT_SEED, inject_all
 from ringledger.schema import DISPOSITION_CODES, LANGUAGES, OUTCOMES, RECORD_FIELDS
+from ringledger.session import materialize
 from ringledger.sources import json_records
 from ringledger.sources.exports import write_json_arrays
 
@@ -72,18 +74,24 @@ def write_noisy_batch(
 ) -> None:
     """Inject the usual faults into clean records, shuffle them and write JSON array files to a new folder.
 
-    A record draws its file and its place in it, so shuffling the batch takes a single exchange.
+    A record draws its file and its place in it, so the batch needs no global sort. Each file is
+    numbered with the position of its first record in the batch.
     """
     identity = ("call_id", "copy_no")
-    file_id = draw_between(0, records.count() // records_per_file, seed, "file", *identity)
-    order = [draw(seed, "place in file", *identity), *identity]
-    write_json_arrays(inject_all(records, ["call_id"], seed), folder, _as_json(), file_id, order)
+    noisy = inject_all(records, ["call_id"], seed).withColumns(
+        {
+            "file_no": draw_between(0, records.count() // records_per_file, seed, "file", *identity),
+            "lot": draw(seed, "place in file", *identity),
+        }
+    )
+    records_before = Running("file_id", SUM, F.col("count"), F.col("file_no"))
+    numbers = records_before.over_slices(noisy.groupBy("file_no").count(), [], _FILES_PER_SLICE)
+    numbered = look_up(noisy, materialize(numbers.fillna(0).drop("count")), ["file_no"], spread_by="lot")
+    write_json_arrays(numbered, folder, _as_json(), order=["lot", *identity])
 
 
 def read_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of numbered files as a load sees them, with ``record_no`` counting through the batch."""
-    records = json_records.delivered_records(json_records.unpack_deliveries(json_records.read_deliveries(spark, folder)))
-    sizes = records.groupBy("file_id").count()
-    offsets = Running("offset", SUM, F.col("count"), F.col("file_id")).over_slices(sizes, [], _FILES_PER_SLICE)
-    record_no = F.coalesce("offset", F.lit(0)) + F.col("record_no")
-    return records.join(offsets, "file_id").select(record_no.alias("record_no"), *RECORD_FIELDS)
+    """The records of such a batch as a load sees them, with ``record_no`` counting through all its files."""
+    unpacked = json_records.unpack_deliveries(json_records.read_deliveries(spark, folder))
+    record_no = F.col("file_id") + F.col("record_no")
+    return json_records.delivered_records(unpacked).select(record_no.alias("record_no"), *RECORD_FIELDS)

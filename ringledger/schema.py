@@ -48,24 +48,25 @@ LOCAL_ZONE = "Asia/Kolkata"
 LOCAL_OFFSET = "+05:30"
 
 
-def _table(**columns: DataType) -> StructType:
+def table_of(**columns: DataType) -> StructType:
+    """A schema with these columns in this order."""
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
 _FIELDS_AS_TEXT = dict.fromkeys(RECORD_FIELDS, StringType())
 
 # Records are read as text, so that a malformed value is not mistaken for a missing one.
-RECORD_SCHEMA = _table(**_FIELDS_AS_TEXT)
+RECORD_SCHEMA = table_of(**_FIELDS_AS_TEXT)
 
-RAW_CALLS_SCHEMA = _table(ingest_seq=LongType(), received_at=TimestampType(), **_FIELDS_AS_TEXT)
+RAW_CALLS_SCHEMA = table_of(ingest_seq=LongType(), received_at=TimestampType(), **_FIELDS_AS_TEXT)
 
-CALL_FILES_SCHEMA = _table(
+CALL_FILES_SCHEMA = table_of(
     file_id=LongType(), file_name=StringType(), received_at=TimestampType(), body=StringType()
 )
 
-CALL_FEED_SCHEMA = _table(message_id=LongType(), received_at=TimestampType(), payload=StringType())
+CALL_FEED_SCHEMA = table_of(message_id=LongType(), received_at=TimestampType(), payload=StringType())
 
-CALLS_SCHEMA = _table(
+CALLS_SCHEMA = table_of(
     call_id=StringType(),
     agent_id=StringType(),
     customer_phone=StringType(),
@@ -85,7 +86,7 @@ CALLS_SCHEMA = _table(
 )
 CALL_COLUMNS = tuple(CALLS_SCHEMA.names)
 
-INGESTION_LOG_SCHEMA = _table(
+INGESTION_LOG_SCHEMA = table_of(
     id=LongType(),
     run_timestamp=TimestampType(),
     records_processed=LongType(),

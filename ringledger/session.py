@@ -1,6 +1,7 @@
 """The Spark session, and the working space and lifetimes that jobs manage within it."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -27,6 +28,14 @@ _DEFAULT_SETTINGS = {
     ),
 }
 
+# A cache here is read two or three times, which doesn't repay compressing it by column. Its
+# partitions become files, so they should be sized by the data like those of any other result.
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Results are the same in any other session."""
@@ -34,6 +43,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def child_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with views of its own, and with the parent's settings except for those given."""
+    child = spark.newSession()
+    for name, value in {**spark.conf.getAll, **(settings or {})}.items() - child.conf.getAll.items():
+        child.conf.set(name, value)
+    return child
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that every executor can reach and that lasts until the application ends."""
     return files.make_temporary_folder(spark, _shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
@@ -67,10 +84,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows while a block uses them several times. Lost blocks are recomputed."""
-    rows.persist()
+    with _settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,0 +1,25 @@
+"""Streams of the files that arrive in or below a folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+from ringledger.session import child_session
+
+
+def arrivals_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes up every file once, however long before its arrival it was written.
+
+    Left to itself, Spark ignores files that are a week older than the newest, and spends a task on
+    looking up each file of a batch.
+    """
+    lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    reader = child_session(spark, lookups).readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def watch_parquet(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of arriving Parquet files."""
+    return arrivals_reader(spark, files_per_batch).schema(schema).parquet(folder)

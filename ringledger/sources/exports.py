@@ -97,21 +97,18 @@ def export_json_lines(rows: DataFrame, folder: str) -> None:
         rows.write.json(edition, ignoreNullFields=False)
 
 
-def write_json_arrays(
-    rows: DataFrame, folder: str, element: Column, file_id: Column, order: Sequence[Column | str]
-) -> None:
-    """Write one JSON array per ``file_id`` into a new folder; ``element`` is a row's JSON text.
+def write_json_arrays(rows: DataFrame, folder: str, element: Column, order: Sequence[str]) -> None:
+    """Write one JSON array per value of ``file_id`` into a new folder; ``element`` is a row's JSON text.
 
     The brackets and commas are added row by row, so no file is ever held in memory.
     """
     in_file = Window.partitionBy("file_id").orderBy(*order)
-    opening = F.when(F.col("_place") == 1, "[\n").otherwise("")
-    closing = F.when(F.lead(F.lit(True)).over(in_file), ",").otherwise("\n]")
+    opening = F.when(F.lag("file_id").over(in_file).isNull(), "[\n").otherwise("")
+    closing = F.when(F.lead("file_id").over(in_file).isNull(), "\n]").otherwise(",")
     (
-        rows.withColumn("file_id", file_id)
-        .withColumns({"_place": F.row_number().over(in_file), "_closing": closing})
+        rows.withColumns({"_opening": opening, "_closing": closing})
         .sortWithinPartitions("file_id", *order)
-        .select("file_id", F.concat(opening, element, "_closing"))
+        .select("file_id", F.concat("_opening", element, "_closing"))
         .write.partitionBy("file_id")
         .text(folder)
     )

@@ -5,12 +5,17 @@ duplicate, and one odd element makes it discard a whole array. Deliveries are th
 text and parsed against the declared record schema.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.functions.json_text import array_elements, field_texts, whole_object
 from ringledger.schema import RECORD_SCHEMA
+from ringledger.session import cached
 from ringledger.sources import files
+from ringledger.sources.arrivals import arrivals_reader
 
 # Files count in the order of their number, then of their name. A file has a number if its name
 # starts with one, like 17-calls.json, or if its folder gives one, like file_id=17/calls.json.
@@ -20,8 +25,6 @@ _FILE_ID_PATTERN = r"(?:^|/)(?:file_id=|(?=[^/]*$))(-?[0-9]+)"
 
 MESSAGE_ORDER = ("message_id",)
 
-_WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
-
 
 def _file_columns(spark: SparkSession, folder: str, uri: Column) -> list[Column]:
     """The number of a file and its name relative to the folder."""
@@ -36,26 +39,14 @@ def _as_deliveries(texts: DataFrame, folder: str) -> DataFrame:
     return texts.select(*columns, F.col("value").alias("body"))
 
 
-def empty_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of zero bytes in a folder. Spark lists them, but none of its readers gives a row for one."""
-    sized = spark.read.options(**_WHOLE_FILES).format("binaryFile").load(folder)
-    listed = files.input_files(sized).select(*_file_columns(spark, folder, F.col("uri")))
-    scanned = sized.select(*_file_columns(spark, folder, F.col("_metadata.file_path")))
-    return listed.join(scanned, "file_name", "left_anti").select(*FILE_COLUMNS, F.lit("").alias("body"))
-
-
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file in or below a folder: ``file_id``, ``file_name`` and its whole text as ``body``."""
-    texts = spark.read.options(**_WHOLE_FILES).format("text").load(folder)
-    return _as_deliveries(texts, folder).unionByName(empty_deliveries(spark, folder))
+    """A row per non-empty file in or below a folder: ``file_id``, ``file_name`` and its text as ``body``."""
+    return _as_deliveries(spark.read.text(folder, wholetext=True, recursiveFileLookup=True), folder)
 
 
 def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in a folder, as a stream. It lacks the :func:`empty_deliveries`."""
-    reader = spark.readStream.options(**_WHOLE_FILES).format("text")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_deliveries(reader.load(folder), folder)
+    """Like :func:`read_deliveries`, as a stream of the files that arrive."""
+    return _as_deliveries(arrivals_reader(spark, files_per_batch).text(folder, wholetext=True), folder)
 
 
 def unpack_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -80,9 +71,29 @@ def delivered_records(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("record_no").isNotNull()).drop("is_readable", "body")
 
 
-def unreadable_files(unpacked: DataFrame) -> DataFrame:
-    """The files among unpacked deliveries that are no complete JSON array, with their text."""
-    return unpacked.where(~F.col("is_readable")).select(*FILE_COLUMNS, "body")
+def delivered_files(unpacked: DataFrame, folder: str, listed: DataFrame) -> DataFrame:
+    """One row per file of a listing (``uri``), with ``is_readable`` and, where it isn't, its ``body``.
+
+    Spark lists files of zero bytes but gives no row for them, so a listed file that is absent from
+    the unpacked deliveries is an empty one.
+    """
+    names = listed.select(*_file_columns(listed.sparkSession, folder, F.col("uri")))
+    first_rows = unpacked.where(F.coalesce("record_no", F.lit(0)) == 0).select("file_name", "is_readable", "body")
+    return names.join(first_rows, "file_name", "left").fillna({"is_readable": False, "body": ""})
+
+
+def unreadable_files(delivered: DataFrame) -> DataFrame:
+    """The delivered files that are no complete JSON array, with their text."""
+    return delivered.where(~F.col("is_readable")).select(*FILE_COLUMNS, "body").hint("rebalance")
+
+
+@contextmanager
+def open_folder(spark: SparkSession, folder: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """A folder's records and its unreadable files. Within the block, each file is parsed only once."""
+    deliveries = read_deliveries(spark, folder)
+    listed = files.input_files(deliveries)
+    with cached(unpack_deliveries(deliveries)) as unpacked:
+        yield delivered_records(unpacked), unreadable_files(delivered_files(unpacked, folder, listed))
 
 
 def unpack_messages(messages: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ringledger.operators.joins import broadcast_if_small
 from ringledger.session import empty_table
 from ringledger.sources import files
 
@@ -65,13 +66,13 @@ class Snapshot:
 
     def match(self, table: str, keys: DataFrame) -> Match:
         """Find the rows that equal a row of ``keys`` in its columns, with one pass over those columns."""
-        wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
+        if not self.paths(table):
+            return Match(table, self.read(table), [], self.read(table))
+        wanted = broadcast_if_small(keys.toDF(*(f"_wanted_{name}" for name in keys.columns)))
         is_wanted = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
-        data_files = []
-        if self.paths(table):
-            located = self.read(table).select(*keys.columns, "_metadata.file_path")
-            found = located.join(wanted, is_wanted, "left_semi").select("file_path").distinct()
-            data_files = [_as_path(row.file_path) for row in found.collect()]
+        located = self.read(table).select(*keys.columns, "_metadata.file_path")
+        found = located.join(wanted, is_wanted, "left_semi").select("file_path").distinct()
+        data_files = [_as_path(row.file_path) for row in found.collect()]
         rows = self.read(table, data_files)
         return Match(
             table, rows.join(wanted, is_wanted, "left_semi"), data_files, rows.join(wanted, is_wanted, "left_anti")

@@ -5,20 +5,38 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from ringledger.functions.measures import has_outcome, outcome_count, sums, total_calls
 from ringledger.functions.times import to_micros
 from ringledger.operators.skew import find_hot_keys, with_key_totals
+from ringledger.schema import table_of
 from ringledger.session import cached, concurrently
 from ringledger.sources.store import Store, Update
 from ringledger.streaming.runner import stream_into
 
 OPEN_CALLBACKS = "open_callbacks"
-CONTACT_SESSIONS = "contact_sessions"
+OPEN_CALLBACKS_SCHEMA = table_of(
+    customer_phone=StringType(),
+    open_requests=LongType(),
+    waiting_since=TimestampNTZType(),
+    last_request_at=TimestampNTZType(),
+)
 
+CONTACT_SESSIONS = "contact_sessions"
+CONTACT_SESSIONS_SCHEMA = table_of(
+    customer_phone=StringType(),
+    session_start=TimestampNTZType(),
+    last_call_at=TimestampNTZType(),
+    total_calls=LongType(),
+    connected=LongType(),
+)
 SESSION_GAP = timedelta(minutes=30)
 
 _CALLBACK_EVENTS = "callback_events"
+_CALLBACK_EVENTS_SCHEMA = table_of(
+    customer_phone=StringType(), requested_at=TimestampNTZType(), requests=LongType(), reached_at=TimestampNTZType()
+)
 _NUMBER = "customer_phone"
 
 
@@ -67,8 +85,6 @@ def track_open_callbacks(store: Store, calls: DataFrame, every: str | None = Non
 
     def apply(update: Update, batch: DataFrame) -> None:
         with cached(_callback_events(batch)) as arrived:
-            update.create(_CALLBACK_EVENTS, arrived.schema)
-            update.create(OPEN_CALLBACKS, _work_list(arrived).schema)
             numbers = arrived.select(_NUMBER).distinct()
             known = update.match(_CALLBACK_EVENTS, numbers)
             with cached(_condense_events(_drop_answered(known.rows.unionByName(arrived)))) as events:
@@ -78,7 +94,8 @@ def track_open_callbacks(store: Store, calls: DataFrame, every: str | None = Non
                     lambda: update.substitute(update.match(OPEN_CALLBACKS, numbers), _work_list(events)),
                 )
 
-    return stream_into(store, "track_open_callbacks", calls, apply, every)
+    tables = {OPEN_CALLBACKS: OPEN_CALLBACKS_SCHEMA, _CALLBACK_EVENTS: _CALLBACK_EVENTS_SCHEMA}
+    return stream_into(store, "track_open_callbacks", calls, apply, tables, every)
 
 
 def _bursts(calls: DataFrame, gap: timedelta) -> DataFrame:
@@ -130,8 +147,8 @@ def track_contact_sessions(
 
     def apply(update: Update, batch: DataFrame) -> None:
         with cached(_bursts(batch, gap)) as bursts:
-            update.create(CONTACT_SESSIONS, bursts.schema)
             nearby = update.match(CONTACT_SESSIONS, _within_reach(update.read(CONTACT_SESSIONS), bursts, gap))
             update.substitute(nearby, _join_up(nearby.rows.unionByName(bursts), gap))
 
-    return stream_into(store, "track_contact_sessions", calls, apply, every)
+    tables = {CONTACT_SESSIONS: CONTACT_SESSIONS_SCHEMA}
+    return stream_into(store, "track_contact_sessions", calls, apply, tables, every)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringledger.operators.joins import narrow_to
 from ringledger.operators.validation import accepted, mark_duplicates, own_fault
 from ringledger.schema import BAD_TYPE, DUPLICATE, UNREADABLE
 from ringledger.session import cached
@@ -52,23 +53,25 @@ class Ledger:
         """
         columns = [*self.order, "call_id", *self.remember, "reason"]
         update.create(self.table, checked.select(*columns).schema)
-        ids = checked.select("call_id").distinct()
+        has_entries = bool(update.paths(self.table))
         entries = update.read(self.table).where(F.col("reason").isNull() | (F.col("reason") == BAD_TYPE))
-        rivals = entries.join(ids, "call_id", "left_semi")
         if taken is not None:
-            taken = taken.join(ids, "call_id", "left_semi").join(accepted(rivals), "call_id", "left_anti")
-
-        contenders = checked.unionByName(rivals.withColumn("_entry", F.struct(*columns)), allowMissingColumns=True)
-        with cached(mark_duplicates(contenders, self.order, taken)) as judged:
-            is_entry = F.col("_entry").isNotNull()
-            arrivals = judged.where(~is_entry).drop("_entry")
-            overturned = judged.where(is_entry & (F.col("reason") == DUPLICATE)).select("_entry.*")
-            if update.paths(self.table) and overturned.count():
+            entries, taken = narrow_to(checked.select("call_id"), entries, taken.select("call_id"))
+            taken = taken.join(accepted(entries), "call_id", "left_anti")
+        elif has_entries:
+            (entries,) = narrow_to(checked.select("call_id"), entries)
+
+        contenders = checked.unionByName(entries.withColumn("_entry", F.struct(*columns)), allowMissingColumns=True)
+        is_entry = F.col("_entry").isNotNull()
+        judged = mark_duplicates(contenders, self.order, taken).where(~is_entry | (F.col("reason") == DUPLICATE))
+        with cached(judged):
+            arrivals, overturned = judged.where(~is_entry).drop("_entry"), judged.where(is_entry).select("_entry.*")
+            update.append(self.table, arrivals.select(*columns))
+            if has_entries and overturned.count():
                 mark_as_duplicates(update, self.table, overturned.select(*self.order))
+                yield Verdicts(arrivals, overturned)
             else:
-                overturned = None
-            update.append(self.table, arrivals.select(*columns))
-            yield Verdicts(arrivals, overturned)
+                yield Verdicts(arrivals, None)
 
 
 def mark_as_duplicates(update: Update, table: str, keys: DataFrame) -> None:

@@ -5,26 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
 
-from ringledger.operators.enrichment import enrich_latest, to_records
-from ringledger.operators.validation import accepted, as_record_text, own_fault, rejected, well_formed
+from ringledger.operators.enrichment import to_records
+from ringledger.operators.validation import accepted, as_record_text, own_fault, rejected
 from ringledger.plans import load
 from ringledger.plans.merge import add_counts, store_versions, winning_versions
-from ringledger.schema import DUPLICATE
+from ringledger.schema import DUPLICATE, table_of
 from ringledger.session import cached, concurrently
 from ringledger.sources import json_records
 from ringledger.sources.store import Store, Update
 from ringledger.streaming.ledger import Ledger, Verdicts, check_new_messages, mark_as_duplicates
-from ringledger.streaming.runner import stream_into
+from ringledger.streaming.runner import files_taken_up, stream_into
 
 FILE_AUDIT = "file_audit"
+FILE_AUDIT_SCHEMA = table_of(
+    file_id=LongType(),
+    file_name=StringType(),
+    is_readable=BooleanType(),
+    records_processed=LongType(),
+    records_rejected=LongType(),
+    records_loaded=LongType(),
+)
 
 _FEED_LEDGER = Ledger("feed_ledger", json_records.MESSAGE_ORDER)
 _FILE_LEDGER = Ledger("file_ledger", json_records.FILE_ORDER)
-_VERSION_ARRIVALS = "version_arrivals"
+_ORIGINS = "version_origins"
+_ORIGINS_SCHEMA = table_of(call_id=StringType(), start_time_ist=TimestampNTZType(), ingest_seq=LongType())
 _AUDIT_KEYS = (*json_records.FILE_COLUMNS, "is_readable")
 
 
+def _stored_ids(update: Update) -> DataFrame | None:
+    return update.read(load.CALLS).select("call_id") if update.paths(load.CALLS) else None
+
+
 def _undo(update: Update, overturned: DataFrame, order: Sequence[str]) -> int:
     """Make overturned records duplicates among the rejects. Returns how many had been stored as calls."""
     mark_as_duplicates(update, load.REJECTED_RECORDS, rejected(overturned).select(*order))
@@ -50,23 +64,22 @@ def load_feed(store: Store, messages: DataFrame, every: str | None = None) -> St
     """
 
     def apply(update: Update, batch: DataFrame) -> None:
-        load.ensure_tables(update)
         with (
             cached(check_new_messages(update, _FEED_LEDGER, batch).drop("is_readable")) as checked,
-            _FEED_LEDGER.judge(update, checked, taken=update.read(load.CALLS)) as verdicts,
+            _FEED_LEDGER.judge(update, checked, taken=_stored_ids(update)) as verdicts,
         ):
             _store_verdicts(update, verdicts, _FEED_LEDGER.order)
 
-    return stream_into(store, "load_feed", messages, apply, every)
+    return stream_into(store, "load_feed", messages, apply, load.CORE_TABLES, every)
 
 
-def _audit_files(update: Update, unpacked: DataFrame, verdicts: Verdicts) -> None:
+def _audit_files(update: Update, delivered: DataFrame, verdicts: Verdicts) -> None:
     """Add an audit row for each file of the batch, and correct those of files with overturned records."""
     weight, is_loaded = F.col("weight"), F.col("reason").isNull()
     of_records = verdicts.changes(*json_records.FILE_COLUMNS).withColumn("is_readable", F.lit(True))
-    of_bare_files = unpacked.where(F.col("record_no").isNull()).select(*_AUDIT_KEYS, F.lit(0).alias("weight"))
+    of_files = delivered.select(*_AUDIT_KEYS, F.lit(0).alias("weight"))
     counts = (
-        of_records.unionByName(of_bare_files, allowMissingColumns=True)
+        of_records.unionByName(of_files, allowMissingColumns=True)
         .groupBy(*_AUDIT_KEYS)
         .agg(
             F.sum(weight).alias("records_processed"),
@@ -88,25 +101,24 @@ def load_arriving_files(
 
     Senders must move finished files into the folder; a file is read once, when it first appears.
     """
+    name = "load_arriving_files"
 
     def apply(update: Update, batch: DataFrame) -> None:
-        load.ensure_tables(update)
-        empty = json_records.empty_deliveries(store.spark, input_folder)
-        if FILE_AUDIT in update.tables():
-            empty = empty.join(update.read(FILE_AUDIT).where(~F.col("is_readable")), "file_name", "left_anti")
-        with cached(json_records.unpack_deliveries(batch.unionByName(empty))) as unpacked:
+        with cached(json_records.unpack_deliveries(batch)) as unpacked:
+            delivered = json_records.delivered_files(unpacked, input_folder, files_taken_up(store, name))
+            if FILE_AUDIT in update.tables():
+                delivered = delivered.join(update.read(FILE_AUDIT), "file_name", "left_anti")
             checked = json_records.delivered_records(unpacked).withColumn("reason", own_fault())
-            unreadable = json_records.unreadable_files(unpacked).hint("rebalance")
-            with _FILE_LEDGER.judge(update, checked, taken=update.read(load.CALLS)) as verdicts:
+            with _FILE_LEDGER.judge(update, checked, taken=_stored_ids(update)) as verdicts:
                 concurrently(
                     store.spark,
                     lambda: _store_verdicts(update, verdicts, _FILE_LEDGER.order),
-                    lambda: _audit_files(update, unpacked, verdicts),
-                    lambda: update.append(load.UNREADABLE_FILES, unreadable),
+                    lambda: _audit_files(update, delivered, verdicts),
+                    lambda: update.append(load.UNREADABLE_FILES, json_records.unreadable_files(delivered)),
                 )
 
     deliveries = json_records.stream_deliveries(store.spark, input_folder, files_per_batch)
-    return stream_into(store, "load_arriving_files", deliveries, apply, every)
+    return stream_into(store, name, deliveries, apply, {**load.CORE_TABLES, FILE_AUDIT: FILE_AUDIT_SCHEMA}, every)
 
 
 def upsert_records(store: Store, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -116,15 +128,8 @@ def upsert_records(store: Store, records: DataFrame, every: str | None = None) -
     """
 
     def apply(update: Update, batch: DataFrame) -> None:
-        load.ensure_tables(update)
-        incoming = enrich_latest(well_formed(batch))
-        noted = ["call_id", "start_time_ist", "ingest_seq"]
-        update.create(_VERSION_ARRIVALS, incoming.select(*noted).schema)
-        with cached(winning_versions(incoming, update.read(load.CALLS), update.read(_VERSION_ARRIVALS))) as winners:
-            concurrently(
-                store.spark,
-                lambda: store_versions(update, winners),
-                lambda: update.append(_VERSION_ARRIVALS, winners.select(*noted)),
-            )
-
-    return stream_into(store, "upsert_records", records, apply, every)
+        with cached(winning_versions(batch, update.read(load.CALLS), origins=update.read(_ORIGINS))) as winners:
+            store_versions(update, winners)
+            update.append(_ORIGINS, winners.select(*_ORIGINS_SCHEMA.names))
+
+    return stream_into(store, "upsert_records", records, apply, {**load.CORE_TABLES, _ORIGINS: _ORIGINS_SCHEMA}, every)

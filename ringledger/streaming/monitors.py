@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from ringledger.analytics import reports
 from ringledger.functions.measures import connect_rate, has_outcome
@@ -13,7 +14,7 @@ from ringledger.functions.times import hour_start, utc_clock, utc_to_local
 from ringledger.operators.validation import ARRIVAL_ORDER, accepted, own_fault
 from ringledger.plans.merge import add_counts
 from ringledger.plans.publish import write_reports
-from ringledger.schema import REJECT_REASONS, UNREADABLE
+from ringledger.schema import REJECT_REASONS, UNREADABLE, table_of
 from ringledger.session import cached
 from ringledger.sources.json_records import MESSAGE_ORDER
 from ringledger.sources.store import Store, Update
@@ -21,7 +22,15 @@ from ringledger.streaming.ledger import Ledger, check_new_messages
 from ringledger.streaming.runner import start, stream_into
 
 FEED_QUALITY = "feed_quality"
+FEED_QUALITY_SCHEMA = table_of(
+    hour_start_utc=TimestampNTZType(),
+    **dict.fromkeys(("messages", "accepted", *REJECT_REASONS, UNREADABLE), LongType()),
+)
+
 HOURLY_VOLUME = "hourly_volume"
+HOURLY_VOLUME_SCHEMA = table_of(
+    hour_start_ist=TimestampNTZType(), language=StringType(), total_calls=LongType(), connected=LongType()
+)
 
 _QUALITY_LEDGER = Ledger("feed_quality_ledger", MESSAGE_ORDER, remember=("hour_start_utc",))
 _VOLUME_LEDGER = Ledger("hourly_volume_ledger", ARRIVAL_ORDER, remember=("hour_start_ist", "language", "is_connected"))
@@ -33,7 +42,6 @@ def _weight_where(condition: Column) -> Column:
 
 def _add_to(update: Update, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
     """The table has a few rows per hour whatever the traffic, so it is simply written anew."""
-    update.create(table, changes.schema)
     update.replace(table, add_counts(update.read(table), changes, keys))
 
 
@@ -54,7 +62,7 @@ def watch_feed_quality(store: Store, messages: DataFrame, every: str | None = No
             )
             _add_to(update, FEED_QUALITY, changes, ["hour_start_utc"])
 
-    return stream_into(store, "watch_feed_quality", messages, apply, every)
+    return stream_into(store, "watch_feed_quality", messages, apply, {FEED_QUALITY: FEED_QUALITY_SCHEMA}, every)
 
 
 def watch_hourly_volume(store: Store, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -77,7 +85,7 @@ def watch_hourly_volume(store: Store, records: DataFrame, every: str | None = No
             )
             _add_to(update, HOURLY_VOLUME, changes, keys)
 
-    return stream_into(store, "watch_hourly_volume", records, apply, every)
+    return stream_into(store, "watch_hourly_volume", records, apply, {HOURLY_VOLUME: HOURLY_VOLUME_SCHEMA}, every)
 
 
 def hourly_volume(store: Store) -> DataFrame:

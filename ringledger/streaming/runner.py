@@ -1,8 +1,8 @@
 """Start streams whose every batch changes the store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -13,16 +13,6 @@ from ringledger.sources.store import Store, Update
 BATCHES_PER_COMPACTION = 25
 
 
-def watch_parquet(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of the Parquet files that arrive in or below a folder, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
 def start(writer: DataStreamWriter, checkpoint_folder: str, every: str | None) -> StreamingQuery:
     """Run a stream at an interval such as ``"1 minute"`` or, without one, until it has caught up."""
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -30,13 +20,23 @@ def start(writer: DataStreamWriter, checkpoint_folder: str, every: str | None) -
 
 
 def stream_into(
-    store: Store, name: str, rows: DataFrame, apply: Callable[[Update, DataFrame], None], every: str | None
+    store: Store,
+    name: str,
+    rows: DataFrame,
+    apply: Callable[[Update, DataFrame], None],
+    tables: Mapping[str, StructType],
+    every: str | None,
 ) -> StreamingQuery:
     """Apply each batch of a stream to the store in one update, resuming where the stream last stopped.
 
     The batch's number is published with its changes. If the job stops after that but before Spark
-    has noted the batch as done, the restart offers the batch again and it is skipped.
+    has noted the batch as done, the restart offers the batch again and it is skipped. The ``tables``
+    that the stream keeps are created beforehand, so that they can be read before anything arrives.
     """
+    if not set(tables) <= set(store.snapshot().tables()):
+        with store.update() as creation:
+            for table, schema in tables.items():
+                creation.create(table, schema)
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         if batch_no > store.snapshot().stream_batches.get(name, -1):
@@ -46,4 +46,14 @@ def stream_into(
                 if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
                     merge_small_files(update)
 
-    return start(rows.writeStream.foreachBatch(apply_once), f"{store.location}/_checkpoints/{name}", every)
+    return start(rows.writeStream.foreachBatch(apply_once), _checkpoint_folder(store, name), every)
+
+
+def files_taken_up(store: Store, name: str) -> DataFrame:
+    """The ``uri`` of every file in a file stream's batches so far, as its checkpoint lists them."""
+    entries = store.spark.read.schema("path string").json(f"{_checkpoint_folder(store, name)}/sources/0")
+    return entries.dropna().distinct().toDF("uri")
+
+
+def _checkpoint_folder(store: Store, name: str) -> str:
+    return f"{store.location}/_checkpoints/{name}"

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from ringledger.operators import skew
+from ringledger.operators import joins, skew
 from ringledger.session import build_session
 from ringledger.sources.store import Store
 
@@ -43,7 +43,7 @@ def large_data_plans(spark):
     """Plan as for very large tables: a key with a few dozen rows is hot, and nothing fits a broadcast."""
     settings = {
         skew.HOT_KEY_ROWS_SETTING: "25",
-        skew.BROADCAST_BYTES_SETTING: "0",
+        joins.BROADCAST_BYTES_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     for name, value in settings.items():

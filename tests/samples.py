@@ -122,6 +122,7 @@ def call(call_id, start="2025-03-03T10:00:00", seconds=120, **changes):
 def messy_calls(count, seed=2):
     """Stored calls with awkward texts and amounts, tied starts, and one number and agent in a third of them."""
     chance = random.Random(seed)
+    agents = [*AWKWARD_TEXTS, *(f"AGT_{number}" for number in range(1, 21))]
     calls = []
     for at in range(count):
         start = datetime(2025, 3, 9) + timedelta(
@@ -135,7 +136,7 @@ def messy_calls(count, seed=2):
                 f"CALL_{3 * at}",
                 start,
                 chance.choice([-86400, 0, 30, 60, 120, 1800, 200_000]),
-                agent_id="AGT_0" if chance.random() < 1 / 3 else chance.choice([*AWKWARD_TEXTS, *"abcdefghijklmnopqrst"]),
+                agent_id="AGT_0" if chance.random() < 1 / 3 else chance.choice(agents),
                 customer_phone="" if chance.random() < 1 / 3 else f"{chance.randrange(count // 10):010d}",
                 call_outcome=chance.choice([*schema.OUTCOMES, *schema.OUTCOMES, "Connected"]),
                 language=chance.choice([*schema.LANGUAGES, *schema.LANGUAGES, "", "a,\n"]),

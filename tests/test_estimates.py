@@ -72,7 +72,7 @@ def test_frequent_values_among_far_more_than_the_sketch_can_count(spark):
 
 def test_screening_misses_no_stored_id_and_passes_few_others(spark, medium_dataset):
     stored = {call_id for (call_id,) in rows(stored_calls(spark, medium_dataset), "call_id")}
-    incoming = Counter(call_id for (call_id,) in rows(raw_calls(spark, medium_dataset), "call_id") if call_id is not None)
+    incoming = Counter(call_id for (call_id,) in rows(raw_calls(spark, medium_dataset).select("call_id").dropna()))
     screened = approx_seen_ids(spark, medium_dataset).collect()
     flagged = {row.call_id for row in screened if row.maybe_stored}
     assert {row.call_id: row.records for row in screened} == incoming

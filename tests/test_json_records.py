@@ -83,18 +83,19 @@ def test_only_one_complete_object_is_a_readable_message(spark):
 def test_every_file_of_a_folder_is_found_and_numbered(spark, tmp_path):
     folder = tmp_path / "in box+1"
     (folder / "file_id=7").mkdir(parents=True)
-    bodies = {"10-b.json": "[\n1\n]", "-2.json": "[]", "file_id=7/part-3.txt": "x", "no number 50%.json": "", "9.json": ""}
+    bodies = {"10-b.json": "[\n1\n]", "-2.json": "[", "file_id=7/part-3.txt": "x", "top 50%.json": "", "9.json": ""}
     for name, body in bodies.items():
         (folder / name).write_text(body)
     (folder / "11.json.gz").write_bytes(gzip.compress(b"[2]"))
-    assert rows(json_records.read_deliveries(spark, str(folder))) == in_any_order(
-        [*zip([10, -2, 7, None, 9], bodies, bodies.values()), (11, "11.json.gz", "[2]")]
-    )
+    with json_records.open_folder(spark, str(folder)) as (records, unreadable):
+        assert rows(records, "file_id", "file_name") == [(10, "10-b.json"), (11, "11.json.gz")]
+        assert rows(unreadable) == in_any_order(list(zip([10, -2, 7, None, 9], bodies, bodies.values()))[1:])
 
 
 def test_drift_reports_the_type_as_written(spark):
     body = r"""[{"a": NaN, "b": "NaN", "c": "{}", "d": {"x": 1, "x": 2}, "e": 1, "e": [], "": null}, "{\"f\": 1}"]"""
-    drift = schema_drift(deliveries(spark, [body, '[{"g": 1}] x']), messages(spark, ['{"retry_flag": true}', '{"h": 1']))
+    feed = messages(spark, ['{"retry_flag": true}', '{"h": 1'])
+    drift = schema_drift(deliveries(spark, [body, '[{"g": 1}] x']), feed)
     types = {"a": "number", "b": "string", "c": "string", "d": "object", "e": "array", "": "null"}
     assert rows(drift) == in_any_order(
         [("call_files", key, json_type, 1, False, date(2025, 3, 9)) for key, json_type in types.items()]

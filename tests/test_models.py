@@ -59,10 +59,11 @@ def test_amounts_beat_the_median_on_held_out_calls(spark, medium_dataset, calls)
     ],
 )
 def test_held_out_results_do_not_leak_into_predictions(spark, tmp_path, query, prediction, changes):
-    predictions = [
-        dict(rows(query(spark, write_dataset(tmp_path / name, stored_calls=messy_calls(200) + late)), "call_id", prediction))
+    datasets = [
+        write_dataset(tmp_path / name, stored_calls=messy_calls(200) + late)
         for name, late in (("one", later_calls()), ("other", later_calls(**changes)))
     ]
+    predictions = [dict(rows(query(spark, dataset), "call_id", prediction)) for dataset in datasets]
     assert np.isfinite(list(predictions[0].values())).all()
     assert predictions[0] == pytest.approx(predictions[1], rel=1e-12)
 
@@ -90,7 +91,8 @@ def test_best_time_follows_each_customers_habits(spark, tmp_path):
     ]
     stranger = call("once", MONDAY.replace(hour=13), customer_phone="stranger", call_outcome="no_answer")
     advice = queries.best_time_to_call(spark, write_dataset(tmp_path, stored_calls=[*history, stranger]))
-    assert {number: (hour, language) for number, hour, language, _ in rows(advice)} == habits | {"stranger": (19, "Hindi")}
+    recommended = {number: (hour, language) for number, hour, language, _ in rows(advice)}
+    assert recommended == habits | {"stranger": (19, "Hindi")}
 
 
 def solve_directly(calls, penalty=10):
@@ -138,7 +140,8 @@ def test_the_forecast_repeats_a_steady_week_whatever_the_test_week_holds(spark):
 def test_segments_are_tight(spark, medium_dataset, calls):
     customers = queries.customer_segments(spark, medium_dataset).toPandas().set_index("customer_phone").sort_index()
     shares = customers[["connect_share", "callback_share", "promise_share"]]
-    responses = [calls.call_outcome == "connected", calls.call_outcome == "callback_requested", ~calls.is_amount_imputed]
+    outcome = calls.call_outcome
+    responses = [outcome == "connected", outcome == "callback_requested", ~calls.is_amount_imputed]
     assert np.allclose(shares, pd.concat(responses, axis=1).groupby(calls.customer_phone).mean())
     assert set(customers.segment) == set(range(5))
     within = ((shares - shares.groupby(customers.segment).transform("mean")) ** 2).to_numpy().sum()

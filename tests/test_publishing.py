@@ -53,7 +53,8 @@ def test_mean_amounts_are_exact_and_leave_out_what_was_not_promised(spark):
         for at, amount in enumerate(amounts)
     ]
     report = reports.duration_bucket_analysis(reports.tally(calls_frame(spark, calls)))
-    assert dict(rows(report, "duration_bucket", "avg_amount_promised")) == {name: mean for name, (_, mean) in cases.items()}
+    means = dict(rows(report, "duration_bucket", "avg_amount_promised"))
+    assert means == {name: mean for name, (_, mean) in cases.items()}
 
 
 def test_reports_are_plain_ordered_csv_files_that_replace_earlier_ones(store, tmp_path):
@@ -64,7 +65,8 @@ def test_reports_are_plain_ordered_csv_files_that_replace_earlier_ones(store, tm
     assert publish.read_reports(store.spark, str(folder)).count() == 0
 
     (folder / "notes.txt").write_text("not ours")
-    store_calls(store, [call("a", agent_id="", amount_promised=23456789.5), call("b", seconds=5, is_amount_imputed=True)])
+    calls = [call("a", agent_id="", amount_promised=23456789.5), call("b", seconds=5, is_amount_imputed=True)]
+    store_calls(store, calls)
     publish.publish_reports(store, str(folder))
     assert (folder / "q3_long_calls_analysis.csv").read_text().splitlines() == [
         "duration_bucket,total_calls,pct_of_total,avg_amount_promised",
@@ -72,7 +74,7 @@ def test_reports_are_plain_ordered_csv_files_that_replace_earlier_ones(store, tm
         "medium,1,50.0,23456789.5",
     ]
     assert (folder / "q4_top_agents.csv").read_text().splitlines()[1:] == ["AGT_1,1,1,0,0,0", '"",1,1,0,0,0']
-    assert {path.name for path in folder.glob("[!.]*")} == {"notes.txt", *(f"{name}.csv" for name in publish.REPORT_FILES)}
+    assert {path.stem for path in folder.glob("[!.]*")} == {"notes", *publish.REPORT_FILES}
 
 
 def test_any_csv_reader_gets_the_exported_texts_back(spark, tmp_path):
@@ -87,7 +89,7 @@ def test_any_csv_reader_gets_the_exported_texts_back(spark, tmp_path):
 
 def test_a_missing_amount_is_exported_as_an_explicit_null(spark, tmp_path):
     publish.export_records_json(calls_frame(spark, [call("a", is_amount_imputed=True)]), str(tmp_path))
-    (exported,) = [json.loads(line) for path in exported_files(spark, tmp_path) for line in path.read_text().splitlines()]
+    exported = json.loads("".join(path.read_text() for path in exported_files(spark, tmp_path)))
     assert exported["amount_promised"] is None
     assert exported["retry_flag"] is False
     assert exported["start_time"] == "2025-03-03T04:30:00"

@@ -9,6 +9,7 @@ from ringledger import session
 from ringledger.analytics import queries as analytics
 from ringledger.operators import queries as steps
 from ringledger.operators import skew
+from ringledger.operators.joins import look_up
 from ringledger.operators.ordering import MAX, MIN, SUM, Running
 from tests.comparing import rows
 
@@ -52,7 +53,7 @@ def test_a_hot_key_gets_its_totals_without_meeting_in_one_task(skewed):
 @pytest.mark.usefixtures("uncoalesced", "large_data_plans")
 def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, skewed):
     table = spark.range(100).select(F.col("id").alias("key"), (F.col("id") + 1).alias("value"))
-    joined = skew.look_up(skewed, table, ["key"], spread_by="id").withColumn("task", F.spark_partition_id())
+    joined = look_up(skewed, table, ["key"], spread_by="id").withColumn("task", F.spark_partition_id())
     assert rows(joined.agg(F.count("*"), F.count_if(F.col("value") == F.col("key") + 1))) == [(90_000, 30_066)]
     assert largest_task_share(joined.where("value = 1")) < 0.7
 

@@ -1,9 +1,11 @@
 """Streams get their input shuffled, cut into batches and interrupted, and must not mind."""
 
 import json
+import os
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +16,7 @@ from ringledger.analytics import reports
 from ringledger.operators.enrichment import enrich
 from ringledger.plans import load, merge, publish
 from ringledger.sources import files
+from ringledger.sources.arrivals import watch_parquet
 from ringledger.sources.store import Store
 from ringledger.streaming import contacts, loads, monitors, runner
 from tests.comparing import in_any_order, judge_one_by_one, rows
@@ -36,7 +39,7 @@ def deliver(spark, tmp_path):
     def run(batches, columns, start):
         for at, batch in enumerate(batches):
             write_parquet(tmp_path / "inbox" / f"{at}.parquet", batch, columns)
-            start(runner.watch_parquet(spark, str(tmp_path / "inbox"), columns)).awaitTermination()
+            start(watch_parquet(spark, str(tmp_path / "inbox"), columns)).awaitTermination()
 
     return run
 
@@ -51,13 +54,17 @@ def accepted_calls(spark, reasons):
     return rows(enrich(raw_frame(spark, [fields for fields, reason in zip(RECORDS, reasons) if reason is None])))
 
 
+def copy_into(store, calls, every=None):
+    return runner.stream_into(store, "copy", calls, lambda update, batch: update.append("copy", batch), {}, every)
+
+
 def test_a_batch_is_applied_once_wherever_the_job_stops(spark, store, tmp_path, monkeypatch):
     write_parquet(tmp_path / "inbox" / "0.parquet", CALLS[:4], schema.CALLS_SCHEMA)
-    calls = runner.watch_parquet(spark, str(tmp_path / "inbox"), schema.CALLS_SCHEMA)
+    calls = watch_parquet(spark, str(tmp_path / "inbox"), schema.CALLS_SCHEMA)
     write_manifest = files.write_text
 
     def run():
-        runner.stream_into(store, "copy", calls, lambda update, batch: update.append("copy", batch), None).awaitTermination()
+        copy_into(store, calls).awaitTermination()
 
     def stop_before_publishing(*_):
         raise OSError("stopped")
@@ -79,8 +86,8 @@ def test_a_long_stream_merges_its_small_files(spark, store, tmp_path, monkeypatc
     monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
     for at in range(3):
         write_parquet(tmp_path / "inbox" / f"{at}.parquet", [CALLS[at]], schema.CALLS_SCHEMA)
-    calls = runner.watch_parquet(spark, str(tmp_path / "inbox"), schema.CALLS_SCHEMA, files_per_batch=1)
-    stream = runner.stream_into(store, "copy", calls, lambda update, batch: update.append("copy", batch), "0 seconds")
+    calls = watch_parquet(spark, str(tmp_path / "inbox"), schema.CALLS_SCHEMA, files_per_batch=1)
+    stream = copy_into(store, calls, every="0 seconds")
     stream.processAllAvailable()
     stream.stop()
     assert (store.read("copy").count(), len(store.read("copy").inputFiles())) == (3, 1)
@@ -88,7 +95,8 @@ def test_a_long_stream_merges_its_small_files(spark, store, tmp_path, monkeypatc
 
 @pytest.mark.usefixtures("large_data_plans")
 def test_the_feed_is_loaded_in_message_order(spark, store, deliver):
-    deliver(shuffled_batches(MESSAGES + MESSAGES[::5]), schema.CALL_FEED_SCHEMA, lambda feed: loads.load_feed(store, feed))
+    batches = shuffled_batches(MESSAGES + MESSAGES[::5])
+    deliver(batches, schema.CALL_FEED_SCHEMA, lambda feed: loads.load_feed(store, feed))
     reasons = message_verdicts()
     assert rows(store.read(load.CALLS)) == accepted_calls(spark, reasons)
     assert rows(store.read(load.REJECTED_RECORDS), "message_id", "reason") == [
@@ -130,6 +138,18 @@ def test_files_are_audited_as_if_they_had_come_in_order(spark, store, tmp_path):
     assert rows(store.read(load.UNREADABLE_FILES), "file_id") == [(7,), (8,), (10,)]
 
 
+def test_a_watched_folder_may_start_empty_and_receive_old_files(store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    loads.load_arriving_files(store, str(inbox)).awaitTermination()
+    assert store.read(loads.FILE_AUDIT).count() == store.read(load.CALLS).count() == 0
+    for file_id, written_at in enumerate((datetime(2025, 5, 1), datetime(2024, 5, 1))):
+        (inbox / f"{file_id}.json").write_text("[]")
+        os.utime(inbox / f"{file_id}.json", (written_at.timestamp(),) * 2)
+        loads.load_arriving_files(store, str(inbox)).awaitTermination()
+    assert rows(store.read(loads.FILE_AUDIT), "file_id") == [(0,), (1,)]
+
+
 def test_streamed_corrections_equal_one_upsert(spark, store, deliver, tmp_path):
     at_once = Store(spark, str(tmp_path / "at once"))
     stored = [call(f"CALL_{at}", "2025-03-09T08:00:00") for at in range(0, 60, 3)]
@@ -166,9 +186,9 @@ def test_hourly_volume_counts_each_call_once_in_its_own_hour(store, deliver):
 
 
 def test_streamed_reports_equal_published_ones(spark, deliver, tmp_path):
-    live, at_once, checkpoint = tmp_path / "live", tmp_path / "at once", tmp_path / "checkpoint"
+    live, at_once, checkpoint = tmp_path / "live", tmp_path / "at once", str(tmp_path / "checkpoint")
     batches = shuffled_batches(CALLS, 2)
-    deliver(batches, schema.CALLS_SCHEMA, lambda calls: monitors.keep_reports_current(calls, str(live), str(checkpoint)))
+    deliver(batches, schema.CALLS_SCHEMA, lambda calls: monitors.keep_reports_current(calls, str(live), checkpoint))
     publish.write_reports(reports.condense(reports.tally(calls_frame(spark, CALLS))), str(at_once))
     for name in publish.REPORT_FILES:
         assert (live / f"{name}.csv").read_bytes() == (at_once / f"{name}.csv").read_bytes()
@@ -183,7 +203,7 @@ def test_open_callbacks(store, deliver):
     calls = CALLS + never_reached + [call("y", "2025-03-01T00:10:00", customer_phone="stuck")]
     deliver(shuffled_batches(calls), schema.CALLS_SCHEMA, lambda stream: contacts.track_open_callbacks(store, stream))
     waiting = defaultdict(list)
-    connects = [(other["customer_phone"], other["start_time_ist"]) for other in calls if other["call_outcome"] == "connected"]
+    connects = [(one["customer_phone"], one["start_time_ist"]) for one in calls if one["call_outcome"] == "connected"]
     for request in calls:
         number, at = request["customer_phone"], request["start_time_ist"]
         is_answered = any(reached == number and reached_at > at for reached, reached_at in connects)
@@ -198,7 +218,7 @@ def test_open_callbacks(store, deliver):
 def test_contact_sessions(store, deliver):
     deliver(shuffled_batches(CALLS), schema.CALLS_SCHEMA, lambda calls: contacts.track_contact_sessions(store, calls))
     sessions = []
-    for number, at, outcome in sorted((one["customer_phone"], one["start_time_ist"], one["call_outcome"]) for one in CALLS):
+    for number, at, outcome in sorted(map(itemgetter("customer_phone", "start_time_ist", "call_outcome"), CALLS)):
         if not sessions or sessions[-1][0] != number or at - sessions[-1][2] > timedelta(minutes=30):
             sessions.append((number, at, at, 0, 0))
         _, start, _, count, connected = sessions[-1]
