@@ -1,12 +1,14 @@
-"""How agents perform: scorecards, daily leaders, sudden trouble, and calls to listen to."""
+"""How agents perform: scorecards, daily leaders, occupancy, sudden trouble, and calls to listen to."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.measures import connect_rate, observed_amount, outcome_count, sums, total_calls
+from ringledger.functions.measures import connect_rate, observed_amount, outcome_count, quotient, sums, total_calls
+from ringledger.functions.times import MICROS_PER_SECOND, to_micros
+from ringledger.operators.intervals import boundaries, intervals_open
 from ringledger.operators.ordering import SUM, Running, top_per_key
 from ringledger.operators.sampling import sample_per_group
-from ringledger.operators.skew import window_by
+from ringledger.operators.skew import find_hot_keys, window_by
 
 
 def _volume_ranks(calls: DataFrame) -> DataFrame:
@@ -79,6 +81,30 @@ def drop_spikes(calls: DataFrame, baseline_days: int = 28, factor: int = 3, leas
     )
 
 
+def occupancy(calls: DataFrame) -> DataFrame:
+    """How busy each agent is with the calls that it starts on a date, given that it can hold several at once.
+
+    ``talk_seconds`` adds the calls' lengths up, ``busy_seconds`` is the time in which at least one is
+    in progress, and ``peak_calls`` the most at once. Calls that don't last are left out.
+    """
+    day = ["agent_id", "call_date"]
+    midnight = to_micros(F.col("call_date").cast("timestamp_ntz"))
+    start, end = (to_micros(F.col(name)) - midnight for name in ("start_time_ist", "end_time_ist"))
+    lasting = calls.where(F.col("end_time_ist") > F.col("start_time_ist"))
+    moments = boundaries(lasting, day, start, end).groupBy(*day, "at").agg(*sums("opened", "closed"))
+    loads = intervals_open("load").over_timelines(moments, day, find_hot_keys(lasting, day))
+
+    # A length is an end minus a start, so a total length is a signed sum over the moments of change.
+    at, change = F.col("at").cast("decimal(19,0)"), F.col("opened") - F.col("closed")
+    turned_busy = (F.col("load") > 0).cast("int") - (F.col("load") - change > 0).cast("int")
+    return loads.groupBy(*day).agg(
+        F.sum("opened").alias("total_calls"),
+        quotient(-F.sum(at * change), MICROS_PER_SECOND).alias("talk_seconds"),
+        quotient(-F.sum(at * turned_busy), MICROS_PER_SECOND).alias("busy_seconds"),
+        F.max("load").alias("peak_calls"),
+    )
+
+
 def review_sample(calls: DataFrame, size: int = 5, seed: int = 42) -> DataFrame:
     """A repeatable random choice of calls to listen to, for each agent and outcome."""
     group = ["agent_id", "call_outcome"]

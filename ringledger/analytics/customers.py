@@ -7,6 +7,9 @@ from ringledger.functions.measures import has_outcome, outcome_count, sums, tota
 from ringledger.functions.times import MICROS_PER_HOUR, from_micros, seconds_between, to_micros
 from ringledger.operators.intervals import boundaries, intervals_open
 from ringledger.operators.ordering import MIN, Running
+from ringledger.operators.skew import find_hot_keys
+
+_NUMBER = ("customer_phone",)
 
 
 def contact_summary(calls: DataFrame) -> DataFrame:
@@ -34,7 +37,7 @@ def callback_follow_up(calls: DataFrame) -> DataFrame:
     """For each request to call back, the first later call to that number, if there is one."""
     call = F.struct("start_time_ist", "call_id", "call_outcome")
     earliest_later = Running("next_call", MIN, call, position=-to_micros(F.col("start_time_ist")))
-    followed = earliest_later.over_timelines(calls, ["customer_phone"])
+    followed = earliest_later.over_timelines(calls, _NUMBER, find_hot_keys(calls, _NUMBER))
     return followed.where(has_outcome("callback_requested")).select(
         "call_id",
         "customer_phone",
@@ -51,8 +54,8 @@ def over_contacted(calls: DataFrame, limit: int = 3) -> DataFrame:
     for every call, which takes quadratic time for a number stuck in a dialling loop.
     """
     start = to_micros(F.col("start_time_ist"))
-    moments = boundaries(calls, ["customer_phone"], start, start + 24 * MICROS_PER_HOUR)
-    counted = intervals_open("calls_24h").over_timelines(moments, ["customer_phone"])
+    moments = boundaries(calls, _NUMBER, start, start + 24 * MICROS_PER_HOUR)
+    counted = intervals_open("calls_24h").over_timelines(moments, _NUMBER, find_hot_keys(calls, _NUMBER))
     return (
         counted.where((F.col("opened") > 0) & (F.col("calls_24h") > limit))
         .groupBy("customer_phone")

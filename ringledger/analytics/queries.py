@@ -133,6 +133,26 @@ FROM compared
 """
 
 
+def agent_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent's talk time, busy time and most simultaneous calls per local date."""
+    return agents.occupancy(stored_calls(spark, data_dir))
+
+
+AGENT_OCCUPANCY_SQL = """
+WITH spans AS (
+    SELECT agent_id, call_date, call_id, epoch_us(start_time_ist) AS opens, epoch_us(end_time_ist) AS closes
+    FROM stored_calls WHERE end_time_ist > start_time_ist
+), compared AS (
+    SELECT c.*, count(*) FILTER (o.closes > c.opens) AS lines,
+        max(o.closes) FILTER ((o.opens, o.call_id) < (c.opens, c.call_id)) AS covered_until
+    FROM spans c JOIN spans o USING (agent_id, call_date) WHERE o.opens <= c.opens GROUP BY ALL)
+SELECT agent_id, call_date, count(*) AS total_calls, (sum(closes - opens) // 1000000)::BIGINT AS talk_seconds,
+    (sum(greatest(closes - greatest(opens, covered_until), 0)) // 1000000)::BIGINT AS busy_seconds,
+    max(lines) AS peak_calls
+FROM compared GROUP BY ALL
+"""
+
+
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five calls to listen to for each agent and outcome, drawn repeatably."""
     return agents.review_sample(stored_calls(spark, data_dir))

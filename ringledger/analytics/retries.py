@@ -99,7 +99,7 @@ def _transitions(calls: DataFrame) -> DataFrame:
     call = F.struct("start_time_ist", "call_id", "language", "call_outcome")
     latest_earlier = Running("previous", MAX, call, to_micros(F.col("start_time_ist")), ties=["call_id"])
     return (
-        latest_earlier.over_timelines(calls, [_NUMBER])
+        latest_earlier.over_timelines(calls, [_NUMBER], find_hot_keys(calls, [_NUMBER]))
         .where(F.col("retry_flag") & (F.col("previous.call_outcome") != "connected"))
         .groupBy(
             F.col("previous.language").alias("language"),

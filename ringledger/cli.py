@@ -20,6 +20,7 @@ from ringledger.streaming import loads
 ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "agent-scorecard": agents.scorecard,
     "busiest-agents": agents.busiest_by_day_and_language,
+    "agent-occupancy": agents.occupancy,
     "drop-spikes": agents.drop_spikes,
     "review-sample": agents.review_sample,
     "adjusted-connect-share": agent_effects.adjusted_connect_share,
@@ -40,6 +41,8 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "retry-effectiveness": retries.effectiveness,
     "connect-chance": retries.connect_chance,
     "implausible-calls": audits.implausible_calls,
+    "double-logged-calls": audits.double_logged_calls,
+    "number-spellings": audits.number_spellings,
     "unusual-calls": anomalies.unusual_calls,
 }
 
@@ -50,6 +53,11 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
     batches.write_noisy_batch(records, options.output, options.seed)
 
 
+def _create(spark: SparkSession, options: argparse.Namespace) -> None:
+    """create a store's calls table and log, unless it has them"""
+    load.create_store(Store(spark, options.store))
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """validate a batch, replace or extend the stored calls, and log the run"""
     store = Store(spark, options.store)
@@ -129,6 +137,8 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--calls", type=int, default=500, help="calls before copies are added (default: 500)")
     generate.add_argument("--seed", type=int, default=faults.DEFAULT_SEED)
 
+    command("create", _create, "store")
+
     loading = command("load", _load, "input", "store")
     loading.add_argument("--format", choices=("json", "parquet"), default="json", help="Parquet needs ingest_seq")
     loading.add_argument("--append", action="store_true", help="keep the stored calls and reject their ids")

@@ -21,6 +21,11 @@ def draw_between(low: int, high: int, seed: int, purpose: str, *key: Column | st
     return F.pmod(draw(seed, purpose, *key), F.lit(high - low + 1)) + low
 
 
+def part_of(lot: Column, parts: int) -> Column:
+    """Which of so many equal ranges, numbered from 0 in rising order, a :func:`draw` falls in."""
+    return F.shiftright((F.shiftright(lot, 32) + 2**31) * parts, 32)
+
+
 def draw_from(values: Sequence, seed: int, purpose: str, *key: Column | str) -> Column:
     """One of the values, each with the same chance."""
     return F.get(F.lit(list(values)), draw_between(0, len(values) - 1, seed, purpose, *key).cast("int"))

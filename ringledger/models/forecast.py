@@ -1,7 +1,8 @@
 """Forecast hourly call volume per language, for planning lines and agents.
 
-A forecast is the usual volume of its weekday, times the language's share of calls, times the hour's
-share of that language's day. Recent days weigh most, and days without any call count as outages.
+A forecast is the usual volume of its weekday, scaled by how busy the last days were, times the
+language's share of calls, times the hour's share of that language's day. Recent days weigh most,
+and days without any call count as outages rather than as demand.
 """
 
 from datetime import date, timedelta
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from ringledger.session import materialize
 
-_HALF_LIFE_DAYS = 21
+# A day's weight halves in this many days: slowly for the patterns, quickly for the overall level.
+_PATTERN_HALF_LIFE = 21
+_LEVEL_HALF_LIFE = 4
 
 # A language's hours are blended with those of all languages, which count as this many calls.
 _POOLED_CALLS = 2000.0
@@ -25,13 +28,28 @@ def hourly_counts(calls: DataFrame) -> DataFrame:
     return calls.groupBy(*_CELL).agg(F.count("*").alias("calls"))
 
 
-def _weekday_volume(history: DataFrame, weight: Column, covers_a_week: bool) -> Column:
+def _weight(latest: date, half_life: int) -> Column:
+    return F.pow(0.5, F.datediff(F.lit(latest), "call_date") / half_life)
+
+
+def _weekday_volume(history: DataFrame, latest: date, covers_a_week: bool) -> Column:
     """The expected calls on ``call_date``. A weekday that never has calls is a closing day."""
-    days = history.groupBy("call_date").agg(F.sum("calls").alias("calls"))
-    usual = F.try_divide(F.sum(weight * F.col("calls")), F.sum(weight))
-    volumes = {day: volume for day, volume in days.groupBy(F.weekday("call_date")).agg(usual).collect() if volume}
+    slow, quick, calls = _weight(latest, _PATTERN_HALF_LIFE), _weight(latest, _LEVEL_HALF_LIFE), F.col("calls")
+    weekdays = (
+        history.groupBy("call_date")
+        .agg(F.sum(calls).alias("calls"))
+        .groupBy(F.weekday("call_date").alias("weekday"))
+        .agg(
+            F.coalesce(F.try_divide(F.sum(slow * calls), F.sum(slow)), F.lit(0.0)).alias("usual"),
+            F.sum(quick * calls).alias("recent_calls"),
+            F.sum(quick).alias("recent_days"),
+        )
+        .collect()
+    )
+    level = sum(day.recent_calls for day in weekdays) / sum(day.usual * day.recent_days for day in weekdays)
+    volumes = {day.weekday: level * day.usual for day in weekdays}
     unseen = 0.0 if covers_a_week else sum(volumes.values()) / len(volumes)
-    return F.get(F.lit([volumes.get(day, unseen) for day in range(7)]), F.weekday("call_date"))
+    return F.get(F.lit([volumes.get(weekday, unseen) for weekday in range(7)]), F.weekday("call_date"))
 
 
 def forecast(history: DataFrame, languages: DataFrame, first_day: date, days: int = 7) -> DataFrame:
@@ -43,15 +61,14 @@ def forecast(history: DataFrame, languages: DataFrame, first_day: date, days: in
     if latest is None:
         return cells.withColumn("forecast_calls", F.lit(0.0))
 
-    weight = F.pow(0.5, F.datediff(F.lit(latest), "call_date") / _HALF_LIFE_DAYS)
-    weighted = F.sum(weight * F.col("calls"))
+    weighted = F.sum(_weight(latest, _PATTERN_HALF_LIFE) * F.col("calls"))
     for name, keys in {"of_language": ["language"], "of_hour": ["call_hour"], "own": ["language", "call_hour"]}.items():
         cells = cells.join(history.groupBy(*keys).agg(weighted.alias(name)), keys, "left").fillna({name: 0.0})
 
     of_all = history.select(weighted).scalar()
     language_share = F.col("of_language") / of_all
     hour_share = (F.col("own") + _POOLED_CALLS * F.col("of_hour") / of_all) / (F.col("of_language") + _POOLED_CALLS)
-    volume = _weekday_volume(history, weight, covers_a_week=first_day - earliest >= _WEEK)
+    volume = _weekday_volume(history, latest, covers_a_week=first_day - earliest >= _WEEK)
     return cells.select(*_CELL, (volume * language_share * hour_share).alias("forecast_calls"))
 
 

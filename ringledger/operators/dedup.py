@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.parsing import parse_timestamp
 from ringledger.functions.times import to_micros
+from ringledger.operators.skew import find_hot_keys, with_key_totals
 from ringledger.operators.validation import ARRIVAL_ORDER
 
 
@@ -36,6 +37,12 @@ def require_unique(rows: DataFrame, key: str = "call_id") -> None:
         raise RepeatedKeyError(f"{count} values of {key} are repeated, such as {example!r}", repeats)
 
 
+def later_copies(rows: DataFrame, same: Sequence[str], identity: str, original: str) -> DataFrame:
+    """The rows that equal one with a smaller identity in some columns, with the smallest as ``original``."""
+    marked = with_key_totals(rows, same, {original: F.min(identity)}, find_hot_keys(rows, same), spread_by=identity)
+    return marked.where(F.col(identity) > F.col(original))
+
+
 def keep_latest(records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Per call id, the raw record with the latest start, and the number of its ``versions``.
 

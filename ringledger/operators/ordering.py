@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.measures import quotient
 from ringledger.functions.times import MICROS_PER_MINUTE
-from ringledger.operators.skew import find_hot_keys, window_by
+from ringledger.operators.skew import window_by
 
 # A timeline too long for one task is cut into slices of this length.
 TIME_SLICE_MICROS = 5 * MICROS_PER_MINUTE
@@ -89,7 +89,6 @@ class Running:
             .select(*rows.columns, self.name)
         )
 
-    def over_timelines(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def over_timelines(self, rows: DataFrame, keys: Sequence[str], is_hot: Column | None) -> DataFrame:
         """Add the aggregate where positions are microseconds, slicing only the hot keys."""
-        is_hot = find_hot_keys(rows, keys)
         return self.over_keys(rows, keys) if is_hot is None else self.over_slices(rows, keys, TIME_SLICE_MICROS, is_hot)

@@ -4,6 +4,7 @@ Each job is a single update of the store. Its calls, rejects and log row appear
 completes, and not at all if it stops.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ CORE_TABLES = {CALLS: CALLS_SCHEMA, INGESTION_LOG: INGESTION_LOG_SCHEMA}
 
 TableWriter = Callable[[str, DataFrame], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadSummary:
@@ -71,11 +74,26 @@ def ensure_tables(update: Update) -> None:
         update.create(table, schema)
 
 
+def create_store(store: Store) -> None:
+    """Make sure that a store has its calls table and log. One that has both is left untouched."""
+    store.require(CORE_TABLES)
+
+
+def in_storage_order(calls: DataFrame) -> DataFrame:
+    """Calls in time order within each file, so that a filter on dates skips most of every file."""
+    return calls.sortWithinPartitions("start_time_ist")
+
+
 def next_run_id(tables: Snapshot) -> int:
     """The largest run id so far plus one. Of two jobs that take the same id, only one can publish."""
     return (tables.read(INGESTION_LOG).agg(F.max("id")).collect()[0][0] or 0) + 1
 
 
+def of_run(rows: DataFrame, run_id: int) -> DataFrame:
+    """Mark rows that are kept aside with the run that met them."""
+    return rows.withColumn("run_id", F.lit(run_id).cast("long"))
+
+
 def log_run(update: Update, run_id: int, records_rejected: int, records_loaded: int) -> None:
     """Append a run's counts and the current time to the log."""
     values = {
@@ -96,8 +114,8 @@ def write_batch(update: Update, judged: DataFrame, write_calls: TableWriter) ->
         RepeatedKeyError: two of the calls have the same id.
     """
     run_id = next_run_id(update)
-    calls = write_calls(CALLS, enrich(accepted(judged)))
-    rejects = rejected(judged).withColumn("run_id", F.lit(run_id).cast("long"))
+    calls = write_calls(CALLS, in_storage_order(enrich(accepted(judged))))
+    rejects = of_run(rejected(judged), run_id)
     reasons, buckets, _ = concurrently(
         judged.sparkSession,
         lambda: update.append(REJECTED_RECORDS, rejects).groupBy("reason").count().collect(),
@@ -112,13 +130,14 @@ def _load(update: Update, judged: DataFrame, write_calls: TableWriter) -> tuple[
     with cached(judged):
         summary, calls = write_batch(update, judged, write_calls)
     log_run(update, summary.run_id, summary.records_rejected, summary.records_accepted)
+    _log.info("Loading into %s: %r", update.store.location, summary)
     return summary, calls
 
 
-def replace_calls(update: Update, records: DataFrame, order: Sequence[str]) -> LoadSummary:
-    """The work of :func:`full_refresh`, as part of a larger update."""
+def replace_calls(update: Update, records: DataFrame, order: Sequence[str]) -> tuple[LoadSummary, DataFrame]:
+    """The work of :func:`full_refresh`, as part of a larger update. Also returns the new calls."""
     ensure_tables(update)
-    return _load(update, validate(as_record_text(records), order), update.replace)[0]
+    return _load(update, validate(as_record_text(records), order), update.replace)
 
 
 def add_calls(update: Update, records: DataFrame, order: Sequence[str]) -> tuple[LoadSummary, DataFrame]:
@@ -130,7 +149,7 @@ def add_calls(update: Update, records: DataFrame, order: Sequence[str]) -> tuple
 def full_refresh(store: Store, records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> LoadSummary:
     """Replace all stored calls with those of a batch. A rerun changes only the log and the rejects."""
     with store.update() as update:
-        return replace_calls(update, records, order)
+        return replace_calls(update, records, order)[0]
 
 
 def append_batch(store: Store, records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> LoadSummary:
@@ -142,10 +161,9 @@ def append_batch(store: Store, records: DataFrame, order: Sequence[str] = ARRIVA
 def load_files(store: Store, input_folder: str, *, append: bool = False) -> LoadSummary:
     """Load a folder of JSON array files as one batch, keeping the unreadable files aside."""
     with store.update() as update, json_records.open_folder(store.spark, input_folder) as (records, unreadable):
-        update.append(UNREADABLE_FILES, unreadable)
-        if append:
-            return add_calls(update, records, json_records.FILE_ORDER)[0]
-        return replace_calls(update, records, json_records.FILE_ORDER)
+        summary, _ = (add_calls if append else replace_calls)(update, records, json_records.FILE_ORDER)
+        update.append(UNREADABLE_FILES, of_run(unreadable, summary.run_id))
+        return summary
 
 
 def load_unvalidated(store: Store, table: str, rows: DataFrame) -> None:

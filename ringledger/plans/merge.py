@@ -10,7 +10,7 @@ from ringledger.functions.measures import sums
 from ringledger.operators.enrichment import enrich_latest
 from ringledger.operators.joins import narrow_to
 from ringledger.operators.validation import ARRIVAL_ORDER, as_record_text, own_fault, rejected, well_formed
-from ringledger.plans.load import CALLS, REJECTED_RECORDS, LoadSummary, add_calls, ensure_tables
+from ringledger.plans.load import CALLS, REJECTED_RECORDS, LoadSummary, add_calls, ensure_tables, in_storage_order
 from ringledger.schema import CALL_COLUMNS
 from ringledger.session import cached
 from ringledger.sources.store import Store, Update
@@ -48,7 +48,7 @@ def winning_versions(
 def store_versions(update: Update, winners: DataFrame) -> None:
     """Write :func:`winning_versions` to the calls table, each in place of the version that it beat."""
     beaten = update.match(CALLS, winners.where(F.col("merge_action") == UPDATED).select("call_id"))
-    update.substitute(beaten, winners.select(*CALL_COLUMNS))
+    update.substitute(beaten, in_storage_order(winners.select(*CALL_COLUMNS)))
 
 
 def upsert_latest(store: Store, records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> None:

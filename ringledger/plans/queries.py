@@ -240,7 +240,9 @@ GROUP BY ALL
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables of the dataset's store, with the rows of each."""
-    return inspection.table_row_counts(store_of(spark, data_dir))
+    store = store_of(spark, data_dir)
+    load.create_store(store)
+    return inspection.table_row_counts(store)
 
 
 TABLE_ROW_COUNTS_SQL = """

@@ -1,16 +1,24 @@
 """Audits of the stored calls: what is implausible in them, and what a refresh would change."""
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringledger.functions.measures import total_calls
 from ringledger.functions.parsing import matches
 from ringledger.operators.bloom import BloomFilter
+from ringledger.operators.dedup import later_copies
 from ringledger.schema import CALL_COLUMNS, DISPOSITION_CODES
 from ringledger.sources.store import Store
 
 LOADED_IDS = "loaded_ids"
 
 _PHONE_PATTERN = "[0-9]{10}"
+_DEVANAGARI_DIGITS = "०१२३४५६७८९"
+
+# A number may be preceded by a trunk prefix or a country code, like 0, 91 or 0091.
+_LONGEST_PREFIX = 4
 
 
 def implausible_calls(calls: DataFrame) -> DataFrame:
@@ -26,6 +34,36 @@ def implausible_calls(calls: DataFrame) -> DataFrame:
     return calls.select("call_id", F.explode(found).alias("finding")).where(F.col("finding").isNotNull())
 
 
+def double_logged_calls(calls: DataFrame) -> DataFrame:
+    """The calls that have the agent, number and start of one with a smaller id.
+
+    The duplicate rule compares only ids, so it lets a call through that was logged under two.
+    """
+    same = ["agent_id", "customer_phone", "start_time_ist"]
+    return later_copies(calls.select("call_id", *same), same, "call_id", original="first_call_id")
+
+
+def number_spellings(calls: DataFrame) -> DataFrame:
+    """The ways in which numbers are misspelled, which split a customer's history in two.
+
+    ``plain_number`` is the ten digits that a spelling stands for, or null if it has no such digits,
+    and ``plain_calls`` counts the calls that are stored under those digits.
+    """
+    spellings = calls.groupBy("customer_phone").agg(total_calls())
+    digits = F.regexp_replace(F.translate("customer_phone", _DEVANAGARI_DIGITS, string.digits), "[^0-9]", "")
+    plain_number = F.when(F.length(digits).between(10, 10 + _LONGEST_PREFIX), F.right(digits, F.lit(10)))
+    # Spellings without a number join on their own text, so that they don't all meet in one task as nulls.
+    is_plain = matches(F.col("customer_phone"), _PHONE_PATTERN)
+    plain = spellings.where(is_plain).toDF("known_number", "plain_calls")
+    return (
+        spellings.where(~is_plain)
+        .withColumn("plain_number", plain_number)
+        .join(plain, F.coalesce("plain_number", "customer_phone") == F.col("known_number"), "left")
+        .select("customer_phone", "total_calls", "plain_number", "plain_calls")
+        .fillna({"plain_calls": 0})
+    )
+
+
 def compare_calls(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per call id of either table: ``added``, ``removed``, ``unchanged``, or ``changed`` and in which columns."""
     compared = [name for name in CALL_COLUMNS if name != "call_id"]

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from ringledger.functions import json_text
 from ringledger.functions.measures import sums
 from ringledger.functions.times import utc_clock
+from ringledger.operators.dedup import later_copies
 from ringledger.operators.ordering import top_per_key
 from ringledger.operators.validation import FIELD_CHECKS, is_malformed
 from ringledger.schema import RECORD_FIELDS
+from ringledger.session import materialize
 from ringledger.sources.json_records import drop_redeliveries
 
 
@@ -71,6 +73,13 @@ def duplicate_conflicts(records: DataFrame) -> DataFrame:
     return conflicts.where(F.col("records") > 1).select("call_id", "records", "versions", "differing_fields")
 
 
+def resent_files(call_files: DataFrame) -> DataFrame:
+    """The files whose whole text had been delivered before, under whatever name, and by which file first."""
+    delivered = call_files.where(F.col("body").isNotNull())
+    digests = materialize(delivered.select("file_id", "file_name", F.sha2("body", 256).alias("digest")))
+    return later_copies(digests, ["digest"], "file_id", original="first_file_id").drop("digest")
+
+
 def _shapes(objects: DataFrame, source: str) -> DataFrame:
     """Records counted by their lists of keys and types, which senders hardly ever vary."""
     return objects.groupBy(

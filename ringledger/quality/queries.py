@@ -156,6 +156,43 @@ GROUP BY ALL
 """
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that repeat an earlier one to the letter."""
+    return profiling.resent_files(call_files(spark, data_dir))
+
+
+RESENT_FILES_SQL = """
+SELECT file_id, file_name, min(file_id) OVER (PARTITION BY body) AS first_file_id
+FROM call_files WHERE body IS NOT NULL QUALIFY file_id > first_file_id
+"""
+
+
+def double_logged_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored calls that seem to be another one under a second id."""
+    return audits.double_logged_calls(stored_calls(spark, data_dir))
+
+
+DOUBLE_LOGGED_CALLS_SQL = """
+SELECT c.call_id, agent_id, customer_phone, start_time_ist, min(o.call_id) AS first_call_id
+FROM stored_calls c JOIN stored_calls o USING (agent_id, customer_phone, start_time_ist)
+WHERE o.call_id < c.call_id GROUP BY ALL
+"""
+
+
+def number_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelled phone numbers of the stored calls, and the customers that they belong to."""
+    return audits.number_spellings(stored_calls(spark, data_dir))
+
+
+NUMBER_SPELLINGS_SQL = """
+SELECT *, (SELECT count(*) FROM stored_calls s WHERE s.customer_phone = plain_number) AS plain_calls
+FROM (SELECT customer_phone, count(*) AS total_calls,
+          nullif(regexp_extract(regexp_replace(translate(customer_phone, '०१२३४५६७८९', '0123456789'), '\\D', '', 'g'),
+                                '^\\d{0,4}(\\d{10})$', 1), '') AS plain_number
+      FROM stored_calls WHERE customer_phone NOT SIMILAR TO '[0-9]{10}' GROUP BY ALL)
+"""
+
+
 def implausible_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults in the stored calls that validation lets through."""
     return audits.implausible_calls(stored_calls(spark, data_dir))

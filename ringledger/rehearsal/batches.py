@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.functions.draws import draw, draw_between, draw_from
+from ringledger.functions.draws import draw, draw_between, draw_from, part_of
 from ringledger.functions.times import format_time
 from ringledger.operators.joins import look_up
 from ringledger.operators.ordering import SUM, Running
@@ -23,8 +23,8 @@ CALL_SECONDS = (30, 600)
 AMOUNTS = (500, 50_000)
 PERCENT_WITHOUT_AMOUNT = 30
 
-# About 3 MB of JSON. A file is the unit of work for the job that reads it.
-RECORDS_PER_FILE = 10_000
+# A file is the unit of work for the job that reads it. Within these sizes, there is one per core.
+RECORDS_PER_FILE = (1_000, 100_000)
 _FILES_PER_SLICE = 100_000
 
 
@@ -70,20 +70,18 @@ def _as_json() -> Column:
 
 
 def write_noisy_batch(
-    records: DataFrame, folder: str, seed: int = DEFAULT_SEED, records_per_file: int = RECORDS_PER_FILE
+    records: DataFrame, folder: str, seed: int = DEFAULT_SEED, records_per_file: tuple[int, int] = RECORDS_PER_FILE
 ) -> None:
     """Inject the usual faults into clean records, shuffle them and write JSON array files to a new folder.
 
-    A record draws its file and its place in it, so the batch needs no global sort. Each file is
-    numbered with the position of its first record in the batch.
+    One draw gives a record both its file and its place in it, so the order doesn't depend on the
+    number of files. Each file is numbered with the position of its first record in the batch.
     """
     identity = ("call_id", "copy_no")
-    noisy = inject_all(records, ["call_id"], seed).withColumns(
-        {
-            "file_no": draw_between(0, records.count() // records_per_file, seed, "file", *identity),
-            "lot": draw(seed, "place in file", *identity),
-        }
-    )
+    count, (fewest, most) = records.count(), records_per_file
+    files = max(min(records.sparkSession.sparkContext.defaultParallelism, count // fewest), count // most + 1)
+    lot = draw(seed, "place in batch", *identity)
+    noisy = inject_all(records, ["call_id"], seed).withColumns({"lot": lot, "file_no": part_of(lot, files)})
     records_before = Running("file_id", SUM, F.col("count"), F.col("file_no"))
     numbers = records_before.over_slices(noisy.groupBy("file_no").count(), [], _FILES_PER_SLICE)
     numbered = look_up(noisy, materialize(numbers.fillna(0).drop("count")), ["file_no"], spread_by="lot")

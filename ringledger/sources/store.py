@@ -8,7 +8,7 @@ stops midway leaves nothing that they can see and nothing to clean up before a r
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -158,6 +158,13 @@ class Store:
         except FileExistsError as error:
             raise ConcurrentUpdateError(f"{self.location} changed since version {version}") from error
 
+    def require(self, tables: Mapping[str, StructType]) -> None:
+        """Create those of the tables that are absent. If none is, the store is not written to."""
+        if not set(tables) <= set(self.snapshot().tables()):
+            with self.update() as update:
+                for table, schema in tables.items():
+                    update.create(table, schema)
+
     def write_rows(self, table: str, rows: DataFrame) -> str:
         """Write rows into a new folder that no manifest lists yet, and return its path."""
         folder = f"{self.location}/{table}/{uuid.uuid4().hex}"

@@ -46,8 +46,8 @@ def _undo(update: Update, overturned: DataFrame, order: Sequence[str]) -> int:
     stored = update.match(load.CALLS, displaced.select("call_id"))
     update.substitute(stored, None)
     records = as_record_text(to_records(stored.rows)).join(displaced, "call_id")
-    verdict = {"reason": F.lit(DUPLICATE), "run_id": F.lit(load.next_run_id(update)).cast("long")}
-    return update.append(load.REJECTED_RECORDS, records.withColumns(verdict)).count()
+    rejects = load.of_run(records.withColumn("reason", F.lit(DUPLICATE)), load.next_run_id(update))
+    return update.append(load.REJECTED_RECORDS, rejects).count()
 
 
 def _store_verdicts(update: Update, verdicts: Verdicts, order: Sequence[str]) -> None:

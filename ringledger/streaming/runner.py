@@ -33,10 +33,7 @@ def stream_into(
     has noted the batch as done, the restart offers the batch again and it is skipped. The ``tables``
     that the stream keeps are created beforehand, so that they can be read before anything arrives.
     """
-    if not set(tables) <= set(store.snapshot().tables()):
-        with store.update() as creation:
-            for table, schema in tables.items():
-                creation.create(table, schema)
+    store.require(tables)
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         if batch_no > store.snapshot().stream_batches.get(name, -1):

@@ -123,6 +123,7 @@ def messy_calls(count, seed=2):
     """Stored calls with awkward texts and amounts, tied starts, and one number and agent in a third of them."""
     chance = random.Random(seed)
     agents = [*AWKWARD_TEXTS, *(f"AGT_{number}" for number in range(1, 21))]
+    numbers = ["+91 00000-00001", "०००००००००२", "12345", *(f"{number:010d}" for number in range(count // 10))]
     calls = []
     for at in range(count):
         start = datetime(2025, 3, 9) + timedelta(
@@ -137,7 +138,7 @@ def messy_calls(count, seed=2):
                 start,
                 chance.choice([-86400, 0, 30, 60, 120, 1800, 200_000]),
                 agent_id="AGT_0" if chance.random() < 1 / 3 else chance.choice(agents),
-                customer_phone="" if chance.random() < 1 / 3 else f"{chance.randrange(count // 10):010d}",
+                customer_phone="" if chance.random() < 1 / 3 else chance.choice(numbers),
                 call_outcome=chance.choice([*schema.OUTCOMES, *schema.OUTCOMES, "Connected"]),
                 language=chance.choice([*schema.LANGUAGES, *schema.LANGUAGES, "", "a,\n"]),
                 disposition_code=chance.choice([*schema.DISPOSITION_CODES, *AWKWARD_TEXTS]),

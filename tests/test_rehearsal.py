@@ -86,7 +86,7 @@ def test_synthetic_records_are_valid_and_within_their_ranges(spark, small_datase
 def test_a_noisy_batch_is_plain_json_with_the_stated_faults(spark, tmp_path):
     clean = to_records(calls_frame(spark, messy_calls(700)))
     folder = tmp_path / "batch"
-    batches.write_noisy_batch(clean, str(folder), records_per_file=60)
+    batches.write_noisy_batch(clean, str(folder), records_per_file=(60, 60))
     paths = sorted(folder.glob("*/part-*"), key=lambda path: int(path.parent.name.partition("=")[2]))
     written = [record for path in paths for record in json.loads(path.read_text())]
     distinct = {record["call_id"]: record for record in written}
