@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _STRING_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
@@ -41,10 +41,15 @@ def _whole_value(text: Column, opening: str) -> Column:
     contain, so the pair comes out whole only if the text is neither cut off nor followed by more.
     """
     end_mark = F.xxhash64(text).cast("string")
-    pair = _elements(F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]")))
-    value = _once(pair, lambda both: F.when((F.size(both) == 2) & (F.get(both, 1) == end_mark), both[0]))
-    has_infinity = (text.contains("Infinity") | text.contains("INF")) & outline(text).contains("I")
-    return F.when(F.ltrim(text, F.lit(_WHITESPACE)).startswith(opening) & ~has_infinity, value)
+
+    def first_if_whole(pair: Column) -> Column:
+        is_whole = (F.size(pair) == 2) & (F.get(pair, 1) == end_mark)
+        # Compacting quotes a bare Infinity. The costly outline is needed only to tell it from a string.
+        has_infinity = F.get(pair, 0).contains('Infinity"') & outline(text).contains("I")
+        return F.when(is_whole & ~has_infinity, F.get(pair, 0))
+
+    value = _once(_elements(F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]"))), first_if_whole)
+    return F.when(F.ltrim(text, F.lit(_WHITESPACE)).startswith(opening), value)
 
 
 def whole_object(text: Column) -> Column:
@@ -52,17 +57,19 @@ def whole_object(text: Column) -> Column:
     return _whole_value(text, "{")
 
 
-def array_elements(text: Column) -> Column:
-    """The text of each element, in order, if the text is one complete JSON array; else null.
+def _objects(compact_array: Column) -> Column:
+    """The text of each element that is an object, and null for any other.
 
-    A string element can pass for an object with keys only by escaping its quotes. Where there are
-    escapes, elements that are no objects are therefore returned as null.
+    An element's own text shows its type, unless there are strings that start with a brace.
     """
-    elements = _elements(_whole_value(text, "["))
-    objects = F.zip_with(
-        elements, element_outlines(text), lambda element, shape: F.when(shape.startswith("{"), element)
-    )
-    return F.when(text.contains("\\"), objects).otherwise(elements)
+    elements = _elements(compact_array)
+    shapes = F.when(compact_array.contains('"{'), element_outlines(compact_array)).otherwise(F.array())
+    return F.zip_with(elements, shapes, lambda text, shape: F.when(F.coalesce(shape, text).startswith("{"), text))
+
+
+def array_objects(text: Column) -> Column:
+    """If the text is one complete JSON array, its objects' texts in place, other elements being null."""
+    return _once(_whole_value(text, "["), _objects)
 
 
 def element_outlines(text: Column) -> Column:
@@ -79,6 +86,17 @@ def field_texts(object_text: Column, fields: StructType) -> Column:
     return F.from_json(object_text, fields, _OPTIONS)
 
 
+def array_field_texts(text: Column, fields: StructType) -> Column:
+    """The :func:`field_texts` of each of the :func:`array_objects`."""
+
+    def parse(compact_array: Column) -> Column:
+        # Parsing all elements at once is about three times as fast, but fails unless all are objects.
+        one_by_one = F.transform(_objects(compact_array), lambda element: field_texts(element, fields))
+        return F.coalesce(F.from_json(compact_array, ArrayType(fields), _OPTIONS), one_by_one)
+
+    return _once(_whole_value(text, "["), parse)
+
+
 def member_keys(object_text: Column) -> Column:
     """An object's top-level keys as written, repeats included."""
     return F.map_keys(_members(object_text))

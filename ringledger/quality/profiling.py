@@ -93,9 +93,8 @@ def schema_drift(call_files: DataFrame, call_feed: DataFrame) -> DataFrame:
     """Which top-level keys and JSON types each channel has delivered, how often and since when."""
     body = F.col("body")
     file_objects = (
-        call_files.withColumns({"text": json_text.array_elements(body), "outline": json_text.element_outlines(body)})
+        call_files.withColumns({"text": json_text.array_objects(body), "outline": json_text.element_outlines(body)})
         .select("received_at", F.inline_outer(F.arrays_zip("text", "outline")))
-        .where(F.col("outline").startswith("{"))
     )
     feed_objects = drop_redeliveries(call_feed).withColumns(
         {"text": json_text.whole_object(F.col("payload")), "outline": json_text.outline(F.col("payload"))}

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.functions.json_text import array_elements, field_texts, whole_object
+from ringledger.functions.json_text import array_field_texts, field_texts, whole_object
 from ringledger.schema import RECORD_SCHEMA
 from ringledger.session import cached
 from ringledger.sources import files
@@ -58,10 +58,9 @@ def unpack_deliveries(deliveries: DataFrame) -> DataFrame:
     names = [name for name in deliveries.columns if name != "body"]
     is_readable = F.col("_elements").isNotNull()
     return (
-        deliveries.withColumn("_elements", array_elements(F.col("body")))
+        deliveries.withColumn("_elements", array_field_texts(F.col("body"), RECORD_SCHEMA))
         .withColumns({"is_readable": is_readable, "body": F.when(~is_readable, F.col("body"))})
-        .select(*names, "is_readable", "body", F.posexplode_outer("_elements").alias("record_no", "_element"))
-        .withColumn("_record", field_texts(F.col("_element"), RECORD_SCHEMA))
+        .select(*names, "is_readable", "body", F.posexplode_outer("_elements").alias("record_no", "_record"))
         .select(*names, "is_readable", "body", "record_no", "_record.*")
     )
 
