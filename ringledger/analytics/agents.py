@@ -8,7 +8,7 @@ from ringledger.functions.times import MICROS_PER_SECOND, to_micros
 from ringledger.operators.intervals import boundaries, intervals_open
 from ringledger.operators.ordering import SUM, Running, top_per_key
 from ringledger.operators.sampling import sample_per_group
-from ringledger.operators.skew import find_hot_keys, window_by
+from ringledger.operators.skew import window_by
 
 
 def _volume_ranks(calls: DataFrame) -> DataFrame:
@@ -92,7 +92,8 @@ def occupancy(calls: DataFrame) -> DataFrame:
     start, end = (to_micros(F.col(name)) - midnight for name in ("start_time_ist", "end_time_ist"))
     lasting = calls.where(F.col("end_time_ist") > F.col("start_time_ist"))
     moments = boundaries(lasting, day, start, end).groupBy(*day, "at").agg(*sums("opened", "closed"))
-    loads = intervals_open("load").over_timelines(moments, day, find_hot_keys(lasting, day))
+    # However many calls an agent makes, its day has only so many seconds for them to start or end in.
+    loads = intervals_open("load").over_keys(moments, day)
 
     # A length is an end minus a start, so a total length is a signed sum over the moments of change.
     at, change = F.col("at").cast("decimal(19,0)"), F.col("opened") - F.col("closed")

@@ -7,9 +7,6 @@ from ringledger.functions.measures import has_outcome, outcome_count, sums, tota
 from ringledger.functions.times import MICROS_PER_HOUR, from_micros, seconds_between, to_micros
 from ringledger.operators.intervals import boundaries, intervals_open
 from ringledger.operators.ordering import MIN, Running
-from ringledger.operators.skew import find_hot_keys
-
-_NUMBER = ("customer_phone",)
 
 
 def contact_summary(calls: DataFrame) -> DataFrame:
@@ -34,11 +31,16 @@ def contact_summary(calls: DataFrame) -> DataFrame:
 
 
 def callback_follow_up(calls: DataFrame) -> DataFrame:
-    """For each request to call back, the first later call to that number, if there is one."""
-    call = F.struct("start_time_ist", "call_id", "call_outcome")
-    earliest_later = Running("next_call", MIN, call, position=-to_micros(F.col("start_time_ist")))
-    followed = earliest_later.over_timelines(calls, _NUMBER, find_hot_keys(calls, _NUMBER))
-    return followed.where(has_outcome("callback_requested")).select(
+    """For each request to call back, the first later call to that number, if there is one.
+
+    A number's timeline is read backwards. Every call is on it as an answer, and a request also as a
+    question, which comes before the answers of its own moment and so sees only strictly later ones.
+    """
+    roles = F.when(has_outcome("callback_requested"), F.lit([False, True])).otherwise(F.lit([True]))
+    answer = F.when(F.col("is_answer"), F.struct("start_time_ist", "call_id", "call_outcome"))
+    earliest_later = Running("next_call", MIN, answer, -to_micros(F.col("start_time_ist")), ["is_answer", "call_id"])
+    followed = earliest_later.over_skewed_keys(calls.withColumn("is_answer", F.explode(roles)), ["customer_phone"])
+    return followed.where(~F.col("is_answer")).select(
         "call_id",
         "customer_phone",
         F.col("next_call.call_id").alias("next_call_id"),
@@ -54,13 +56,16 @@ def over_contacted(calls: DataFrame, limit: int = 3) -> DataFrame:
     for every call, which takes quadratic time for a number stuck in a dialling loop.
     """
     start = to_micros(F.col("start_time_ist"))
-    moments = boundaries(calls, _NUMBER, start, start + 24 * MICROS_PER_HOUR)
-    counted = intervals_open("calls_24h").over_timelines(moments, _NUMBER, find_hot_keys(calls, _NUMBER))
+    moments = boundaries(calls, ["customer_phone", "call_id"], start, start + 24 * MICROS_PER_HOUR)
+    counted = intervals_open("calls_24h", ["call_id"]).over_skewed_keys(moments, ["customer_phone"])
     return (
-        counted.where((F.col("opened") > 0) & (F.col("calls_24h") > limit))
+        counted.where(F.col("opened") > 0)
+        .groupBy("customer_phone", "at")
+        .agg(*sums("opened"), F.max("calls_24h").alias("calls_24h"))
+        .where(F.col("calls_24h") > limit)
         .groupBy("customer_phone")
         .agg(
-            F.count("*").alias("calls_over_limit"),
+            F.sum("opened").alias("calls_over_limit"),
             F.max("calls_24h").alias("max_calls_24h"),
             from_micros(F.min("at")).alias("first_over_at"),
         )

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringledger.functions.measures import connect_rate, has_outcome, outcome_count, quotient, total_calls
+from ringledger.functions.measures import connect_rate, has_outcome, outcome_count, total_calls
 from ringledger.functions.times import to_micros
-from ringledger.operators.ordering import MAX, TIME_SLICE_MICROS, Running
-from ringledger.operators.skew import find_hot_keys
+from ringledger.operators.ordering import MAX, Running
+from ringledger.operators.skew import Slices, slice_hot_keys
 
 _NUMBER = "customer_phone"
 _CALL_ORDER = ("start_time_ist", "call_id")
@@ -39,17 +39,17 @@ def _link(pieces: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     )
 
 
-def _link_in_slices(calls: DataFrame, is_hot: Column) -> DataFrame:
-    """Link the calls of hot numbers first within slices of time, and then across the slices' edges.
+def _link_in_slices(calls: DataFrame, slices: Slices) -> DataFrame:
+    """Link the calls of hot numbers first within their slices, and then across the slices' edges.
 
     Only a slice's first and last run can be part of a longer chain, so the second step sees at most
-    two rows per slice. Other numbers have no slices, and are complete after the first step.
+    two rows for each of a bounded number of slices. Other numbers are complete after the first step.
     """
     slice_keys = [_NUMBER, "slice"]
-    sliced = calls.withColumn("slice", F.when(is_hot, quotient(to_micros(F.col("start_time_ist")), TIME_SLICE_MICROS)))
+    sliced = calls.withColumn("slice", slices.number)
     local = _link(sliced, slice_keys, _CALL_ORDER).withColumnRenamed("chain_no", "run_no")
 
-    runs = local.where(is_hot & (F.col("attempt_no") == F.col("chain_calls"))).select(
+    runs = local.where(slices.where & (F.col("attempt_no") == F.col("chain_calls"))).select(
         *slice_keys,
         "run_no",
         F.col("first_call_id").alias("call_id"),
@@ -66,7 +66,7 @@ def _link_in_slices(calls: DataFrame, is_hot: Column) -> DataFrame:
     )
     edge = F.try_element_at("edges", "run_no")
     whole = {name: F.coalesce(edge[name], name) for name in ("first_call_id", "chain_calls", "chain_connected")}
-    return local.join(edges, slice_keys, "left").withColumns(
+    return local.join(F.broadcast(edges), slice_keys, "left").withColumns(
         {
             **whole,
             "attempt_no": F.col("attempt_no") + F.coalesce(edge["attempt_no"] - 1, F.lit(0)),
@@ -78,8 +78,8 @@ def _link_in_slices(calls: DataFrame, is_hot: Column) -> DataFrame:
 def attempts(calls: DataFrame) -> DataFrame:
     """Each call's place in its chain, the outcome that led to it, and how the whole chain went."""
     pieces = calls.withColumns({"calls": F.lit(1), "connected": has_outcome("connected")})
-    is_hot = find_hot_keys(calls, [_NUMBER])
-    linked = _link(pieces, [_NUMBER], _CALL_ORDER) if is_hot is None else _link_in_slices(pieces, is_hot)
+    slices = slice_hot_keys(calls, [_NUMBER], _CALL_ORDER)
+    linked = _link(pieces, [_NUMBER], _CALL_ORDER) if slices is None else _link_in_slices(pieces, slices)
     return linked.select("call_id", "call_outcome", *_CHAIN_COLUMNS)
 
 
@@ -99,7 +99,7 @@ def _transitions(calls: DataFrame) -> DataFrame:
     call = F.struct("start_time_ist", "call_id", "language", "call_outcome")
     latest_earlier = Running("previous", MAX, call, to_micros(F.col("start_time_ist")), ties=["call_id"])
     return (
-        latest_earlier.over_timelines(calls, [_NUMBER], find_hot_keys(calls, [_NUMBER]))
+        latest_earlier.over_skewed_keys(calls, [_NUMBER])
         .where(F.col("retry_flag") & (F.col("previous.call_outcome") != "connected"))
         .groupBy(
             F.col("previous.language").alias("language"),

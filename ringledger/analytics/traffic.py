@@ -112,7 +112,7 @@ def duration_percentiles(
         for p in percents
     ]
     return (
-        so_far.over_slices(histogram, groups, _DURATIONS_PER_SLICE)
+        so_far.over_ranges(histogram, groups, _DURATIONS_PER_SLICE)
         .join(sizes, list(groups))
         .groupBy(*groups, "total_calls")
         .agg(*percentiles, F.max(seconds).alias("max_seconds"))
@@ -124,7 +124,7 @@ def peak_concurrency(calls: DataFrame) -> DataFrame:
     lasting = calls.where(F.col("end_time_ist") > F.col("start_time_ist"))
     start, end = to_micros(F.col("start_time_ist")), to_micros(F.col("end_time_ist"))
     moments = boundaries(lasting, ["call_date"], start, end).groupBy("call_date", "at").agg(*sums("opened", "closed"))
-    loads = intervals_open("load").over_slices(moments, [], MICROS_PER_HOUR)
+    loads = intervals_open("load").over_ranges(moments, [], MICROS_PER_HOUR)
     return (
         loads.where(F.col("opened") > 0)
         .groupBy("call_date")

@@ -5,22 +5,17 @@ value, can't allow a bare ``NaN`` without allowing ``Infinity``, and returns an
 that spells one alike. The expressions here close those gaps.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from ringledger.functions.reuse import evaluated_once
+
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _STRING_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
 _WHITESPACE = " \t\r\n"
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, evaluating the value a single time however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _elements(array_text: Column) -> Column:
     return F.from_json(array_text, "array<string>", _OPTIONS)
 
@@ -48,7 +43,7 @@ def _whole_value(text: Column, opening: str) -> Column:
         has_infinity = F.get(pair, 0).contains('Infinity"') & outline(text).contains("I")
         return F.when(is_whole & ~has_infinity, F.get(pair, 0))
 
-    value = _once(_elements(F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]"))), first_if_whole)
+    value = evaluated_once(_elements(F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]"))), first_if_whole)
     return F.when(F.ltrim(text, F.lit(_WHITESPACE)).startswith(opening), value)
 
 
@@ -69,7 +64,7 @@ def _objects(compact_array: Column) -> Column:
 
 def array_objects(text: Column) -> Column:
     """If the text is one complete JSON array, its objects' texts in place, other elements being null."""
-    return _once(_whole_value(text, "["), _objects)
+    return evaluated_once(_whole_value(text, "["), _objects)
 
 
 def element_outlines(text: Column) -> Column:
@@ -94,7 +89,7 @@ def array_field_texts(text: Column, fields: StructType) -> Column:
         one_by_one = F.transform(_objects(compact_array), lambda element: field_texts(element, fields))
         return F.coalesce(F.from_json(compact_array, ArrayType(fields), _OPTIONS), one_by_one)
 
-    return _once(_whole_value(text, "["), parse)
+    return evaluated_once(_whole_value(text, "["), parse)
 
 
 def member_keys(object_text: Column) -> Column:

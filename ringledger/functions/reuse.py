@@ -1,16 +1,21 @@
-"""Build large expressions once. Every operator in one is a call into the JVM, which adds up in a stream."""
+"""Ways to build an expression, or to evaluate it, only once."""
 
 from collections.abc import Callable
 from functools import lru_cache, wraps
 from typing import TypeVar
 
 from pyspark import SparkContext
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 Built = TypeVar("Built")
 
 
 def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
-    """Remember the columns that a function builds from plain arguments, for the running Spark context."""
+    """Remember the columns that a function builds from plain arguments, for the running Spark context.
+
+    Every operator in an expression is a call into the JVM, which adds up over the batches of a stream.
+    """
 
     @lru_cache
     def build_in(context: SparkContext, *arguments) -> Built:
@@ -21,3 +26,8 @@ def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
         return build_in(SparkContext._active_spark_context, *arguments)
 
     return reuse
+
+
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating the value a single time per row however often it is used."""
+    return F.transform(F.array(value), use)[0]

@@ -17,6 +17,11 @@ def boundaries(rows: DataFrame, keep: Sequence[str], start: Column, end: Column)
     return rows.select(*keep, F.inline(F.array(boundary(start, 1), boundary(end, 0))))
 
 
-def intervals_open(name: str) -> Running:
-    """Over :func:`boundaries`, how many intervals are open at each: starts included, ends excluded."""
-    return Running(name, SUM, F.col("opened") - F.col("closed"), F.col("at"), inclusive=True)
+def intervals_open(name: str, identity: Sequence[str] = ()) -> Running:
+    """Over :func:`boundaries`, how many intervals are open at each: starts included, ends excluded.
+
+    Given the intervals' ``identity``, boundaries at one moment are counted one by one, ends first,
+    so that even they can be spread over tasks. Only the last of them then has the moment's full count.
+    """
+    ties = ["opened", *identity] if identity else []
+    return Running(name, SUM, F.col("opened") - F.col("closed"), F.col("at"), ties, inclusive=True)

@@ -1,17 +1,13 @@
 """Operators that depend on an order of rows, without sorting any large group in one task."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions.measures import quotient
-from ringledger.functions.times import MICROS_PER_MINUTE
-from ringledger.operators.skew import window_by
-
-# A timeline too long for one task is cut into slices of this length.
-TIME_SLICE_MICROS = 5 * MICROS_PER_MINUTE
+from ringledger.operators.skew import Slices, slice_hot_keys, window_by
 
 
 def top_per_key(
@@ -65,30 +61,36 @@ class Running:
     inclusive: bool = False
 
     def over_keys(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add the aggregate with one plain window per key. Every key must fit a task."""
+        """Add the aggregate with one plain window per key. Every key must be known to fit a task."""
         window = window_by(*keys).orderBy(self.position, *self.ties)
         between = window.rowsBetween if self.ties else window.rangeBetween
         frame = between(Window.unboundedPreceding, Window.currentRow if self.inclusive else -1)
-        return rows.withColumn(self.name, self.fold.many(self.value).over(frame))
-
-    def over_slices(self, rows: DataFrame, keys: Sequence[str], width: int, where: Column | None = None) -> DataFrame:
-        """Add the aggregate for keys of any size, or over the whole table if there are no keys.
-
-        Each slice of ``width`` positions is folded on its own, and is then given what precedes it
-        from a second window that sees just one row per slice. ``where`` picks the keys to slice.
-        """
+        # Partitioned by the bare keys, the result can be grouped or joined by them without another shuffle.
+        clustered = rows.repartition(*keys) if keys else rows
+        return clustered.withColumn(self.name, self.fold.many(self.value).over(frame))
+
+    def over_ranges(self, rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+        """Add the aggregate for a few large keys, or for none, given that ``width`` positions fit a task."""
+        return self._over_slices(rows, keys, Slices(F.lit(True), quotient(self.position, width)), are_few=False)
+
+    def over_skewed_keys(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the aggregate for many keys of which some may be hot. Only those are cut into slices."""
+        placed = rows.withColumn("_position", self.position)
+        slices = slice_hot_keys(placed, keys, ["_position", *self.ties])
+        if slices is None:
+            return self.over_keys(rows, keys)
+        by_column = replace(self, position=F.col("_position"))
+        return by_column._over_slices(placed, keys, slices, are_few=True).drop("_position")
+
+    def _over_slices(self, rows: DataFrame, keys: Sequence[str], slices: Slices, are_few: bool) -> DataFrame:
+        """Fold each slice on its own, then add what precedes it from a window over one row per slice."""
         slice_keys = [*keys, "_slice"]
-        where = F.lit(True) if where is None else where
-        sliced = rows.withColumn("_slice", F.when(where, quotient(self.position, width)))
-        totals = sliced.where(where).groupBy(*slice_keys).agg(self.fold.many(self.value).alias("_total"))
+        sliced = rows.withColumn("_slice", slices.number)
+        totals = sliced.where(slices.where).groupBy(*slice_keys).agg(self.fold.many(self.value).alias("_total"))
         carried = Running("_carried", self.fold, F.col("_total"), F.col("_slice")).over_keys(totals, keys)
         return (
-            self.over_keys(sliced.repartition(*slice_keys), slice_keys)
-            .join(carried, slice_keys, "left")
+            self.over_keys(sliced, slice_keys)
+            .join(F.broadcast(carried) if are_few else carried, slice_keys, "left")
             .withColumn(self.name, self.fold.two(F.col("_carried"), F.col(self.name)))
             .select(*rows.columns, self.name)
         )
-
-    def over_timelines(self, rows: DataFrame, keys: Sequence[str], is_hot: Column | None) -> DataFrame:
-        """Add the aggregate where positions are microseconds, slicing only the hot keys."""
-        return self.over_keys(rows, keys) if is_hot is None else self.over_slices(rows, keys, TIME_SLICE_MICROS, is_hot)

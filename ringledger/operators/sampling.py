@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.draws import draw
 from ringledger.operators.ordering import SUM, Running, top_per_key
+from ringledger.operators.skew import shuffle_partitions
 from ringledger.session import concurrently
 
 _DRAW_BITS = 64
@@ -64,9 +65,9 @@ def choose_exactly(
 
 def shuffle(rows: DataFrame, key: Sequence[str], seed: int, position: str = "new_position") -> DataFrame:
     """Add a column that numbers the rows in a random order, from 0 without gaps."""
-    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows)
     rows_before = Running(position, SUM, F.lit(1), draw(seed, "shuffle", *key), ties=key)
-    return rows_before.over_slices(rows, [], 2**_DRAW_BITS // slices).fillna({position: 0})
+    return rows_before.over_ranges(rows, [], 2**_DRAW_BITS // slices).fillna({position: 0})
 
 
 def sample_per_group(rows: DataFrame, groups: Sequence[str], key: Sequence[str], size: int, seed: int) -> DataFrame:

@@ -7,16 +7,25 @@ hot changes the plan, never the result.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ringledger.functions.reuse import evaluated_once
+
 # A key is hot if it has this many rows and at least 1/MOST_HOT_KEYS of all rows.
 HOT_KEY_ROWS_SETTING = "spark.ringledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 MOST_HOT_KEYS = 10_000
 
+# Hot keys whose rows must stay in order are cut into slices, at most about this many in all.
+MOST_SLICES = 20_000
+
 _PROBES_PER_HOT_KEY = 100
+_PROBES_PER_SLICE = 16
+_SLICES_PER_PARTITION = 8
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def window_by(*keys: Column | str) -> WindowSpec:
@@ -27,19 +36,66 @@ def window_by(*keys: Column | str) -> WindowSpec:
     return Window.partitionBy(F.xxhash64(*keys), *keys) if keys else Window.partitionBy()
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of hot keys, or None if no key is hot.
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the cluster is set to spread a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    This runs one job over the key columns, which estimates key sizes from a thin sample and so
-    shuffles little. By their minimum share, no more than ``MOST_HOT_KEYS`` keys can qualify.
-    """
+
+def _hot_key_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The estimated rows of each hot key, by its hash. By their share, at most ``MOST_HOT_KEYS`` qualify."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _PROBES_PER_HOT_KEY / hot_rows)
-    key_hash = F.xxhash64(*keys)
-    probes = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
+    probes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
     least = probes.select(F.greatest(F.lit(hot_rows * fraction), F.sum("count") / MOST_HOT_KEYS)).scalar()
-    hashes = [row.key_hash for row in probes.where(F.col("count") >= least).collect()]
-    return key_hash.isin(hashes) if hashes else None
+    return {key_hash: count / fraction for key_hash, count in probes.where(F.col("count") >= least).collect()}
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the rows of hot keys, or None if no key is hot.
+
+    This runs one job over the key columns. It estimates sizes from a thin sample, and so shuffles little.
+    """
+    sizes = _hot_key_sizes(rows, keys)
+    return F.xxhash64(*keys).isin(list(sizes)) if sizes else None
+
+
+@dataclass(frozen=True, eq=False)
+class Slices:
+    """Which rows are sliced, and the number of their slice. It is null for the other rows."""
+
+    where: Column
+    number: Column
+
+
+def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices | None:
+    """Cut the rows of hot keys into slices that are numbered along ``order``; None if no key is hot.
+
+    As in a range sort, the bounds are taken from the rows, so slices come out about equally large
+    however the rows bunch up.
+    """
+    sizes = _hot_key_sizes(rows, keys)
+    if not sizes:
+        return None
+    is_hot = F.xxhash64(*keys).isin(list(sizes))
+    place = F.struct(F.xxhash64(*keys).alias("_key_hash"), *order)
+
+    slices = min(MOST_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(rows))
+    fraction = min(1.0, _PROBES_PER_SLICE * slices / sum(sizes.values()))
+    evenly_spaced = F.filter(F.sort_array(F.collect_list(place)), lambda _, at: at % _PROBES_PER_SLICE == 0)
+    found = rows.select(*keys, *order).where(is_hot).sample(fraction, seed=0).agg(evenly_spaced.alias("bounds"))
+    # The bounds are fixed as a literal, so that every stage and every retry slices alike.
+    count, as_json = found.select(F.size("bounds"), F.to_json("bounds", _EXACT_TIMES)).collect()[0]
+    bounds_type = found.schema["bounds"].dataType.toNullable()
+    bounds = F.from_json(F.lit(as_json), bounds_type, _EXACT_TIMES)
+
+    def bounds_passed(here: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(bounds, passed + step - 1) <= here, passed + step).otherwise(passed)
+
+        binary_steps = [2**bit for bit in range(count.bit_length(), -1, -1)]
+        return F.aggregate(F.lit(binary_steps), F.lit(0), advance)
+
+    return Slices(is_hot, F.when(is_hot, evaluated_once(place.cast(bounds_type.elementType), bounds_passed)))
 
 
 def with_key_totals(
@@ -75,7 +131,7 @@ def salted_join(
     """Left-join a table with one row per key, spreading each hot key over all shuffle partitions."""
     if is_hot is None:
         return rows.join(table, list(keys), "left")
-    salts = F.when(is_hot, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
     scattered = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(replicated, [*keys, "_salt"], "left").drop("_salt")

@@ -83,7 +83,7 @@ def write_noisy_batch(
     lot = draw(seed, "place in batch", *identity)
     noisy = inject_all(records, ["call_id"], seed).withColumns({"lot": lot, "file_no": part_of(lot, files)})
     records_before = Running("file_id", SUM, F.col("count"), F.col("file_no"))
-    numbers = records_before.over_slices(noisy.groupBy("file_no").count(), [], _FILES_PER_SLICE)
+    numbers = records_before.over_ranges(noisy.groupBy("file_no").count(), [], _FILES_PER_SLICE)
     numbered = look_up(noisy, materialize(numbers.fillna(0).drop("count")), ["file_no"], spread_by="lot")
     write_json_arrays(numbered, folder, _as_json(), order=["lot", *identity])
 

@@ -114,7 +114,10 @@ class Update(Snapshot):
         affected = outdated | {name.rpartition("/")[0] for name in outdated}
         whole = [path for path in self.paths(table) if path not in affected]
         broken_up = self.read(table, [path for path in self.paths(table) if path in affected])
-        self._list(table, whole + sorted(set(map(_as_path, broken_up.inputFiles())) - outdated))
+        present = set(map(_as_path, broken_up.inputFiles()))
+        if not outdated <= present:
+            raise ValueError(f"{min(outdated - present)} is not a file of {table}")
+        self._list(table, whole + sorted(present - outdated))
         self.append(table, rows)
 
     def _list(self, table: str, paths: Sequence[str]) -> None:

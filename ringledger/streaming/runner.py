@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ringledger.plans.upkeep import merge_small_files
+from ringledger.sources import files
 from ringledger.sources.store import Store, Update
 
 # Every batch adds a few small files to each table. This often, they are merged.
@@ -33,6 +34,9 @@ def stream_into(
     has noted the batch as done, the restart offers the batch again and it is skipped. The ``tables``
     that the stream keeps are created beforehand, so that they can be read before anything arrives.
     """
+    checkpoint = _checkpoint_folder(store, name)
+    if name in store.snapshot().stream_batches and not files.exists(store.spark, checkpoint):
+        raise FileNotFoundError(f"The store holds batches of {name}, but their checkpoint {checkpoint} is gone")
     store.require(tables)
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
@@ -43,7 +47,7 @@ def stream_into(
                 if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
                     merge_small_files(update)
 
-    return start(rows.writeStream.foreachBatch(apply_once), _checkpoint_folder(store, name), every)
+    return start(rows.writeStream.foreachBatch(apply_once), checkpoint, every)
 
 
 def files_taken_up(store: Store, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from ringledger.operators import queries as steps
 from ringledger.plans import queries as jobs
 from ringledger.quality import queries as quality
 from tests.comparing import assert_matches_sql
-from tests.samples import write_messy_dataset
+from tests.samples import write_dataset, write_messy_dataset
 
 STATED = [
     pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
@@ -27,6 +27,13 @@ ORDERED = {
     jobs.preview_rows,
 }
 
+ROWS_FROM_NOTHING = {
+    analytics.weekday_hour_rates,
+    quality.run_summary,
+    quality.field_quality_profile,
+    jobs.table_row_counts,
+}
+
 
 @pytest.fixture(scope="module")
 def messy_dataset(tmp_path_factory):
@@ -38,6 +45,12 @@ def test_on_the_sample_dataset(spark, small_dataset, query, sql):
     assert_matches_sql(query(spark, small_dataset), small_dataset, sql, ordered=query in ORDERED)
 
 
+@pytest.mark.parametrize(("query", "sql"), [case for case in STATED if case.values[0] in ROWS_FROM_NOTHING])
+def test_on_empty_tables(spark, tmp_path, query, sql):
+    dataset = write_dataset(tmp_path)
+    assert_matches_sql(query(spark, dataset), dataset, sql)
+
+
 @pytest.mark.usefixtures("large_data_plans")
 @pytest.mark.parametrize(("query", "sql"), STATED)
 def test_on_messy_rows_with_hot_keys(spark, messy_dataset, query, sql):

@@ -1,8 +1,12 @@
 """Reading JSON deliveries. All bodies and payloads, the corrupted ones included, are made up for the tests."""
 
 import gzip
+import json
+import random
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from ringledger.quality.profiling import schema_drift
 from ringledger.schema import CALL_FEED_SCHEMA, CALL_FILES_SCHEMA
 from ringledger.sources import json_records
@@ -51,6 +55,37 @@ def test_only_one_complete_array_is_readable(spark):
     assert json_records.delivered_records(unpacked).count() == 3
 
 
+def length_by_standard_parser(body):
+    def only_nan(constant):
+        if constant != "NaN":
+            raise ValueError(constant)
+
+    try:
+        value = json.loads(body, parse_constant=only_nan)
+    except ValueError:
+        return None
+    return len(value) if isinstance(value, list) else None
+
+
+def test_randomly_damaged_files_are_judged_as_the_standard_parser_judges_them(spark):
+    chance = random.Random(11)
+    intact = r'[{"call_id": "a\"\u00e9", "n": [-1.5e3, {}], "amount_promised": NaN}, null, "{}", {"retry_flag": true}]'
+    splinters = [*'[]{}",:\\ \n\t\f0-+.eN/\0', "", "", "", "NaN", "Infinity", "null", "\N{BYTE ORDER MARK}"]
+    bodies = []
+    for _ in range(4000):
+        body = intact
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randrange(len(body) + 1)
+            body = body[:at] + chance.choice(splinters) + body[at + chance.choice([0, 0, 1, 3]) :]
+        bodies.append(body)
+
+    unpacked = json_records.unpack_deliveries(deliveries(spark, bodies))
+    lengths = unpacked.groupBy("file_id").agg(F.when(F.bool_and("is_readable"), F.count("record_no")))
+    assert {bodies[at]: length for at, length in lengths.collect()} == {
+        body: length_by_standard_parser(body) for body in bodies
+    }
+
+
 def test_field_texts(spark):
     cases = {
         '{"call_id": " a\\n\\u00e9\\ud83d\\ude00 "}': " a\né😀 ",

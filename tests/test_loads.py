@@ -4,6 +4,7 @@ import json
 import time
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -77,6 +78,18 @@ def test_a_load_that_fails_while_writing_shows_nothing_and_can_be_restarted(spar
     assert rows(store.read(load.INGESTION_LOG), "id") == [(1,), (2,)]
 
 
+def test_retried_tasks_change_neither_the_calls_nor_the_counts(spark, store):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    records = raw_frame(spark, BATCH).coalesce(1)
+    summary = load.full_refresh(store, records.mapInArrow(fail_first_attempt, records.schema))
+    assert (summary.records_read, summary.records_accepted) == (4, 2)
+    assert rows(store.read(load.CALLS), "call_id") == [("a",), ("b",)]
+
+
 def test_a_load_that_would_repeat_a_call_id_is_refused(spark, store):
     same_place = raw_frame(spark, [record(ingest_seq=1), record(ingest_seq=1)])
     with pytest.raises(RepeatedKeyError):

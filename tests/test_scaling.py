@@ -1,5 +1,6 @@
 """Properties of the plans that matter only at scale: balance, pruning and shared scratch space."""
 
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -58,12 +59,21 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, skewed):
     assert largest_task_share(joined.where("value = 1")) < 0.7
 
 
+def test_slices_are_even_and_in_order_when_all_rows_of_a_key_share_one_moment(skewed):
+    timed = skewed.withColumn("at", F.lit("2025-03-09 02:30:00.000001").cast("timestamp_ntz"))
+    sliced = timed.withColumn("slice", skew.slice_hot_keys(timed, ["key"], ["at", "id"]).number).dropna()
+    slices = [number for _, number in rows(sliced, "id", "slice")]
+    assert len(slices) == 30_000
+    assert slices == sorted(slices)
+    assert max(Counter(slices).values()) < 3_000
+
+
 @pytest.mark.parametrize(("fold", "in_python"), [(SUM, sum), (MIN, min), (MAX, max)])
 @pytest.mark.parametrize("inclusive", [False, True])
 def test_running_aggregates_carry_across_slices(spark, fold, in_python, inclusive):
     points = spark.range(60).selectExpr("id", "id * 7 % 23 - 11 AS position", "nullif(id * 5 % 13, 0) AS value")
     running = Running("result", fold, F.col("value"), F.col("position"), inclusive=inclusive)
-    results = running.over_slices(points, [], width=4).collect()
+    results = running.over_ranges(points, [], width=4).collect()
     for row in results:
         before = [other.value for other in results if other.value and other.position < row.position + inclusive]
         assert row.result == (in_python(before) if before else None)

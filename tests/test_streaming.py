@@ -82,6 +82,13 @@ def test_a_batch_is_applied_once_wherever_the_job_stops(spark, store, tmp_path,
     assert store.read("copy").count() == 4
 
 
+def test_a_stream_does_not_start_over_without_its_checkpoint(spark, store, tmp_path):
+    with store.update() as update:
+        update.stream_batches["copy"] = 7
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        copy_into(store, watch_parquet(spark, str(tmp_path), schema.CALLS_SCHEMA))
+
+
 def test_a_long_stream_merges_its_small_files(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
     for at in range(3):
