@@ -22,6 +22,8 @@ def tally(calls: DataFrame) -> DataFrame:
     exact, oversized = split_amount(amount)
     return calls.select(
         *_KEYS,
+        F.lit(True).alias("has_agent"),
+        F.lit(True).alias("has_other_keys"),
         F.lit(1).alias("total_calls"),
         *(has_outcome(outcome).cast("int").alias(outcome) for outcome in OUTCOMES),
         amount.isNotNull().cast("int").alias("promises"),
@@ -33,11 +35,15 @@ def tally(calls: DataFrame) -> DataFrame:
 def condense(tallies: DataFrame) -> DataFrame:
     """Add tallies up once by agent and once by the other keys, which have few combinations."""
     few_values = [key for key in _KEYS if key != "agent_id"]
-    return tallies.groupingSets([few_values, ["agent_id"]], *_KEYS).agg(*sums("total_calls", *OUTCOMES, *_AMOUNTS))
+    has_agent = F.grouping("agent_id") == 0
+    return tallies.groupingSets([few_values, ["agent_id"]], *_KEYS).agg(
+        has_agent.alias("has_agent"), (~has_agent).alias("has_other_keys"), *sums("total_calls", *OUTCOMES, *_AMOUNTS)
+    )
 
 
 def _totals_by(tallies: DataFrame, key: str, *counts: str) -> DataFrame:
-    return tallies.where(F.col(key).isNotNull()).groupBy(key).agg(*sums("total_calls", *counts))
+    usable = tallies.where("has_agent" if key == "agent_id" else "has_other_keys")
+    return usable.groupBy(key).agg(*sums("total_calls", *counts))
 
 
 def connect_rate_by_language(tallies: DataFrame) -> DataFrame:
@@ -65,7 +71,7 @@ def callback_rate_by_hour(tallies: DataFrame, hours: int = 5) -> DataFrame:
 def duration_bucket_analysis(tallies: DataFrame) -> DataFrame:
     """Each duration bucket's share of calls and the mean of the amounts really promised in it."""
     totals = _totals_by(tallies, "duration_bucket", *_AMOUNTS)
-    all_calls = totals.select(F.sum("total_calls")).scalar()
+    all_calls = tallies.where("has_other_keys").select(F.sum("total_calls")).scalar()
     mean_amount = mean_to_the_cent(F.col("promised"), F.col("promised_oversized"), F.col("promises"))
     buckets = totals.select(
         "duration_bucket",

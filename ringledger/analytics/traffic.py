@@ -17,6 +17,7 @@ from ringledger.functions.measures import (
 from ringledger.functions.times import MICROS_PER_HOUR, from_micros, to_micros
 from ringledger.operators.intervals import boundaries, intervals_open
 from ringledger.operators.ordering import SUM, Running
+from ringledger.session import materialize
 
 _HOURS_PER_DAY = 24
 _DAYS_PER_WEEK = 7
@@ -72,9 +73,9 @@ def weekday_hour_rates(calls: DataFrame) -> DataFrame:
 
 def daily_volume_trend(calls: DataFrame) -> DataFrame:
     """Calls per language on every date of the table's span, with a seven-day mean and weekly change."""
-    span = calls.select(F.sequence(F.min("call_date"), F.max("call_date"))).scalar()
-    counts = calls.groupBy("language", "call_date").agg(total_calls())
-    languages = calls.select("language").distinct().withColumn("span", span)
+    counts = materialize(calls.groupBy("language", "call_date").agg(total_calls()))
+    span = counts.select(F.sequence(F.min("call_date"), F.max("call_date"))).scalar()
+    languages = counts.select("language").distinct().withColumn("span", span)
     zeros = languages.select("language", F.explode("span").alias("call_date"), F.lit(0).alias("total_calls"))
     days = counts.unionByName(zeros).groupBy("language", "call_date").agg(*sums("total_calls"))
 
@@ -104,7 +105,7 @@ def duration_percentiles(
     histogram instead, which has one row per length in seconds however many calls there are.
     """
     seconds = F.col("call_duration_seconds")
-    histogram = calls.where(seconds >= 0).groupBy(*groups, seconds).agg(F.count("*").alias("calls"))
+    histogram = materialize(calls.where(seconds >= 0).groupBy(*groups, seconds).agg(F.count("*").alias("calls")))
     so_far = Running("calls_so_far", SUM, F.col("calls"), seconds, inclusive=True)
     sizes = histogram.groupBy(*groups).agg(F.sum("calls").alias("total_calls"))
     percentiles = [
@@ -124,7 +125,7 @@ def peak_concurrency(calls: DataFrame) -> DataFrame:
     lasting = calls.where(F.col("end_time_ist") > F.col("start_time_ist"))
     start, end = to_micros(F.col("start_time_ist")), to_micros(F.col("end_time_ist"))
     moments = boundaries(lasting, ["call_date"], start, end).groupBy("call_date", "at").agg(*sums("opened", "closed"))
-    loads = intervals_open("load").over_ranges(moments, [], MICROS_PER_HOUR)
+    loads = intervals_open("load").over_ranges(materialize(moments), [], MICROS_PER_HOUR)
     return (
         loads.where(F.col("opened") > 0)
         .groupBy("call_date")

@@ -6,14 +6,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.analytics import agents, customers, estimates, retries, traffic
-from ringledger.models import agent_effects, anomalies, forecast, segments
+from ringledger.models import agent_effects, anomalies, connecting, forecast, segments
+from ringledger.operators.validation import as_record_text, rejection_log, validate
 from ringledger.plans import inspection, load, merge, publish, upkeep
-from ringledger.quality import audits
+from ringledger.quality import audits, profiling, verdicts
 from ringledger.rehearsal import batches, faults
 from ringledger.schema import CALL_FEED_SCHEMA
 from ringledger.session import build_session
 from ringledger.sources import exports
-from ringledger.sources.arrivals import watch_parquet
+from ringledger.sources.folders import watch_parquet
 from ringledger.sources.store import Store
 from ringledger.streaming import loads
 
@@ -46,6 +47,16 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "unusual-calls": anomalies.unusual_calls,
 }
 
+PROFILES: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "summary": verdicts.run_summary,
+    "rejection-log": lambda records: rejection_log(validate(records)),
+    "rejects-by-agent": lambda records: verdicts.reject_rate_by(validate(records), "agent_id"),
+    "late-arrivals": verdicts.late_arrivals_by_date,
+    "fields": profiling.field_profile,
+    "invalid-values": profiling.top_invalid_values,
+    "conflicts": profiling.duplicate_conflicts,
+}
+
 
 def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
     """write a batch of made-up JSON call files with the usual faults"""
@@ -96,6 +107,20 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
     exports.export_csv(result, f"{options.output}/{options.name}")
 
 
+def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """report on the quality of Parquet records without loading them, as CSV"""
+    result = PROFILES[options.name](as_record_text(spark.read.parquet(options.input)))
+    exports.export_csv(result, f"{options.output}/{options.name}")
+
+
+def _advise(spark: SparkSession, options: argparse.Namespace) -> None:
+    """learn from the stored calls, save the model, and export each customer's best time to call as CSV"""
+    store = Store(spark, options.store)
+    calls = store.read(load.CALLS)
+    connecting.train(store, calls)
+    exports.export_csv(connecting.best_time_to_call(store, calls), options.output)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """answer a Spark SQL query over the store's tables and export the answer as CSV"""
     publish.run_sql(Store(spark, options.store), options.query, options.output, options.name)
@@ -152,6 +177,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("report", _report, "store", "output")
     command("analyze", _analyze, "store", "output").add_argument("name", choices=ANALYSES)
+    command("profile", _profile, "input", "output").add_argument("name", choices=PROFILES)
+    command("advise", _advise, "store", "output")
 
     sql = command("sql", _sql, "store", "output")
     sql.add_argument("name", help="name of the answer")

@@ -44,7 +44,7 @@ def _whole_value(text: Column, opening: str) -> Column:
         return F.when(is_whole & ~has_infinity, F.get(pair, 0))
 
     value = evaluated_once(_elements(F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]"))), first_if_whole)
-    return F.when(F.ltrim(text, F.lit(_WHITESPACE)).startswith(opening), value)
+    return F.when(F.btrim(text, F.lit(_WHITESPACE)).startswith(opening), value)
 
 
 def whole_object(text: Column) -> Column:

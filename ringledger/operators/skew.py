@@ -41,6 +41,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_if_few_files(rows: DataFrame, key: str) -> DataFrame:
+    """Share rows that are costly to process among all cores, if they come from too few files to be so already.
+
+    Parquet is split by row groups, and one group can hold thousands of whole documents.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, key)
+
+
 def _hot_key_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The estimated rows of each hot key, by its hash. By their share, at most ``MOST_HOT_KEYS`` qualify."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

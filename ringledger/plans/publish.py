@@ -11,7 +11,7 @@ from ringledger.operators.enrichment import flags_as_integers, times_as_text, to
 from ringledger.operators.validation import ARRIVAL_ORDER
 from ringledger.plans.load import CALLS, LoadSummary, full_refresh
 from ringledger.schema import CALL_COLUMNS, OUTCOMES
-from ringledger.session import cached, child_session, concurrently
+from ringledger.session import cached, child_session, compute, concurrently
 from ringledger.sources import exports
 from ringledger.sources.store import Store
 
@@ -34,7 +34,7 @@ def write_reports(tallies: DataFrame, output_folder: str) -> None:
 
     with cached(tallies):
         # Fill the cache first, or each of the writers would start computing it.
-        tallies.write.format("noop").mode("append").save()
+        compute(tallies)
         concurrently(tallies.sparkSession, *(partial(write, name) for name in REPORT_FILES))
 
 

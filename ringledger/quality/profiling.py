@@ -8,6 +8,7 @@ from ringledger.functions.measures import sums
 from ringledger.functions.times import utc_clock
 from ringledger.operators.dedup import later_copies
 from ringledger.operators.ordering import top_per_key
+from ringledger.operators.skew import spread_if_few_files
 from ringledger.operators.validation import FIELD_CHECKS, is_malformed
 from ringledger.schema import RECORD_FIELDS
 from ringledger.session import materialize
@@ -93,7 +94,8 @@ def schema_drift(call_files: DataFrame, call_feed: DataFrame) -> DataFrame:
     """Which top-level keys and JSON types each channel has delivered, how often and since when."""
     body = F.col("body")
     file_objects = (
-        call_files.withColumns({"text": json_text.array_objects(body), "outline": json_text.element_outlines(body)})
+        spread_if_few_files(call_files, "file_id")
+        .withColumns({"text": json_text.array_objects(body), "outline": json_text.element_outlines(body)})
         .select("received_at", F.inline_outer(F.arrays_zip("text", "outline")))
     )
     feed_objects = drop_redeliveries(call_feed).withColumns(

@@ -73,10 +73,16 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).where(F.lit(False))
 
 
+def compute(rows: DataFrame) -> None:
+    """Compute every row and keep none, for the sake of a cache or of a stream's state."""
+    rows.write.format("noop").mode("append").save()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
-    This cuts their lineage, survives the loss of executors and lets Spark plan with their true size.
+    They are then computed once however often they are used. This also cuts their lineage, survives
+    the loss of executors and lets Spark plan with their true size.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"

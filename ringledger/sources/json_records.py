@@ -15,7 +15,7 @@ from ringledger.functions.json_text import array_field_texts, field_texts, whole
 from ringledger.schema import RECORD_SCHEMA
 from ringledger.session import cached
 from ringledger.sources import files
-from ringledger.sources.arrivals import arrivals_reader
+from ringledger.sources.folders import arrivals_reader, for_small_files
 
 # Files count in the order of their number, then of their name. A file has a number if its name
 # starts with one, like 17-calls.json, or if its folder gives one, like file_id=17/calls.json.
@@ -41,7 +41,7 @@ def _as_deliveries(texts: DataFrame, folder: str) -> DataFrame:
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """A row per non-empty file in or below a folder: ``file_id``, ``file_name`` and its text as ``body``."""
-    return _as_deliveries(spark.read.text(folder, wholetext=True, recursiveFileLookup=True), folder)
+    return _as_deliveries(for_small_files(spark).read.text(folder, wholetext=True, recursiveFileLookup=True), folder)
 
 
 def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,13 +64,17 @@ class Snapshot:
         paths = self.paths(table) if paths is None else paths
         return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
-    def match(self, table: str, keys: DataFrame) -> Match:
-        """Find the rows that equal a row of ``keys`` in its columns, with one pass over those columns."""
+    def match(self, table: str, keys: DataFrame, among: Column | None = None) -> Match:
+        """Find the rows that equal a row of ``keys`` in its columns, with one pass over those columns.
+
+        ``among`` is a condition that all such rows are known to meet, by which the pass can skip files.
+        """
         if not self.paths(table):
             return Match(table, self.read(table), [], self.read(table))
         wanted = broadcast_if_small(keys.toDF(*(f"_wanted_{name}" for name in keys.columns)))
         is_wanted = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
-        located = self.read(table).select(*keys.columns, "_metadata.file_path")
+        candidates = self.read(table) if among is None else self.read(table).where(among)
+        located = candidates.select(*keys.columns, "_metadata.file_path")
         found = located.join(wanted, is_wanted, "left_semi").select("file_path").distinct()
         data_files = [_as_path(row.file_path) for row in found.collect()]
         rows = self.read(table, data_files)

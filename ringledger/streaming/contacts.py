@@ -1,5 +1,7 @@
 """Live views of each customer, from a stream of stored calls in any order."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -9,10 +11,10 @@ from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from ringledger.functions.measures import has_outcome, outcome_count, sums, total_calls
 from ringledger.functions.times import to_micros
-from ringledger.operators.skew import find_hot_keys, with_key_totals
+from ringledger.operators.joins import look_up
 from ringledger.schema import table_of
-from ringledger.session import cached, concurrently
-from ringledger.sources.store import Store, Update
+from ringledger.session import cached, compute
+from ringledger.sources.store import Match, Snapshot, Store, Update
 from ringledger.streaming.runner import stream_into
 
 OPEN_CALLBACKS = "open_callbacks"
@@ -33,69 +35,59 @@ CONTACT_SESSIONS_SCHEMA = table_of(
 )
 SESSION_GAP = timedelta(minutes=30)
 
-_CALLBACK_EVENTS = "callback_events"
-_CALLBACK_EVENTS_SCHEMA = table_of(
-    customer_phone=StringType(), requested_at=TimestampNTZType(), requests=LongType(), reached_at=TimestampNTZType()
-)
+_OPEN_REQUESTS = "open_requests"
+_OPEN_REQUESTS_SCHEMA = table_of(customer_phone=StringType(), requested_at=TimestampNTZType(), requests=LongType())
 _NUMBER = "customer_phone"
 
 
-def _condense_events(events: DataFrame) -> DataFrame:
-    """One row per number and time of request, and one, without such a time, for its latest connect."""
-    return events.groupBy(_NUMBER, "requested_at").agg(*sums("requests"), F.max("reached_at").alias("reached_at"))
-
-
 def _callback_events(calls: DataFrame) -> DataFrame:
+    """A stream with each request as ``requested_at``, and a row without one for each number concerned.
+
+    That row has the number's latest connect ever as ``reached_at``, out of Spark's state.
+    """
     is_request, is_connect, start = has_outcome("callback_requested"), has_outcome("connected"), F.col("start_time_ist")
-    events = calls.where(is_request | is_connect).select(
-        _NUMBER,
-        F.when(is_request, start).alias("requested_at"),
-        is_request.cast("long").alias("requests"),
-        F.when(is_connect, start).alias("reached_at"),
-    )
-    return _condense_events(events)
+    requests = calls.where(is_request).select(_NUMBER, start.alias("requested_at"))
+    numbers = calls.where(is_request | is_connect).groupBy(_NUMBER)
+    reached = numbers.agg(F.max(F.when(is_connect, start)).alias("reached_at"))
+    return requests.unionByName(reached, allowMissingColumns=True)
 
 
-def _drop_answered(events: DataFrame) -> DataFrame:
-    """Forget the requests that a later connect has closed. Nothing that arrives can reopen them."""
-    totals = {"last_reached_at": F.max("reached_at")}
-    compared = with_key_totals(events, [_NUMBER], totals, find_hot_keys(events, [_NUMBER]), spread_by="requested_at")
-    is_answered = F.coalesce(F.col("last_reached_at") > F.col("requested_at"), F.lit(False))
-    return compared.where(~is_answered).drop("last_reached_at")
+def _unanswered(requests: DataFrame, reached: DataFrame) -> DataFrame:
+    """The requests that no later connect has closed, one row per number and time."""
+    counted = requests.groupBy(_NUMBER, "requested_at").agg(*sums("requests"))
+    is_answered = F.coalesce(F.col("reached_at") > F.col("requested_at"), F.lit(False))
+    return look_up(counted, reached, [_NUMBER], spread_by="requested_at").where(~is_answered).drop("reached_at")
 
 
-def _work_list(events: DataFrame) -> DataFrame:
-    return (
-        events.where(F.col("requested_at").isNotNull())
-        .groupBy(_NUMBER)
-        .agg(
-            F.sum("requests").alias("open_requests"),
-            F.min("requested_at").alias("waiting_since"),
-            F.max("requested_at").alias("last_request_at"),
-        )
+def _work_list(requests: DataFrame) -> DataFrame:
+    return requests.groupBy(_NUMBER).agg(
+        F.sum("requests").alias("open_requests"),
+        F.min("requested_at").alias("waiting_since"),
+        F.max("requested_at").alias("last_request_at"),
     )
 
 
 def track_open_callbacks(store: Store, calls: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the table ``open_callbacks``: who asked to be called back and hasn't been reached since.
 
-    For each number the stream remembers only its open requests and its latest connect, which is
-    enough to close a request that arrives after the call that answered it.
+    Closed requests are forgotten, as nothing can reopen them. A number's latest connect is enough
+    to close a request that arrives after the call that answered it.
     """
 
-    def apply(update: Update, batch: DataFrame) -> None:
-        with cached(_callback_events(batch)) as arrived:
-            numbers = arrived.select(_NUMBER).distinct()
-            known = update.match(_CALLBACK_EVENTS, numbers)
-            with cached(_condense_events(_drop_answered(known.rows.unionByName(arrived)))) as events:
-                concurrently(
-                    store.spark,
-                    lambda: update.substitute(known, events),
-                    lambda: update.substitute(update.match(OPEN_CALLBACKS, numbers), _work_list(events)),
-                )
+    def apply(update: Update, events: DataFrame) -> None:
+        with cached(events):
+            compute(events)
+            is_request = F.col("requested_at").isNotNull()
+            new = events.where(is_request).select(_NUMBER, "requested_at", F.lit(1).alias("requests"))
+            reached = events.where(~is_request).select(_NUMBER, "reached_at")
+            numbers = reached.select(_NUMBER)
+            earlier = update.match(_OPEN_REQUESTS, numbers)
+            with cached(_unanswered(earlier.rows.unionByName(new), reached)) as requests:
+                update.substitute(earlier, requests)
+                update.substitute(update.match(OPEN_CALLBACKS, numbers), _work_list(requests))
 
-    tables = {OPEN_CALLBACKS: OPEN_CALLBACKS_SCHEMA, _CALLBACK_EVENTS: _CALLBACK_EVENTS_SCHEMA}
-    return stream_into(store, "track_open_callbacks", calls, apply, tables, every)
+    tables = {OPEN_CALLBACKS: OPEN_CALLBACKS_SCHEMA, _OPEN_REQUESTS: _OPEN_REQUESTS_SCHEMA}
+    return stream_into(store, "track_open_callbacks", _callback_events(calls), apply, tables, every)
 
 
 def _bursts(calls: DataFrame, gap: timedelta) -> DataFrame:
@@ -127,13 +119,17 @@ def _join_up(spans: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _within_reach(sessions: DataFrame, bursts: DataFrame, gap: timedelta) -> DataFrame:
-    """The keys of the sessions that a number's new bursts may extend or join."""
+@contextmanager
+def _within_reach(tables: Snapshot, bursts: DataFrame, gap: timedelta) -> Iterator[Match]:
+    """The stored sessions that new bursts may extend or join. Files of older ones are not even read."""
     reach = bursts.groupBy(_NUMBER).agg(
         (F.min("session_start") - F.lit(gap)).alias("earliest"), (F.max("last_call_at") + F.lit(gap)).alias("latest")
     )
+    is_recent = F.col("last_call_at") >= bursts.select(F.min("session_start") - F.lit(gap)).scalar()
     overlaps = (F.col("last_call_at") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
-    return sessions.join(reach, _NUMBER).where(overlaps).select(_NUMBER, "session_start")
+    nearby = tables.read(CONTACT_SESSIONS).where(is_recent).join(reach, _NUMBER).where(overlaps)
+    with cached(nearby.select(_NUMBER, "session_start")) as keys:
+        yield tables.match(CONTACT_SESSIONS, keys, among=is_recent)
 
 
 def track_contact_sessions(
@@ -146,8 +142,7 @@ def track_contact_sessions(
     """
 
     def apply(update: Update, batch: DataFrame) -> None:
-        with cached(_bursts(batch, gap)) as bursts:
-            nearby = update.match(CONTACT_SESSIONS, _within_reach(update.read(CONTACT_SESSIONS), bursts, gap))
+        with cached(_bursts(batch, gap)) as bursts, _within_reach(update, bursts, gap) as nearby:
             update.substitute(nearby, _join_up(nearby.rows.unionByName(bursts), gap))
 
     tables = {CONTACT_SESSIONS: CONTACT_SESSIONS_SCHEMA}

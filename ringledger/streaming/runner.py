@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ringledger.plans.upkeep import merge_small_files
+from ringledger.session import compute
 from ringledger.sources import files
 from ringledger.sources.store import Store, Update
 
@@ -40,14 +41,17 @@ def stream_into(
     store.require(tables)
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
-        if batch_no > store.snapshot().stream_batches.get(name, -1):
-            with store.update() as update:
-                apply(update, batch)
-                update.stream_batches[name] = batch_no
-                if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
-                    merge_small_files(update)
-
-    return start(rows.writeStream.foreachBatch(apply_once), checkpoint, every)
+        if batch_no <= store.snapshot().stream_batches.get(name, -1):
+            # Spark's own state for the batch, if there is any, is saved only by computing it.
+            compute(batch)
+            return
+        with store.update() as update:
+            apply(update, batch)
+            update.stream_batches[name] = batch_no
+            if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+                merge_small_files(update)
+
+    return start(rows.writeStream.outputMode("update").foreachBatch(apply_once), checkpoint, every)
 
 
 def files_taken_up(store: Store, name: str) -> DataFrame:

@@ -9,6 +9,15 @@ def read_csv(*paths):
     return [line for path in paths for line in csv.DictReader(path.read_text().splitlines())]
 
 
+def test_parquet_records_are_profiled_as_they_are_loaded(spark, small_dataset, tmp_path, capsys):
+    records, store, output = f"{small_dataset}/raw_calls.parquet", str(tmp_path / "store"), str(tmp_path / "output")
+    main(["profile", records, output, "summary"])
+    (expected,) = read_csv(*Path(latest_edition(spark, f"{output}/summary")).glob("part-*"))
+    main(["create", store])
+    main(["load", records, store, "--format", "parquet", "--append"])
+    assert f"accepted: {expected['records_accepted']}\n" in capsys.readouterr().out
+
+
 def test_from_generated_files_to_reports(spark, tmp_path, capsys):
     inbox, store, output = (str(tmp_path / name) for name in ("inbox", "store", "output"))
     main(["generate", inbox])

@@ -3,8 +3,10 @@
 import json
 import os
 import random
+import uuid
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from functools import partial
 from operator import itemgetter
 
 import pytest
@@ -16,7 +18,7 @@ from ringledger.analytics import reports
 from ringledger.operators.enrichment import enrich
 from ringledger.plans import load, merge, publish
 from ringledger.sources import files
-from ringledger.sources.arrivals import watch_parquet
+from ringledger.sources.folders import watch_parquet
 from ringledger.sources.store import Store
 from ringledger.streaming import contacts, loads, monitors, runner
 from tests.comparing import in_any_order, judge_one_by_one, rows
@@ -37,8 +39,8 @@ def deliver(spark, tmp_path):
     """Give a stream one batch after another, stopping and restarting it after each."""
 
     def run(batches, columns, start):
-        for at, batch in enumerate(batches):
-            write_parquet(tmp_path / "inbox" / f"{at}.parquet", batch, columns)
+        for batch in batches:
+            write_parquet(tmp_path / "inbox" / f"{uuid.uuid4()}.parquet", batch, columns)
             start(watch_parquet(spark, str(tmp_path / "inbox"), columns)).awaitTermination()
 
     return run
@@ -54,6 +56,15 @@ def accepted_calls(spark, reasons):
     return rows(enrich(raw_frame(spark, [fields for fields, reason in zip(RECORDS, reasons) if reason is None])))
 
 
+def stop_before_publishing(*_):
+    raise OSError("stopped")
+
+
+def stop_after_publishing(*arguments, write_manifest=files.write_text):
+    write_manifest(*arguments)
+    raise OSError("stopped")
+
+
 def copy_into(store, calls, every=None):
     return runner.stream_into(store, "copy", calls, lambda update, batch: update.append("copy", batch), {}, every)
 
@@ -61,18 +72,10 @@ def copy_into(store, calls, every=None):
 def test_a_batch_is_applied_once_wherever_the_job_stops(spark, store, tmp_path, monkeypatch):
     write_parquet(tmp_path / "inbox" / "0.parquet", CALLS[:4], schema.CALLS_SCHEMA)
     calls = watch_parquet(spark, str(tmp_path / "inbox"), schema.CALLS_SCHEMA)
-    write_manifest = files.write_text
 
     def run():
         copy_into(store, calls).awaitTermination()
 
-    def stop_before_publishing(*_):
-        raise OSError("stopped")
-
-    def stop_after_publishing(*arguments):
-        write_manifest(*arguments)
-        raise OSError("stopped")
-
     for stop, tables in ((stop_before_publishing, []), (stop_after_publishing, ["copy"])):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
             patch.setattr(files, "write_text", stop)
@@ -222,6 +225,18 @@ def test_open_callbacks(store, deliver):
     )
 
 
+def test_a_connect_is_remembered_when_its_batch_is_offered_again(store, deliver, monkeypatch):
+    connect, request = call("a", "2025-03-03T11:00:00"), call("b", call_outcome="callback_requested")
+    track = partial(contacts.track_open_callbacks, store)
+    deliver([[]], schema.CALLS_SCHEMA, track)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(files, "write_text", stop_after_publishing)
+        deliver([[connect]], schema.CALLS_SCHEMA, track)
+    deliver([[request], []], schema.CALLS_SCHEMA, track)
+    assert store.snapshot().stream_batches["track_open_callbacks"] >= 2
+    assert store.read(contacts.OPEN_CALLBACKS).count() == 0
+
+
 def test_contact_sessions(store, deliver):
     deliver(shuffled_batches(CALLS), schema.CALLS_SCHEMA, lambda calls: contacts.track_contact_sessions(store, calls))
     sessions = []
