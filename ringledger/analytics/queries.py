@@ -179,7 +179,8 @@ def weekday_hour_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 WEEKDAY_HOUR_RATES_SQL = f"""
 SELECT (cell // 24 + 1)::INTEGER AS weekday_no, (cell % 24)::INTEGER AS call_hour, cell >= 120 AS is_weekend,
     count(call_id) AS total_calls, {_CONNECT_RATE} AS connect_rate_pct, {_CALLBACK_RATE} AS callback_rate_pct
-FROM range(168) week(cell) LEFT JOIN stored_calls s ON cell = (isodow(s.call_date) - 1) * 24 + s.call_hour GROUP BY cell
+FROM range(168) week(cell) LEFT JOIN stored_calls s ON cell // 24 + 1 = isodow(s.call_date) AND cell % 24 = s.call_hour
+GROUP BY cell
 """
 
 

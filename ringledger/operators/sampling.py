@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.draws import draw
+from ringledger.functions.draws import draw, draw_between
 from ringledger.operators.ordering import SUM, Running, top_per_key
 from ringledger.operators.skew import shuffle_partitions
 from ringledger.session import concurrently
@@ -63,6 +63,11 @@ def choose_exactly(
     return dict(zip(shares, concurrently(rows.sparkSession, *choices)))
 
 
+def choose_by_chance(key: Sequence[str], purpose: str, chance: Fraction, seed: int) -> Column:
+    """A condition that picks each row with some chance. It needs no pass over the rows, so it suits streams."""
+    return draw_between(1, chance.denominator, seed, purpose, *key) <= chance.numerator
+
+
 def shuffle(rows: DataFrame, key: Sequence[str], seed: int, position: str = "new_position") -> DataFrame:
     """Add a column that numbers the rows in a random order, from 0 without gaps."""
     slices = _SLICES_PER_PARTITION * shuffle_partitions(rows)

@@ -1,6 +1,8 @@
-"""Inject exact shares of faults into a table, to see how a load copes with them at full size.
+"""Inject known shares of faults into a table, to see how a load copes with them at full size.
 
 ``key`` names the columns that tell the rows apart. The same seed and rows always give the same faults.
+A share is met exactly, rounded down, at the cost of a few passes over the key columns. Without
+``exact`` it is each row's chance instead, which takes no pass and works on a stream too.
 """
 
 from collections.abc import Sequence
@@ -10,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.draws import draw_from
-from ringledger.operators.sampling import choose_exactly
+from ringledger.operators.sampling import choose_by_chance, choose_exactly
 
 DEFAULT_SEED = 42
 
@@ -22,8 +24,10 @@ LOSABLE_FIELDS = ("agent_id", "call_outcome", "language", "disposition_code", "r
 MALFORMED_TIME = "NOT-A-DATE"
 
 
-def _choose(rows: DataFrame, key: Sequence[str], fault: str, share: Fraction, seed: int) -> Column:
-    return choose_exactly(rows, key, {fault: share}, seed)[fault]
+def _choose(rows: DataFrame, key: Sequence[str], fault: str, share: Fraction, seed: int, exact: bool) -> Column:
+    if exact:
+        return choose_exactly(rows, key, {fault: share}, seed)[fault]
+    return choose_by_chance(key, fault, share, seed)
 
 
 def _copy(rows: DataFrame, is_chosen: Column) -> DataFrame:
@@ -41,10 +45,14 @@ def _garble(rows: DataFrame, is_chosen: Column, field: str = "start_time") -> Da
 
 
 def inject_duplicates(
-    rows: DataFrame, key: Sequence[str], share: Fraction = DUPLICATE_SHARE, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    key: Sequence[str],
+    share: Fraction = DUPLICATE_SHARE,
+    seed: int = DEFAULT_SEED,
+    exact: bool = True,
 ) -> DataFrame:
     """Add one exact, unmarked copy of a share of the rows."""
-    return _copy(rows, _choose(rows, key, "duplicate", share, seed)).drop("copy_no")
+    return _copy(rows, _choose(rows, key, "duplicate", share, seed, exact)).drop("copy_no")
 
 
 def inject_missing(
@@ -53,9 +61,10 @@ def inject_missing(
     share: Fraction = MISSING_SHARE,
     fields: Sequence[str] = LOSABLE_FIELDS,
     seed: int = DEFAULT_SEED,
+    exact: bool = True,
 ) -> DataFrame:
     """Blank one of the fields, each with the same chance, in a share of the rows."""
-    return _blank(rows, _choose(rows, key, "missing", share, seed), key, fields, seed)
+    return _blank(rows, _choose(rows, key, "missing", share, seed, exact), key, fields, seed)
 
 
 def inject_malformed(
@@ -64,9 +73,10 @@ def inject_malformed(
     share: Fraction = MALFORMED_SHARE,
     field: str = "start_time",
     seed: int = DEFAULT_SEED,
+    exact: bool = True,
 ) -> DataFrame:
     """Overwrite a time with text that is none in a share of the rows, and flag these as ``is_injected``."""
-    flagged = rows.withColumn("is_injected", _choose(rows, key, "malformed", share, seed))
+    flagged = rows.withColumn("is_injected", _choose(rows, key, "malformed", share, seed, exact))
     return _garble(flagged, F.col("is_injected"), field)
 
 

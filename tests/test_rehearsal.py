@@ -32,6 +32,12 @@ def test_exact_shares_at_any_size(spark, count):
     assert rows(numbers.agg(*map(F.count_if, chosen.values()))) == [(0, count // 7, count)]
 
 
+def test_faults_by_chance_come_close_to_their_share_and_apply_to_streams(spark):
+    copied = faults.inject_duplicates(spark.range(100_000), ["id"], exact=False)
+    assert copied.count() == pytest.approx(105_000, abs=300)
+    assert faults.inject_duplicates(spark.readStream.format("rate").load(), ["value"], exact=False).isStreaming
+
+
 def test_choices_depend_on_the_seed_but_not_on_partitioning(spark):
     numbers = spark.range(300)
     rearranged = numbers.orderBy(F.desc("id")).repartition(7)

@@ -92,6 +92,19 @@ def test_a_stream_does_not_start_over_without_its_checkpoint(spark, store, tmp_p
         copy_into(store, watch_parquet(spark, str(tmp_path), schema.CALLS_SCHEMA))
 
 
+def test_a_file_counts_as_taken_up_only_from_its_own_batch_on(spark, store, tmp_path):
+    for at in range(12):
+        write_parquet(tmp_path / "inbox" / f"{at}.parquet", [], schema.CALLS_SCHEMA)
+    calls = watch_parquet(spark, str(tmp_path / "inbox"), schema.CALLS_SCHEMA, files_per_batch=1)
+    counts = []
+
+    def count_files(update, batch):
+        counts.append(runner.files_taken_up(store, "count").count())
+
+    runner.stream_into(store, "count", calls, count_files, {}, None).awaitTermination()
+    assert counts == list(range(1, 13))
+
+
 def test_a_long_stream_merges_its_small_files(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
     for at in range(3):
