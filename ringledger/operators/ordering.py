@@ -50,7 +50,7 @@ class Running:
 
     Rows are ordered by the integer ``position``. Rows at one position don't precede each other,
     unless ``ties`` names columns that order them fully. With ``inclusive``, a row also counts itself
-    and the rows it is tied with.
+    and the rows it is tied with. Keys, positions and ties must not be null.
     """
 
     name: str

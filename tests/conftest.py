@@ -5,6 +5,7 @@ import pytest
 from ringledger.operators import joins, skew
 from ringledger.session import build_session
 from ringledger.sources.store import Store
+from tests.samples import write_messy_dataset
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -33,6 +34,17 @@ def medium_dataset():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def messy_dataset(tmp_path_factory):
+    return write_messy_dataset(tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture(params=["medium_dataset", "messy_dataset"])
+def dataset(request):
+    """Realistic rows, and then awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "the store"))

@@ -7,7 +7,7 @@ from ringledger.operators import queries as steps
 from ringledger.plans import queries as jobs
 from ringledger.quality import queries as quality
 from tests.comparing import assert_matches_sql
-from tests.samples import write_dataset, write_messy_dataset
+from tests.samples import write_dataset
 
 STATED = [
     pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
@@ -35,11 +35,6 @@ ROWS_FROM_NOTHING = {
 }
 
 
-@pytest.fixture(scope="module")
-def messy_dataset(tmp_path_factory):
-    return write_messy_dataset(tmp_path_factory.mktemp("messy"))
-
-
 @pytest.mark.parametrize(("query", "sql"), STATED)
 def test_on_the_sample_dataset(spark, small_dataset, query, sql):
     assert_matches_sql(query(spark, small_dataset), small_dataset, sql, ordered=query in ORDERED)

@@ -13,11 +13,11 @@ from tests.comparing import rows
 from tests.samples import call, calls_frame, messy_calls
 
 
-def test_reach_is_within_five_percent(spark, medium_dataset):
+def test_reach_is_within_five_percent(spark, dataset):
     numbers = defaultdict(list)
-    for language, day, number in rows(stored_calls(spark, medium_dataset), "language", "call_date", "customer_phone"):
+    for language, day, number in rows(stored_calls(spark, dataset), "language", "call_date", "customer_phone"):
         numbers[language, day].append(number)
-    estimated = queries.approx_customer_reach(spark, medium_dataset).collect()
+    estimated = queries.approx_customer_reach(spark, dataset).collect()
     assert {(row.language, row.call_date): row.total_calls for row in estimated} == {
         key: len(called) for key, called in numbers.items()
     }
@@ -32,12 +32,12 @@ def test_the_empty_number_is_a_customer(spark):
     assert rows(reach, "customers_1d", "customers_7d") == [(1, 1)]
 
 
-def test_quantiles_hold_their_rank(spark, medium_dataset):
+def test_quantiles_hold_their_rank(spark, dataset):
     amounts = defaultdict(list)
-    promised = stored_calls(spark, medium_dataset).where("NOT is_amount_imputed")
+    promised = stored_calls(spark, dataset).where("NOT is_amount_imputed AND amount_promised < 1e308")
     for language, bucket, amount in rows(promised, "language", "duration_bucket", "amount_promised"):
         amounts[language, bucket].append(amount)
-    estimated = rows(queries.approx_amount_quantiles(spark, medium_dataset))
+    estimated = rows(queries.approx_amount_quantiles(spark, dataset))
     assert [row[:3] for row in estimated] == [(*group, len(values)) for group, values in amounts.items()]
     for language, bucket, count, *quantiles in estimated:
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
@@ -57,9 +57,9 @@ def assert_frequent(estimated, values):
     assert all(counts[value] >= margin and abs(count - counts[value]) <= margin for value, count in estimated.items())
 
 
-def test_frequent_numbers(spark, medium_dataset):
-    numbers = [number for (number,) in raw_calls(spark, medium_dataset).select("customer_phone").collect()]
-    assert_frequent(dict(queries.approx_frequent_numbers(spark, medium_dataset).collect()), numbers)
+def test_frequent_numbers(spark, dataset):
+    numbers = [number for (number,) in raw_calls(spark, dataset).select("customer_phone").collect()]
+    assert_frequent(dict(queries.approx_frequent_numbers(spark, dataset).collect()), numbers)
 
 
 def test_frequent_values_among_far_more_than_the_sketch_can_count(spark):
@@ -70,10 +70,10 @@ def test_frequent_values_among_far_more_than_the_sketch_can_count(spark):
     assert estimates.frequent_values(values.where("value = 'absent'"), "value").count() == 0
 
 
-def test_screening_misses_no_stored_id_and_passes_few_others(spark, medium_dataset):
-    stored = {call_id for (call_id,) in rows(stored_calls(spark, medium_dataset), "call_id")}
-    incoming = Counter(call_id for (call_id,) in rows(raw_calls(spark, medium_dataset).select("call_id").dropna()))
-    screened = approx_seen_ids(spark, medium_dataset).collect()
+def test_screening_misses_no_stored_id_and_passes_few_others(spark, dataset):
+    stored = {call_id for (call_id,) in rows(stored_calls(spark, dataset), "call_id")}
+    incoming = Counter(call_id for (call_id,) in rows(raw_calls(spark, dataset).select("call_id").dropna()))
+    screened = approx_seen_ids(spark, dataset).collect()
     flagged = {row.call_id for row in screened if row.maybe_stored}
     assert {row.call_id: row.records for row in screened} == incoming
     assert stored & set(incoming) <= flagged

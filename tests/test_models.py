@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ringledger.models import agent_effects, anomalies, forecast, queries, segments
+from ringledger.models import agent_effects, anomalies, connecting, forecast, queries, segments
+from ringledger.models.effects import is_recent
 from ringledger.sources.tables import stored_calls
 from tests.comparing import rows
 from tests.samples import call, calls_frame, messy_calls, write_dataset
@@ -95,6 +96,16 @@ def test_best_time_follows_each_customers_habits(spark, tmp_path):
     assert recommended == habits | {"stranger": (19, "Hindi")}
 
 
+def test_held_out_calls_that_happen_to_follow_the_advice_connect_more_often(spark, store, medium_dataset, calls):
+    history = stored_calls(spark, medium_dataset)
+    earlier = history.where(~is_recent(history, queries.HELD_OUT_DATES))
+    connecting.train(store, earlier)
+    later = calls[calls.is_held_out].merge(connecting.best_time_to_call(store, earlier).toPandas())
+    follows = ((later.call_hour - later.best_hour).abs() <= 1) & (later.language == later.best_language)
+    connected = later.call_outcome == "connected"
+    assert connected[follows].mean() > connected[~follows].mean() + 0.05
+
+
 def solve_directly(calls, penalty=10):
     table = pd.DataFrame(calls)
     agents = pd.get_dummies(table.agent_id)
@@ -153,6 +164,12 @@ def test_customers_who_respond_alike_share_a_segment(spark):
     assert rows(segments.customer_segments(alike), "segment") == [(0,)] * 3
 
 
+def test_awkward_calls_get_finite_results(spark, messy_dataset):
+    for query in (queries.unusual_call_patterns, queries.forecast_hourly_volume, queries.customer_segments):
+        numbers = query(spark, messy_dataset).drop("amount_promised").toPandas().select_dtypes("number")
+        assert len(numbers) > 0 and np.isfinite(numbers).all(axis=None)
+
+
 def test_planted_oddities_top_the_review_list(spark):
     unanswered = {"call_outcome": "no_answer", "is_amount_imputed": True}
     usual = [call(f"c{at}", seconds=600) for at in range(400)]

@@ -21,7 +21,7 @@ def by_key(frame, key):
 
 
 def changes(before, after):
-    return {name: after[name] for name in before if name in after and before[name] != after[name]}
+    return {name: after[name] for name in before if name in after and repr(before[name]) != repr(after[name])}
 
 
 @pytest.mark.parametrize("count", [0, 6, 1000, 3_000_000])
@@ -46,41 +46,42 @@ def test_choices_depend_on_the_seed_but_not_on_partitioning(spark):
         assert rows(operator(numbers, ["id"], seed=1)) != rows(operator(numbers, ["id"], seed=2))
 
 
-def test_duplicates_are_exact_single_copies(spark, small_dataset):
-    calls = rows(stored_calls(spark, small_dataset))
-    copies = Counter(rows(queries.inject_duplicates(spark, small_dataset)))
+def test_duplicates_are_exact_single_copies(spark, dataset):
+    calls = list(map(repr, rows(stored_calls(spark, dataset))))
+    copies = Counter(map(repr, rows(queries.inject_duplicates(spark, dataset))))
     assert list(copies) == calls
     assert Counter(copies.values()) == {2: len(calls) // 20, 1: len(calls) - len(calls) // 20}
 
 
-def test_missing_blanks_one_field_of_a_seventh_of_the_rows(spark, small_dataset):
-    before = by_key(stored_calls(spark, small_dataset), "call_id")
-    after = by_key(queries.inject_missing(spark, small_dataset), "call_id")
+def test_missing_blanks_one_field_of_a_seventh_of_the_rows(spark, dataset):
+    before = by_key(stored_calls(spark, dataset), "call_id")
+    after = by_key(queries.inject_missing(spark, dataset), "call_id")
     damage = Counter(tuple(changes(before[key], after[key]).items()) for key in before)
     assert damage.pop(()) == len(before) - len(before) // 7
     assert set(damage) == {((field, None),) for field in faults.LOSABLE_FIELDS}
 
 
-def test_malformed_overwrites_only_the_flagged_start_times(spark, small_dataset):
-    before = by_key(raw_calls(spark, small_dataset), "ingest_seq")
-    after = by_key(queries.inject_malformed(spark, small_dataset), "ingest_seq")
+def test_malformed_overwrites_only_the_flagged_start_times(spark, dataset):
+    before = by_key(raw_calls(spark, dataset), "ingest_seq")
+    after = by_key(queries.inject_malformed(spark, dataset), "ingest_seq")
     assert sum(row["is_injected"] for row in after.values()) == len(before) // 35
     for key, row in before.items():
-        assert changes(row, after[key]) == ({"start_time": "NOT-A-DATE"} if after[key]["is_injected"] else {})
+        expected = row | {"start_time": "NOT-A-DATE"} if after[key]["is_injected"] else row
+        assert changes(expected, after[key]) == {}
 
 
-def test_a_shuffle_is_a_permutation_unrelated_to_arrival(spark, small_dataset):
-    shuffled = queries.shuffle_rows(spark, small_dataset)
-    records = rows(raw_calls(spark, small_dataset), "ingest_seq", *RECORD_FIELDS)
+def test_a_shuffle_is_a_permutation_unrelated_to_arrival(spark, dataset):
+    shuffled = queries.shuffle_rows(spark, dataset)
+    records = rows(raw_calls(spark, dataset), "ingest_seq", *RECORD_FIELDS)
     assert rows(shuffled.drop("new_position")) == records
     assert rows(shuffled, "new_position") == [(position,) for position in range(len(records))]
     assert abs(shuffled.corr("ingest_seq", "new_position")) < 0.1
 
 
-def test_synthetic_records_are_valid_and_within_their_ranges(spark, small_dataset):
-    records = queries.synthesize_calls(spark, small_dataset)
+def test_synthetic_records_are_valid_and_within_their_ranges(spark, dataset):
+    records = queries.synthesize_calls(spark, dataset)
     calls = enrich(accept(as_record_text(records), order=["call_id"])).toPandas()
-    assert len(calls) == stored_calls(spark, small_dataset).count()
+    assert len(calls) == stored_calls(spark, dataset).count()
     assert calls.call_duration_seconds.between(30, 600).all()
     assert calls.call_date.between(date(2024, 6, 1), date(2024, 6, 30)).all()
     assert calls.customer_phone.str.fullmatch(r"9\d{9}").all()
@@ -109,7 +110,7 @@ def test_a_noisy_batch_is_plain_json_with_the_stated_faults(spark, tmp_path):
     ]
 
 
-def test_a_noisy_batch_reads_back_with_its_amounts(spark, small_dataset):
-    clean = to_records(stored_calls(spark, small_dataset))
-    noisy = queries.noisy_test_batch(spark, small_dataset)
+def test_a_noisy_batch_reads_back_with_its_amounts(spark, dataset):
+    clean = to_records(stored_calls(spark, dataset))
+    noisy = queries.noisy_test_batch(spark, dataset)
     assert rows(noisy.select("call_id", "amount_promised").distinct()) == rows(clean, "call_id", "amount_promised")
