@@ -83,9 +83,10 @@ def enrich(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return derived.select(*CALL_COLUMNS, *keep)
 
 
-def enrich_latest(records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+def enrich_latest(records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, *, for_join: bool = False) -> DataFrame:
     """The stored form of each call's version with the latest start, followed by its place in ``order``."""
-    return first_per_key(enrich(records, keep=order), ["call_id"], [F.desc("start_time_ist"), *order])
+    latest_first = [F.desc("start_time_ist"), *order]
+    return first_per_key(enrich(records, keep=order), ["call_id"], latest_first, for_join=for_join)
 
 
 def restate_in_zone(calls: DataFrame, zone: str) -> DataFrame:

@@ -21,9 +21,15 @@ def top_per_key(
     return numbered.where(F.col(place) <= count)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key."""
-    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *, for_join: bool = False
+) -> DataFrame:
+    """The first row of each key, found like :func:`top_per_key`.
+
+    ``for_join`` sorts by the bare keys, which is slower but lets a join on them reuse the shuffle.
+    """
+    window = (Window.partitionBy if for_join else window_by)(*keys).orderBy(*order)
+    return rows.withColumn("_place", F.row_number().over(window)).where(F.col("_place") == 1).drop("_place")
 
 
 def ranked(rows: DataFrame, measure: str, key: str) -> DataFrame:

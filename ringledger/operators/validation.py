@@ -117,9 +117,9 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
-def accept(records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+def accept(records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, *, for_join: bool = False) -> DataFrame:
     """The same rows as ``accepted(validate(records))``, but dropping rejects before the shuffle."""
-    return first_per_key(well_formed(records), ["call_id"], order)
+    return first_per_key(well_formed(records), ["call_id"], order, for_join=for_join)
 
 
 def rejection_log(judged: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:

@@ -39,7 +39,7 @@ def winning_versions(
         stored = stored.join(origins.groupBy(*version).agg(F.min(F.struct(*order)).alias("_origin")), version, "left")
         wins |= (start == stored_start) & (F.struct(*order) < F.col("_origin"))
 
-    incoming = enrich_latest(well_formed(records), order)
+    incoming = enrich_latest(well_formed(records), order, for_join=True)
     action = F.when(stored_start.isNull(), INSERTED).when(wins, UPDATED)
     compared = incoming.join(stored.withColumnRenamed("start_time_ist", "_stored_start"), "call_id", "left")
     return compared.where(action.isNotNull()).select(*incoming.columns, action.alias("merge_action"))

@@ -9,6 +9,8 @@ from ringledger.functions.measures import total_calls
 from ringledger.functions.parsing import matches
 from ringledger.operators.bloom import BloomFilter
 from ringledger.operators.dedup import later_copies
+from ringledger.operators.enrichment import enrich
+from ringledger.operators.validation import accept
 from ringledger.schema import CALL_COLUMNS, DISPOSITION_CODES
 from ringledger.sources.store import Store
 
@@ -84,6 +86,11 @@ def compare_calls(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def preview_refresh(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """What a full refresh from a raw batch would do to the stored calls, as :func:`compare_calls` puts it."""
+    return compare_calls(stored, enrich(accept(records, for_join=True)))
+
+
 def summarize_loaded_ids(store: Store, calls: DataFrame) -> None:
     """Save a summary of the calls' ids that takes a few bytes per call, for :func:`screen_ids`."""
     with store.update() as update:

@@ -8,7 +8,7 @@ from ringledger.functions.measures import sums
 from ringledger.functions.times import utc_clock
 from ringledger.operators.dedup import later_copies
 from ringledger.operators.ordering import top_per_key
-from ringledger.operators.skew import spread_if_few_files
+from ringledger.operators.skew import find_hot_keys, spread_if_few_files, with_key_totals
 from ringledger.operators.validation import FIELD_CHECKS, is_malformed
 from ringledger.schema import RECORD_FIELDS
 from ringledger.session import materialize
@@ -60,18 +60,21 @@ def top_invalid_values(records: DataFrame, values: int = 10) -> DataFrame:
 def duplicate_conflicts(records: DataFrame) -> DataFrame:
     """Per repeated call id: its records, their different versions, and the fields they disagree on."""
     compared = [field for field in RECORD_FIELDS if field != "call_id"]
-    versions = records.where(F.col("call_id").isNotNull()).groupBy(*RECORD_FIELDS).agg(F.count("*").alias("records"))
+    # Most ids come once. Setting them aside first leaves little for the two aggregations over whole records.
+    known = records.where(F.col("call_id").isNotNull())
+    is_hot = find_hot_keys(known, ["call_id"])
+    counted = with_key_totals(known, ["call_id"], {"of_id": F.count("*")}, is_hot, spread_by="ingest_seq")
+    versions = counted.where(F.col("of_id") > 1).groupBy(*RECORD_FIELDS).agg(F.count("*").alias("records"))
 
     def differs(field: str) -> Column:
         is_sometimes_null = F.count(field).between(1, F.count("*") - 1)
         return is_sometimes_null | (F.min(field) != F.max(field))
 
-    conflicts = versions.groupBy(F.xxhash64("call_id"), "call_id").agg(
+    return versions.groupBy("call_id").agg(
         *sums("records"),
         F.count("*").alias("versions"),
         F.concat_ws(",", *(F.when(differs(field), field) for field in compared)).alias("differing_fields"),
     )
-    return conflicts.where(F.col("records") > 1).select("call_id", "records", "versions", "differing_fields")
 
 
 def resent_files(call_files: DataFrame) -> DataFrame:

@@ -209,7 +209,7 @@ UNION ALL SELECT call_id, 'unknown_disposition' FROM stored_calls WHERE disposit
 
 def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a full refresh from the raw batch would add to, remove from or change in the stored calls."""
-    return audits.compare_calls(stored_calls(spark, data_dir), enrich(accept(raw_calls(spark, data_dir))))
+    return audits.preview_refresh(stored_calls(spark, data_dir), raw_calls(spark, data_dir))
 
 
 REFRESH_DIFF_SQL = f"""
