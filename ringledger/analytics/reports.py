@@ -34,10 +34,13 @@ def tally(calls: DataFrame) -> DataFrame:
 
 def condense(tallies: DataFrame) -> DataFrame:
     """Add tallies up once by agent and once by the other keys, which have few combinations."""
-    few_values = [key for key in _KEYS if key != "agent_id"]
-    has_agent = F.grouping("agent_id") == 0
-    return tallies.groupingSets([few_values, ["agent_id"]], *_KEYS).agg(
-        has_agent.alias("has_agent"), (~has_agent).alias("has_other_keys"), *sums("total_calls", *OUTCOMES, *_AMOUNTS)
+    # Grouping sets would say the same, but Spark fails to reuse their cached result within a subquery.
+    has_agent = F.col("has_agent")
+    keys = [F.when(has_agent == (key == "agent_id"), F.col(key)).alias(key) for key in _KEYS]
+    return (
+        tallies.withColumn("has_agent", F.explode(F.lit([True, False])))
+        .groupBy(*keys, has_agent)
+        .agg((~has_agent).alias("has_other_keys"), *sums("total_calls", *OUTCOMES, *_AMOUNTS))
     )
 
 

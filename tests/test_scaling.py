@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from ringledger import session
 from ringledger.analytics import queries as analytics
+from ringledger.analytics import reports
 from ringledger.operators import queries as steps
 from ringledger.operators import skew
 from ringledger.operators.joins import look_up
 from ringledger.operators.ordering import MAX, MIN, SUM, Running
+from ringledger.plans.publish import write_reports
 from tests.comparing import rows
+from tests.samples import calls_frame, messy_calls
 
 
 @pytest.fixture
@@ -91,6 +94,19 @@ def test_core_steps_shuffle_once_and_stay_in_the_jvm(spark, small_dataset, capsy
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
+def test_publishing_passes_over_the_calls_once(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    calls = calls_frame(spark, messy_calls(50))
+    write_reports(reports.condense(reports.tally(calls.mapInArrow(count_rows, calls.schema))), str(tmp_path))
+    assert rows_read.value == 50
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
