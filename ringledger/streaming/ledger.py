@@ -7,13 +7,13 @@ entry is then *overturned*: it becomes a duplicate, and the stream undoes what i
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.operators.joins import narrow_to
+from ringledger.operators.joins import fits_broadcast
 from ringledger.operators.validation import accepted, mark_duplicates, own_fault
 from ringledger.schema import BAD_TYPE, DUPLICATE, UNREADABLE
 from ringledger.session import cached
@@ -45,33 +45,45 @@ class Ledger:
     order: Sequence[str]
     remember: Sequence[str] = ()
 
+    @property
+    def columns(self) -> list[str]:
+        return [*self.order, "call_id", *self.remember, "reason"]
+
     @contextmanager
     def judge(self, update: Update, checked: DataFrame, taken: DataFrame | None = None) -> Iterator[Verdicts]:
         """Judge and enter records whose ``reason`` holds their own fault.
 
         Ids in ``taken`` that this ledger didn't accept came from elsewhere, and count as accepted first.
         """
-        columns = [*self.order, "call_id", *self.remember, "reason"]
-        update.create(self.table, checked.select(*columns).schema)
-        has_entries = bool(update.paths(self.table))
-        entries = update.read(self.table).where(F.col("reason").isNull() | (F.col("reason") == BAD_TYPE))
-        if taken is not None:
-            entries, taken = narrow_to(checked.select("call_id"), entries, taken.select("call_id"))
-            taken = taken.join(accepted(entries), "call_id", "left_anti")
-        elif has_entries:
-            (entries,) = narrow_to(checked.select("call_id"), entries)
-
-        contenders = checked.unionByName(entries.withColumn("_entry", F.struct(*columns)), allowMissingColumns=True)
+        is_first_batch = self.table not in update.tables()
+        update.create(self.table, checked.select(*self.columns).schema)
         is_entry = F.col("_entry").isNotNull()
-        judged = mark_duplicates(contenders, self.order, taken).where(~is_entry | (F.col("reason") == DUPLICATE))
-        with cached(judged):
-            arrivals, overturned = judged.where(~is_entry).drop("_entry"), judged.where(is_entry).select("_entry.*")
-            update.append(self.table, arrivals.select(*columns))
-            if has_entries and overturned.count():
-                mark_as_duplicates(update, self.table, overturned.select(*self.order))
-                yield Verdicts(arrivals, overturned)
-            else:
-                yield Verdicts(arrivals, None)
+        with self._history(update, checked, taken) as history:
+            entries = history.where(is_entry)
+            foreign = None if taken is None else history.where(~is_entry).join(accepted(entries), "call_id", "anti")
+            judged = mark_duplicates(checked.unionByName(entries, allowMissingColumns=True), self.order, foreign)
+            with cached(judged.where(~is_entry | (F.col("reason") == DUPLICATE))) as news:
+                arrivals, overturned = news.where(~is_entry).drop("_entry"), news.where(is_entry).select("_entry.*")
+                update.append(self.table, arrivals.select(*self.columns))
+                if is_first_batch or not overturned.count():
+                    yield Verdicts(arrivals, None)
+                else:
+                    mark_as_duplicates(update, self.table, overturned.select(*self.order))
+                    yield Verdicts(arrivals, overturned)
+
+    def _history(self, tables: Snapshot, checked: DataFrame, taken: DataFrame | None) -> AbstractContextManager:
+        """The entries whose verdict isn't final, as ``_entry``, and the taken ids.
+
+        For a batch that is small enough, they are cut down to its ids with one scan and no shuffle.
+        """
+        open_entries = tables.read(self.table).where(F.col("reason").isNull() | (F.col("reason") == BAD_TYPE))
+        history = open_entries.withColumn("_entry", F.struct(*self.columns))
+        if taken is not None:
+            history = history.unionByName(taken.select("call_id"), allowMissingColumns=True)
+        ids = checked.select("call_id")
+        if (tables.paths(self.table) or taken is not None) and fits_broadcast(ids):
+            return cached(history.join(F.broadcast(ids), "call_id", "left_semi"))
+        return nullcontext(history)
 
 
 def mark_as_duplicates(update: Update, table: str, keys: DataFrame) -> None:
