@@ -1,7 +1,7 @@
 """The five business reports.
 
 A report is computed from *tallies*: rows with the report keys and counts that can be added up.
-:func:`tally` makes one per call, and :func:`condense` shrinks them to what all five reports need.
+:func:`tally` makes one per call, and :func:`condense` as few as all five reports together need.
 A single report, the publishing job and the live stream thus share one definition of each figure.
 """
 
@@ -17,7 +17,7 @@ _AMOUNTS = ("promises", "promised", "promised_oversized")
 
 
 def tally(calls: DataFrame) -> DataFrame:
-    """What each stored call contributes to the reports."""
+    """What each stored call contributes to the reports. The two flags say which keys a tally has."""
     amount = observed_amount()
     exact, oversized = split_amount(amount)
     return calls.select(
@@ -32,13 +32,14 @@ def tally(calls: DataFrame) -> DataFrame:
     )
 
 
-def condense(tallies: DataFrame) -> DataFrame:
-    """Add tallies up once by agent and once by the other keys, which have few combinations."""
+def condense(calls: DataFrame) -> DataFrame:
+    """The calls' tallies, added up once by agent and once by the other keys, which have few combinations."""
     # Grouping sets would say the same, but Spark fails to reuse their cached result within a subquery.
     has_agent = F.col("has_agent")
     keys = [F.when(has_agent == (key == "agent_id"), F.col(key)).alias(key) for key in _KEYS]
     return (
-        tallies.withColumn("has_agent", F.explode(F.lit([True, False])))
+        tally(calls)
+        .withColumn("has_agent", F.explode(F.lit([True, False])))
         .groupBy(*keys, has_agent)
         .agg((~has_agent).alias("has_other_keys"), *sums("total_calls", *OUTCOMES, *_AMOUNTS))
     )

@@ -40,7 +40,7 @@ def write_reports(tallies: DataFrame, output_folder: str) -> None:
 
 def publish_reports(store: Store, output_folder: str) -> None:
     """Answer the five business questions with a single scan of the stored calls, and save them as CSV."""
-    write_reports(reports.condense(reports.tally(store.read(CALLS))), output_folder)
+    write_reports(reports.condense(store.read(CALLS)), output_folder)
 
 
 def refresh_and_publish(

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,9 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# For output that is valid only as a whole file, whatever limit the session sets.
+_UNBROKEN_FILES = {"maxRecordsPerFile": "0"}
+
 # A pattern with room for every decimal place of the smallest double.
 _PLAIN_DECIMAL = "0.0" + "#" * 339
 
@@ -56,16 +59,17 @@ def _without_exponents(rows: DataFrame) -> DataFrame:
     return numbered.withColumns(doubles).toDF(*rows.columns)
 
 
-def _write_csv(rows: DataFrame, folder: str) -> None:
-    _without_exponents(rows).write.options(**_CSV_DIALECT).csv(folder)
+def _csv_writer(rows: DataFrame) -> DataFrameWriter:
+    return _without_exponents(rows).write.options(**_CSV_DIALECT)
 
 
 def write_csv_file(report: DataFrame, path: str) -> None:
     """Write a small report as one CSV file with its rows in order, in place of an earlier one."""
     spark = report.sparkSession
     numbered = report.withColumn("_row", F.monotonically_increasing_id())
+    in_one_task = numbered.coalesce(1).sortWithinPartitions("_row").drop("_row")
     with files.draft_folder(spark, files.qualified(spark, path).rpartition("/")[0]) as draft:
-        _write_csv(numbered.coalesce(1).sortWithinPartitions("_row").drop("_row"), f"{draft}/rows")
+        _csv_writer(in_one_task).options(**_UNBROKEN_FILES).csv(f"{draft}/rows")
         (written,) = files.matching(spark, f"{draft}/rows/part-*")
         files.publish(spark, written, path, replace=True)
 
@@ -73,7 +77,7 @@ def write_csv_file(report: DataFrame, path: str) -> None:
 def export_csv(rows: DataFrame, folder: str) -> None:
     """Export any number of rows as CSV files with headers, in place of the earlier edition."""
     with _new_edition(rows.sparkSession, folder) as edition:
-        _write_csv(rows, edition)
+        _csv_writer(rows).csv(edition)
 
 
 def _csv_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
@@ -109,6 +113,7 @@ def write_json_arrays(rows: DataFrame, folder: str, element: Column, order: Sequ
         rows.withColumns({"_opening": opening, "_closing": closing})
         .sortWithinPartitions("file_id", *order)
         .select("file_id", F.concat("_opening", element, "_closing"))
-        .write.partitionBy("file_id")
+        .write.options(**_UNBROKEN_FILES)
+        .partitionBy("file_id")
         .text(folder)
     )

@@ -101,6 +101,6 @@ def keep_reports_current(
     Spark's state holds the totals of every hour and agent, not only of those listed, so one that
     drops out of a top list can return with its full counts.
     """
-    totals = reports.condense(reports.tally(calls))
+    totals = reports.condense(calls)
     writer = totals.writeStream.outputMode("complete").foreachBatch(lambda now, _: write_reports(now, output_folder))
     return start(writer, checkpoint_folder, every)

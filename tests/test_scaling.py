@@ -103,7 +103,7 @@ def test_publishing_passes_over_the_calls_once(spark, tmp_path):
             yield batch
 
     calls = calls_frame(spark, messy_calls(50))
-    write_reports(reports.condense(reports.tally(calls.mapInArrow(count_rows, calls.schema))), str(tmp_path))
+    write_reports(reports.condense(calls.mapInArrow(count_rows, calls.schema)), str(tmp_path))
     assert rows_read.value == 50
 
 

@@ -212,7 +212,7 @@ def test_streamed_reports_equal_published_ones(spark, deliver, tmp_path):
     live, at_once, checkpoint = tmp_path / "live", tmp_path / "at once", str(tmp_path / "checkpoint")
     batches = shuffled_batches(CALLS, 2)
     deliver(batches, schema.CALLS_SCHEMA, lambda calls: monitors.keep_reports_current(calls, str(live), checkpoint))
-    publish.write_reports(reports.condense(reports.tally(calls_frame(spark, CALLS))), str(at_once))
+    publish.write_reports(reports.condense(calls_frame(spark, CALLS)), str(at_once))
     for name in publish.REPORT_FILES:
         assert (live / f"{name}.csv").read_bytes() == (at_once / f"{name}.csv").read_bytes()
 
