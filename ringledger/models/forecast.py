@@ -73,7 +73,10 @@ def forecast(history: DataFrame, languages: DataFrame, first_day: date, days: in
 
 
 def backtest_last_week(calls: DataFrame) -> DataFrame:
-    """Forecast the last seven dates of the calls from those before, beside the ``actual_calls``."""
+    """Forecast the last seven dates of the calls from those before, beside the ``actual_calls``.
+
+    The week ends at the latest date there is, so calls from a clock that runs ahead should be left out first.
+    """
     counts = materialize(hourly_counts(calls))
     last_day = counts.agg(F.max("call_date")).collect()[0][0] or date.today()
     first_day = last_day - _WEEK + timedelta(1)

@@ -1,8 +1,11 @@
 import csv
+import json
 from pathlib import Path
 
 from ringledger.cli import main
+from ringledger.schema import CALL_FEED_SCHEMA, RAW_CALLS_SCHEMA
 from ringledger.sources.exports import latest_edition
+from tests.samples import as_messages, in_arrival_order, record, write_parquet
 
 
 def read_csv(*paths):
@@ -18,6 +21,19 @@ def test_parquet_records_are_profiled_as_they_are_loaded(spark, small_dataset, t
     assert f"accepted: {expected['records_accepted']}\n" in capsys.readouterr().out
 
 
+def test_a_feed_and_its_corrections_reach_the_json_export(spark, tmp_path):
+    feed, corrections, store, output = (str(tmp_path / name) for name in ("feed", "fixes.parquet", "store", "output"))
+    corrected = record(start_time="2025-05-07T09:01:00")
+    write_parquet(f"{feed}/0.parquet", as_messages(in_arrival_order([record()])), CALL_FEED_SCHEMA)
+    write_parquet(corrections, in_arrival_order([corrected]), RAW_CALLS_SCHEMA)
+    main(["watch", feed, store, "--feed"])
+    main(["upsert", corrections, store])
+    main(["compact", store])
+    main(["export", store, output, "--format", "json"])
+    exported = json.loads("".join(path.read_text() for path in Path(latest_edition(spark, output)).glob("part-*")))
+    assert exported == corrected | {"amount_promised": 750.5, "retry_flag": False}
+
+
 def test_from_generated_files_to_reports(spark, tmp_path, capsys):
     inbox, store, output = (str(tmp_path / name) for name in ("inbox", "store", "output"))
     main(["generate", inbox])
