@@ -18,7 +18,7 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a flat table, and tell whether it is small enough to send to every executor."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    texts = [name for name, data_type in table.dtypes if data_type == "string"]
+    texts = [F.col(name).cast("string") for name, data_type in table.dtypes if data_type in ("string", "binary")]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(table.columns) + 1)
     return (table.select(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
 

@@ -96,15 +96,17 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     count, as_json = found.select(F.size("bounds"), F.to_json("bounds", _EXACT_TIMES)).collect()[0]
     bounds_type = found.schema["bounds"].dataType.toNullable()
     bounds = F.from_json(F.lit(as_json), bounds_type, _EXACT_TIMES)
+    number = evaluated_once(place.cast(bounds_type.elementType), lambda here: bounds_passed(bounds, count, here))
+    return Slices(is_hot, F.when(is_hot, number))
 
-    def bounds_passed(here: Column) -> Column:
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(bounds, passed + step - 1) <= here, passed + step).otherwise(passed)
 
-        binary_steps = [2**bit for bit in range(count.bit_length(), -1, -1)]
-        return F.aggregate(F.lit(binary_steps), F.lit(0), advance)
+def bounds_passed(bounds: Column, count: int, value: Column) -> Column:
+    """How many of the ``count`` elements of a sorted array are at most the value, by binary search."""
 
-    return Slices(is_hot, F.when(is_hot, evaluated_once(place.cast(bounds_type.elementType), bounds_passed)))
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([2**bit for bit in range(count.bit_length(), -1, -1)]), F.lit(0), advance)
 
 
 def with_key_totals(

@@ -6,6 +6,8 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -63,8 +65,13 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ringledger-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    """Where a local session works if it names no shared folder. Its executors are threads of this machine."""
+    return Path(tempfile.mkdtemp(prefix="ringledger-")).as_uri()
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -51,13 +51,18 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str, *, replace: bool = False) -> None:
+    """:func:`write_bytes` for text, in UTF-8."""
+    write_bytes(spark, path, text.encode(), replace=replace)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes, *, replace: bool = False) -> None:
     """Write a small file so that readers see all of it or none of it."""
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
     file_system, location = _locate(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     publish(spark, draft, path, replace=replace)

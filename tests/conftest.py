@@ -24,14 +24,20 @@ def spark():
     return session
 
 
+def _sample_dataset(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample dataset {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dataset():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dataset():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
