@@ -94,6 +94,15 @@ def _make_folder(spark: SparkSession, path: str):
     return file_system, location
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a new folder and return its path in full.
+
+    Raises:
+        FileExistsError: there is something at the path already.
+    """
+    return _make_folder(spark, path)[1].toString()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Make a new folder inside ``parent``. The new folder is removed when the application ends."""
     file_system, location = _make_folder(spark, f"{parent}/{name}")

@@ -15,6 +15,8 @@ def spark():
     """A session that retries failed tasks, in a zone with daylight saving so that any dependence on it shows."""
     settings = {
         "spark.driver.memory": "4g",
+        # The tests' jobs are too short to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
@@ -40,6 +42,11 @@ def medium_dataset():
     return _sample_dataset("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dataset():
+    return _sample_dataset("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def messy_dataset(tmp_path_factory):
     return write_messy_dataset(tmp_path_factory.mktemp("messy"))
