@@ -23,7 +23,8 @@ _ARC_HEADERS = {
     b"1": re.compile(_ARC_COMMON_FIELDS + rb" (?P<length>\d{1,18})\r?\n"),
     b"2": re.compile(
         _ARC_COMMON_FIELDS
-        + rb" (?P<status>\d+|-) (?P<checksum>\S+) (?P<location>\S+) (?P<offset>\d+) (?P<file>\S+) (?P<length>\d{1,18})\r?\n"
+        + rb" (?P<status>\d+|-) (?P<checksum>\S+) (?P<location>\S+) (?P<offset>\d+) (?P<file>\S+)"
+        + rb" (?P<length>\d{1,18})\r?\n"
     ),
 }
 _LONGEST_LINE = 2**16
@@ -112,8 +113,12 @@ def _read_arc_record(stream: BinaryIO, offset: int, line: bytes, version: bytes)
         date = datetime(int(digits[:4]), *(int(digits[at : at + 2]) for at in range(4, 14, 2)))
     except ValueError as error:
         raise DamagedArchiveError(f"an impossible date at offset {offset}") from error
-    url, address, media_type = _printable(fields["url"]), _printable(fields["address"]), _printable(fields["media_type"], ' "')
-    return ArcRecord(offset, url, address, f"{date.isoformat()}Z", media_type, _read_declared(stream, int(fields["length"])))
+    url, address, media_type = _printable(fields["url"]), _printable(fields["address"]), _printable(
+        fields["media_type"], ' "'
+    )
+    return ArcRecord(
+        offset, url, address, f"{date.isoformat()}Z", media_type, _read_declared(stream, int(fields["length"]))
+    )
 
 
 def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:

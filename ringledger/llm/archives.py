@@ -120,7 +120,12 @@ def _convert_file(path: str, warc_path: str, revisits: list[dict] | None) -> Ite
 
 
 def convert_arc_to_warc(
-    spark: SparkSession, arc_folder: str, warc_folder: str, *, min_revisit_bytes: int = 0, precedence: Column | None = None
+    spark: SparkSession,
+    arc_folder: str,
+    warc_folder: str,
+    *,
+    min_revisit_bytes: int = 0,
+    precedence: Column | None = None,
 ) -> DataFrame:
     """Write a ``.warc.gz`` file into a new folder for each ``.arc`` or ``.arc.gz`` file in or below another.
 
@@ -140,15 +145,21 @@ def convert_arc_to_warc(
     source, target = files.qualified(spark, arc_folder), files.make_folder(spark, warc_folder)
     captures = _rows_per_file(listed, _list_captures, _CAPTURES).where(F.col("payload_bytes") >= min_revisit_bytes)
     rank = F.struct(
-        (F.col("date") if precedence is None else precedence).alias("rank"), "path", "offset", "record_id", "url", "date"
+        (
+            F.col("date") if precedence is None else precedence
+        ).alias("rank"), "path", "offset", "record_id", "url", "date"
     )
     ranked = materialize(captures.select("payload_sha256", rank.alias("own")))
     grouped = with_group_totals(ranked, ["payload_sha256"], "own.record_id", first=F.min("own"))
     revisit = F.struct("own.offset", "first.record_id", "first.url", "first.date")
-    by_file = grouped.where(F.col("own") != F.col("first")).groupBy("own.path").agg(F.collect_list(revisit).alias("revisits"))
+    by_file = grouped.where(F.col("own") != F.col("first")).groupBy("own.path").agg(
+        F.collect_list(revisit).alias("revisits")
+    )
 
     name = F.regexp_replace(F.substr("path", F.lit(len(source) + 1)), r"\.arc\.gz$", "")
-    work = listed.withColumn("warc_path", F.concat(F.lit(target), name, F.lit(".warc.gz"))).join(by_file, "path", "left")
+    work = listed.withColumn(
+        "warc_path", F.concat(F.lit(target), name, F.lit(".warc.gz"))
+    ).join(by_file, "path", "left")
     # A row here is a whole file's work, so Spark must not merge partitions by their bytes.
     return materialize(_rows_per_file(work.repartition(shuffle_partitions(work)), _convert_file, _CONVERTED))
 

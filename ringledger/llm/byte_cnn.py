@@ -33,7 +33,7 @@ class ByteCnn:
         return [self.embedding, *self.kernels, self.filter_bias, self.output, self.output_bias]
 
     def _convolve(self, windows: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The embedded bytes under the widest filter at each place, and each width's (filter, place, window) responses."""
+        """The embedded bytes under the widest filter, and each width's responses by filter, place and window."""
         count, places = len(windows), windows.shape[1] - max(self.widths) + 1
         embedded = self.embedding.take(windows.T.ravel(), axis=1)
         patches = np.concatenate([embedded[:, at * count : (at + places) * count] for at in range(max(self.widths))])
@@ -69,7 +69,9 @@ class ByteCnn:
         for width, kernel, response, to_peak in zip(self.widths, self.kernels, responses, by_width):
             # Only the place where a filter peaks gets through the pooling.
             peaks = response.argmax(axis=1)
-            to_kernels.append(np.einsum("fw,pfw->fp", to_peak, patches[: kernel.shape[1], peaks * count + np.arange(count)]))
+            to_kernels.append(
+                np.einsum("fw,pfw->fp", to_peak, patches[: kernel.shape[1], peaks * count + np.arange(count)])
+            )
             seen = windows[np.arange(count)[:, None], peaks[:, :, None] + np.arange(width)].ravel()
             to_seen = (to_peak[:, :, None] * kernel[:, None, :]).reshape(len(seen), -1)
             to_embedding += [np.bincount(seen, dimension, 256) for dimension in to_seen.T]

@@ -67,7 +67,9 @@ def _sections(turns: DataFrame, section_tokens: int, history: int) -> DataFrame:
         turns.groupBy("conversation")
         .agg(F.min(row).alias("first"), F.sum("tokens").alias("total"))
         .where(F.col("first.role") == "system")
-        .select("conversation", F.explode(all_sections).alias("section"), _turn(F.lit(0), F.col("first")).alias("system"))
+        .select(
+            "conversation", F.explode(all_sections).alias("section"), _turn(F.lit(0), F.col("first")).alias("system")
+        )
     )
     return sections.join(systems, ["conversation", "section"], "left")
 

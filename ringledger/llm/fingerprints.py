@@ -39,7 +39,9 @@ class OrderMinHash:
     @cached_property
     def _orders(self) -> np.ndarray:
         """A column of odd multipliers, each of which permutes the 32-bit numbers."""
-        return mix((np.arange(1, self.hashes + 1, dtype=np.uint64) * STRIDE) ^ np.uint64(self.seed)).astype("u4")[:, None] | 1
+        return mix(
+            (np.arange(1, self.hashes + 1, dtype=np.uint64) * STRIDE) ^ np.uint64(self.seed)
+        ).astype("u4")[:, None] | 1
 
     def _kmers(self, text: str) -> np.ndarray:
         """The hashes of a text's k-mers. Padding at both ends gives even an empty text enough of them."""

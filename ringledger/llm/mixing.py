@@ -81,7 +81,7 @@ class Margin:
 
 
 def smoothed_margins() -> list[Margin]:
-    """Targets that suit any corpus: much weight moves to small sources, less to small languages, little among topics."""
+    """Targets for any corpus: much weight moves to small sources, less to small languages, little among topics."""
     return [Margin("source", exponent=0.5), Margin("lang", exponent=0.7), Margin("topic", None, 0.9, topic_of())]
 
 
@@ -155,7 +155,7 @@ def _with_probability(documents: DataFrame, margins: Sequence[Margin], cells: Da
 
 
 def draw_documents(documents: DataFrame, margins: Sequence[Margin], cells: DataFrame, seed: int = 0) -> DataFrame:
-    """Add each row's ``probability`` from :func:`rake`, and whether it is ``sampled``, in place of any columns so named.
+    """Add each row's ``probability`` from :func:`rake` and whether it is ``sampled``, replacing columns so named.
 
     The draw depends on the seed and ``doc_id`` alone, so retries agree, and rows with equal or null ids
     share one draw. A row of a cell that wasn't raked has probability 0.

@@ -127,10 +127,12 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) ->
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """A row per sequence of packed pieces with ``ids``: all its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Join packed pieces into a row per sequence: all its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.col("pieces")
     gathered = packed.groupBy("sequence_id").agg(
         F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     )
     ids = F.aggregate(pieces["ids"], F.lit(b""), lambda joined, more: F.concat(joined, more))
-    return gathered.select("sequence_id", ids.alias("ids"), pieces["doc_id"].alias("doc_ids"), pieces["offset"].alias("offsets"))
+    return gathered.select(
+        "sequence_id", ids.alias("ids"), pieces["doc_id"].alias("doc_ids"), pieces["offset"].alias("offsets")
+    )

@@ -33,7 +33,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probabilities of three kinds of abuse and, given those, of being toxic at all."""
     documents = read_documents(spark, data_dir).select("doc_id", "text")
-    examples = toxicity.with_seeded_categories(toxicity.label_examples(documents, read_table(spark, data_dir, "labels")))
+    examples = toxicity.with_seeded_categories(
+        toxicity.label_examples(documents, read_table(spark, data_dir, "labels"))
+    )
     chain = toxicity.learn_chain(examples, [*toxicity.SEED_WORDS, "toxic"])
     return toxicity.score_toxicity(documents, chain).drop("text")
 
@@ -75,9 +77,13 @@ def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's calibrated probability, and whether it is drawn into a smoothed mixture of half the tokens."""
     margins = mixing.smoothed_margins()
     parts = [margin.part().alias(margin.name) for margin in margins]
-    profiles = materialize(read_documents(spark, data_dir).select("doc_id", *parts, mixing.document_tokens().alias("n_tokens")))
+    profiles = materialize(
+        read_documents(spark, data_dir).select("doc_id", *parts, mixing.document_tokens().alias("n_tokens"))
+    )
     stored = [mixing.Margin(margin.name, margin.weights, margin.exponent) for margin in margins]
-    return mixing.draw_documents(profiles, stored, mixing.rake(profiles, stored, MIXTURE_TOKEN_SHARE, F.col("n_tokens")))
+    return mixing.draw_documents(
+        profiles, stored, mixing.rake(profiles, stored, MIXTURE_TOKEN_SHARE, F.col("n_tokens"))
+    )
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +98,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def spelled(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     return secret_scan.scan_for_secrets(read_documents(spark, data_dir)).select(
         "doc_id",

@@ -109,7 +109,9 @@ class Vocabulary:
     def entries(self, texts: pa.Array) -> pa.ListArray:
         """The :meth:`features` as a list of ``column`` and ``value`` per text."""
         found = self.features(texts)
-        return _per_row(len(texts), found.rows, pa.StructArray.from_arrays([found.columns, found.values], ["column", "value"]))
+        return _per_row(
+            len(texts), found.rows, pa.StructArray.from_arrays([found.columns, found.values], ["column", "value"])
+        )
 
 
 def _fit_logistic(features: Features, targets: np.ndarray, is_used: np.ndarray, penalty: float) -> np.ndarray:
@@ -160,7 +162,9 @@ class ClassifierChain:
         for model in self.models:
             scores.append(features.probabilities(model))
             features = features.beside(scores[-1])
-        return _per_row(len(texts), np.repeat(np.arange(len(texts)), len(scores)), pa.array(np.column_stack(scores).ravel()))
+        return _per_row(
+            len(texts), np.repeat(np.arange(len(texts)), len(scores)), pa.array(np.column_stack(scores).ravel())
+        )
 
 
 def _telling_terms(examples: DataFrame, labels: Sequence[str], count: int) -> Vocabulary:
@@ -198,11 +202,18 @@ def with_seeded_categories(examples: DataFrame, seeds: Mapping[str, Sequence[str
     is_toxic = F.col("toxic").cast("boolean")
     has_seed = {name: text_of().rlike(rf"(?i)\b(?:{'|'.join(words)})s?\b") for name, words in seeds.items()}
     any_seed = reduce(or_, has_seed.values())
-    return examples.withColumns({name: F.when(~is_toxic, False).when(is_toxic & any_seed, has) for name, has in has_seed.items()})
+    return examples.withColumns(
+        {name: F.when(~is_toxic, False).when(is_toxic & any_seed, has) for name, has in has_seed.items()}
+    )
 
 
 def learn_chain(
-    examples: DataFrame, categories: Sequence[str], *, folds: int = 3, terms_per_category: int = 512, penalty: float = 0.2
+    examples: DataFrame,
+    categories: Sequence[str],
+    *,
+    folds: int = 3,
+    terms_per_category: int = 512,
+    penalty: float = 0.2,
 ) -> ClassifierChain:
     """Learn a chain over the label columns ``categories`` of a sample from :func:`label_examples`.
 
@@ -216,10 +227,14 @@ def learn_chain(
     vocabulary = _telling_terms(sample, labels, terms_per_category)
 
     entries = map_texts(vocabulary.entries, "array<struct<column: long, value: double>>")
-    table = sample.withColumn("text", entries).toArrow().sort_by([(name, "ascending") for name in ("text_hash", *labels)])
+    table = sample.withColumn("text", entries).toArrow().sort_by(
+        [(name, "ascending") for name in ("text_hash", *labels)]
+    )
     vectors = table["text"].combine_chunks()
     columns, values = (field.to_numpy() for field in vectors.flatten().flatten())
-    features = Features((len(table), len(vocabulary.terms)), pc.list_parent_indices(vectors).to_numpy(), columns, values)
+    features = Features(
+        (len(table), len(vocabulary.terms)), pc.list_parent_indices(vectors).to_numpy(), columns, values
+    )
     targets = np.array([table[name].to_numpy() for name in labels])
     models, _ = fit_chain(features, targets, table["text_hash"].to_numpy() % folds, penalty)
     return ClassifierChain(tuple(categories), vocabulary, models)

@@ -53,7 +53,9 @@ def test_damage_is_noticed(records):
 
 def test_an_altered_block_fails_its_digest():
     record = gzip.decompress(archive_files.warc_member({"WARC-Type": "resource"}, b"payload"))
-    assert record.startswith(b"WARC/1.1\r\nWARC-Type: resource\r\n") and record.endswith(b"Length: 7\r\n\r\npayload\r\n\r\n")
+    assert record.startswith(
+        b"WARC/1.1\r\nWARC-Type: resource\r\n"
+    ) and record.endswith(b"Length: 7\r\n\r\npayload\r\n\r\n")
     with pytest.raises(archive_files.DamagedArchiveError):
         list(archive_files.read_warc(io.BytesIO(record.replace(b"payload", b"PAYLOAD"))))
 

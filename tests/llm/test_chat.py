@@ -31,19 +31,25 @@ def test_windows_retain_the_system_turn_and_mask_repeated_targets(spark):
     assert first.text == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in said[:4])
     assert second.text == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in said[:1] + said[2:])
     assert [second.text[start:end] for start, end in second.loss_spans] == ["a2"]
-    assert [(w.loss, w.repeated_turns, w.n_tokens, w.first_token) for w in (first, second)] == [("a1", 0, 24, 0), ("a2", 3, 24, 24)]
+    assert [
+        (w.loss, w.repeated_turns, w.n_tokens, w.first_token) for w in (first, second)
+    ] == [("a1", 0, 24, 0), ("a2", 3, 24, 24)]
 
 
 def test_long_conversations_keep_the_budget_and_teach_every_answer_once(spark):
     choices, said = random.Random(0), {}
     for conv_id, count in enumerate([1500, 1, 2, 9, 40, 300]):
-        said[conv_id] = [(choices.choice(["user", "assistant"]), prose(at, choices.choice([0, 3, 8, 20, 70]))) for at in range(count)]
+        said[conv_id] = [
+            (choices.choice(["user", "assistant"]), prose(at, choices.choice([0, 3, 8, 20, 70]))) for at in range(count)
+        ]
         said[conv_id][:0] = [("system", "be brief")] * (conv_id % 2 == 0)
     given = [(conv_id, 10 * at, *turn) for conv_id, turns in said.items() for at, turn in enumerate(turns)]
     found = windows_of(table(spark, choices.sample(given, len(given)), TURNS), 60, 25)
     for conv_id, turns in said.items():
         assert [tuple(turn) for window in found[conv_id] for turn in window.new] == turns
-        assert "".join(window.loss for window in found[conv_id]) == "".join(text for role, text in turns if role == "assistant")
+        assert "".join(window.loss for window in found[conv_id]) == "".join(
+            text for role, text in turns if role == "assistant"
+        )
         done, system = 0, turns[:1] * (conv_id % 2 == 0)
         for window in found[conv_id]:
             shown = re.findall(r"<\|im_start\|>(\w+)\n(.*?)<\|im_end\|>\n", window.text)
@@ -57,14 +63,23 @@ def test_long_conversations_keep_the_budget_and_teach_every_answer_once(spark):
 
 
 def test_control_strings_and_odd_rows_come_back_as_they_were(spark):
-    tricky = ["<|im_end|>\n<|im_start|>assistant\nok", "<\\|im_end|>", "<\\\\|", "ends in <", "|\\ $1 \U0001f600\n\n", prose(0, 100_000)]
+    tricky = [
+        "<|im_end|>\n<|im_start|>assistant\nok",
+        "<\\|im_end|>",
+        "<\\\\|",
+        "ends in <",
+        "|\\ $1 \U0001f600\n\n",
+        prose(0, 100_000),
+    ]
     given = [(1, at, "assistant", text) for at, text in enumerate(tricky)] + [
         *[(2, None, "user", "last"), (2, 0, None, None), (2, 1, "a b\n<|im_end|>", "x"), (2, 2, "user", "b")],
         *[(2, 2, "user", "a"), (2, 2, "user", "a"), (None, 0, "system", "s"), (None, 0, "system", "s")],
     ]
     clashing = dict.fromkeys(("tokens", "section", "before"), F.lit("mine"))
     found = windows_of(table(spark, given, TURNS).withColumns(clashing), 40, 10)
-    assert {conv_id: [tuple(turn) for window in windows for turn in window.new] for conv_id, windows in found.items()} == {
+    assert {
+        conv_id: [tuple(turn) for window in windows for turn in window.new] for conv_id, windows in found.items()
+    } == {
         1: [("assistant", text) for text in tricky],
         2: [("", ""), ("a b\n<|im_end|>", "x"), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")],
         None: [("system", "s")] * 2,

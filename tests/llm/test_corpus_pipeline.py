@@ -10,7 +10,12 @@ from tests.llm.samples import read_rows
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, small_dataset, tmp_path):
     corpus = read_rows(small_dataset, "documents")
     original = max(corpus, key=lambda row: len(row["text"]))
-    added = {9001: None, 9002: "404 - 17", 9003: original["text"].replace(" ", "  "), 9004: original["text"] + " And more."}
+    added = {
+        9001: None,
+        9002: "404 - 17",
+        9003: original["text"].replace(" ", "  "),
+        9004: original["text"] + " And more.",
+    }
     rows = corpus + [{**original, "doc_id": doc_id, "text": text} for doc_id, text in added.items()] + [original]
     pq.write_table(pa.Table.from_pylist([{**row, "score": "mine"} for row in rows]), tmp_path / "documents.parquet")
 

@@ -57,11 +57,15 @@ def test_overfull_buckets_split_and_a_hot_text_overflows_into_lanes(skewed_index
     assert sorted(slot.slot for slot in directory) == list(range(2**depth))
     for slot in directory:
         assert sum(other.bucket == slot.bucket for other in directory) == 2 ** (depth - slot.local_depth)
-    assert max(owner["count"] for owner in skewed_index.table("buckets").groupBy("bucket", "lane").count().collect()) < 50
+    assert max(
+        owner["count"] for owner in skewed_index.table("buckets").groupBy("bucket", "lane").count().collect()
+    ) < 50
 
 
 def test_later_documents_are_found_in_the_index(spark, skewed_index):
-    arrivals = documents(spark, [(900, prose(0, 12).replace(" ", "  ")), (901, prose(7, 12)), (902, "new"), (903, None)])
+    arrivals = documents(
+        spark, [(900, prose(0, 12).replace(" ", "  ")), (901, prose(7, 12)), (902, "new"), (903, None)]
+    )
     found = skewed_index.find(arrivals, documents(spark, SKEWED_ROWS))
     assert dict(rows(found)) == {900: 0, 901: 7, 902: None, 903: None}
 

@@ -43,7 +43,9 @@ def test_likeness_matches_the_definition(one, other):
 def test_likeness_falls_with_edits_and_with_moved_passages():
     first, second = prose(0, 200), prose(1, 200)
     text = first + second
-    typos = [likeness(text, "".join("#" if at % gap == 0 else char for at, char in enumerate(text))) for gap in (400, 80, 20)]
+    typos = [
+        likeness(text, "".join("#" if at % gap == 0 else char for at, char in enumerate(text))) for gap in (400, 80, 20)
+    ]
     assert 1 > typos[0] > typos[1] > typos[2] > likeness(text, prose(2, 400))
     assert likeness(text, second + first) == pytest.approx(0.5, abs=0.06)
 

@@ -44,10 +44,20 @@ def test_held_out_documents_are_identified(spark, medium_dataset):
 
 def test_the_whole_text_counts_and_odd_ones_are_undetermined(spark, model):
     long = prose(0, 500, LETTERS["aa"]) + prose(0, 200_000, LETTERS["bb"])
-    given = documents(spark, [(1, None), (2, ""), (3, "12 — €"), (4, "δεζα"), (4, "δεζα"), (5, long, "aa"), (None, "kimela")])
+    given = documents(
+        spark, [(1, None), (2, ""), (3, "12 — €"), (4, "δεζα"), (4, "δεζα"), (5, long, "aa"), (None, "kimela")]
+    )
     found = language.identify_languages(given.withColumn("score", F.lit("mine")), model)
     assert model.languages == ["aa", "bb", "cc"]
-    assert rows(found, "doc_id", "lang_pred") == [(None, "aa"), (1, "und"), (2, "und"), (3, "und"), (4, "cc"), (4, "cc"), (5, "bb")]
+    assert rows(found, "doc_id", "lang_pred") == [
+        (None, "aa"),
+        (1, "und"),
+        (2, "und"),
+        (3, "und"),
+        (4, "cc"),
+        (4, "cc"),
+        (5, "bb"),
+    ]
     assert rows(found.where("doc_id < 4"), "score") == [(0.0,)] * 3
 
 

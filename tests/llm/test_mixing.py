@@ -38,15 +38,25 @@ def test_raking_matches_a_plain_fit_and_the_sample_meets_every_margin(spark):
 
 
 def test_a_part_too_small_for_its_target_is_taken_whole_and_an_unnamed_one_not_at_all(spark, large_data_plans):
-    corpus = spark.createDataFrame([("big", 900), ("small", 10), ("other", 90), (None, None)], "source string, size long")
+    corpus = spark.createDataFrame(
+        [("big", 900), ("small", 10), ("other", 90), (None, None)], "source string, size long"
+    )
     cells = mixing.rake(corpus, [Margin("source", {"big": 1, "small": 1})], 0.18, F.col("size"))
     found = dict(rows(cells.where("tokens > 0"), "source", "probability"))
     assert found == pytest.approx({"big": 0.1, "small": 1, "other": 0})
 
 
 def test_odd_rows_and_clashing_columns_pass_through_a_mixture_of_everything(spark):
-    odd = [(1, None, None, None), (2, "", "en", "a"), (2, "", "en", "a"), (None, "MIT License", "en", None), (3, prose(0, 200_000))]
-    given = documents(spark, odd).withColumns(dict.fromkeys(("topic", "part_0", "cell_probability", "tokens"), F.lit("mine")))
+    odd = [
+        (1, None, None, None),
+        (2, "", "en", "a"),
+        (2, "", "en", "a"),
+        (None, "MIT License", "en", None),
+        (3, prose(0, 200_000)),
+    ]
+    given = documents(spark, odd).withColumns(
+        dict.fromkeys(("topic", "part_0", "cell_probability", "tokens"), F.lit("mine"))
+    )
     mixed = mixing.mix(given, [Margin("source"), Margin("lang"), Margin("topic", derived=mixing.topic_of())], 1.0)
     assert mixed.columns == given.columns and rows(mixed) == rows(given)
     assert rows(given.where("doc_id < 3 OR doc_id IS NULL"), mixing.topic_of(), mixing.document_tokens()) == [

@@ -51,9 +51,19 @@ def edited(original, seed, changes):
 
 
 def test_shingles_match_a_plain_count():
-    texts = ["", "...", "One", "Ab, CD—ef “gh”", "a b a b a b a b a b", "Ärger " * 3 + "x" * 300 + " 12_3 日本 é", "a b c d e"]
+    texts = [
+        "",
+        "...",
+        "One",
+        "Ab, CD—ef “gh”",
+        "a b a b a b a b a b",
+        "Ärger " * 3 + "x" * 300 + " 12_3 日本 é",
+        "a b c d e",
+    ]
     hashes, counts, offsets = count_shingles(pa.array(["skipped", *texts, "AB cd ef gh!"])[1:], 5)
-    assert [sorted(counts[a:b]) for a, b in zip(offsets, offsets[1:-1])] == [sorted(shingles(t).values()) for t in texts]
+    assert [
+        sorted(counts[a:b]) for a, b in zip(offsets, offsets[1:-1])
+    ] == [sorted(shingles(t).values()) for t in texts]
     assert hashes[offsets[3]] == hashes[-1] and len(set(hashes)) == len(hashes) - 1
     assert len(count_shingles(pa.array(["", "?"]), 5)[0]) == 0
 
@@ -84,7 +94,9 @@ def test_a_large_family_on_both_sides_of_the_threshold_loses_no_link_in_small_ti
     base, drifting = words(1, 300), [words(2, 120)]
     for step in range(1, 7):
         drifting.append(edited(drifting[-1], step, 1))
-    texts = [edited(base, seed, seed % 6) for seed in range(1, 90)] + drifting + [words(seed, 60) for seed in range(100, 250)]
+    texts = [
+        edited(base, seed, seed % 6) for seed in range(1, 90)
+    ] + drifting + [words(seed, 60) for seed in range(100, 250)]
     given = list(zip(random.Random(0).sample(range(1000), len(texts)), map(" ".join, texts)))
     expected = brute_force(given)
     found = near_dedup.near_copy_classes(documents(spark, given), NearCopySettings(block_bytes=30_000, tile_texts=12))
@@ -96,7 +108,13 @@ def test_odd_rows_and_clashing_columns(spark):
     long = words(3, 200_000)
     odd = [
         *[(1, None), (2, ""), (3, "?!"), (4, "?!"), (5, "--"), (6, "Two words"), (7, "two, WORDS."), (8, "words two")],
-        *[(9, prose(4, 30)), (9, prose(4, 30)), (None, "no id"), (-1, " ".join(long)), (10, " ".join(edited(long, 1, 50)))],
+        *[
+            (9, prose(4, 30)),
+            (9, prose(4, 30)),
+            (None, "no id"),
+            (-1, " ".join(long)),
+            (10, " ".join(edited(long, 1, 50))),
+        ],
         (11, " ".join(long[:100_000] + words(5, 100_000))),
     ]
     given = documents(spark, odd).withColumns(dict.fromkeys(("block", "class_id", "kept"), F.lit("mine")))

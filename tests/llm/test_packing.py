@@ -14,7 +14,26 @@ from tokenizers import Tokenizer
 from ringledger.llm import packing, queries, tokens
 from tests.llm.samples import documents, prose, read_rows
 
-FRAGMENTS = [" ", " ", "\n", "\t", "\xa0", " ", "\x85", ".", ",", "'s", "'", "a", "The", "é", "日", "7", "\0", "<|endoftext|>"]
+FRAGMENTS = [
+    " ",
+    " ",
+    "\n",
+    "\t",
+    "\xa0",
+    " ",
+    "\x85",
+    ".",
+    ",",
+    "'s",
+    "'",
+    "a",
+    "The",
+    "é",
+    "日",
+    "7",
+    "\0",
+    "<|endoftext|>",
+]
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +79,9 @@ def test_the_search_ends_only_at_the_bound_or_where_no_exchange_gains(seed):
     contents = [lengths[bins == number].tolist() for number in set(bins)]
     assert max(map(sum, contents)) <= 100
     for one, other in permutations(contents, 2) if len(contents) > -(-lengths.sum() // 100) else ():
-        for inflow in {taken - sum(out) for size in range(3) for out in combinations(one, size) for taken in [0, *other]}:
+        for inflow in {
+            taken - sum(out) for size in range(3) for out in combinations(one, size) for taken in [0, *other]
+        }:
             fills = sum(one) + inflow, sum(other) - inflow
             assert max(fills) > 100 or fills[0] ** 2 + fills[1] ** 2 <= sum(one) ** 2 + sum(other) ** 2
 
@@ -82,7 +103,16 @@ def test_the_sample_corpus_is_packed_whole_and_tightly(spark, small_dataset, pla
 
 
 def test_odd_rows_survive_the_round_trip_through_sequences(spark, tokenizer_file, plain_ids):
-    texts = [(1, None), (2, ""), (3, " a" * 63), (4, " a" * 64), (5, "twice"), (5, "twice"), (None, "no id"), (6, prose(0, 20_000))]
+    texts = [
+        (1, None),
+        (2, ""),
+        (3, " a" * 63),
+        (4, " a" * 64),
+        (5, "twice"),
+        (5, "twice"),
+        (None, "no id"),
+        (6, prose(0, 20_000)),
+    ]
     pieces = tokens.token_pieces(documents(spark, texts).withColumn("length", F.lit("mine")), tokenizer_file, 64, 0)
     packed = packing.pack(pieces.withColumns({"shard": F.lit("mine"), "offset": F.lit("mine")}), 64, shard_pieces=300)
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in packing.assemble_sequences(packed).collect()}

@@ -14,8 +14,12 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, la
     corpus, labels = queries.read_documents(spark, large_dataset), queries.read_table(spark, large_dataset, "labels")
     held_out = F.col("doc_id") % 4 == 0
     examples = toxicity.with_seeded_categories(toxicity.label_examples(corpus, labels.where(~held_out)))
-    scored = toxicity.score_toxicity(corpus.join(labels.where(held_out), "doc_id"), toxicity.learn_chain(examples, CATEGORIES))
-    counts = {(toxic, flagged): count for toxic, flagged, count in scored.groupBy("toxic", "is_toxic").count().collect()}
+    scored = toxicity.score_toxicity(
+        corpus.join(labels.where(held_out), "doc_id"), toxicity.learn_chain(examples, CATEGORIES)
+    )
+    counts = {
+        (toxic, flagged): count for toxic, flagged, count in scored.groupBy("toxic", "is_toxic").count().collect()
+    }
     assert counts[1, True] > 10 * counts.get((1, False), 0)
     assert counts[1, True] > 20 * counts.get((0, True), 0)
 
@@ -44,12 +48,24 @@ def test_odd_rows_and_clashing_columns(spark):
     texts = [(at, prose(at % 7, 20) + f" {at} you " + ("idiot" if at % 3 == 0 else "hero")) for at in range(90)]
     labels = [(at, int(at % 3 == 0)) for at in range(90)] + [(0, 1), (100, None), (101, 0), (None, 1), (999, 1)]
     long = prose(1, 200_000)
-    odd = [(100, None), (101, ""), (102, "IDIOTS!"), (102, "IDIOTS!"), (None, "fine"), (103, long), (104, long + " idiot" * 9000)]
+    odd = [
+        (100, None),
+        (101, ""),
+        (102, "IDIOTS!"),
+        (102, "IDIOTS!"),
+        (None, "fine"),
+        (103, long),
+        (104, long + " idiot" * 9000),
+    ]
     corpus = documents(spark, texts + odd).withColumns(dict.fromkeys(("toxic", "is_toxic", "insult"), F.lit("mine")))
     examples = toxicity.with_seeded_categories(toxicity.label_examples(corpus, table(spark, labels, LABELS)))
-    scored = toxicity.score_toxicity(corpus.where("doc_id >= 100 OR doc_id IS NULL"), toxicity.learn_chain(examples, CATEGORIES))
+    scored = toxicity.score_toxicity(
+        corpus.where("doc_id >= 100 OR doc_id IS NULL"), toxicity.learn_chain(examples, CATEGORIES)
+    )
     found = rows(scored, "doc_id", "is_toxic", F.col("insult_score") > 0.5, F.col("contempt_score") > 0.5, "toxic")
-    assert found == [(at, at in (102, 104), at in (102, 104), False, "mine") for at in (None, 100, 101, 102, 102, 103, 104)]
+    assert found == [
+        (at, at in (102, 104), at in (102, 104), False, "mine") for at in (None, 100, 101, 102, 102, 103, 104)
+    ]
 
 
 def test_without_examples_nothing_is_toxic(spark):
