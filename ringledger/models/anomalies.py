@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.parsing import is_finite
 from ringledger.operators.joins import look_up
+from ringledger.operators.ordering import SUM, Running
 from ringledger.schema import DISPOSITION_CODES, OUTCOMES
 from ringledger.session import materialize
 
@@ -49,32 +50,33 @@ def _classes() -> dict[str, Column]:
 
 def _rate_patterns(patterns: DataFrame) -> DataFrame:
     """Score counted combinations of classes. There are only so many, however many calls they stand for."""
-    classes = [name for name in patterns.columns if name != "count"]
-    surprises = []
+    counted, surprises = patterns.columns, []
     for aspect, context in _CONTEXTS.items():
         calls = f"{aspect}_calls"
         patterns = patterns.withColumn(calls, F.sum("count").over(Window.partitionBy(*context, aspect)))
         bits = F.log2(F.max(calls).over(Window.partitionBy(*context)) / F.col(calls))
         surprises.append(F.struct(bits.alias("bits"), F.lit(aspect).alias("aspect")))
     return patterns.withColumn("surprises", F.array(*surprises)).select(
-        *classes,
+        *counted,
         F.aggregate("surprises.bits", F.lit(0.0), lambda total, bits: total + bits).alias("surprise"),
         F.array_max("surprises")["aspect"].alias("most_unusual"),
     )
 
 
-def with_surprise(calls: DataFrame) -> DataFrame:
-    """Add each call's total ``surprise`` in bits, and name its ``most_unusual`` aspect."""
-    classes = _classes()
-    classified = calls.withColumns(classes)
-    patterns = materialize(_rate_patterns(classified.groupBy(*classes).count()))
-    return look_up(classified, patterns, list(classes), spread_by="call_id").drop(*classes)
+def _rank_patterns(rated: DataFrame) -> DataFrame:
+    """Replace each pattern's count with its ``place``: 1 more than the number of more surprising calls."""
+    in_billionths = F.round(F.col("surprise") * 1e9).cast("long")
+    ahead = Running("ahead", SUM, F.col("count"), -in_billionths).over_keys(rated, [])
+    return ahead.withColumn("place", F.coalesce("ahead", F.lit(0)) + 1).drop("ahead", "count")
 
 
-def unusual_calls(calls: DataFrame, count: int = 500) -> DataFrame:
-    """A review list of the most surprising calls, numbered from 1 in ``place``."""
-    order = [F.desc("surprise"), "call_id"]
-    listed = with_surprise(calls).orderBy(*order).limit(count)
-    return listed.select(
-        F.row_number().over(Window.orderBy(*order)).alias("place"), "call_id", "surprise", "most_unusual", *_SHOWN
-    )
+def unusual_calls(calls: DataFrame) -> DataFrame:
+    """Every call's ``place`` for review from 1, its ``surprise`` in bits, and its ``most_unusual`` aspect.
+
+    Equally surprising calls share a place. Places come from the counted patterns, so no calls are sorted.
+    """
+    classes = _classes()
+    classified = calls.withColumns(classes)
+    patterns = materialize(_rank_patterns(_rate_patterns(classified.groupBy(*classes).count())))
+    rated = look_up(classified, patterns, list(classes), spread_by="call_id")
+    return rated.select("place", "call_id", "surprise", "most_unusual", *_SHOWN)

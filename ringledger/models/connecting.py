@@ -1,5 +1,7 @@
 """How likely a planned call is to connect, and when and in which language to place it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,9 +50,9 @@ def train(store: Store, calls: DataFrame) -> None:
     CONNECT_MODEL.train(store, _with_day_part(calls), has_outcome("connected").cast("int"))
 
 
-def with_connect_probability(store: Store, planned: DataFrame) -> DataFrame:
+def with_connect_probability(store: Store, planned: DataFrame, identity: Sequence[str] = ("call_id",)) -> DataFrame:
     """Score calls from their ``agent_id``, ``customer_phone``, ``language``, ``retry_flag`` and ``call_hour``."""
-    scored = CONNECT_MODEL.score(store.snapshot(), _with_day_part(planned))
+    scored = CONNECT_MODEL.score(store.snapshot(), _with_day_part(planned), identity)
     return scored.select(*planned.columns, _probability(F.col("score")).alias("connect_probability"))
 
 
@@ -68,7 +70,7 @@ def best_time_to_call(store: Store, calls: DataFrame) -> DataFrame:
     )
     best = F.max(F.struct("connect_probability", "call_hour", "language"))
     return (
-        with_connect_probability(store, planned)
+        with_connect_probability(store, planned, ["customer_phone", "language", "call_hour"])
         .groupBy("customer_phone")
         .agg(
             best["call_hour"].alias("best_hour"),

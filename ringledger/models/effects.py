@@ -12,7 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.operators.joins import look_up
+from ringledger.operators.joins import fits_broadcast
+from ringledger.operators.skew import find_hot_keys, salted_join
+from ringledger.session import materialize
 from ringledger.sources.store import Snapshot, Store
 
 
@@ -42,9 +44,11 @@ class AdditiveModel:
     factors: Sequence[Factor]
     loss: Loss
 
-    def train(self, store: Store, examples: DataFrame, target: Column) -> None:
-        """Learn from the examples and save the result in place of an earlier one."""
-        score = F.col("score")
+    def train(self, store: Store, calls: DataFrame, target: Column) -> None:
+        """Learn from past calls and save the result in place of an earlier one."""
+        keys = sorted({key for factor in self.factors for key in factor.keys})
+        examples = calls.select(*keys, F.xxhash64("call_id").alias("identity"), target.alias("target"))
+        score, target = F.col("score"), F.col("target")
         with store.update() as update:
             baseline = F.coalesce(self.loss.baseline(target), F.lit(0.0))
             update.replace(f"{self.name}_baseline", examples.agg(baseline.alias("effect")))
@@ -52,13 +56,16 @@ class AdditiveModel:
             for factor in self.factors:
                 step = F.sum(self.loss.residual(target, score)) / (F.sum(self.loss.curvature(score)) + factor.shrinkage)
                 update.replace(f"{self.name}_{factor.name}", scored.groupBy(*factor.keys).agg(step.alias("effect")))
-                scored = self._add_effect(update, scored, factor)
+                if factor != self.factors[-1]:
+                    scored, was_shuffled = self._add_effect(update, scored, factor, examples, ["identity"])
+                    # Every later factor reads these scores, and would otherwise repeat the join.
+                    scored = materialize(scored) if was_shuffled and factor != self.factors[-2] else scored
 
-    def score(self, tables: Snapshot, rows: DataFrame) -> DataFrame:
-        """Add the saved model's ``score`` to rows that have the factors' columns."""
+    def score(self, tables: Snapshot, rows: DataFrame, identity: Sequence[str] = ("call_id",)) -> DataFrame:
+        """Add the saved model's ``score`` to rows that have the factors' columns, and differ in their ``identity``."""
         scored = rows.withColumn("score", self._baseline(tables))
         for factor in self.factors:
-            scored = self._add_effect(tables, scored, factor)
+            scored, _ = self._add_effect(tables, scored, factor, rows, identity)
         return scored
 
     def effects(self, tables: Snapshot, factor: Factor) -> DataFrame:
@@ -68,10 +75,18 @@ class AdditiveModel:
     def _baseline(self, tables: Snapshot) -> Column:
         return F.lit(tables.read(f"{self.name}_baseline").collect()[0].effect)
 
-    def _add_effect(self, tables: Snapshot, scored: DataFrame, factor: Factor) -> DataFrame:
-        all_keys = sorted({key for other in self.factors for key in other.keys})
-        joined = look_up(scored, self.effects(tables, factor), factor.keys, spread_by=F.struct(*all_keys))
-        return joined.withColumn("score", F.col("score") + F.coalesce("effect", F.lit(0.0))).drop("effect")
+    def _add_effect(
+        self, tables: Snapshot, scored: DataFrame, factor: Factor, unjoined: DataFrame, identity: Sequence[str]
+    ) -> tuple[DataFrame, bool]:
+        """Also tells whether that took a shuffle. Hot levels are looked for in the rows before any join."""
+        effects = self.effects(tables, factor)
+        if is_small := fits_broadcast(effects):
+            joined = scored.join(F.broadcast(effects), list(factor.keys), "left")
+        else:
+            is_hot = find_hot_keys(unjoined, factor.keys)
+            joined = salted_join(scored, effects, factor.keys, is_hot, F.struct(*identity))
+        total = F.col("score") + F.coalesce("effect", F.lit(0.0))
+        return joined.withColumn("score", total).drop("effect"), not is_small
 
 
 def is_recent(calls: DataFrame, dates: int) -> Column:

@@ -175,5 +175,7 @@ def test_planted_oddities_top_the_review_list(spark):
     usual = [call(f"c{at}", seconds=600) for at in range(400)]
     usual += [call(f"n{at}", seconds=20, **unanswered) for at in range(200)]
     planted = [call("long silence", seconds=600, **unanswered), call("fortune", seconds=600, amount_promised=1e9)]
-    listed = anomalies.unusual_calls(calls_frame(spark, usual + planted), count=2)
-    assert rows(listed, "place", "call_id", "most_unusual") == [(1, "fortune", "amount"), (2, "long silence", "length")]
+    listed = anomalies.unusual_calls(calls_frame(spark, usual + planted))
+    first, second, *others = rows(listed, "place", "call_id", "most_unusual")
+    assert [first, second] == [(1, "fortune", "amount"), (2, "long silence", "length")]
+    assert [place for place, *_ in others] == [3] * 200 + [203] * 400

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from ringledger import session
 from ringledger.analytics import queries as analytics
 from ringledger.analytics import reports
+from ringledger.models import amounts
 from ringledger.operators import queries as steps
 from ringledger.operators import skew
 from ringledger.operators.joins import look_up
 from ringledger.operators.ordering import MAX, MIN, SUM, Running
 from ringledger.plans.publish import write_reports
 from tests.comparing import rows
-from tests.samples import calls_frame, messy_calls
+from tests.samples import call, calls_frame, messy_calls
 
 
 @pytest.fixture
@@ -62,6 +63,16 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, skewed):
     assert largest_task_share(joined.where("value = 1")) < 0.7
 
 
+@pytest.mark.usefixtures("uncoalesced", "large_data_plans")
+def test_a_model_spreads_calls_that_agree_in_all_its_factors(spark, store, skewed):
+    template = calls_frame(spark, [call("a")]).drop("call_id", "customer_phone").first().asDict()
+    calls = skewed.selectExpr("string(id) AS call_id", "string(key) AS customer_phone")
+    calls = calls.withColumns({name: F.lit(value) for name, value in template.items()})
+    amounts.train(store, calls)
+    scored = amounts.with_estimated_amounts(store, calls).withColumn("task", F.spark_partition_id())
+    assert largest_task_share(scored.where("customer_phone = '0' AND predicted_amount > 0")) < 0.7
+
+
 def test_slices_are_even_and_in_order_when_all_rows_of_a_key_share_one_moment(skewed):
     timed = skewed.withColumn("at", F.lit("2025-03-09 02:30:00.000001").cast("timestamp_ntz"))
     sliced = timed.withColumn("slice", skew.slice_hot_keys(timed, ["key"], ["at", "id"]).number).dropna()
