@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.measures import connect_rate, observed_amount, outcome_count, quotient, sums, total_calls
-from ringledger.functions.times import MICROS_PER_SECOND, to_micros
+from ringledger.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, to_micros
 from ringledger.operators.intervals import boundaries, intervals_open
 from ringledger.operators.ordering import SUM, Running, top_per_key
 from ringledger.operators.sampling import sample_per_group
@@ -82,15 +82,19 @@ def drop_spikes(calls: DataFrame, baseline_days: int = 28, factor: int = 3, leas
 
 
 def occupancy(calls: DataFrame) -> DataFrame:
-    """How busy each agent is with the calls that it starts on a date, given that it can hold several at once.
+    """How busy each agent is on each local date, given that it can hold several calls at once.
 
-    ``talk_seconds`` adds the calls' lengths up, ``busy_seconds`` is the time in which at least one is
-    in progress, and ``peak_calls`` the most at once. Calls that don't last are left out.
+    Calls are cut at midnight, and count on every date on which they are in progress. ``talk_seconds``
+    adds those parts up, ``busy_seconds`` is the time in which at least one is in progress, and
+    ``peak_calls`` the most at once. Calls that don't last are left out.
     """
     day = ["agent_id", "call_date"]
-    midnight = to_micros(F.col("call_date").cast("timestamp_ntz"))
-    start, end = (to_micros(F.col(name)) - midnight for name in ("start_time_ist", "end_time_ist"))
-    lasting = calls.where(F.col("end_time_ist") > F.col("start_time_ist"))
+    dates = F.sequence(*(F.unix_date(F.col(name).cast("date")) for name in ("start_time_ist", "end_time_ist")))
+    midnight = F.col("day_no").cast("long") * MICROS_PER_DAY
+    start = F.greatest(to_micros(F.col("start_time_ist")) - midnight, F.lit(0))
+    end = F.least(to_micros(F.col("end_time_ist")) - midnight, F.lit(MICROS_PER_DAY))
+    parts = calls.where(F.col("end_time_ist") > F.col("start_time_ist")).withColumn("day_no", F.explode(dates))
+    lasting = parts.where(end > start).withColumn("call_date", F.date_from_unix_date("day_no"))
     moments = boundaries(lasting, day, start, end).groupBy(*day, "at").agg(*sums("opened", "closed"))
     # However many calls an agent makes, its day has only so many seconds for them to start or end in.
     loads = intervals_open("load").over_keys(moments, day)

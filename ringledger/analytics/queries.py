@@ -140,8 +140,10 @@ def agent_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AGENT_OCCUPANCY_SQL = """
 WITH spans AS (
-    SELECT agent_id, call_date, call_id, epoch_us(start_time_ist) AS opens, epoch_us(end_time_ist) AS closes
-    FROM stored_calls WHERE end_time_ist > start_time_ist
+    SELECT agent_id, midnight::DATE AS call_date, call_id, epoch_us(greatest(start_time_ist, midnight)) AS opens,
+        epoch_us(least(end_time_ist, midnight + INTERVAL 1 DAY)) AS closes
+    FROM (SELECT *, unnest(range(start_time_ist::DATE::TIMESTAMP, end_time_ist, INTERVAL 1 DAY)) AS midnight
+          FROM stored_calls WHERE end_time_ist > start_time_ist)
 ), compared AS (
     SELECT c.*, count(*) FILTER (o.closes > c.opens) AS lines,
         max(o.closes) FILTER ((o.opens, o.call_id) < (c.opens, c.call_id)) AS covered_until

@@ -5,7 +5,7 @@ A report is computed from *tallies*: rows with the report keys and counts that c
 A single report, the publishing job and the live stream thus share one definition of each figure.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions.measures import has_outcome, mean_to_the_cent, observed_amount, percent, split_amount, sums
@@ -13,13 +13,13 @@ from ringledger.operators.ordering import ranked
 from ringledger.schema import OUTCOMES
 
 _KEYS = ("language", "call_hour", "duration_bucket", "call_date", "agent_id")
-_AMOUNTS = ("promises", "promised", "promised_oversized")
+_AMOUNTS = ("promises", "promised", "promised_large", "promised_oversized")
 
 
 def tally(calls: DataFrame) -> DataFrame:
     """What each stored call contributes to the reports. The two flags say which keys a tally has."""
     amount = observed_amount()
-    exact, oversized = split_amount(amount)
+    fine, large, oversized = split_amount(amount)
     return calls.select(
         *_KEYS,
         F.lit(True).alias("has_agent"),
@@ -27,7 +27,8 @@ def tally(calls: DataFrame) -> DataFrame:
         F.lit(1).alias("total_calls"),
         *(has_outcome(outcome).cast("int").alias(outcome) for outcome in OUTCOMES),
         amount.isNotNull().cast("int").alias("promises"),
-        exact.alias("promised"),
+        fine.alias("promised"),
+        large.alias("promised_large"),
         oversized.alias("promised_oversized"),
     )
 
@@ -75,8 +76,8 @@ def callback_rate_by_hour(tallies: DataFrame, hours: int = 5) -> DataFrame:
 def duration_bucket_analysis(tallies: DataFrame) -> DataFrame:
     """Each duration bucket's share of calls and the mean of the amounts really promised in it."""
     totals = _totals_by(tallies, "duration_bucket", *_AMOUNTS)
-    all_calls = tallies.where("has_other_keys").select(F.sum("total_calls")).scalar()
-    mean_amount = mean_to_the_cent(F.col("promised"), F.col("promised_oversized"), F.col("promises"))
+    all_calls = F.sum("total_calls").over(Window.partitionBy())
+    mean_amount = mean_to_the_cent(*map(F.col, ("promised", "promised_large", "promised_oversized", "promises")))
     buckets = totals.select(
         "duration_bucket",
         "total_calls",

@@ -1,16 +1,13 @@
 """Counts, rates and means that the reports share."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ringledger.functions.parsing import is_finite
 from ringledger.schema import OUTCOMES
 
-# From here on a double holds no cents, and a sum of many could overflow a decimal.
-_LARGEST_EXACT_AMOUNT = 1e15
-_HALF_CENT = Decimal("0.005")
+# From the first on, a double has no digits below the cent. From the second on, a sum of many fits no decimal.
+_LARGE_AMOUNT, _OVERSIZED_AMOUNT = 1e15, 1e24
 
 
 def has_outcome(outcome: str) -> Column:
@@ -62,16 +59,24 @@ def observed_amount() -> Column:
     return F.when(~F.col("is_amount_imputed") & is_finite(amount), amount)
 
 
-def split_amount(amount: Column) -> tuple[Column, Column]:
-    """An amount as two addends: a decimal that sums exactly, and a double for what is too large."""
-    fits = F.abs(amount) < _LARGEST_EXACT_AMOUNT
-    return F.when(fits, amount.cast("decimal(27,10)")), F.when(~fits, amount)
-
-
-def mean_to_the_cent(exact_sum: Column, oversized_sum: Column, count: Column) -> Column:
-    """The mean of amounts summed in the parts of :func:`split_amount`, halves rounded away from zero."""
-    exact_sum = F.coalesce(exact_sum, F.lit(0))
-    half_cents = quotient(exact_sum, count * F.lit(_HALF_CENT))
-    cents = quotient(half_cents + F.signum(half_cents).cast("long"), 2)
-    inexact_mean = F.round((oversized_sum + exact_sum) / count, 2)
-    return F.when(oversized_sum != 0, inexact_mean).when(count > 0, cents / 100)
+def split_amount(amount: Column) -> tuple[Column, Column, Column]:
+    """An amount in one of three forms: a fine decimal, whole half cents if large, a double if no decimal can sum it."""
+    is_large, is_oversized = F.abs(amount) >= _LARGE_AMOUNT, F.abs(amount) >= _OVERSIZED_AMOUNT
+    return (
+        F.when(~is_large, amount.cast("decimal(27,10)")),
+        F.when(is_large & ~is_oversized, (amount.cast("decimal(27,2)") * 200).cast("decimal(28,0)")),
+        F.when(is_oversized, amount),
+    )
+
+
+def mean_to_the_cent(fine_sum: Column, large_sum: Column, oversized_sum: Column, count: Column) -> Column:
+    """The mean of amounts summed in the forms of :func:`split_amount`, halves rounded away from zero."""
+    fine_sum = F.coalesce(fine_sum, F.lit(0))
+    fraction = F.pmod(fine_sum, F.lit(1)).cast("decimal(11,10)") * 200
+    half_cents = F.coalesce(large_sum, F.lit(0)) + F.floor(fine_sum) * 200 + F.floor(fraction)
+    # Rounding needs the size of the total rounded down, but a negative total has been rounded away from zero.
+    is_negative = half_cents < 0
+    raised = F.abs(half_cents) - (is_negative & (fraction != F.floor(fraction))).cast("int") + count
+    size = F.try_divide(raised - F.try_mod(raised, 2 * count), 200 * count)
+    mean = F.when(is_negative, F.lit(-1) * size).otherwise(size).cast("double")
+    return mean + F.coalesce(F.try_divide(oversized_sum, count), F.lit(0.0))

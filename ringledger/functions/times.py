@@ -12,6 +12,7 @@ from ringledger.schema import LOCAL_OFFSET, LOCAL_ZONE
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 

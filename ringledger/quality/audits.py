@@ -16,6 +16,17 @@ from ringledger.sources.store import Store
 
 LOADED_IDS = "loaded_ids"
 
+# What a sender tells about a call besides its id, agent, number and start.
+LOGGED_DETAILS = (
+    "end_time_ist",
+    "call_outcome",
+    "language",
+    "disposition_code",
+    "amount_promised",
+    "retry_flag",
+    "is_amount_imputed",
+)
+
 _PHONE_PATTERN = "[0-9]{10}"
 _DEVANAGARI_DIGITS = "०१२३४५६७८९"
 
@@ -40,9 +51,17 @@ def double_logged_calls(calls: DataFrame) -> DataFrame:
     """The calls that have the agent, number and start of one with a smaller id.
 
     The duplicate rule compares only ids, so it lets a call through that was logged under two.
+    ``differing_columns`` names what else differs from that first call, and is empty for a true copy.
     """
     same = ["agent_id", "customer_phone", "start_time_ist"]
-    return later_copies(calls.select("call_id", *same), same, "call_id", original="first_call_id")
+    whole = calls.select("call_id", *same, F.struct("call_id", *LOGGED_DETAILS).alias("own"))
+    unequal = [F.when(F.col("own")[name] != F.col("first")[name], name) for name in LOGGED_DETAILS]
+    return later_copies(whole, same, "own", original="first").select(
+        "call_id",
+        *same,
+        F.col("first.call_id").alias("first_call_id"),
+        F.concat_ws(",", *unequal).alias("differing_columns"),
+    )
 
 
 def number_spellings(calls: DataFrame) -> DataFrame:

@@ -78,9 +78,14 @@ def duplicate_conflicts(records: DataFrame) -> DataFrame:
 
 
 def resent_files(call_files: DataFrame) -> DataFrame:
-    """The files whose whole text had been delivered before, under whatever name, and by which file first."""
+    """The files whose whole text had been delivered before, under whatever name, and by which file first.
+
+    ``has_records`` tells a resent batch, which opens an array with an object in it, from an empty
+    body or an error message that merely comes up twice.
+    """
+    has_records = F.col("body").rlike(r"\A\s*+\[[^{]*+\{").alias("has_records")
     delivered = call_files.where(F.col("body").isNotNull())
-    digests = materialize(delivered.select("file_id", "file_name", F.sha2("body", 256).alias("digest")))
+    digests = materialize(delivered.select("file_id", "file_name", has_records, F.sha2("body", 256).alias("digest")))
     return later_copies(digests, ["digest"], "file_id", original="first_file_id").drop("digest")
 
 

@@ -161,8 +161,9 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.resent_files(call_files(spark, data_dir))
 
 
-RESENT_FILES_SQL = """
-SELECT file_id, file_name, min(file_id) OVER (PARTITION BY body) AS first_file_id
+RESENT_FILES_SQL = r"""
+SELECT file_id, file_name, regexp_matches(body, '^\s*\[') AND contains(body, '{') AS has_records,
+    min(file_id) OVER (PARTITION BY body) AS first_file_id
 FROM call_files WHERE body IS NOT NULL QUALIFY file_id > first_file_id
 """
 
@@ -172,10 +173,12 @@ def double_logged_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.double_logged_calls(stored_calls(spark, data_dir))
 
 
-DOUBLE_LOGGED_CALLS_SQL = """
-SELECT c.call_id, agent_id, customer_phone, start_time_ist, min(o.call_id) AS first_call_id
+DOUBLE_LOGGED_CALLS_SQL = f"""
+SELECT c.call_id, agent_id, customer_phone, start_time_ist, o.call_id AS first_call_id,
+    concat_ws(',', {", ".join(f"if(o.{name} <> c.{name}, '{name}', NULL)" for name in audits.LOGGED_DETAILS)})
+        AS differing_columns
 FROM stored_calls c JOIN stored_calls o USING (agent_id, customer_phone, start_time_ist)
-WHERE o.call_id < c.call_id GROUP BY ALL
+WHERE o.call_id < c.call_id QUALIFY row_number() OVER (PARTITION BY c.call_id ORDER BY o.call_id) = 1
 """
 
 
