@@ -2,19 +2,51 @@
 
 On its own ``from_json`` is too forgiving for an audit trail. It ignores whatever follows the first
 value, can't allow a bare ``NaN`` without allowing ``Infinity``, and returns an object and a string
-that spells one alike. The expressions here close those gaps.
+that spells one alike. It also respells numbers and refuses very long keys. The expressions here close
+those gaps: what the parser would alter or refuse is wrapped in marked strings, and unwrapped afterwards.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from ringledger.functions.parsing import NUMBER_PATTERN
 from ringledger.functions.reuse import evaluated_once
 
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "true",
+    **dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1)),
+}
 _STRING_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
 _WHITESPACE = " \t\r\n"
 
+# The parser's limit on keys, which no option lifts, is 50,000 UTF-16 units.
+_LONGEST_PLAIN_KEY = 25_000
+
+# Drawn anew in every process, so that no sender can put it into a delivery.
+_MARK = secrets.token_hex(8)
+
+
+def _wrap_numbers(text: Column) -> Column:
+    """Make a marked string of every number but the short integers, which the parser spells as written."""
+    passed_over = rf'(?:[^"0-9-]++|{_STRING_PATTERN}|(?:-?[1-9][0-9]{{0,17}}+|0)(?![.eE0-9]))*+'
+    return F.regexp_replace(text, rf"\G({passed_over})({NUMBER_PATTERN})(?=\s*+[,\]}}])", f'$1"{_MARK}$2"')
+
+
+def _wrap_long_keys(text: Column) -> Column:
+    """Make every long key the value of a marked member, and put a marked key in its place."""
+    passed_over = rf'(?:[^"]++|{_STRING_PATTERN}(?!\s*+:)|"(?:[^"\\]|\\.){{0,{_LONGEST_PLAIN_KEY}}}+")*+'
+    return F.regexp_replace(text, rf"\G({passed_over})({_STRING_PATTERN})", f'$1"key{_MARK}":$2,"value{_MARK}"')
+
+
+def as_written(field_text: Column) -> Column:
+    """One of the :func:`field_texts` with its numbers and keys as the sender spelled them."""
+    wrapping = rf'\A{_MARK}|"{_MARK}([^"]*+)"|"key{_MARK}":({_STRING_PATTERN}),"value{_MARK}"'
+    return F.when(field_text.contains(_MARK), F.regexp_replace(field_text, wrapping, "$1$2")).otherwise(field_text)
+
 
 def _elements(array_text: Column) -> Column:
     return F.from_json(array_text, "array<string>", _OPTIONS)
@@ -43,7 +75,14 @@ def _whole_value(text: Column, opening: str) -> Column:
         has_infinity = F.get(pair, 0).contains('Infinity"') & outline(text).contains("I")
         return F.when(is_whole & ~has_infinity, F.get(pair, 0))
 
-    value = evaluated_once(_elements(F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]"))), first_if_whole)
+    def compact(wrapped: Column) -> Column:
+        return evaluated_once(
+            _elements(F.concat(F.lit("["), wrapped, F.lit(","), end_mark, F.lit("]"))), first_if_whole
+        )
+
+    # Only a text that is refused at first is searched for long keys.
+    second_try = F.when(F.octet_length(text) > _LONGEST_PLAIN_KEY, compact(_wrap_long_keys(_wrap_numbers(text))))
+    value = F.coalesce(compact(_wrap_numbers(text)), second_try)
     return F.when(F.btrim(text, F.lit(_WHITESPACE)).startswith(opening), value)
 
 
@@ -75,8 +114,8 @@ def element_outlines(text: Column) -> Column:
 def field_texts(object_text: Column, fields: StructType) -> Column:
     """A struct with the content of each string field and the JSON text of any other.
 
-    Keys match exactly and at the top level only; of a repeated key the last counts. Integers keep
-    their digits, while other numbers take their canonical spelling, so ``1.50`` reads ``1.5``.
+    Keys match exactly and at the top level only; of a repeated key the last counts. Each text
+    still has to go through :func:`as_written`.
     """
     return F.from_json(object_text, fields, _OPTIONS)
 
@@ -94,7 +133,8 @@ def array_field_texts(text: Column, fields: StructType) -> Column:
 
 def member_keys(object_text: Column) -> Column:
     """An object's top-level keys as written, repeats included."""
-    return F.map_keys(_members(object_text))
+    members = F.filter(F.map_entries(_members(object_text)), lambda member: member["key"] != f"value{_MARK}")
+    return F.transform(members, lambda one: F.when(one["key"] == f"key{_MARK}", one["value"]).otherwise(one["key"]))
 
 
 def member_types(object_outline: Column) -> Column:

@@ -27,7 +27,8 @@ UNREADABLE_MESSAGES = "unreadable_messages"
 
 def stage_files(store: Store, input_folder: str) -> None:
     """Turn a folder of JSON array files into the tables ``file_records`` and ``unreadable_files``."""
-    with store.update() as update, json_records.open_folder(store.spark, input_folder) as (records, unreadable):
+    records, unreadable = json_records.read_folder(store.spark, input_folder)
+    with store.update() as update:
         update.replace(FILE_RECORDS, records.hint("rebalance"))
         update.append(UNREADABLE_FILES, unreadable)
 

@@ -1,12 +1,11 @@
 """The few file operations that DataFrame writers lack, on any file system Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -27,17 +26,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_empty(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder with nothing in it."""
+    file_system, location = _locate(spark, path)
+    return not file_system.listStatusIterator(location).hasNext()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob pattern matches."""
     file_system, location = _locate(spark, pattern)
     return [match.getPath().toString() for match in file_system.globStatus(location) or ()]
 
 
-def input_files(rows: DataFrame) -> DataFrame:
-    """``rows.inputFiles()`` as the column ``uri``, fetched from the JVM in one call rather than one per file."""
-    spark = rows.sparkSession
-    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", rows._jdf.inputFiles())
-    return spark.createDataFrame(pa.table({"uri": pa.array(uris.splitlines(), pa.string())}))
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the folders directly inside one."""
+    file_system, location = _locate(spark, folder)
+    return [entry.getPath().toString() for entry in file_system.listStatus(location) if entry.isDirectory()]
+
+
+def holding(folders: Iterable[str], paths: Iterable[str]) -> list[str]:
+    """Those paths that may hold a file of one of the folders: the folder itself, one above it, or a file in it."""
+    folders = set(folders)
+    enclosing = {folder.rsplit("/", up)[0] for folder in folders for up in range(folder.count("/"))}
+    return [path for path in paths if path in enclosing or path.rpartition("/")[0] in folders]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -103,6 +114,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return _make_folder(spark, path)[1].toString()
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made itself."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Make a new folder inside ``parent``. The new folder is removed when the application ends."""
     file_system, location = _make_folder(spark, f"{parent}/{name}")

@@ -1,10 +1,22 @@
 """Read folders that senders fill with many small files, at once or as the files arrive."""
 
+import re
+from collections.abc import Iterator
+from functools import partial
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ringledger.session import child_session
+from ringledger.sources import files
+
+# The paths that Spark's readers pass over: hidden names at any level, and unfinished copies.
+_HIDDEN_PATTERN = r"(?:^|/)(?:\.|_[^/=]*(?:/|$))|\._COPYING_$"
 
 
 def for_small_files(spark: SparkSession) -> SparkSession:
@@ -16,6 +28,36 @@ def for_small_files(spark: SparkSession) -> SparkSession:
     return child_session(spark, settings)
 
 
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``name``, relative to a folder, of each file of zero bytes in or below it.
+
+    One task lists the folder and others its subfolders. They return nothing about the other files.
+    """
+    uri = quote(re.sub(r"^s3[an]:", "s3:", files.qualified(spark, folder)), safe="/:@")
+    entry = pa.struct({"name": pa.string(), "is_folder": pa.bool_()})
+
+    def open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+        file_system, root = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            yield batch.filter(~batch["is_folder"].to_numpy(zero_copy_only=False)).cast(pa.schema(entry))
+            for name in batch.filter(batch["is_folder"])["name"].to_pylist():
+                itself = file_system.get_file_info(f"{root}/{name}".rstrip("/"))
+                selector = fs.FileSelector(itself.path, allow_not_found=True, recursive=recursive)
+                found = [
+                    (info.path[len(root) + 1 :] or info.base_name, not info.is_file)
+                    for info in ([itself] if itself.is_file else file_system.get_file_info(selector))
+                    if (info.size == 0 if info.is_file else not recursive)
+                ]
+                visible = [one for one in found if not re.search(_HIDDEN_PATTERN, one[0])]
+                yield pa.RecordBatch.from_struct_array(pa.array(visible, entry))
+
+    columns = "name string, is_folder boolean"
+    top = spark.range(1, numPartitions=1).select(F.lit("").alias("name"), F.lit(True).alias("is_folder"))
+    below = top.mapInArrow(partial(open_folders, recursive=False), columns)
+    shared_out = below.repartition(spark.sparkContext.defaultParallelism, F.when(F.col("is_folder"), F.col("name")))
+    return shared_out.mapInArrow(partial(open_folders, recursive=True), columns).select("name")
+
+
 def arrivals_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes up every file once. By default Spark ignores those a week older than the newest."""
     reader = for_small_files(spark).readStream.options(recursiveFileLookup="true", maxFileAge="36500d")

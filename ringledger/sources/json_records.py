@@ -5,17 +5,15 @@ duplicate, and one odd element makes it discard a whole array. Deliveries are th
 text and parsed against the declared record schema.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.functions.json_text import array_field_texts, field_texts, whole_object
-from ringledger.schema import RECORD_SCHEMA
-from ringledger.session import cached
+from ringledger.functions.json_text import array_field_texts, as_written, field_texts, whole_object
+from ringledger.functions.reuse import built_once
+from ringledger.schema import RECORD_FIELDS, RECORD_SCHEMA
+from ringledger.session import materialize
 from ringledger.sources import files
-from ringledger.sources.folders import arrivals_reader, for_small_files
+from ringledger.sources.folders import arrivals_reader, empty_files, for_small_files
 
 # Files count in the order of their number, then of their name. A file has a number if its name
 # starts with one, like 17-calls.json, or if its folder gives one, like file_id=17/calls.json.
@@ -26,17 +24,22 @@ _FILE_ID_PATTERN = r"(?:^|/)(?:file_id=|(?=[^/]*$))(-?[0-9]+)"
 MESSAGE_ORDER = ("message_id",)
 
 
-def _file_columns(spark: SparkSession, folder: str, uri: Column) -> list[Column]:
-    """The number of a file and its name relative to the folder."""
-    path = F.url_decode(F.replace(F.replace(uri, F.lit(":///"), F.lit(":/")), F.lit("+"), F.lit("%2B")))
-    below_folder = F.substr(path, F.lit(len(files.qualified(spark, folder).rstrip("/")) + 2))
-    name = F.when(below_folder != "", below_folder).otherwise(F.substring_index(path, "/", -1))
+def _file_columns(name: Column) -> list[Column]:
     return [F.regexp_extract(name, _FILE_ID_PATTERN, 1).try_cast("long").alias("file_id"), name.alias("file_name")]
 
 
 def _as_deliveries(texts: DataFrame, folder: str) -> DataFrame:
-    columns = _file_columns(texts.sparkSession, folder, F.col("_metadata.file_path"))
-    return texts.select(*columns, F.col("value").alias("body"))
+    """Files are named relative to the folder."""
+    uri = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    below_folder = F.substr(path, F.lit(len(files.qualified(texts.sparkSession, folder).rstrip("/")) + 2))
+    name = F.when(below_folder != "", below_folder).otherwise(F.substring_index(path, "/", -1))
+    return texts.select(*_file_columns(name), F.col("value").alias("body"))
+
+
+@built_once
+def _record_fields() -> list[Column]:
+    return [as_written(F.col("_record")[name]).alias(name) for name in RECORD_FIELDS]
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +64,7 @@ def unpack_deliveries(deliveries: DataFrame) -> DataFrame:
         deliveries.withColumn("_elements", array_field_texts(F.col("body"), RECORD_SCHEMA))
         .withColumns({"is_readable": is_readable, "body": F.when(~is_readable, F.col("body"))})
         .select(*names, "is_readable", "body", F.posexplode_outer("_elements").alias("record_no", "_record"))
-        .select(*names, "is_readable", "body", "record_no", "_record.*")
+        .select(*names, "is_readable", "body", "record_no", *_record_fields())
     )
 
 
@@ -70,36 +73,28 @@ def delivered_records(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("record_no").isNotNull()).drop("is_readable", "body")
 
 
-def delivered_files(unpacked: DataFrame, folder: str, listed: DataFrame) -> DataFrame:
-    """One row per file of a listing (``uri``), with ``is_readable`` and, where it isn't, its ``body``.
-
-    Spark lists files of zero bytes but gives no row for them, so a listed file that is absent from
-    the unpacked deliveries is an empty one.
-    """
-    names = listed.select(*_file_columns(listed.sparkSession, folder, F.col("uri")))
-    first_rows = unpacked.where(F.coalesce("record_no", F.lit(0)) == 0).select("file_name", "is_readable", "body")
-    return names.join(first_rows, "file_name", "left").fillna({"is_readable": False, "body": ""})
+def empty_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's files of zero bytes, for which Spark's readers give no row, as :func:`unreadable_files`."""
+    return empty_files(spark, folder).select(*_file_columns(F.col("name")), F.lit("").alias("body"))
 
 
-def unreadable_files(delivered: DataFrame) -> DataFrame:
-    """The delivered files that are no complete JSON array, with their text."""
-    return delivered.where(~F.col("is_readable")).select(*FILE_COLUMNS, "body").hint("rebalance")
+def unreadable_files(unpacked: DataFrame) -> DataFrame:
+    """The unpacked deliveries that are no complete JSON array, with their text."""
+    return unpacked.where(~F.col("is_readable")).select(*FILE_COLUMNS, "body")
 
 
-@contextmanager
-def open_folder(spark: SparkSession, folder: str) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """A folder's records and its unreadable files. Within the block, each file is parsed only once."""
-    deliveries = read_deliveries(spark, folder)
-    listed = files.input_files(deliveries)
-    with cached(unpack_deliveries(deliveries)) as unpacked:
-        yield delivered_records(unpacked), unreadable_files(delivered_files(unpacked, folder, listed))
+def read_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """A folder's records and its unreadable files. Each file is parsed once, into Parquet in scratch space."""
+    unpacked = materialize(unpack_deliveries(read_deliveries(spark, folder)))
+    unreadable = unreadable_files(unpacked).unionByName(empty_deliveries(spark, folder))
+    return delivered_records(unpacked), unreadable.hint("rebalance")
 
 
 def unpack_messages(messages: DataFrame) -> DataFrame:
     """Add ``is_readable`` and the ten record fields as text, taken from each message's ``payload``."""
     return (
         messages.withColumn("_record", field_texts(whole_object(F.col("payload")), RECORD_SCHEMA))
-        .select(*messages.columns, F.col("_record").isNotNull().alias("is_readable"), "_record.*")
+        .select(*messages.columns, F.col("_record").isNotNull().alias("is_readable"), *_record_fields())
     )
 
 

@@ -13,6 +13,8 @@ from ringledger.sources import json_records
 from tests.comparing import in_any_order, rows
 from tests.samples import ARRIVAL, as_table
 
+SPELLINGS = ("1.10", "1.1", "9876543210.0", "1e3", "1E+3", "1e999", "-0", "-0.0", "0", "-12", "7" * 1200)
+
 
 def deliveries(spark, bodies):
     files = [{"file_id": at, "file_name": "f", "received_at": ARRIVAL, "body": body} for at, body in enumerate(bodies)]
@@ -90,6 +92,8 @@ def test_field_texts(spark):
     cases = {
         '{"call_id": " a\\n\\u00e9\\ud83d\\ude00 "}': " a\né😀 ",
         '{"call_id": 123456789012345678901234567890}': "123456789012345678901234567890",
+        **{f'{{"a": "x\\"1.0", "call_id": {number} }}': number for number in SPELLINGS},
+        '{"call_id": [1.10,{"2.50":-0},"3.0",-7]}': '[1.10,{"2.50":-0},"3.0",-7]',
         '{"call_id": true}': "true",
         '{"call_id": NaN}': "NaN",
         '{"call_id": {"k":[1]}}': '{"k":[1]}',
@@ -104,6 +108,21 @@ def test_field_texts(spark):
     assert rows(unpacked, "message_id", "call_id") == list(enumerate(cases.values()))
 
 
+def test_a_very_long_key_or_number_does_not_make_a_delivery_unreadable(spark):
+    key = "k" * 60_000
+    objects = [
+        f'{{"{key}": {{}}, "call_id": "a"}}',
+        f'{{"n": {"9" * 1200}.5, "call_id": "b"}}',
+        f'{{"call_id": {{"{key}":1}}}}',
+    ]
+    expected = ["a", "b", f'{{"{key}":1}}']
+    assert call_ids(spark, f"[{','.join(objects)}]") == expected
+    feed = messages(spark, [*objects, f'{{"{key}\\x": 1, "call_id": "c"}}'])
+    assert rows(json_records.unpack_messages(feed), "message_id", "call_id") == list(enumerate([*expected, None]))
+    drift = schema_drift(deliveries(spark, []), feed).where("NOT is_expected")
+    assert rows(drift, "json_key", "json_type") == [(key, "object"), ("n", "number")]
+
+
 def test_elements_that_are_no_objects_keep_their_place_and_have_no_fields(spark):
     assert call_ids(spark, '[0, null, "x", [{"call_id": "a"}], {"call_id": "b"}]') == [None] * 4 + ["b"]
     assert call_ids(spark, r'["{\"call_id\": \"a\"}", {"call_id": "b"}]') == [None, "b"]
@@ -122,9 +141,12 @@ def test_every_file_of_a_folder_is_found_and_numbered(spark, tmp_path):
     for name, body in bodies.items():
         (folder / name).write_text(body)
     (folder / "11.json.gz").write_bytes(gzip.compress(b"[2]"))
-    with json_records.open_folder(spark, str(folder)) as (records, unreadable):
-        assert rows(records, "file_id", "file_name") == [(10, "10-b.json"), (11, "11.json.gz")]
-        assert rows(unreadable) == in_any_order(list(zip([10, -2, 7, None, 9], bodies, bodies.values()))[1:])
+    for name in ("_SUCCESS", ".hidden", "file_id=7/empty.txt"):
+        (folder / name).touch()
+    records, unreadable = json_records.read_folder(spark, str(folder))
+    assert rows(records, "file_id", "file_name") == [(10, "10-b.json"), (11, "11.json.gz")]
+    _, *others = zip([10, -2, 7, None, 9], bodies, bodies.values())
+    assert rows(unreadable) == in_any_order([*others, (7, "file_id=7/empty.txt", "")])
 
 
 def test_drift_reports_the_type_as_written(spark):
