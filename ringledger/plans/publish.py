@@ -72,16 +72,19 @@ def read_reports(spark: SparkSession, output_folder: str) -> DataFrame:
 
 
 def run_sql(store: Store, sql: str, output_folder: str, name: str) -> DataFrame:
-    """Answer a query over the store's tables, export the answer as CSV under a name, and return it.
+    """Answer a query over the store's tables, export the answer as CSV to ``<output_folder>/<name>``, and return it.
 
     The tables are offered as views in a session of their own, so they can't shadow the caller's.
+
+    Raises:
+        AnalysisException: the text is no valid query. A command is refused before it can do anything.
     """
     spark = child_session(store.spark)
     tables = Store(spark, store.location).snapshot()
     for table in tables.tables():
-        # Spark would let SQL insert into a view of bare files, but not into a projection of them.
-        tables.read(table).select("*").createTempView(table)
-    answer = spark.sql(sql)
+        tables.read(table).createTempView(table)
+    # Spark runs a command as soon as it has read it, but only a query can stand in parentheses.
+    answer = spark.sql("(\n" + sql.rstrip("; \t\r\n") + "\n)")
     exports.export_csv(answer, f"{output_folder}/{name}")
     return answer
 
@@ -91,7 +94,7 @@ def export_calls_csv(calls: DataFrame, folder: str) -> DataFrame:
     spark = calls.sparkSession
     encoded = flags_as_integers(times_as_text(calls.select(*CALL_COLUMNS)))
     exports.export_csv(encoded, folder)
-    return exports.read_csv(spark, exports.latest_edition(spark, folder), encoded.schema)
+    return exports.read_csv(spark, folder, encoded.schema)
 
 
 def export_records_json(calls: DataFrame, folder: str) -> DataFrame:
@@ -99,4 +102,4 @@ def export_records_json(calls: DataFrame, folder: str) -> DataFrame:
     spark = calls.sparkSession
     records = to_records(calls)
     exports.export_json_lines(records, folder)
-    return spark.read.schema(records.schema).json(exports.latest_edition(spark, folder), mode="FAILFAST")
+    return spark.read.schema(records.schema).json(folder, mode="FAILFAST", recursiveFileLookup=True)

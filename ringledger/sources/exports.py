@@ -1,8 +1,8 @@
 """CSV and JSON output for people and for other systems.
 
-A small report is a single file that is replaced in one step. A large export is a folder of
-*editions*: all executors write a new subfolder, and the file ``LATEST`` then names it. Consumers
-thus never meet a half-written export or a mix of two, and no job clears a folder it was given.
+A small report is a single file that is replaced in one step. A large export is a folder at a fixed
+path. All executors write a draft, which takes that path only when it is whole, so consumers never meet
+a half-written export or a mix of two. The earlier edition is kept beside it, under ``_superseded``.
 """
 
 import uuid
@@ -11,11 +11,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from ringledger.sources import files
 
-_LATEST = "LATEST"
+_EXPORT_MARKER = "_EXPORT"
+
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 # RFC 4180 quoting with nothing trimmed. Null is an empty cell and empty text is "".
 _CSV_DIALECT = {
@@ -24,8 +29,17 @@ _CSV_DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    **_EXACT_TIMES,
 }
 
+# Null as the only cell of a row would be a blank line, which readers skip. It is spelled like this
+# instead, and a text that looks the same gets one more backslash.
+_LONE_NULL = r"\N"
+
+# The types that CSV has no form for, and that are written as text.
+_JSON_TYPES = ("array", "map", "struct", "variant")
+_TEXT_TYPES = (*_JSON_TYPES, "binary", "void", "interval")
+
 # For output that is valid only as a whole file, whatever limit the session sets.
 _UNBROKEN_FILES = {"maxRecordsPerFile": "0"}
 
@@ -35,32 +49,50 @@ _PLAIN_DECIMAL = "0.0" + "#" * 339
 
 @contextmanager
 def _new_edition(spark: SparkSession, folder: str) -> Iterator[str]:
-    name = f"edition-{uuid.uuid4().hex}"
-    yield f"{folder}/{name}"
-    files.write_text(spark, f"{folder}/{_LATEST}", name, replace=True)
-
-
-def latest_edition(spark: SparkSession, folder: str) -> str:
-    """The subfolder that holds the current files of an export."""
-    return f"{folder}/{files.read_text(spark, f'{folder}/{_LATEST}')}"
+    """A path to write to, which becomes the folder when the block ends.
 
-
-def _without_exponents(rows: DataFrame) -> DataFrame:
-    """Spell doubles like 12345678.9, where Spark would write 1.23456789E7."""
-
-    def plain(number: Column) -> Column:
-        text = number.cast("string")
-        expanded = F.call_function("format_number", number, F.lit(_PLAIN_DECIMAL))
-        return F.when(text.contains("E"), expanded).otherwise(text)
-
-    # Columns are addressed by position, as an analyst's names may repeat or hold any character.
-    numbered = rows.toDF(*(f"column_{at}" for at in range(len(rows.columns))))
-    doubles = {name: plain(F.col(name)) for name, kind in numbered.dtypes if kind == "double"}
-    return numbered.withColumns(doubles).toDF(*rows.columns)
+    Raises:
+        FileExistsError: the folder holds something other than an export.
+    """
+    folder = files.qualified(spark, folder)
+    parent, _, name = folder.rpartition("/")
+    is_taken = files.exists(spark, folder)
+    if is_taken and not (files.exists(spark, f"{folder}/{_EXPORT_MARKER}") or files.is_empty(spark, folder)):
+        raise FileExistsError(f"{folder} holds files that are no export")
+    with files.draft_folder(spark, parent) as draft:
+        yield f"{draft}/rows"
+        files.write_text(spark, f"{draft}/rows/{_EXPORT_MARKER}", "")
+        if is_taken:
+            archive = files.make_folder(spark, f"{parent}/_superseded/{uuid.uuid4().hex}")
+            files.publish(spark, folder, f"{archive}/{name}")
+        files.publish(spark, f"{draft}/rows", folder)
+
+
+def _by_position(count: int) -> list[str]:
+    """Names to address columns by, as an analyst's own may repeat or hold any character."""
+    return [f"column_{at}" for at in range(count)]
+
+
+def _as_cell(value: Column, data_type: DataType, is_alone: bool) -> Column:
+    """Nested values become JSON and bytes hex digits. Doubles are spelled like 12345678.9, not 1.23456789E7."""
+    kind, text = data_type.typeName(), value.cast("string")
+    if kind == "double":
+        return F.when(
+            text.contains("E"), F.call_function("format_number", value, F.lit(_PLAIN_DECIMAL))
+        ).otherwise(text)
+    if kind == "string" and is_alone:
+        return F.regexp_replace(value, r"\A(?=\\+N\z)", r"\\")
+    if kind in _JSON_TYPES:
+        return F.to_json(value, {"ignoreNullFields": "false", **_EXACT_TIMES})
+    if kind == "binary":
+        return F.hex(value)
+    return text if kind in _TEXT_TYPES else value
 
 
 def _csv_writer(rows: DataFrame) -> DataFrameWriter:
-    return _without_exponents(rows).write.options(**_CSV_DIALECT)
+    numbered, is_alone = rows.toDF(*_by_position(len(rows.columns))), len(rows.columns) == 1
+    cells = numbered.select(*(_as_cell(F.col(field.name), field.dataType, is_alone) for field in numbered.schema))
+    return cells.toDF(*rows.columns).write.options(**_CSV_DIALECT, nullValue=_LONE_NULL if is_alone else "")
 
 
 def write_csv_file(report: DataFrame, path: str) -> None:
@@ -85,9 +117,17 @@ def _csv_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReade
     return spark.read.schema(schema).options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV that was written here back exactly."""
-    return _csv_reader(spark, schema).csv(path, mode="FAILFAST")
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back the rows of this schema that were written here. What CSV has no form for stays text."""
+    names = _by_position(len(schema))
+    types = [StringType() if field.dataType.typeName() in _TEXT_TYPES else field.dataType for field in schema]
+    reader = _csv_reader(spark, StructType(list(map(StructField, names, types))))
+    cells = reader.csv(
+        path, mode="FAILFAST", recursiveFileLookup=True, nullValue=_LONE_NULL if len(names) == 1 else None
+    )
+    if types == [StringType()]:
+        cells = cells.select(F.regexp_replace(names[0], r"\A\\(?=\\+N\z)", ""))
+    return cells.toDF(*schema.names)
 
 
 def read_csv_lines(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:

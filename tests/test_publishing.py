@@ -1,5 +1,6 @@
 import csv
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -19,13 +20,13 @@ def store_calls(store, calls):
         update.replace(load.CALLS, calls_frame(store.spark, calls))
 
 
-def exported_files(spark, folder):
-    return sorted(Path(exports.latest_edition(spark, str(folder))).glob("part-*"))
+def exported_files(folder):
+    return sorted(Path(folder).rglob("part-*"))
 
 
-def read_with_csv_module(spark, folder):
+def read_with_csv_module(folder):
     lines = []
-    for path in exported_files(spark, folder):
+    for path in exported_files(folder):
         with path.open(newline="", encoding="utf-8") as file:
             lines += csv.DictReader(file)
     return lines
@@ -45,6 +46,10 @@ def test_mean_amounts_are_exact_and_leave_out_what_was_not_promised(spark):
         "real zero": ([None, 0.0, 100.0], 50.0),
         "not finite": ([float("nan"), float("-inf"), 7.0], 7.0),
         "nothing": ([None], None),
+        "large ones cancel": ([1e15, -999999999999999.0, 0.01, 0.04], 0.26),
+        "negative and large": ([-1e20, 1e20, -1.0, -0.02], -0.26),
+        "just under a negative half": ([-1.0, -1.009999], -1.0),
+        "large": ([3e23, 1e23], 2e23),
         "huge": ([1e300, 3e300], 2e300),
     }
     calls = [
@@ -81,7 +86,7 @@ def test_any_csv_reader_gets_the_exported_texts_back(spark, tmp_path):
     publish.export_calls_csv(calls_frame(spark, [call("earlier")]), str(tmp_path))
     texts = (*AWKWARD_TEXTS, "lone\rreturn", "nul\0byte")
     read_back = publish.export_calls_csv(calls_frame(spark, [call(text) for text in texts]), str(tmp_path))
-    lines = read_with_csv_module(spark, tmp_path)
+    lines = read_with_csv_module(tmp_path)
     assert sorted(line["call_id"] for line in lines) == sorted(texts)
     assert [text for (text,) in rows(read_back, "call_id")] == sorted(texts)
     assert {(line["start_time_ist"], line["retry_flag"]) for line in lines} == {("2025-03-03 10:00:00+05:30", "0")}
@@ -89,7 +94,7 @@ def test_any_csv_reader_gets_the_exported_texts_back(spark, tmp_path):
 
 def test_a_missing_amount_is_exported_as_an_explicit_null(spark, tmp_path):
     publish.export_records_json(calls_frame(spark, [call("a", is_amount_imputed=True)]), str(tmp_path))
-    exported = json.loads("".join(path.read_text() for path in exported_files(spark, tmp_path)))
+    exported = json.loads("".join(path.read_text() for path in exported_files(tmp_path)))
     assert exported["amount_promised"] is None
     assert exported["retry_flag"] is False
     assert exported["start_time"] == "2025-03-03T04:30:00"
@@ -99,12 +104,55 @@ def test_own_sql_replaces_its_answer_and_leaves_no_trace(spark, store, tmp_path)
     store_calls(store, [call("a"), call("b")])
     publish.run_sql(store, "SELECT call_id FROM calls", str(tmp_path), "answer")
     publish.run_sql(store, "SELECT count(*), sum(amount_promised) * 1e6 AS `a.b` FROM calls", str(tmp_path), "answer")
-    assert read_with_csv_module(spark, tmp_path / "answer") == [{"count(1)": "2", "a.b": "200000000.0"}]
+    assert read_with_csv_module(tmp_path / "answer") == [{"count(1)": "2", "a.b": "200000000.0"}]
     assert not spark.catalog.tableExists("calls")
 
 
-def test_own_sql_cannot_write_to_the_tables(store, tmp_path):
+@pytest.mark.parametrize(
+    "command",
+    [
+        "INSERT INTO calls SELECT * FROM calls",
+        "INSERT OVERWRITE DIRECTORY '{}' USING parquet SELECT * FROM calls",
+        "WITH c AS (SELECT * FROM calls) INSERT OVERWRITE DIRECTORY '{}' USING parquet SELECT * FROM c",
+        "CREATE TABLE copy USING parquet LOCATION '{}' AS SELECT * FROM calls",
+    ],
+)
+def test_own_sql_cannot_write(store, tmp_path, command):
     store_calls(store, [call("a")])
     with pytest.raises(AnalysisException):
-        publish.run_sql(store, "INSERT INTO calls SELECT * FROM calls", str(tmp_path), "answer")
-    assert store.read(load.CALLS).count() == 1
+        publish.run_sql(store, command.format(tmp_path / "written"), str(tmp_path), "answer")
+    assert store.read(load.CALLS).count() == 1 and not (tmp_path / "written").exists()
+
+
+@pytest.mark.parametrize(
+    ("sql", "header", "expected"),
+    [
+        (r"VALUES (NULL), (''), (r'\N') AS lone(text); ", "text", [(None,), ("",), (r"\N",)]),
+        ("SELECT NULL AS x -- nothing", "x", [(None,)]),
+        ("SELECT 1 AS a, 2 AS a, NULL AS b", "a,a,b", [(1, 2, None)]),
+        (
+            "SELECT collect_set(call_id) AS ids, named_struct('n', int(NULL)) AS s, x'0aff' AS raw FROM calls",
+            "ids,s,raw",
+            [('["a"]', '{"n":null}', "0AFF")],
+        ),
+        (
+            "SELECT start_time_ist AS at, timestamp_micros(123456) AS instant FROM calls",
+            "at,instant",
+            [(datetime(2025, 3, 9, 2, 30, 0, 123456), datetime.fromtimestamp(0.123456))],
+        ),
+    ],
+)
+def test_own_sql_saves_any_answer_whole(spark, store, tmp_path, sql, header, expected):
+    store_calls(store, [call("a", "2025-03-09T02:30:00.123456")])
+    answer = publish.run_sql(store, sql, str(tmp_path), "answer")
+    assert {path.read_text().splitlines()[0] for path in exported_files(tmp_path / "answer")} == {header}
+    assert rows(exports.read_csv(spark, str(tmp_path / "answer"), answer.schema)) == expected
+
+
+def test_an_export_keeps_its_earlier_edition_aside_and_replaces_nothing_else(spark, tmp_path):
+    for first in (1, 2):
+        exports.export_csv(spark.range(first, first + 1), str(tmp_path / "numbers"))
+    assert read_with_csv_module(tmp_path / "numbers") == [{"id": "2"}]
+    assert read_with_csv_module(tmp_path / "_superseded") == [{"id": "1"}]
+    with pytest.raises(FileExistsError):
+        exports.export_csv(spark.range(1), str(tmp_path))
