@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.sources.store import Store
+from ringledger.plans.load import CALLS, INGESTION_LOG, REJECTED_RECORDS
+from ringledger.sources.store import Snapshot, Store
 
 PREVIEW_COLUMNS = ("call_id", "agent_id", "call_outcome", "duration_bucket", "call_hour")
 
@@ -22,6 +23,20 @@ def table_row_counts(store: Store) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def audit_runs(tables: Snapshot, first_run: int) -> DataFrame:
+    """One row for all runs from a given one on: their counts, the rejects ``quarantined``, and the calls left."""
+    counts = ("records_processed", "records_rejected", "records_loaded")
+    quarantined = F.lit(0).cast("long")
+    if REJECTED_RECORDS in tables.tables():
+        quarantined = tables.read(REJECTED_RECORDS).where(F.col("run_id") >= first_run).select(F.count("*")).scalar()
+    runs = tables.read(INGESTION_LOG).where(F.col("id") >= first_run)
+    return runs.agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
+        quarantined.alias("quarantined"),
+        tables.read(CALLS).select(F.count("*")).scalar().alias("call_rows"),
+    )
+
+
 def preview_rows(calls: DataFrame, count: int = 3) -> DataFrame:
     """A few columns of the calls with the smallest ids, so that two loads can be compared by eye."""
     return calls.select(*PREVIEW_COLUMNS).orderBy("call_id").limit(count)

@@ -69,9 +69,9 @@ class LoadSummary:
 
 
 def ensure_tables(update: Update) -> None:
-    """Create the calls table and the log where they are absent."""
-    for table, schema in CORE_TABLES.items():
-        update.create(table, schema)
+    """Create the calls table and the log where they are absent. Calls are kept by date, so a merge rewrites few."""
+    update.create(CALLS, CALLS_SCHEMA, part_by="call_date")
+    update.create(INGESTION_LOG, INGESTION_LOG_SCHEMA)
 
 
 def create_store(store: Store) -> None:
@@ -79,11 +79,6 @@ def create_store(store: Store) -> None:
     store.require(CORE_TABLES)
 
 
-def in_storage_order(calls: DataFrame) -> DataFrame:
-    """Calls in time order within each file, so that a filter on dates skips most of every file."""
-    return calls.sortWithinPartitions("start_time_ist")
-
-
 def next_run_id(tables: Snapshot) -> int:
     """The largest run id so far plus one. Of two jobs that take the same id, only one can publish."""
     return (tables.read(INGESTION_LOG).agg(F.max("id")).collect()[0][0] or 0) + 1
@@ -94,12 +89,12 @@ def of_run(rows: DataFrame, run_id: int) -> DataFrame:
     return rows.withColumn("run_id", F.lit(run_id).cast("long"))
 
 
-def log_run(update: Update, run_id: int, records_rejected: int, records_loaded: int) -> None:
-    """Append a run's counts and the current time to the log."""
+def log_run(update: Update, run_id: int, records_rejected: int, records_loaded: int, passed_over: int = 0) -> None:
+    """Append a run's counts and the current time to the log. A merge passes over versions that lose."""
     values = {
         "id": F.lit(run_id),
         "run_timestamp": F.current_timestamp(),
-        "records_processed": F.lit(records_rejected + records_loaded),
+        "records_processed": F.lit(records_rejected + records_loaded + passed_over),
         "records_rejected": F.lit(records_rejected),
         "records_loaded": F.lit(records_loaded),
     }
@@ -113,15 +108,16 @@ def write_batch(update: Update, judged: DataFrame, write_calls: TableWriter) ->
     Raises:
         RepeatedKeyError: two of the calls have the same id.
     """
-    run_id = next_run_id(update)
-    calls = write_calls(CALLS, in_storage_order(enrich(accepted(judged))))
-    rejects = of_run(rejected(judged), run_id)
-    reasons, buckets, _ = concurrently(
-        judged.sparkSession,
-        lambda: update.append(REJECTED_RECORDS, rejects).groupBy("reason").count().collect(),
-        lambda: calls.groupBy("duration_bucket").agg(F.count("*"), F.count_if("is_amount_imputed")).collect(),
-        lambda: require_unique(calls),
-    )
+    run_id, spark = next_run_id(update), judged.sparkSession
+
+    def store_calls() -> tuple[DataFrame, list]:
+        calls = write_calls(CALLS, enrich(accepted(judged)))
+        counts = calls.groupBy("duration_bucket").agg(F.count("*"), F.count_if("is_amount_imputed"))
+        return calls, concurrently(spark, counts.collect, lambda: require_unique(calls))[0]
+
+    # Writing the rejects computes the verdicts, which the calls then find cached.
+    rejects = update.append(REJECTED_RECORDS, of_run(rejected(judged), run_id))
+    (calls, buckets), reasons = concurrently(spark, store_calls, rejects.groupBy("reason").count().collect)
     by_bucket = {bucket: count for bucket, count, _ in buckets}
     return LoadSummary(run_id, by_bucket, dict(reasons), sum(imputed for _, _, imputed in buckets)), calls
 
@@ -160,9 +156,15 @@ def append_batch(store: Store, records: DataFrame, order: Sequence[str] = ARRIVA
 
 def load_files(store: Store, input_folder: str, *, append: bool = False) -> LoadSummary:
     """Load a folder of JSON array files as one batch, keeping the unreadable files aside."""
-    with store.update() as update, json_records.open_folder(store.spark, input_folder) as (records, unreadable):
-        summary, _ = (add_calls if append else replace_calls)(update, records, json_records.FILE_ORDER)
-        update.append(UNREADABLE_FILES, of_run(unreadable, summary.run_id))
+    records, unreadable = json_records.read_folder(store.spark, input_folder)
+    with store.update() as update:
+        ensure_tables(update)
+        set_aside = of_run(unreadable, next_run_id(update))
+        (summary, _), _ = concurrently(
+            store.spark,
+            lambda: (add_calls if append else replace_calls)(update, records, json_records.FILE_ORDER),
+            lambda: update.append(UNREADABLE_FILES, set_aside),
+        )
         return summary
 
 

@@ -10,7 +10,8 @@ from ringledger.functions.measures import sums
 from ringledger.operators.enrichment import enrich_latest
 from ringledger.operators.joins import narrow_to
 from ringledger.operators.validation import ARRIVAL_ORDER, as_record_text, own_fault, rejected, well_formed
-from ringledger.plans.load import CALLS, REJECTED_RECORDS, LoadSummary, add_calls, ensure_tables, in_storage_order
+from ringledger.plans import load
+from ringledger.plans.load import CALLS, REJECTED_RECORDS, LoadSummary, add_calls, ensure_tables
 from ringledger.schema import CALL_COLUMNS
 from ringledger.session import cached
 from ringledger.sources.store import Store, Update
@@ -28,6 +29,7 @@ def winning_versions(
 
     On an equal start the stored call stays, unless ``origins`` (``call_id``, ``start_time_ist`` and
     the columns of ``order``) shows that it came from a record that belongs later in the order.
+    ``has_origin`` tells whether the call that is replaced is among those origins.
     """
     version = ["call_id", "start_time_ist"]
     start, stored_start = F.col("start_time_ist"), F.col("_stored_start")
@@ -42,27 +44,40 @@ def winning_versions(
     incoming = enrich_latest(well_formed(records), order, for_join=True)
     action = F.when(stored_start.isNull(), INSERTED).when(wins, UPDATED)
     compared = incoming.join(stored.withColumnRenamed("start_time_ist", "_stored_start"), "call_id", "left")
-    return compared.where(action.isNotNull()).select(*incoming.columns, action.alias("merge_action"))
+    has_origin = F.lit(False) if origins is None else F.col("_origin").isNotNull()
+    winners = compared.where(action.isNotNull())
+    return winners.select(*incoming.columns, action.alias("merge_action"), has_origin.alias("has_origin"))
 
 
-def store_versions(update: Update, winners: DataFrame) -> None:
-    """Write :func:`winning_versions` to the calls table, each in place of the version that it beat."""
+def log_merge(update: Update, checked: DataFrame, records_loaded: int) -> None:
+    """Log a merge as a run, and keep under its id the records that have a fault as their ``reason``."""
+    run_id = load.next_run_id(update)
+    rejects = update.append(REJECTED_RECORDS, load.of_run(rejected(checked), run_id)).count()
+    load.log_run(update, run_id, rejects, records_loaded, passed_over=checked.count() - rejects - records_loaded)
+
+
+def store_versions(update: Update, checked: DataFrame, winners: DataFrame) -> None:
+    """Write a batch's :func:`winning_versions`, each in place of the version that it beat, and log the run.
+
+    Only the dates that lose a version are rewritten. A call with an origin has been counted as loaded before.
+    """
+    loaded = winners.where(~F.col("has_origin")).count()
     beaten = update.match(CALLS, winners.where(F.col("merge_action") == UPDATED).select("call_id"))
-    update.substitute(beaten, in_storage_order(winners.select(*CALL_COLUMNS)))
+    update.substitute(beaten, winners.select(*CALL_COLUMNS))
+    log_merge(update, checked, loaded)
 
 
 def upsert_latest(store: Store, records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> None:
     """Merge new and corrected records into the calls table, which keeps each call's latest start.
 
-    Records that are not well-formed join the rejects. The table ``merge_actions`` lists the calls
-    that this merge inserted or updated.
+    The run is logged, and records that are not well-formed join the rejects. The table
+    ``merge_actions`` lists the calls that this merge inserted or updated.
     """
     records = as_record_text(records)
     with store.update() as update:
         ensure_tables(update)
-        update.append(REJECTED_RECORDS, rejected(records.withColumn("reason", own_fault())))
         with cached(winning_versions(records, update.read(CALLS), order)) as winners:
-            store_versions(update, winners)
+            store_versions(update, records.withColumn("reason", own_fault()), winners)
             update.replace(MERGE_ACTIONS, winners.select("call_id", "merge_action"))
 
 

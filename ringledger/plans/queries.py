@@ -4,14 +4,17 @@ Each runs a job against a store in scratch space and returns what a reader then
 dataset is only ever read. Each ``_SQL`` constant states the same result in DuckDB's SQL.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringledger.analytics import queries as reports
 from ringledger.operators import queries as steps
 from ringledger.operators.dedup import RepeatedKeyError, repeated_keys
-from ringledger.plans import inspection, load, merge, publish, quarantine
+from ringledger.plans import history, inspection, load, merge, publish, quarantine, upkeep
 from ringledger.schema import CALLS_SCHEMA, INGESTION_LOG_SCHEMA, RECORD_FIELDS
-from ringledger.session import scratch_folder
+from ringledger.session import materialize, scratch_folder
 from ringledger.sources import exports
 from ringledger.sources.store import Store
 from ringledger.sources.tables import call_feed, raw_calls, stored_calls, table_path
@@ -79,6 +82,59 @@ QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY start_time_ist DESC, me
 """
 
 
+def call_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of a stored or delivered call that was ever current, and from when to when."""
+    store = store_of(spark, data_dir)
+    history.record_versions(store, raw_calls(spark, data_dir))
+    return store.read(history.CALL_VERSIONS)
+
+
+_RAW_VERSIONS_SQL = steps.ENRICHED_TEMPLATE_SQL.replace("SELECT", "SELECT ingest_seq, received_at,", 1).format(
+    parsed=f"({steps.PARSED_RECORDS_SQL}) WHERE fault IS NULL"
+)
+CALL_VERSION_HISTORY_SQL = f"""
+SELECT call_id, row_number() OVER w AS version_no, received_at AS valid_from, lead(received_at) OVER w AS valid_to,
+    valid_to IS NULL AS is_current, * EXCLUDE (call_id, ingest_seq, received_at)
+FROM (FROM (FROM stored_calls UNION ALL BY NAME {_RAW_VERSIONS_SQL})
+      QUALIFY start_time_ist > coalesce(max(start_time_ist) OVER (
+          PARTITION BY call_id ORDER BY ingest_seq NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+          '-infinity'))
+WINDOW w AS (PARTITION BY call_id ORDER BY ingest_seq NULLS FIRST)
+"""
+
+
+def _space_by_date(store: Store, stage: str) -> DataFrame:
+    """Free the superseded rows, then set each date's current calls beside the rows in its files."""
+    upkeep.free_superseded(store)
+    current = store.read(load.CALLS).groupBy("call_date").agg(
+        F.count("*").alias("call_rows"), F.sum("call_duration_seconds").alias("total_duration_seconds")
+    )
+    on_disk = upkeep.rows_on_disk(store, load.CALLS).groupBy("call_date").agg(F.count("*").alias("rows_on_disk"))
+    return materialize(current.join(on_disk, "call_date", "full").fillna(0).select(F.lit(stage).alias("stage"), "*"))
+
+
+def etl_free_superseded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's calls and rows on disk after a merge and after a refresh, with what they superseded freed."""
+    store = store_of(spark, data_dir, with_calls=False)
+    with store.update() as update:
+        load.ensure_tables(update)
+        update.append(load.CALLS, stored_calls(spark, data_dir))
+    merge.upsert_latest(store, raw_calls(spark, data_dir))
+    merged = _space_by_date(store, "merged")
+    load.full_refresh(store, raw_calls(spark, data_dir))
+    return merged.unionByName(_space_by_date(store, "refreshed"))
+
+
+ETL_FREE_SUPERSEDED_ROWS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{stage}' AS stage, call_date, count(*) AS call_rows,
+        sum(call_duration_seconds)::BIGINT AS total_duration_seconds, count(*) AS rows_on_disk
+    FROM ({calls}) GROUP BY call_date
+    """
+    for stage, calls in (("merged", UPSERT_LATEST_CALLS_SQL), ("refreshed", ETL_FULL_REFRESH_SQL))
+)
+
+
 def merge_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily volume after the raw batch's new calls have been merged into it."""
     store = store_of(spark, data_dir)
@@ -225,7 +281,7 @@ def run_sql(spark: SparkSession, data_dir: str, sql: str = CALLS_BESIDE_RUNS) ->
     """The saved answer to an analyst's SQL; by default, each day's calls beside its load runs."""
     folder = scratch_folder(spark, "output")
     answer = publish.run_sql(store_of(spark, data_dir), sql, folder, "answer")
-    return exports.read_csv(spark, exports.latest_edition(spark, f"{folder}/answer"), answer.schema)
+    return exports.read_csv(spark, f"{folder}/answer", answer.schema)
 
 
 CALLS_BESIDE_RUNS_SQL = """
@@ -261,7 +317,7 @@ PREVIEW_ROWS_SQL = f"SELECT {', '.join(inspection.PREVIEW_COLUMNS)} FROM stored_
 
 def export_calls_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calls as a system without time or boolean types finds them in the CSV export."""
-    return publish.export_calls_csv(stored_calls(spark, data_dir), scratch_folder(spark, "export"))
+    return publish.export_calls_csv(stored_calls(spark, data_dir), f"{scratch_folder(spark, 'export')}/calls")
 
 
 EXPORT_CALLS_CSV_SQL = f"SELECT * REPLACE ({steps.TEMPORAL_TEXTS_SQL}, {steps.INTEGER_FLAGS_SQL}) FROM stored_calls"
@@ -269,7 +325,7 @@ EXPORT_CALLS_CSV_SQL = f"SELECT * REPLACE ({steps.TEMPORAL_TEXTS_SQL}, {steps.IN
 
 def export_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calls as the ten-field records of the JSON export."""
-    return publish.export_records_json(stored_calls(spark, data_dir), scratch_folder(spark, "export"))
+    return publish.export_records_json(stored_calls(spark, data_dir), f"{scratch_folder(spark, 'export')}/calls")
 
 
 EXPORT_RAW_JSON_SQL = """
@@ -280,3 +336,47 @@ SELECT call_id, agent_id, customer_phone,
     if(NOT is_amount_imputed AND isfinite(amount_promised), amount_promised, NULL) AS amount_promised, retry_flag
 FROM stored_calls
 """
+
+# An analyst's question in Spark SQL: how many calls does each agent make on each day?
+AGENT_DAYS = "SELECT agent_id, call_date, count(*) AS total_calls FROM calls GROUP BY ALL"
+
+
+def _publish_edition(store: Store, folder: str, edition: int) -> DataFrame:
+    """Publish both exports and an SQL answer, and count what a consumer finds at or below their paths."""
+    calls, answer = store.read(load.CALLS), publish.run_sql(store, AGENT_DAYS, folder, "agent_days")
+
+    def counted(name: str, found: DataFrame, keys: list[str], calls_per_row: Column) -> DataFrame:
+        return found.agg(
+            F.lit(edition).alias("edition"),
+            F.lit(name).alias("output_name"),
+            F.count("*").alias("data_rows"),
+            F.count_distinct(*keys).alias("distinct_keys"),
+            F.coalesce(F.sum(calls_per_row), F.lit(0)).alias("total_calls"),
+        )
+
+    agent_days = exports.read_csv(store.spark, f"{folder}/agent_days", answer.schema)
+    outputs = [
+        counted("calls_csv", publish.export_calls_csv(calls, f"{folder}/calls_csv"), ["call_id"], F.lit(1)),
+        counted("calls_json", publish.export_records_json(calls, f"{folder}/calls_json"), ["call_id"], F.lit(1)),
+        counted("agent_days", agent_days, ["agent_id", "call_date"], F.col("total_calls")),
+    ]
+    return materialize(reduce(DataFrame.unionByName, outputs))
+
+
+def republish_at_fixed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What consumers find at three fixed paths, before and after the calls are refreshed and published again."""
+    store, folder = store_of(spark, data_dir), scratch_folder(spark, "output")
+    first = _publish_edition(store, folder, 1)
+    load.full_refresh(store, raw_calls(spark, data_dir))
+    return first.unionByName(_publish_edition(store, folder, 2))
+
+
+REPUBLISH_AT_FIXED_PATHS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT {edition} AS edition, '{name}' AS output_name, count(DISTINCT {key}) AS data_rows,
+        count(DISTINCT {key}) AS distinct_keys, count(*) AS total_calls
+    FROM {calls}
+    """
+    for edition, calls in enumerate(("stored_calls", f"({ETL_FULL_REFRESH_SQL})"), 1)
+    for name, key in (("calls_csv", "call_id"), ("calls_json", "call_id"), ("agent_days", "(agent_id, call_date)"))
+)

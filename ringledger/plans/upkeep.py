@@ -1,24 +1,31 @@
-"""Keep a store that is written often quick to read, and find the space it no longer needs."""
+"""Keep a store that is written often quick to read, and free or find the space it no longer needs."""
 
+from collections import defaultdict
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.sources import files
-from ringledger.sources.store import Store, Update
+from ringledger.sources.store import PART_COLUMN, Store, Update
 
 SMALL_FILE_BYTES = 16 * 2**20
 
 
 def merge_small_files(update: Update, small_bytes: int = SMALL_FILE_BYTES) -> None:
-    """Rewrite each table's small files as a few large ones. Files that are large enough are not read."""
+    """Rewrite as one the folders of small files that a table, or a part of one, has several of. No other is read."""
     for table in update.tables():
-        if not update.paths(table):
+        listed = set(update.paths(table))
+        if len(listed) < 2:
             continue
         data_files = update.store.spark.read.format("binaryFile").load(update.paths(table))
-        small = data_files.where(F.col("length") < small_bytes).select("path", "length").collect()
-        if len(small) > 1:
-            paths = [path for path, _ in small]
-            merged_files = sum(length for _, length in small) // (8 * small_bytes) + 1
-            update.rewrite(table, paths, update.read(table, paths).coalesce(merged_files))
+        by_folder = data_files.groupBy(F.regexp_replace("path", "/[^/]*$", "")).agg(F.sum("length"), F.avg("length"))
+        small = {folder: size for folder, size, mean in by_folder.collect() if mean < small_bytes and folder in listed}
+        by_part = defaultdict(list)
+        for folder in small:
+            by_part[folder.partition(f"/{PART_COLUMN}=")[2]].append(folder)
+        if merged := [folder for folders in by_part.values() if len(folders) > 1 for folder in folders]:
+            merged_files = sum(map(small.get, merged)) // (8 * small_bytes) + 1
+            update.rewrite(table, merged, update.read(table, merged).coalesce(merged_files))
 
 
 def compact(store: Store) -> None:
@@ -27,13 +34,41 @@ def compact(store: Store) -> None:
         merge_small_files(update)
 
 
+def _paths_in_use(store: Store) -> set[str]:
+    tables = store.snapshot()
+    return {path for table in tables.tables() for path in tables.paths(table)}
+
+
+def free_superseded(store: Store) -> list[str]:
+    """Remove the folders that were published through this very object and have been superseded since. Returns them.
+
+    Call it once no reader is on an older snapshot. It never touches adopted data, a running job's
+    work, or what another process wrote; :func:`superseded_folders` lists the last for an operator.
+    """
+    published = set(store.written)
+    freed = sorted(published - _paths_in_use(store))
+    for folder in freed:
+        files.remove_own_folder(store.spark, folder)
+        store.written.discard(folder)
+    return freed
+
+
+def rows_on_disk(store: Store, table: str) -> DataFrame:
+    """The rows in all of a table's files inside the store, current or not, to see what freeing would gain."""
+    tables, folder = store.snapshot(), f"{store.location}/{table}"
+    if not files.exists(store.spark, folder):
+        return tables.read(table, [])
+    return store.spark.read.schema(tables.schema(table)).parquet(folder, recursiveFileLookup=True)
+
+
 def superseded_folders(store: Store) -> list[str]:
     """The store's folders that no table uses any more: replaced rows, and the work of stopped jobs.
 
-    No job removes them, as a reader may still be on an older snapshot and a running job's folders
-    are among them. An operator can expire those older than the longest job.
+    A reader may still be on an older snapshot, and a running job's folders are among them. An operator
+    can expire those older than the longest job.
     """
-    tables = store.snapshot()
-    in_use = {part for table in tables.tables() for path in tables.paths(table) for part in path.split("/")}
+    in_use = _paths_in_use(store)
+    partly_used = {path.rpartition("/")[0] for path in in_use}
     written = files.matching(store.spark, f"{store.location}/[^_]*/{'[0-9a-f]' * 32}")
-    return [folder for folder in written if folder.rpartition("/")[2] not in in_use]
+    parts = (files.subfolders(store.spark, folder) if folder in partly_used else [folder] for folder in written)
+    return [folder for folders in parts for folder in folders if folder not in in_use]

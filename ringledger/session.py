@@ -24,18 +24,18 @@ _DEFAULT_SETTINGS = {
     # Streams and solvers run the same few hundred generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Stream state grows with agents and customers, so it is kept off the heap.
+    # What doesn't fit a cache's memory goes to disk compressed.
+    "spark.rdd.compress": "true",
+    # Tables have a folder per date. Listing those of a few months is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
+    # Stream state grows with calls, agents and customers, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
 
-# A cache here is read two or three times, which doesn't repay compressing it by column. Its
-# partitions become files, so they should be sized by the data like those of any other result.
-_CACHE_SETTINGS = {
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
+# A cache's partitions become files, so they should be sized by the data like those of any other result.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _SETTINGS_LOCK = threading.Lock()
 
 

@@ -21,6 +21,8 @@ from ringledger.operators.joins import broadcast_if_small
 from ringledger.session import empty_table
 from ringledger.sources import files
 
+PART_COLUMN = "store_part"
+
 
 class ConcurrentUpdateError(RuntimeError):
     """Another job changed the store first. Nothing of this job's work is visible; run it again."""
@@ -28,11 +30,11 @@ class ConcurrentUpdateError(RuntimeError):
 
 @dataclass(frozen=True, eq=False)
 class Match:
-    """Some rows of a table, the files that hold them, and the other rows of those files."""
+    """Some rows of a table, the listed paths that hold them, and the other rows under those paths."""
 
     table: str
     rows: DataFrame
-    data_files: list[str]
+    paths: list[str]
     neighbours: DataFrame
 
 
@@ -43,6 +45,8 @@ class Snapshot:
         self.store = store
         self._tables: dict[str, dict] = manifest.setdefault("tables", {})
         self.stream_batches: dict[str, int] = manifest.setdefault("stream_batches", {})
+        self.stream_marks: dict[str, int | list] = manifest.setdefault("stream_marks", {})
+        self.written: set[str] = set()
 
     def tables(self) -> list[str]:
         """The names of the tables."""
@@ -74,21 +78,21 @@ class Snapshot:
         wanted = broadcast_if_small(keys.toDF(*(f"_wanted_{name}" for name in keys.columns)))
         is_wanted = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
         candidates = self.read(table) if among is None else self.read(table).where(among)
-        located = candidates.select(*keys.columns, "_metadata.file_path")
-        found = located.join(wanted, is_wanted, "left_semi").select("file_path").distinct()
-        data_files = [_as_path(row.file_path) for row in found.collect()]
-        rows = self.read(table, data_files)
-        return Match(
-            table, rows.join(wanted, is_wanted, "left_semi"), data_files, rows.join(wanted, is_wanted, "left_anti")
-        )
+        located = candidates.select(*keys.columns, F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("_in"))
+        found = located.join(wanted, is_wanted, "left_semi").select("_in").distinct().collect()
+        # Spark reports folders as URIs, but takes and lists them as plain Hadoop paths.
+        paths = files.holding([unquote(uri).replace(":///", ":/", 1) for (uri,) in found], self.paths(table))
+        rows = self.read(table, paths)
+        return Match(table, rows.join(wanted, is_wanted, "left_semi"), paths, rows.join(wanted, is_wanted, "left_anti"))
 
 
 class Update(Snapshot):
     """Changes to a store. They show in this object at once, and to others when it is published."""
 
-    def create(self, table: str, schema: StructType) -> None:
-        """Make an empty table unless there is one of that name."""
-        self._tables.setdefault(table, {"schema": schema.toNullable().jsonValue(), "paths": []})
+    def create(self, table: str, schema: StructType, part_by: str | None = None) -> None:
+        """Make an empty table unless there is one. New rows get a folder per value of the SQL ``part_by``."""
+        entry = self._tables.setdefault(table, {"schema": schema.toNullable().jsonValue(), "paths": []})
+        entry["part_by"] = part_by or entry.get("part_by")
 
     def adopt(self, table: str, schema: StructType, path: str) -> None:
         """Add existing Parquet data to a table without copying it. The data is only ever read."""
@@ -98,30 +102,27 @@ class Update(Snapshot):
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it or adding columns as needed. Returns them as written."""
         self._admit_columns(table, rows.schema.toNullable())
+        if part_by := self._tables[table]["part_by"]:
+            # Rebalancing gathers each part into few files, and splits a large one over several tasks.
+            rows = rows.withColumn(PART_COLUMN, F.expr(part_by)).hint("rebalance", PART_COLUMN)
         folder = self.store.write_rows(table, rows)
-        self._list(table, [*self.paths(table), folder])
-        return self.read(table, [folder])
+        folders = files.subfolders(self.store.spark, folder) if part_by else [folder]
+        self.written.update(folders)
+        self._list(table, [*self.paths(table), *folders])
+        return self.read(table, folders)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make these the only rows of a table. Returns them as written."""
-        self._tables.pop(table, None)
+        self.create(table, rows.schema, self._tables.pop(table, {}).get("part_by"))
         return self.append(table, rows)
 
     def substitute(self, match: Match, rows: DataFrame | None) -> None:
-        """Put rows, or none, in the place of matched ones. Only the files that hold a match are rewritten."""
-        kept = match.neighbours
-        self.rewrite(match.table, match.data_files, kept if rows is None else kept.unionByName(rows))
-
-    def rewrite(self, table: str, data_files: Sequence[str], rows: DataFrame) -> None:
-        """Let rows stand in for some of a table's files. Folders without such a file stay listed whole."""
-        outdated = set(data_files)
-        affected = outdated | {name.rpartition("/")[0] for name in outdated}
-        whole = [path for path in self.paths(table) if path not in affected]
-        broken_up = self.read(table, [path for path in self.paths(table) if path in affected])
-        present = set(map(_as_path, broken_up.inputFiles()))
-        if not outdated <= present:
-            raise ValueError(f"{min(outdated - present)} is not a file of {table}")
-        self._list(table, whole + sorted(present - outdated))
+        """Put rows, or none, in the place of matched ones. Only the paths that hold a match are rewritten."""
+        self.rewrite(match.table, match.paths, match.neighbours if rows is None else match.neighbours.unionByName(rows))
+
+    def rewrite(self, table: str, paths: Sequence[str], rows: DataFrame) -> None:
+        """Let rows stand in for some of a table's listed paths."""
+        self._list(table, sorted(set(self.paths(table)) - set(paths)))
         self.append(table, rows)
 
     def _list(self, table: str, paths: Sequence[str]) -> None:
@@ -140,11 +141,12 @@ class Update(Snapshot):
 
 
 class Store:
-    """A folder of tables. It need not exist before the first update."""
+    """A folder of tables. It need not exist before the first update. ``written`` has what this object published."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = files.qualified(spark, location)
+        self.written: set[str] = set()
 
     def snapshot(self) -> Snapshot:
         """All tables as they are now."""
@@ -159,11 +161,12 @@ class Store:
         """Gather changes in a block, and publish them together if it ends without an error."""
         version = self._latest_version()
         manifest = self._manifest(version)
-        yield Update(self, manifest)
+        yield (update := Update(self, manifest))
         try:
             files.write_text(self.spark, self._manifest_path(version + 1), json.dumps(manifest))
         except FileExistsError as error:
             raise ConcurrentUpdateError(f"{self.location} changed since version {version}") from error
+        self.written |= update.written
 
     def require(self, tables: Mapping[str, StructType]) -> None:
         """Create those of the tables that are absent. If none is, the store is not written to."""
@@ -175,7 +178,7 @@ class Store:
     def write_rows(self, table: str, rows: DataFrame) -> str:
         """Write rows into a new folder that no manifest lists yet, and return its path."""
         folder = f"{self.location}/{table}/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, partitionBy=PART_COLUMN if PART_COLUMN in rows.columns else None)
         return folder
 
     def _manifest_path(self, version: int) -> str:
@@ -193,8 +196,3 @@ class Store:
             else:
                 step //= 2
         return version
-
-
-def _as_path(uri: str) -> str:
-    """Spark reports files as URIs, but takes and lists them as plain Hadoop paths."""
-    return unquote(uri).replace(":///", ":/", 1)

@@ -28,6 +28,7 @@ def _sort_key(row):
 
 def ask_duckdb(data_dir, sql):
     with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
         for table in _TABLES:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return connection.sql(sql).to_arrow_table()

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ringledger.operators.dedup import RepeatedKeyError
-from ringledger.plans import load, merge, publish, quarantine, queries
+from ringledger.plans import history, load, merge, publish, quarantine, queries
 from ringledger.schema import CALL_FEED_SCHEMA
 from ringledger.sources.store import Store
 from tests.comparing import ask_duckdb, in_any_order, rows
@@ -114,6 +114,25 @@ def test_files_load_in_the_order_of_their_numbers(store, tmp_path):
     assert load.load_files(store, str(inbox), append=True).records_accepted == 0
 
 
+def test_ids_that_are_one_number_in_two_spellings_are_two_calls(store, tmp_path):
+    body = json.dumps([record(call_id=1.1), record(call_id=2.2)]).replace("2.2", "1.10")
+    (tmp_path / "calls.json").write_text(body)
+    load.load_files(store, str(tmp_path / "calls.json"))
+    assert rows(store.read(load.CALLS), "call_id") == [("1.1",), ("1.10",)]
+
+
+def test_the_history_goes_on_from_its_current_versions_and_adds_none_twice(spark, store):
+    records = [record(start_time=f"2025-05-{day}T09:00:00") for day in (11, 10, 12, 12, 13)]
+    history.record_versions(store, raw_frame(spark, records[:3]))
+    history.record_versions(store, raw_frame(spark, records))
+    minutes = F.minute("valid_from"), F.minute("valid_to")
+    assert rows(store.read(history.CALL_VERSIONS), "version_no", F.day("call_date"), *minutes, "is_current") == [
+        (1, 11, 0, 14, False),
+        (2, 12, 14, 28, False),
+        (3, 13, 28, None, True),
+    ]
+
+
 def test_appending_in_pieces_or_twice_gives_the_same_calls(spark, store, tmp_path):
     records = messy_records(120)
     at_once = Store(spark, str(tmp_path / "at once"))
@@ -133,7 +152,8 @@ def test_an_upsert_moves_a_corrected_call_and_is_idempotent(spark, store):
         ("b", "first", 7, "kept"),
         ("d", "AGT_1", 7, "inserted"),
     ]
-    assert rows(store.read(load.REJECTED_RECORDS), "call_id", "reason") == [("c", "bad_type")]
+    assert rows(store.read(load.REJECTED_RECORDS), "run_id", "call_id", "reason") == [(2, "c", "bad_type")]
+    assert rows(store.read(load.INGESTION_LOG), *LOG_COUNTS)[-1] == (2, 5, 1, 2)
 
     merged = rows(store.read(load.CALLS))
     merge.upsert_latest(store, corrections)

@@ -51,12 +51,14 @@ def test_columns_can_be_added_but_not_retyped(spark, store):
         append(store, spark.range(1).select(F.col("id").cast("string")))
 
 
-def test_substituting_rewrites_only_the_files_with_a_match(spark, store, tmp_path):
+def test_substituting_rewrites_only_the_paths_with_a_match(spark, store, tmp_path):
     given = tmp_path / "given rows"
-    spark.range(6, numPartitions=3).write.parquet(str(given))
+    spark.range(2, 4, numPartitions=1).write.parquet(str(given))
     given_files = sorted(given.iterdir())
     with store.update() as update:
+        update.create("numbers", spark.range(0).schema, part_by="id div 2")
         update.adopt("numbers", spark.range(0).schema, str(given))
+        update.append("numbers", spark.range(6).where("id NOT IN (2, 3)"))
         before = set(update.read("numbers").inputFiles())
         match = update.match("numbers", spark.range(3, 4))
         update.substitute(match, match.rows.select((F.col("id") * 10).alias("id")))
@@ -83,6 +85,18 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, store):
     assert sorted(upkeep.superseded_folders(store)) == sorted(folders)
 
 
+def test_only_superseded_folders_of_the_same_run_are_freed(spark, store):
+    append(Store(spark, store.location), spark.range(1))
+    (of_another_run,) = store.snapshot().paths("numbers")
+    append(store, spark.range(1, 2))
+    with store.update() as update:
+        update.replace("numbers", spark.range(2, 3))
+        assert upkeep.free_superseded(store) == []
+    assert len(upkeep.free_superseded(store)) == 1 and upkeep.free_superseded(store) == []
+    assert ids(store) == [2] and rows(upkeep.rows_on_disk(store, "numbers")) == [(0,), (2,)]
+    assert upkeep.superseded_folders(store) == [of_another_run]
+
+
 def test_an_unknown_table_is_an_error(store):
     with pytest.raises(LookupError, match="calls"):
         store.read("calls")
