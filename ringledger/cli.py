@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringledger.analytics import agents, customers, estimates, retries, traffic
 from ringledger.models import agent_effects, anomalies, connecting, forecast, segments
 from ringledger.operators.validation import as_record_text, rejection_log, validate
-from ringledger.plans import inspection, load, merge, publish, upkeep
+from ringledger.plans import history, inspection, load, merge, publish, upkeep
 from ringledger.quality import audits, profiling, verdicts
 from ringledger.rehearsal import batches, faults
 from ringledger.schema import CALL_FEED_SCHEMA
@@ -86,13 +86,19 @@ def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
     merge.upsert_latest(Store(spark, options.store), spark.read.parquet(options.input))
 
 
+def _history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """add Parquet records to the history of every version that a call has had; run it before their upsert"""
+    history.record_versions(Store(spark, options.store), spark.read.parquet(options.input))
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """load JSON files, or Parquet files of feed messages, as they arrive in a folder"""
     store = Store(spark, options.store)
-    if options.feed:
-        stream = loads.load_feed(store, watch_parquet(spark, options.input, CALL_FEED_SCHEMA), options.every)
+    if options.feed or options.corrections:
+        messages = watch_parquet(spark, options.input, CALL_FEED_SCHEMA, options.files_per_batch)
+        stream = (loads.upsert_feed if options.corrections else loads.load_feed)(store, messages, options.every)
     else:
-        stream = loads.load_arriving_files(store, options.input, options.every)
+        stream = loads.load_arriving_files(store, options.input, options.every, options.files_per_batch)
     stream.awaitTermination()
 
 
@@ -170,9 +176,12 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--reports", metavar="FOLDER", help="publish the reports here after a successful load")
 
     command("upsert", _upsert, "input", "store")
+    command("history", _history, "input", "store")
 
     watch = command("watch", _watch, "input", "store")
     watch.add_argument("--feed", action="store_true", help="the files hold feed messages")
+    watch.add_argument("--corrections", action="store_true", help="they hold messages to merge by latest start")
+    watch.add_argument("--files-per-batch", type=int, default=10_000, metavar="N", help="(default: %(default)s)")
     watch.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else stop when caught up")
 
     command("report", _report, "store", "output")

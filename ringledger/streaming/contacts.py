@@ -13,16 +13,13 @@ from ringledger.functions.measures import has_outcome, outcome_count, sums, tota
 from ringledger.functions.times import to_micros
 from ringledger.operators.joins import look_up
 from ringledger.schema import table_of
-from ringledger.session import cached, compute
+from ringledger.session import cached
 from ringledger.sources.store import Match, Snapshot, Store, Update
 from ringledger.streaming.runner import stream_into
 
-OPEN_CALLBACKS = "open_callbacks"
-OPEN_CALLBACKS_SCHEMA = table_of(
-    customer_phone=StringType(),
-    open_requests=LongType(),
-    waiting_since=TimestampNTZType(),
-    last_request_at=TimestampNTZType(),
+CALLBACK_CHANGES = "callback_changes"
+CALLBACK_CHANGES_SCHEMA = table_of(
+    customer_phone=StringType(), requested_at=TimestampNTZType(), requests=LongType(), reached_at=TimestampNTZType()
 )
 
 CONTACT_SESSIONS = "contact_sessions"
@@ -35,8 +32,6 @@ CONTACT_SESSIONS_SCHEMA = table_of(
 )
 SESSION_GAP = timedelta(minutes=30)
 
-_OPEN_REQUESTS = "open_requests"
-_OPEN_REQUESTS_SCHEMA = table_of(customer_phone=StringType(), requested_at=TimestampNTZType(), requests=LongType())
 _NUMBER = "customer_phone"
 
 
@@ -46,21 +41,26 @@ def _callback_events(calls: DataFrame) -> DataFrame:
     That row has the number's latest connect ever as ``reached_at``, out of Spark's state.
     """
     is_request, is_connect, start = has_outcome("callback_requested"), has_outcome("connected"), F.col("start_time_ist")
-    requests = calls.where(is_request).select(_NUMBER, start.alias("requested_at"))
+    one = F.lit(1).cast("long")
+    requests = calls.where(is_request).select(_NUMBER, start.alias("requested_at"), one.alias("requests"))
     numbers = calls.where(is_request | is_connect).groupBy(_NUMBER)
     reached = numbers.agg(F.max(F.when(is_connect, start)).alias("reached_at"))
     return requests.unionByName(reached, allowMissingColumns=True)
 
 
-def _unanswered(requests: DataFrame, reached: DataFrame) -> DataFrame:
+def _unanswered(changes: DataFrame) -> DataFrame:
     """The requests that no later connect has closed, one row per number and time."""
+    requests, connects = changes.dropna(subset="requested_at"), changes.dropna(subset="reached_at")
     counted = requests.groupBy(_NUMBER, "requested_at").agg(*sums("requests"))
+    reached = connects.groupBy(_NUMBER).agg(F.max("reached_at").alias("reached_at"))
     is_answered = F.coalesce(F.col("reached_at") > F.col("requested_at"), F.lit(False))
     return look_up(counted, reached, [_NUMBER], spread_by="requested_at").where(~is_answered).drop("reached_at")
 
 
-def _work_list(requests: DataFrame) -> DataFrame:
-    return requests.groupBy(_NUMBER).agg(
+def open_callbacks(store: Store) -> DataFrame:
+    """The work list that :func:`track_open_callbacks` keeps, with the changes since its last fold applied."""
+    by_number = _unanswered(store.read(CALLBACK_CHANGES)).groupBy(_NUMBER)
+    return by_number.agg(
         F.sum("requests").alias("open_requests"),
         F.min("requested_at").alias("waiting_since"),
         F.max("requested_at").alias("last_request_at"),
@@ -68,26 +68,21 @@ def _work_list(requests: DataFrame) -> DataFrame:
 
 
 def track_open_callbacks(store: Store, calls: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``open_callbacks``: who asked to be called back and hasn't been reached since.
+    """Keep a work list of who asked to be called back and hasn't been reached since.
 
-    Closed requests are forgotten, as nothing can reopen them. A number's latest connect is enough
-    to close a request that arrives after the call that answered it.
+    A batch only appends its changes: new requests, and the latest connect of each number concerned,
+    which also closes a request that arrives after its answer. Now and then they are folded into the
+    list. Closed requests are then forgotten, as nothing can reopen them.
     """
 
-    def apply(update: Update, events: DataFrame) -> None:
-        with cached(events):
-            compute(events)
-            is_request = F.col("requested_at").isNotNull()
-            new = events.where(is_request).select(_NUMBER, "requested_at", F.lit(1).alias("requests"))
-            reached = events.where(~is_request).select(_NUMBER, "reached_at")
-            numbers = reached.select(_NUMBER)
-            earlier = update.match(_OPEN_REQUESTS, numbers)
-            with cached(_unanswered(earlier.rows.unionByName(new), reached)) as requests:
-                update.substitute(earlier, requests)
-                update.substitute(update.match(OPEN_CALLBACKS, numbers), _work_list(requests))
+    def apply(update: Update, changes: DataFrame) -> None:
+        update.append(CALLBACK_CHANGES, changes)
+
+    def fold(update: Update) -> None:
+        update.rewrite(CALLBACK_CHANGES, update.paths(CALLBACK_CHANGES), _unanswered(update.read(CALLBACK_CHANGES)))
 
-    tables = {OPEN_CALLBACKS: OPEN_CALLBACKS_SCHEMA, _OPEN_REQUESTS: _OPEN_REQUESTS_SCHEMA}
-    return stream_into(store, "track_open_callbacks", _callback_events(calls), apply, tables, every)
+    tables = {CALLBACK_CHANGES: CALLBACK_CHANGES_SCHEMA}
+    return stream_into(store, "track_open_callbacks", _callback_events(calls), apply, tables, every, fold)
 
 
 def _bursts(calls: DataFrame, gap: timedelta) -> DataFrame:
@@ -142,6 +137,7 @@ def track_contact_sessions(
     """
 
     def apply(update: Update, batch: DataFrame) -> None:
+        update.create(CONTACT_SESSIONS, CONTACT_SESSIONS_SCHEMA, part_by="date(last_call_at)")
         with cached(_bursts(batch, gap)) as bursts, _within_reach(update, bursts, gap) as nearby:
             update.substitute(nearby, _join_up(nearby.rows.unionByName(bursts), gap))
 

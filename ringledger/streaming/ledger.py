@@ -1,24 +1,27 @@
 """Validation across the batches of a stream.
 
-A stream keeps a *ledger*: a narrow table with the place, call id and verdict of every record it has
-seen. A batch is judged together with the ledger's entries for its own ids, by the same rule as in a
-batch load. If records come out of order, one may turn out to precede an entry of the same id. That
-entry is then *overturned*: it becomes a duplicate, and the stream undoes what it did for it.
+Spark's keyed state holds each call id's *claim*: the place of its first well-formed record. Every batch
+comes with the claims of its own ids, and is judged together with them by the same rule as in a batch
+load. So the cost of a batch doesn't depend on how many came before it.
+
+A stream also writes a *ledger*: a narrow table with the place, call id and verdict of every record. It
+is read only when a record is accepted out of order, and then only from that place on. An entry of the
+same id that is found there is *overturned*: it becomes a duplicate, and the stream undoes what it did for it.
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.operators.joins import fits_broadcast
+from ringledger.operators.joins import look_up, narrow_to
 from ringledger.operators.validation import accepted, mark_duplicates, own_fault
 from ringledger.schema import BAD_TYPE, DUPLICATE, UNREADABLE
-from ringledger.session import cached
-from ringledger.sources.json_records import drop_redeliveries, unpack_messages
-from ringledger.sources.store import Snapshot, Update
+from ringledger.session import cached, materialize
+from ringledger.sources.json_records import unpack_messages
+from ringledger.sources.store import Update
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,6 +40,10 @@ class Verdicts:
         return given.union(withdrawn).union(self.overturned.select(*columns, F.lit(DUPLICATE), F.lit(1)))
 
 
+def _can_be_duplicate() -> Column:
+    return F.col("reason").isNull() | (F.col("reason") == BAD_TYPE)
+
+
 @dataclass(frozen=True)
 class Ledger:
     """A ledger's table, the columns that order its records, and further ones needed to undo a record."""
@@ -44,46 +51,56 @@ class Ledger:
     table: str
     order: Sequence[str]
     remember: Sequence[str] = ()
+    has_redeliveries: bool = False
 
     @property
     def columns(self) -> list[str]:
         return [*self.order, "call_id", *self.remember, "reason"]
 
+    def with_claims(self, checked: DataFrame) -> DataFrame:
+        """A stream of records whose ``reason`` holds their own fault, each once, and rows that are an ``is_claim``."""
+        first = F.min(F.when(F.col("reason").isNull(), F.struct(*self.order))).alias("first")
+        by_id = checked.groupBy(F.when(_can_be_duplicate(), F.col("call_id")).alias("call_id")).agg(first)
+        claims = by_id.where(F.col("first").isNotNull()).select("call_id", "first.*", F.lit(True).alias("is_claim"))
+        records = checked.dropDuplicates(list(self.order)) if self.has_redeliveries else checked
+        return records.withColumn("is_claim", F.lit(False)).unionByName(claims, allowMissingColumns=True)
+
     @contextmanager
-    def judge(self, update: Update, checked: DataFrame, taken: DataFrame | None = None) -> Iterator[Verdicts]:
-        """Judge and enter records whose ``reason`` holds their own fault.
-
-        Ids in ``taken`` that this ledger didn't accept came from elsewhere, and count as accepted first.
-        """
-        is_first_batch = self.table not in update.tables()
-        update.create(self.table, checked.select(*self.columns).schema)
-        is_entry = F.col("_entry").isNotNull()
-        with self._history(update, checked, taken) as history:
-            entries = history.where(is_entry)
-            foreign = None if taken is None else history.where(~is_entry).join(accepted(entries), "call_id", "anti")
-            judged = mark_duplicates(checked.unionByName(entries, allowMissingColumns=True), self.order, foreign)
-            with cached(judged.where(~is_entry | (F.col("reason") == DUPLICATE))) as news:
-                arrivals, overturned = news.where(~is_entry).drop("_entry"), news.where(is_entry).select("_entry.*")
-                update.append(self.table, arrivals.select(*self.columns))
-                if is_first_batch or not overturned.count():
-                    yield Verdicts(arrivals, None)
-                else:
-                    mark_as_duplicates(update, self.table, overturned.select(*self.order))
-                    yield Verdicts(arrivals, overturned)
-
-    def _history(self, tables: Snapshot, checked: DataFrame, taken: DataFrame | None) -> AbstractContextManager:
-        """The entries whose verdict isn't final, as ``_entry``, and the taken ids.
-
-        For a batch that is small enough, they are cut down to its ids with one scan and no shuffle.
-        """
-        open_entries = tables.read(self.table).where(F.col("reason").isNull() | (F.col("reason") == BAD_TYPE))
-        history = open_entries.withColumn("_entry", F.struct(*self.columns))
+    def judge(self, update: Update, batch: DataFrame, taken: DataFrame | None = None) -> Iterator[Verdicts]:
+        """Judge and enter a cached batch of :meth:`with_claims`. The ids in ``taken`` count as accepted first."""
         if taken is not None:
-            history = history.unionByName(taken.select("call_id"), allowMissingColumns=True)
-        ids = checked.select("call_id")
-        if (tables.paths(self.table) or taken is not None) and fits_broadcast(ids):
-            return cached(history.join(F.broadcast(ids), "call_id", "left_semi"))
-        return nullcontext(history)
+            (taken,) = narrow_to(batch.select("call_id"), taken)
+        judged = mark_duplicates(batch, self.order, taken)
+        with cached(judged.where(~F.col("is_claim")).drop("is_claim")) as arrivals:
+            overturned = self._overturn(update, arrivals)
+            update.append(self.table, arrivals.select(*self.columns))
+            yield Verdicts(arrivals, overturned)
+
+    def _overturn(self, update: Update, arrivals: DataFrame) -> DataFrame | None:
+        """Note the furthest place that the stream has reached, and overturn what late arrivals precede."""
+        place, mark = F.struct(*self.order), update.stream_marks.get(self.table)
+        reached = (F.struct(*map(F.lit, mark)) if mark else F.lit(None)).cast(
+            arrivals.select(*self.order).schema.toNullable()
+        )
+        is_late = F.col("reason").isNull() & (place < reached)
+        earliest, furthest = arrivals.agg(F.min(F.when(is_late, place)), F.greatest(F.max(place), reached)).first()
+        update.stream_marks[self.table] = list(furthest or ())
+        if earliest is None:
+            return None
+
+        entries = update.read(self.table).where(_can_be_duplicate())
+        if earliest[0] is not None:
+            # Unlike a comparison of whole places, this bound lets the scan skip the ledger's older files.
+            entries = entries.where(F.col(self.order[0]) >= earliest[0])
+        renamed = [f"late_{name}" for name in self.order]
+        late = accepted(arrivals).where(place < reached).select("call_id", *self.order).toDF("call_id", *renamed)
+        late_place = F.struct(*(F.col(name).alias(own) for name, own in zip(renamed, self.order)))
+        met = look_up(entries, late, ["call_id"], spread_by=place).dropna(subset=renamed[-1])
+        overturned = materialize(met.where(late_place < place).select(*self.columns))
+        if not overturned.count():
+            return None
+        mark_as_duplicates(update, self.table, overturned.select(*self.order))
+        return overturned
 
 
 def mark_as_duplicates(update: Update, table: str, keys: DataFrame) -> None:
@@ -92,11 +109,7 @@ def mark_as_duplicates(update: Update, table: str, keys: DataFrame) -> None:
     update.substitute(match, match.rows.withColumn("reason", F.lit(DUPLICATE)))
 
 
-def check_new_messages(tables: Snapshot, ledger: Ledger, messages: DataFrame) -> DataFrame:
-    """The messages that the ledger hasn't seen, once each, unpacked, with their own fault as ``reason``."""
-    fresh = drop_redeliveries(messages)
-    if ledger.table in tables.tables():
-        # Ids rise with time, so this bound lets the scan skip nearly all of the ledger.
-        is_recent = F.col("message_id") >= messages.select(F.min("message_id")).scalar()
-        fresh = fresh.join(tables.read(ledger.table).where(is_recent), "message_id", "left_anti")
-    return unpack_messages(fresh).withColumn("reason", F.when(F.col("is_readable"), own_fault()).otherwise(UNREADABLE))
+def check_messages(messages: DataFrame) -> DataFrame:
+    """Messages with their record fields, and with their own fault as ``reason``."""
+    reason = F.when(F.col("is_readable"), own_fault()).otherwise(UNREADABLE)
+    return unpack_messages(messages).withColumn("reason", reason).drop("is_readable")

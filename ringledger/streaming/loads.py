@@ -8,15 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
 
 from ringledger.operators.enrichment import to_records
-from ringledger.operators.validation import accepted, as_record_text, own_fault, rejected
+from ringledger.operators.validation import ARRIVAL_ORDER, accepted, as_record_text, own_fault, rejected
 from ringledger.plans import load
 from ringledger.plans.merge import add_counts, store_versions, winning_versions
 from ringledger.schema import DUPLICATE, table_of
 from ringledger.session import cached, concurrently
 from ringledger.sources import json_records
 from ringledger.sources.store import Store, Update
-from ringledger.streaming.ledger import Ledger, Verdicts, check_new_messages, mark_as_duplicates
-from ringledger.streaming.runner import files_taken_up, stream_into
+from ringledger.streaming.ledger import Ledger, Verdicts, check_messages, mark_as_duplicates
+from ringledger.streaming.runner import stream_into
 
 FILE_AUDIT = "file_audit"
 FILE_AUDIT_SCHEMA = table_of(
@@ -28,15 +28,23 @@ FILE_AUDIT_SCHEMA = table_of(
     records_loaded=LongType(),
 )
 
-_FEED_LEDGER = Ledger("feed_ledger", json_records.MESSAGE_ORDER)
+_UNREADABLE_FILES_SCHEMA = table_of(file_id=LongType(), file_name=StringType(), body=StringType(), run_id=LongType())
+_FEED_LEDGER = Ledger("feed_ledger", json_records.MESSAGE_ORDER, has_redeliveries=True)
 _FILE_LEDGER = Ledger("file_ledger", json_records.FILE_ORDER)
-_ORIGINS = "version_origins"
-_ORIGINS_SCHEMA = table_of(call_id=StringType(), start_time_ist=TimestampNTZType(), ingest_seq=LongType())
 _AUDIT_KEYS = (*json_records.FILE_COLUMNS, "is_readable")
 
 
-def _stored_ids(update: Update) -> DataFrame | None:
-    return update.read(load.CALLS).select("call_id") if update.paths(load.CALLS) else None
+def _foreign_ids(update: Update, ledger: Ledger) -> DataFrame | None:
+    """The ids of the calls that other jobs stored, if any. They are listed anew only after such a job has run."""
+    load.ensure_tables(update)
+    table, run_id = f"{ledger.table}_foreign_ids", load.next_run_id(update)
+    if update.stream_marks.get(table) != run_id - 1 and (update.paths(load.CALLS) or table in update.tables()):
+        ids = update.read(load.CALLS).select("call_id")
+        if ledger.table in update.tables():
+            ids = ids.join(accepted(update.read(ledger.table)), "call_id", "left_anti")
+        update.replace(table, ids)
+    update.stream_marks[table] = run_id
+    return update.read(table) if table in update.tables() else None
 
 
 def _undo(update: Update, overturned: DataFrame, order: Sequence[str]) -> int:
@@ -64,13 +72,11 @@ def load_feed(store: Store, messages: DataFrame, every: str | None = None) -> St
     """
 
     def apply(update: Update, batch: DataFrame) -> None:
-        with (
-            cached(check_new_messages(update, _FEED_LEDGER, batch).drop("is_readable")) as checked,
-            _FEED_LEDGER.judge(update, checked, taken=_stored_ids(update)) as verdicts,
-        ):
+        with cached(batch), _FEED_LEDGER.judge(update, batch, _foreign_ids(update, _FEED_LEDGER)) as verdicts:
             _store_verdicts(update, verdicts, _FEED_LEDGER.order)
 
-    return stream_into(store, "load_feed", messages, apply, load.CORE_TABLES, every)
+    checked = _FEED_LEDGER.with_claims(check_messages(messages))
+    return stream_into(store, "load_feed", checked, apply, load.CORE_TABLES, every)
 
 
 def _audit_files(update: Update, delivered: DataFrame, verdicts: Verdicts) -> None:
@@ -101,34 +107,61 @@ def load_arriving_files(
 
     Senders must move finished files into the folder; a file is read once, when it first appears.
     """
-    name = "load_arriving_files"
 
     def apply(update: Update, batch: DataFrame) -> None:
-        with cached(json_records.unpack_deliveries(batch)) as unpacked:
-            delivered = json_records.delivered_files(unpacked, input_folder, files_taken_up(store, name))
-            delivered = delivered.join(update.read(FILE_AUDIT), "file_name", "left_anti")
-            checked = json_records.delivered_records(unpacked).withColumn("reason", own_fault())
-            with _FILE_LEDGER.judge(update, checked, taken=_stored_ids(update)) as verdicts:
-                concurrently(
-                    store.spark,
-                    lambda: _store_verdicts(update, verdicts, _FILE_LEDGER.order),
-                    lambda: _audit_files(update, delivered, verdicts),
-                    lambda: update.append(load.UNREADABLE_FILES, json_records.unreadable_files(delivered)),
-                )
-
-    deliveries = json_records.stream_deliveries(store.spark, input_folder, files_per_batch)
-    return stream_into(store, name, deliveries, apply, {**load.CORE_TABLES, FILE_AUDIT: FILE_AUDIT_SCHEMA}, every)
+        taken, run_id = _foreign_ids(update, _FILE_LEDGER), load.next_run_id(update)
+        empty = json_records.empty_deliveries(store.spark, input_folder)
+        new_and_empty = empty.join(update.read(load.UNREADABLE_FILES), "file_name", "left_anti")
+        unreadable = json_records.unreadable_files(batch).unionByName(new_and_empty).hint("rebalance")
+
+        def account_for_files(verdicts: Verdicts) -> None:
+            set_aside = update.append(load.UNREADABLE_FILES, load.of_run(unreadable, run_id))
+            readable = batch.where(F.col("is_readable") & (F.coalesce("record_no", F.lit(0)) == 0))
+            delivered = readable.select(*_AUDIT_KEYS).union(set_aside.select(*json_records.FILE_COLUMNS, F.lit(False)))
+            _audit_files(update, delivered, verdicts)
+
+        with cached(batch), _FILE_LEDGER.judge(update, json_records.delivered_records(batch), taken) as verdicts:
+            concurrently(
+                store.spark,
+                lambda: _store_verdicts(update, verdicts, _FILE_LEDGER.order),
+                lambda: account_for_files(verdicts),
+            )
+
+    unpacked = json_records.unpack_deliveries(
+        json_records.stream_deliveries(store.spark, input_folder, files_per_batch)
+    )
+    checked = _FILE_LEDGER.with_claims(unpacked.withColumn("reason", own_fault()))
+    tables = {**load.CORE_TABLES, FILE_AUDIT: FILE_AUDIT_SCHEMA, load.UNREADABLE_FILES: _UNREADABLE_FILES_SCHEMA}
+    return stream_into(store, "load_arriving_files", checked, apply, tables, every)
+
+
+def _upsert(store: Store, name: str, checked: DataFrame, order: Sequence[str], every: str | None) -> StreamingQuery:
+    """The place of every version written is noted, so ties are settled, and calls counted, alike in any order."""
+    origins = f"{name}_origins"
+    columns = table_of(call_id=StringType(), start_time_ist=TimestampNTZType(), **dict.fromkeys(order, LongType()))
+
+    def apply(update: Update, batch: DataFrame) -> None:
+        load.ensure_tables(update)
+        with (
+            cached(batch),
+            cached(winning_versions(batch, update.read(load.CALLS), order, update.read(origins))) as winners,
+        ):
+            store_versions(update, batch, winners)
+            update.append(origins, winners.select(*columns.names))
+
+    return stream_into(store, name, checked, apply, {**load.CORE_TABLES, origins: columns}, every)
 
 
 def upsert_records(store: Store, records: DataFrame, every: str | None = None) -> StreamingQuery:
     """Apply a stream of new and corrected raw records, keeping each call's version with the latest start.
 
-    The ``ingest_seq`` of every version written is noted, so that ties are settled alike in any order.
+    Every batch is logged, and its malformed records join the rejects. A call counts as loaded only the
+    first time that the stream adds or replaces it.
     """
+    return _upsert(store, "upsert_records", records.withColumn("reason", own_fault()), ARRIVAL_ORDER, every)
 
-    def apply(update: Update, batch: DataFrame) -> None:
-        with cached(winning_versions(batch, update.read(load.CALLS), origins=update.read(_ORIGINS))) as winners:
-            store_versions(update, winners)
-            update.append(_ORIGINS, winners.select(*_ORIGINS_SCHEMA.names))
 
-    return stream_into(store, "upsert_records", records, apply, {**load.CORE_TABLES, _ORIGINS: _ORIGINS_SCHEMA}, every)
+def upsert_feed(store: Store, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Like :func:`upsert_records`, for JSON messages. Redeliveries are ignored, and rejects keep their payload."""
+    checked = check_messages(json_records.drop_redeliveries(messages))
+    return _upsert(store, "upsert_feed", checked, json_records.MESSAGE_ORDER, every)

@@ -18,7 +18,7 @@ from ringledger.schema import REJECT_REASONS, UNREADABLE, table_of
 from ringledger.session import cached
 from ringledger.sources.json_records import MESSAGE_ORDER
 from ringledger.sources.store import Store, Update
-from ringledger.streaming.ledger import Ledger, check_new_messages
+from ringledger.streaming.ledger import Ledger, check_messages
 from ringledger.streaming.runner import start, stream_into
 
 FEED_QUALITY = "feed_quality"
@@ -32,7 +32,7 @@ HOURLY_VOLUME_SCHEMA = table_of(
     hour_start_ist=TimestampNTZType(), language=StringType(), total_calls=LongType(), connected=LongType()
 )
 
-_QUALITY_LEDGER = Ledger("feed_quality_ledger", MESSAGE_ORDER, remember=("hour_start_utc",))
+_QUALITY_LEDGER = Ledger("feed_quality_ledger", MESSAGE_ORDER, remember=("hour_start_utc",), has_redeliveries=True)
 _VOLUME_LEDGER = Ledger("hourly_volume_ledger", ARRIVAL_ORDER, remember=("hour_start_ist", "language", "is_connected"))
 
 
@@ -49,10 +49,7 @@ def watch_feed_quality(store: Store, messages: DataFrame, every: str | None = No
     """Keep the table ``feed_quality``: a feed's messages per UTC hour of arrival, by verdict."""
 
     def apply(update: Update, batch: DataFrame) -> None:
-        checked = check_new_messages(update, _QUALITY_LEDGER, batch).select(
-            "message_id", "call_id", "reason", hour_start(utc_clock(F.col("received_at"))).alias("hour_start_utc")
-        )
-        with cached(checked), _QUALITY_LEDGER.judge(update, checked) as verdicts:
+        with cached(batch), _QUALITY_LEDGER.judge(update, batch) as verdicts:
             reason = F.col("reason")
             by_hour = verdicts.changes("hour_start_utc").groupBy("hour_start_utc")
             changes = by_hour.agg(
@@ -62,7 +59,9 @@ def watch_feed_quality(store: Store, messages: DataFrame, every: str | None = No
             )
             _add_to(update, FEED_QUALITY, changes, ["hour_start_utc"])
 
-    return stream_into(store, "watch_feed_quality", messages, apply, {FEED_QUALITY: FEED_QUALITY_SCHEMA}, every)
+    timed = check_messages(messages).withColumn("hour_start_utc", hour_start(utc_clock(F.col("received_at"))))
+    checked = _QUALITY_LEDGER.with_claims(timed.select(*_QUALITY_LEDGER.columns))
+    return stream_into(store, "watch_feed_quality", checked, apply, {FEED_QUALITY: FEED_QUALITY_SCHEMA}, every)
 
 
 def watch_hourly_volume(store: Store, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -70,22 +69,23 @@ def watch_hourly_volume(store: Store, records: DataFrame, every: str | None = No
     keys = ["hour_start_ist", "language"]
 
     def apply(update: Update, batch: DataFrame) -> None:
-        checked = batch.select(
-            "ingest_seq",
-            "call_id",
-            own_fault().alias("reason"),
-            hour_start(utc_to_local(parse_timestamp(F.col("start_time")))).alias("hour_start_ist"),
-            "language",
-            has_outcome("connected").alias("is_connected"),
-        )
-        with cached(checked), _VOLUME_LEDGER.judge(update, checked) as verdicts:
+        with cached(batch), _VOLUME_LEDGER.judge(update, batch) as verdicts:
             by_hour = accepted(verdicts.changes(*keys, "is_connected")).groupBy(*keys)
             changes = by_hour.agg(
                 F.sum("weight").alias("total_calls"), _weight_where(F.col("is_connected")).alias("connected")
             )
             _add_to(update, HOURLY_VOLUME, changes, keys)
 
-    return stream_into(store, "watch_hourly_volume", records, apply, {HOURLY_VOLUME: HOURLY_VOLUME_SCHEMA}, every)
+    entries = records.select(
+        "ingest_seq",
+        "call_id",
+        own_fault().alias("reason"),
+        hour_start(utc_to_local(parse_timestamp(F.col("start_time")))).alias("hour_start_ist"),
+        "language",
+        has_outcome("connected").alias("is_connected"),
+    )
+    checked = _VOLUME_LEDGER.with_claims(entries)
+    return stream_into(store, "watch_hourly_volume", checked, apply, {HOURLY_VOLUME: HOURLY_VOLUME_SCHEMA}, every)
 
 
 def hourly_volume(store: Store) -> DataFrame:

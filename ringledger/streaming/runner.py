@@ -28,14 +28,16 @@ def stream_into(
     apply: Callable[[Update, DataFrame], None],
     tables: Mapping[str, StructType],
     every: str | None,
+    fold: Callable[[Update], None] = lambda update: None,
 ) -> StreamingQuery:
     """Apply each batch of a stream to the store in one update, resuming where the stream last stopped.
 
     The batch's number is published with its changes. If the job stops after that but before Spark
     has noted the batch as done, the restart offers the batch again and it is skipped. The ``tables``
     that the stream keeps are created beforehand, so that they can be read before anything arrives.
+    Whenever small files are due to be merged, ``fold`` may first condense what the batches appended.
     """
-    checkpoint = _checkpoint_folder(store, name)
+    checkpoint = f"{store.location}/_checkpoints/{name}"
     if name in store.snapshot().stream_batches and not files.exists(store.spark, checkpoint):
         raise FileNotFoundError(f"The store holds batches of {name}, but their checkpoint {checkpoint} is gone")
     store.require(tables)
@@ -49,16 +51,7 @@ def stream_into(
             apply(update, batch)
             update.stream_batches[name] = batch_no
             if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+                fold(update)
                 merge_small_files(update)
 
     return start(rows.writeStream.outputMode("update").foreachBatch(apply_once), checkpoint, every)
-
-
-def files_taken_up(store: Store, name: str) -> DataFrame:
-    """The ``uri`` of every file in a file stream's batches so far, as its checkpoint lists them."""
-    entries = store.spark.read.schema("path string").json(f"{_checkpoint_folder(store, name)}/sources/0")
-    return entries.dropna().distinct().toDF("uri")
-
-
-def _checkpoint_folder(store: Store, name: str) -> str:
-    return f"{store.location}/_checkpoints/{name}"

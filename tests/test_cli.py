@@ -4,7 +4,6 @@ from pathlib import Path
 
 from ringledger.cli import main
 from ringledger.schema import CALL_FEED_SCHEMA, RAW_CALLS_SCHEMA
-from ringledger.sources.exports import latest_edition
 from tests.samples import as_messages, in_arrival_order, record, write_parquet
 
 
@@ -15,7 +14,7 @@ def read_csv(*paths):
 def test_parquet_records_are_profiled_as_they_are_loaded(spark, small_dataset, tmp_path, capsys):
     records, store, output = f"{small_dataset}/raw_calls.parquet", str(tmp_path / "store"), str(tmp_path / "output")
     main(["profile", records, output, "summary"])
-    (expected,) = read_csv(*Path(latest_edition(spark, f"{output}/summary")).glob("part-*"))
+    (expected,) = read_csv(*Path(output, "summary").glob("part-*"))
     main(["create", store])
     main(["load", records, store, "--format", "parquet", "--append"])
     assert f"accepted: {expected['records_accepted']}\n" in capsys.readouterr().out
@@ -26,11 +25,11 @@ def test_a_feed_and_its_corrections_reach_the_json_export(spark, tmp_path):
     corrected = record(start_time="2025-05-07T09:01:00")
     write_parquet(f"{feed}/0.parquet", as_messages(in_arrival_order([record()])), CALL_FEED_SCHEMA)
     write_parquet(corrections, in_arrival_order([corrected]), RAW_CALLS_SCHEMA)
-    main(["watch", feed, store, "--feed"])
+    main(["watch", feed, store, "--feed", "--files-per-batch", "1"])
     main(["upsert", corrections, store])
     main(["compact", store])
     main(["export", store, output, "--format", "json"])
-    exported = json.loads("".join(path.read_text() for path in Path(latest_edition(spark, output)).glob("part-*")))
+    exported = json.loads("".join(path.read_text() for path in Path(output).glob("part-*")))
     assert exported == corrected | {"amount_promised": 750.5, "retry_flag": False}
 
 
@@ -53,4 +52,4 @@ def test_from_generated_files_to_reports(spark, tmp_path, capsys):
     main(["sql", store, output, "rejects", "SELECT DISTINCT reason FROM rejected_records"])
     main(["export", store, f"{output}/calls"])
     for name, lines in (("agent-scorecard", 20), ("rejects", 3), ("calls", accepted)):
-        assert len(read_csv(*Path(latest_edition(spark, f"{output}/{name}")).glob("part-*"))) == lines
+        assert len(read_csv(*Path(output, name).glob("part-*"))) == lines

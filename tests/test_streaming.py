@@ -19,10 +19,20 @@ from ringledger.operators.enrichment import enrich
 from ringledger.plans import load, merge, publish
 from ringledger.sources import files
 from ringledger.sources.folders import watch_parquet
-from ringledger.sources.store import Store
+from ringledger.sources.store import Snapshot, Store
 from ringledger.streaming import contacts, loads, monitors, runner
 from tests.comparing import in_any_order, judge_one_by_one, rows
-from tests.samples import as_messages, call, calls_frame, messy_calls, messy_records, raw_frame, write_parquet
+from tests.samples import (
+    as_messages,
+    call,
+    calls_frame,
+    in_arrival_order,
+    messy_calls,
+    messy_records,
+    raw_frame,
+    record,
+    write_parquet,
+)
 
 RECORDS = messy_records(240)
 MESSAGES = as_messages(RECORDS)
@@ -92,17 +102,47 @@ def test_a_stream_does_not_start_over_without_its_checkpoint(spark, store, tmp_p
         copy_into(store, watch_parquet(spark, str(tmp_path), schema.CALLS_SCHEMA))
 
 
-def test_a_file_counts_as_taken_up_only_from_its_own_batch_on(spark, store, tmp_path):
-    for at in range(12):
-        write_parquet(tmp_path / "inbox" / f"{at}.parquet", [], schema.CALLS_SCHEMA)
-    calls = watch_parquet(spark, str(tmp_path / "inbox"), schema.CALLS_SCHEMA, files_per_batch=1)
-    counts = []
+def test_files_are_audited_once_when_each_is_a_batch_of_its_own(store, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for file_id, body in enumerate(["", "[]"]):
+        (tmp_path / "inbox" / f"{file_id}.json").write_text(body)
+    loads.load_arriving_files(store, str(tmp_path / "inbox"), files_per_batch=1).awaitTermination()
+    assert rows(store.read(loads.FILE_AUDIT), "file_id", "is_readable") == [(0, False), (1, True)]
+    assert store.read(load.INGESTION_LOG).count() == 2
+
+
+def test_a_batch_in_order_reads_neither_the_ledger_nor_the_stored_calls(spark, store, deliver, monkeypatch):
+    deliver([MESSAGES[:120]], schema.CALL_FEED_SCHEMA, partial(loads.load_feed, store))
+    read_whole, read = set(), Snapshot.read
+
+    def noting(tables, table, paths=None):
+        read_whole.update([table] if paths is None else [])
+        return read(tables, table, paths)
 
-    def count_files(update, batch):
-        counts.append(runner.files_taken_up(store, "count").count())
+    monkeypatch.setattr(Snapshot, "read", noting)
+    deliver([MESSAGES[120:] + MESSAGES[:9]], schema.CALL_FEED_SCHEMA, partial(loads.load_feed, store))
+    assert read_whole == {load.INGESTION_LOG}
+    assert rows(store.read(load.CALLS)) == accepted_calls(spark, message_verdicts())
 
-    runner.stream_into(store, "count", calls, count_files, {}, None).awaitTermination()
-    assert counts == list(range(1, 13))
+
+@pytest.mark.parametrize("is_streamed", [False, True])
+def test_a_merge_rewrites_only_the_dates_that_lose_a_version(spark, store, deliver, is_streamed):
+    stored = [
+        record(call_id=f"{day}{at}", start_time=f"2025-05-0{day}T09:00:00") for day in range(1, 6) for at in "abc"
+    ]
+    load.full_refresh(store, raw_frame(spark, stored))
+    before = set(store.read(load.CALLS).inputFiles())
+    fixes = [
+        record(call_id="2a", start_time="2025-05-02T10:00:00"),
+        record(call_id="2b", start_time="2025-05-04T10:00:00"),
+    ]
+    if is_streamed:
+        deliver([in_arrival_order(fixes)], schema.RAW_CALLS_SCHEMA, partial(loads.upsert_records, store))
+    else:
+        merge.upsert_latest(store, raw_frame(spark, fixes))
+    (rewritten,) = before - set(store.read(load.CALLS).inputFiles())
+    assert "2025-05-02" in rewritten
+    assert rows(store.read(load.CALLS).groupBy(F.day("call_date")).count()) == [(1, 3), (2, 2), (3, 3), (4, 4), (5, 3)]
 
 
 def test_a_long_stream_merges_its_small_files(spark, store, tmp_path, monkeypatch):
@@ -218,13 +258,18 @@ def test_streamed_reports_equal_published_ones(spark, deliver, tmp_path):
 
 
 @pytest.mark.usefixtures("large_data_plans")
-def test_open_callbacks(store, deliver):
+def test_open_callbacks(store, deliver, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
     never_reached = [
         call(f"x{at}", datetime(2025, 3, 1, 0, at), customer_phone="stuck", call_outcome="callback_requested")
         for at in range(60)
     ]
     calls = CALLS + never_reached + [call("y", "2025-03-01T00:10:00", customer_phone="stuck")]
-    deliver(shuffled_batches(calls), schema.CALLS_SCHEMA, lambda stream: contacts.track_open_callbacks(store, stream))
+    *folded, last = shuffled_batches(calls)
+    deliver(folded, schema.CALLS_SCHEMA, partial(contacts.track_open_callbacks, store))
+    (work_list,) = store.snapshot().paths(contacts.CALLBACK_CHANGES)
+    deliver([last], schema.CALLS_SCHEMA, partial(contacts.track_open_callbacks, store))
+    assert work_list in store.snapshot().paths(contacts.CALLBACK_CHANGES)
     waiting = defaultdict(list)
     connects = [(one["customer_phone"], one["start_time_ist"]) for one in calls if one["call_outcome"] == "connected"]
     for request in calls:
@@ -233,7 +278,7 @@ def test_open_callbacks(store, deliver):
         if request["call_outcome"] == "callback_requested" and not is_answered:
             waiting[number].append(at)
     assert len(waiting["stuck"]) == 50
-    assert rows(store.read(contacts.OPEN_CALLBACKS)) == in_any_order(
+    assert rows(contacts.open_callbacks(store)) == in_any_order(
         (number, len(times), min(times), max(times)) for number, times in waiting.items()
     )
 
@@ -247,7 +292,7 @@ def test_a_connect_is_remembered_when_its_batch_is_offered_again(store, deliver,
         deliver([[connect]], schema.CALLS_SCHEMA, track)
     deliver([[request], []], schema.CALLS_SCHEMA, track)
     assert store.snapshot().stream_batches["track_open_callbacks"] >= 2
-    assert store.read(contacts.OPEN_CALLBACKS).count() == 0
+    assert contacts.open_callbacks(store).count() == 0
 
 
 def test_contact_sessions(store, deliver):
