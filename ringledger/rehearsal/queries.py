@@ -14,11 +14,6 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_calls(spark, data_dir).select("ingest_seq", *RECORD_FIELDS)
 
 
-def synthesize_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A made-up record for every stored call id: a stand-in of the same size without personal data."""
-    return batches.synthesize_records(stored_calls(spark, data_dir).select("call_id"))
-
-
 def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calls, with an exact copy of one in twenty."""
     return faults.inject_duplicates(stored_calls(spark, data_dir), ["call_id"])

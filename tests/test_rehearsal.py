@@ -79,7 +79,7 @@ def test_a_shuffle_is_a_permutation_unrelated_to_arrival(spark, dataset):
 
 
 def test_synthetic_records_are_valid_and_within_their_ranges(spark, dataset):
-    records = queries.synthesize_calls(spark, dataset)
+    records = batches.synthesize_records(stored_calls(spark, dataset).select("call_id"))
     calls = enrich(accept(as_record_text(records), order=["call_id"])).toPandas()
     assert len(calls) == stored_calls(spark, dataset).count()
     assert calls.call_duration_seconds.between(30, 600).all()
