@@ -7,6 +7,7 @@ turns are under the loss mask, so each is learned from exactly once.
 
 A long conversation is cut into *sections* of some dozen budgets, whose windows are chosen by different
 tasks. Each section gets a copy of the history before it, so the cut shows only in one shorter window.
+All other conversations are a single section, and their texts are shuffled just once.
 """
 
 from collections.abc import Callable
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.measures import quotient
 from ringledger.llm.columns import rough_token_count, text_of
+from ringledger.operators.joins import broadcast_if_small
 from ringledger.operators.ordering import SUM, Running
+from ringledger.session import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -52,26 +55,24 @@ def _turn(start: Column, row: Column) -> Column:
 
 def _sections(turns: DataFrame, section_tokens: int, history: int) -> DataFrame:
     """A row per section: its ``turns`` with the history before them, and its conversation's ``system`` turn."""
-    row = F.struct("turn", "role", "text", "tokens")
+    row, key = F.struct("turn", "role", "text", "tokens"), ["conversation"]
+    system = F.when(F.min(row)["role"] == "system", _turn(F.lit(0), F.min(row)))
+    outlines = materialize(turns.groupBy(key).agg(system.alias("system"), F.sum("tokens").alias("total")))
+    long = outlines.where(F.col("total") > section_tokens)
+    long_ids = broadcast_if_small(long.select(F.col("conversation.conv_id").alias("long_id")))
+    is_long = F.col("conversation.conv_id").eqNullSafe(F.col("long_id"))
+
+    def gathered(summed: DataFrame) -> DataFrame:
+        start = F.coalesce("before", F.lit(0))
+        needed_in = F.sequence(quotient(start, section_tokens), quotient(start + history, section_tokens))
+        placed = summed.select(*key, F.explode(needed_in).alias("section"), _turn(start, row).alias("placed"))
+        return placed.groupBy(*key, "section").agg(F.sort_array(F.collect_list("placed")).alias("turns"))
+
     before = Running("before", SUM, F.col("tokens"), F.col("turn"), ties=("role", "text"))
-    start = F.coalesce("before", F.lit(0))
-    needed_in = F.sequence(quotient(start, section_tokens), quotient(start + history, section_tokens))
-    sections = (
-        before.over_ranges(turns, ["conversation"], _TURN_NUMBERS_PER_TASK)
-        .select("conversation", F.explode(needed_in).alias("section"), _turn(start, row).alias("placed"))
-        .groupBy("conversation", "section")
-        .agg(F.sort_array(F.collect_list("placed")).alias("turns"))
-    )
-    all_sections = F.sequence(F.lit(0), quotient(F.col("total"), section_tokens))
-    systems = (
-        turns.groupBy("conversation")
-        .agg(F.min(row).alias("first"), F.sum("tokens").alias("total"))
-        .where(F.col("first.role") == "system")
-        .select(
-            "conversation", F.explode(all_sections).alias("section"), _turn(F.lit(0), F.col("first")).alias("system")
-        )
-    )
-    return sections.join(systems, ["conversation", "section"], "left")
+    whole = gathered(before.over_keys(turns.join(long_ids, is_long, "anti"), key))
+    cut = gathered(before.over_ranges(turns.join(long_ids, is_long, "semi"), key, _TURN_NUMBERS_PER_TASK))
+    per_section = long.withColumn("section", F.explode(F.sequence(F.lit(0), quotient(F.col("total"), section_tokens))))
+    return whole.join(outlines, key, "left").unionByName(cut.join(per_section, [*key, "section"], "left"))
 
 
 def _spans(budget: int, history: int, section_tokens: int) -> Column:
