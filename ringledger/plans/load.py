@@ -108,16 +108,17 @@ def write_batch(update: Update, judged: DataFrame, write_calls: TableWriter) ->
     Raises:
         RepeatedKeyError: two of the calls have the same id.
     """
-    run_id, spark = next_run_id(update), judged.sparkSession
-
-    def store_calls() -> tuple[DataFrame, list]:
-        calls = write_calls(CALLS, enrich(accepted(judged)))
-        counts = calls.groupBy("duration_bucket").agg(F.count("*"), F.count_if("is_amount_imputed"))
-        return calls, concurrently(spark, counts.collect, lambda: require_unique(calls))[0]
-
-    # Writing the rejects computes the verdicts, which the calls then find cached.
-    rejects = update.append(REJECTED_RECORDS, of_run(rejected(judged), run_id))
-    (calls, buckets), reasons = concurrently(spark, store_calls, rejects.groupBy("reason").count().collect)
+    spark = judged.sparkSession
+    run_id, calls = concurrently(
+        spark, lambda: next_run_id(update), lambda: write_calls(CALLS, enrich(accepted(judged)))
+    )
+    rejects = of_run(rejected(judged), run_id)
+    reasons, buckets, _ = concurrently(
+        spark,
+        lambda: update.append(REJECTED_RECORDS, rejects).groupBy("reason").count().collect(),
+        lambda: calls.groupBy("duration_bucket").agg(F.count("*"), F.count_if("is_amount_imputed")).collect(),
+        lambda: require_unique(calls),
+    )
     by_bucket = {bucket: count for bucket, count, _ in buckets}
     return LoadSummary(run_id, by_bucket, dict(reasons), sum(imputed for _, _, imputed in buckets)), calls
 
