@@ -14,11 +14,13 @@ from ringledger.operators.skew import find_hot_keys, salted_join
 BROADCAST_BYTES_SETTING = "spark.ringledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
+_UNBOUNDED_TYPES = ("string", "binary", "struct", "array", "map")
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a flat table, and tell whether it is small enough to send to every executor."""
+    """Measure a table, and tell whether it is small enough to send to every executor. Nested values count as text."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    texts = [F.col(name).cast("string") for name, data_type in table.dtypes if data_type in ("string", "binary")]
+    texts = [F.col(name).cast("string") for name, data_type in table.dtypes if data_type.startswith(_UNBOUNDED_TYPES)]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(table.columns) + 1)
     return (table.select(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
 

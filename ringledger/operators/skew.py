@@ -22,6 +22,7 @@ MOST_HOT_KEYS = 10_000
 # Hot keys whose rows must stay in order are cut into slices, at most about this many in all.
 MOST_SLICES = 20_000
 
+_LONGEST_NAMED_KEY = 256
 _PROBES_PER_HOT_KEY = 100
 _PROBES_PER_SLICE = 16
 _SLICES_PER_PARTITION = 8
@@ -50,22 +51,36 @@ def spread_if_few_files(rows: DataFrame, key: str) -> DataFrame:
     return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, key)
 
 
-def _hot_key_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The estimated rows of each hot key, by its hash. By their share, at most ``MOST_HOT_KEYS`` qualify."""
+def _as_literal(keyed: DataFrame) -> Column:
+    """A row's key if it is a single number or short text, and otherwise null."""
+    (name, data_type), *others = keyed.dtypes
+    if others or data_type not in ("bigint", "string"):
+        return F.lit(None).cast("string")
+    text = F.col(name).cast("string")
+    return F.when(F.is_valid_utf8(text) & (F.octet_length(text) <= _LONGEST_NAMED_KEY), F.col(name))
+
+
+def _probe(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, float]:
+    """The result of :func:`find_hot_keys`, and about how many rows meet it. At most ``MOST_HOT_KEYS`` keys qualify."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _PROBES_PER_HOT_KEY / hot_rows)
-    probes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
+    fraction, keyed = min(1.0, _PROBES_PER_HOT_KEY / hot_rows), rows.select(*keys)
+    probes = keyed.sample(fraction, seed=0).groupBy(F.xxhash64(*keys), _as_literal(keyed)).count()
     least = probes.select(F.greatest(F.lit(hot_rows * fraction), F.sum("count") / MOST_HOT_KEYS)).scalar()
-    return {key_hash: count / fraction for key_hash, count in probes.where(F.col("count") >= least).collect()}
+    found = probes.where(F.col("count") >= least).collect()
+    if not found:
+        return None, 0
+    (hashes, values, counts), key = zip(*found), F.col(keys[0])
+    is_hot = F.xxhash64(*keys).isin(*hashes) if None in values else key.isNotNull() & key.isin(*values)
+    return is_hot, sum(counts) / fraction
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of hot keys, or None if no key is hot.
+    """A condition, never null, that holds for the rows of hot keys; or None if no key is hot.
 
     This runs one job over the key columns. It estimates sizes from a thin sample, and so shuffles little.
+    Plain keys are named by value, which a scan can filter on, and all others by their hash.
     """
-    sizes = _hot_key_sizes(rows, keys)
-    return F.xxhash64(*keys).isin(list(sizes)) if sizes else None
+    return _probe(rows, keys)[0]
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,14 +97,13 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     As in a range sort, the bounds are taken from the rows, so slices come out about equally large
     however the rows bunch up.
     """
-    sizes = _hot_key_sizes(rows, keys)
-    if not sizes:
+    is_hot, hot_rows = _probe(rows, keys)
+    if is_hot is None:
         return None
-    is_hot = F.xxhash64(*keys).isin(list(sizes))
     place = F.struct(F.xxhash64(*keys).alias("_key_hash"), *order)
 
     slices = min(MOST_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(rows))
-    fraction = min(1.0, _PROBES_PER_SLICE * slices / sum(sizes.values()))
+    fraction = min(1.0, _PROBES_PER_SLICE * slices / hot_rows)
     evenly_spaced = F.filter(F.sort_array(F.collect_list(place)), lambda _, at: at % _PROBES_PER_SLICE == 0)
     found = rows.select(*keys, *order).where(is_hot).sample(fraction, seed=0).agg(evenly_spaced.alias("bounds"))
     # The bounds are fixed as a literal, so that every stage and every retry slices alike.

@@ -12,7 +12,7 @@ from ringledger.analytics import reports
 from ringledger.models import amounts
 from ringledger.operators import queries as steps
 from ringledger.operators import skew
-from ringledger.operators.joins import look_up
+from ringledger.operators.joins import fits_broadcast, look_up
 from ringledger.operators.ordering import MAX, MIN, SUM, Running
 from ringledger.plans.publish import write_reports
 from tests.comparing import rows
@@ -47,6 +47,23 @@ def test_only_large_keys_are_hot(skewed):
     assert skew.find_hot_keys(skewed, ["id"]) is None
 
 
+@pytest.mark.parametrize("hot", ["'default'", "NULL", "repeat('long', 100)", "string(x'ff')"])
+def test_any_value_can_be_hot_and_every_row_is_on_one_side(skewed, hot):
+    named = skewed.selectExpr(f"CASE WHEN key = 0 THEN {hot} WHEN key > 1 THEN string(key) END AS key")
+    sides = dict(rows(named.groupBy(skew.find_hot_keys(named, ["key"])).count()))
+    assert sides == ({True: 30_001, False: 59_999} if hot == "NULL" else {True: 30_000, False: 60_000})
+
+
+def test_the_filter_for_hot_keys_reaches_the_scan(skewed, capsys):
+    stored = session.materialize(skewed)
+    assert "EqualTo(key,0)" in plan_of(stored.where(skew.find_hot_keys(stored, ["key"])), capsys)
+
+
+def test_nested_values_count_towards_the_size_of_a_broadcast(spark):
+    assert fits_broadcast(spark.range(40).selectExpr("struct(repeat('x', 10)) AS nested"))
+    assert not fits_broadcast(spark.range(40).selectExpr("struct(repeat(string(id), 1000000)) AS nested"))
+
+
 @pytest.mark.usefixtures("uncoalesced")
 def test_a_hot_key_gets_its_totals_without_meeting_in_one_task(skewed):
     totalled = skew.with_key_totals(skewed, ["key"], {"rows": F.count("*")}, skew.find_hot_keys(skewed, ["key"]), "id")
