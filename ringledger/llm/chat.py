@@ -5,20 +5,23 @@ places that starts and ends between turns. It opens with the conversation's syst
 much of the preceding history as is allowed, and takes new turns while they fit. Only new assistant
 turns are under the loss mask, so each is learned from exactly once.
 
-A long conversation is cut into *sections* of some dozen budgets, whose windows are chosen by different
-tasks. Each section gets a copy of the history before it, so the cut shows only in one shorter window.
-All other conversations are a single section, and their texts are shuffled just once.
+A long conversation is cut into *sections* of some dozen budgets, whose windows are chosen independently.
+Each section gets a copy of the history before it, so the cut shows only in one shorter window.
+
+The texts are read once and shuffled once, by conversation. Only a hot conversation takes another way to
+the same windows: it is summed in slices, and its sections go to different tasks.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions.measures import quotient
 from ringledger.llm.columns import rough_token_count, text_of
-from ringledger.operators.joins import broadcast_if_small
+from ringledger.operators.joins import look_up
 from ringledger.operators.ordering import SUM, Running
+from ringledger.operators.skew import find_hot_keys
 from ringledger.session import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -27,7 +30,8 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TEMPLATE_TOKENS = 5
 
 _LAST_TURN = 2**63 - 1
-_TURN_NUMBERS_PER_TASK = 4096
+_OPENING_CHARACTERS = 64
+_TIES = ("role", "opening", "text_hash")
 _BUDGETS_PER_SECTION = 32
 _SPANS = "array<struct<history: long, start: long, end: long, limit: long>>"
 
@@ -42,37 +46,61 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
-def _turn(start: Column, row: Column) -> Column:
+def _turn(start: Column) -> Column:
     """A turn that sorts by its place. Percent-encoding keeps markers and line breaks out of the role."""
     return F.struct(
         start.cast("long").alias("start"),
-        row["tokens"].alias("tokens"),
-        (row["role"] == "assistant").alias("is_target"),
-        F.concat(F.lit(TURN_START), F.url_encode(row["role"]), F.lit("\n")).alias("head"),
-        escape(row["text"]).alias("body"),
+        "tokens",
+        (F.col("role") == "assistant").alias("is_target"),
+        F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")).alias("head"),
+        escape(F.col("text")).alias("body"),
     )
 
 
+def _as_system_turn() -> Column:
+    return F.when(F.col("role") == "system", _turn(F.lit(0)))
+
+
+def _with_ties(turns: DataFrame) -> DataFrame:
+    """Add short stand-ins for the text, which order the turns that have one number and role."""
+    return turns.withColumns({"opening": F.left("text", F.lit(_OPENING_CHARACTERS)), "text_hash": F.xxhash64("text")})
+
+
+def _place_whole(turns: DataFrame) -> DataFrame:
+    """Add the tokens ``before`` each turn and its conversation's ``system`` turn, with a task per conversation."""
+    in_order = Window.partitionBy("conv_id").orderBy("turn", *_TIES)
+    before = F.sum("tokens").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    system = F.first(_as_system_turn()).over(in_order)
+    return _with_ties(turns.repartition("conv_id")).withColumns({"before": before, "system": system})
+
+
+def _place_in_slices(turns: DataFrame) -> DataFrame:
+    """Like :func:`_place_whole`, for hot conversations. Rows are numbered, so that even equal ones can be parted."""
+    added = {"key": F.struct("conv_id"), "row": F.monotonically_increasing_id()}
+    numbered = materialize(_with_ties(turns).withColumns(added))
+    before = Running("before", SUM, F.col("tokens"), F.col("turn"), ties=(*_TIES, "row"))
+    systems = numbered.groupBy("key").agg(F.min_by(_as_system_turn(), F.struct("turn", *_TIES)).alias("system"))
+    return look_up(before.over_skewed_keys(numbered, ["key"]), materialize(systems), ["key"], "row")
+
+
 def _sections(turns: DataFrame, section_tokens: int, history: int) -> DataFrame:
     """A row per section: its ``turns`` with the history before them, and its conversation's ``system`` turn."""
-    row, key = F.struct("turn", "role", "text", "tokens"), ["conversation"]
-    system = F.when(F.min(row)["role"] == "system", _turn(F.lit(0), F.min(row)))
-    outlines = materialize(turns.groupBy(key).agg(system.alias("system"), F.sum("tokens").alias("total")))
-    long = outlines.where(F.col("total") > section_tokens)
-    long_ids = broadcast_if_small(long.select(F.col("conversation.conv_id").alias("long_id")))
-    is_long = F.col("conversation.conv_id").eqNullSafe(F.col("long_id"))
-
-    def gathered(summed: DataFrame) -> DataFrame:
+
+    def gathered(placed: DataFrame) -> DataFrame:
         start = F.coalesce("before", F.lit(0))
         needed_in = F.sequence(quotient(start, section_tokens), quotient(start + history, section_tokens))
-        placed = summed.select(*key, F.explode(needed_in).alias("section"), _turn(start, row).alias("placed"))
-        return placed.groupBy(*key, "section").agg(F.sort_array(F.collect_list("placed")).alias("turns"))
+        system = F.when((start == 0) | (F.col("section") > 0), F.col("system"))
+        return (
+            placed.withColumn("section", F.explode(needed_in))
+            .select("conv_id", "section", _turn(start).alias("turn"), system.alias("system"))
+            .groupBy("conv_id", "section")
+            .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.first("system", True).alias("system"))
+        )
 
-    before = Running("before", SUM, F.col("tokens"), F.col("turn"), ties=("role", "text"))
-    whole = gathered(before.over_keys(turns.join(long_ids, is_long, "anti"), key))
-    cut = gathered(before.over_ranges(turns.join(long_ids, is_long, "semi"), key, _TURN_NUMBERS_PER_TASK))
-    per_section = long.withColumn("section", F.explode(F.sequence(F.lit(0), quotient(F.col("total"), section_tokens))))
-    return whole.join(outlines, key, "left").unionByName(cut.join(per_section, [*key, "section"], "left"))
+    is_hot = find_hot_keys(turns, ["conv_id"])
+    if is_hot is None:
+        return gathered(_place_whole(turns))
+    return gathered(_place_whole(turns.where(~is_hot))).unionByName(gathered(_place_in_slices(turns.where(is_hot))))
 
 
 def _spans(budget: int, history: int, section_tokens: int) -> Column:
@@ -124,12 +152,13 @@ def format_windows(
     No turn is cut or dropped: one that can't fit beside the system turn gets a window without history
     that is ``over_budget``. The system turn is a conversation's first, if it has that role. A null text
     or role is empty, a null turn number comes last, and null ids form one conversation. Rows with
-    one number, repeated ones too, all count and are ordered by role and text. Other columns are ignored.
+    one number, repeated ones too, all count. They are ordered by role and by how their texts begin, and
+    by a hash where 64 characters don't tell. Other columns are ignored, and an empty table has no windows.
     """
     if not 0 <= history < budget:
         raise ValueError("The history must be at least 0 tokens and less than the budget")
     turns = conversations.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
         text_of("role").alias("role"),
         text_of().alias("text"),
@@ -145,7 +174,7 @@ def format_windows(
         .withColumn("span", F.explode(_spans(budget, history, section_tokens)))
         .withColumn("shown", F.concat(retained, in_span))
         .select(
-            "conversation.conv_id",
+            "conv_id",
             span["start"].alias("first_token"),
             F.array_join(formatted, "").alias("text"),
             _loss_spans(shown, span["start"]).alias("loss_spans"),

@@ -87,6 +87,23 @@ def test_control_strings_and_odd_rows_come_back_as_they_were(spark):
     assert "".join(window.loss for window in found[1]) == "".join(tricky)
 
 
+def test_hot_conversations_get_the_same_windows_in_slices(spark, request):
+    given = [(1, 0, "system", "be brief"), (None, -1, "system", "no id"), (3, 0, "user", "alone")]
+    given += [(1, at, ("assistant", "user")[at % 2], prose(at, at % 30)) for at in range(1, 600)]
+    given += [(None, at % 3 or None, "assistant", f"{'alike ' * 12}{at % 40}") for at in range(300)]
+    given += [(2, 5, "assistant", "again")] * 400
+    in_one_task = windows_of(table(spark, given, TURNS), 60, 25)
+    request.getfixturevalue("large_data_plans")
+    assert "Union" in plan_of(chat.format_windows(table(spark, given, TURNS)))
+    assert windows_of(table(spark, given[::-1], TURNS), 60, 25) == in_one_task
+    assert sum(len(window.new) for windows in in_one_task.values() for window in windows) == len(given)
+
+
+def test_windows_can_be_summed_up_per_conversation_within_one_shuffle(spark, small_dataset):
+    formatted = chat.format_windows(spark.read.parquet(f"{small_dataset}/conversations.parquet"))
+    assert plan_of(formatted.groupBy("conv_id").agg(F.sum("n_tokens"))).count("Exchange") == 1
+
+
 def test_an_empty_table_and_a_plan_without_python(spark):
     formatted = chat.format_windows(table(spark, [], TURNS))
     assert formatted.collect() == []
