@@ -4,9 +4,9 @@ Spark's keyed state holds each call id's *claim*: the place of its first well-fo
 comes with the claims of its own ids, and is judged together with them by the same rule as in a batch
 load. So the cost of a batch doesn't depend on how many came before it.
 
-A stream also writes a *ledger*: a narrow table with the place, call id and verdict of every record. It
-is read only when a record is accepted out of order, and then only from that place on. An entry of the
-same id that is found there is *overturned*: it becomes a duplicate, and the stream undoes what it did for it.
+A stream also writes a *ledger*: every record's place, call id and verdict, and what it takes to undo it.
+The ledger is read only when a record is accepted out of order, and then only from that place on. An entry of
+the same id that is found there is *overturned*: it becomes a duplicate, and the stream undoes what it did for it.
 """
 
 from collections.abc import Iterator, Sequence

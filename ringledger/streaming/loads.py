@@ -29,7 +29,7 @@ FILE_AUDIT_SCHEMA = table_of(
 )
 
 _UNREADABLE_FILES_SCHEMA = table_of(file_id=LongType(), file_name=StringType(), body=StringType(), run_id=LongType())
-_FEED_LEDGER = Ledger("feed_ledger", json_records.MESSAGE_ORDER, has_redeliveries=True)
+_FEED_LEDGER = Ledger("feed_ledger", json_records.MESSAGE_ORDER, ("received_at", "payload"), has_redeliveries=True)
 _FILE_LEDGER = Ledger("file_ledger", json_records.FILE_ORDER)
 _AUDIT_KEYS = (*json_records.FILE_COLUMNS, "is_readable")
 
@@ -47,13 +47,20 @@ def _foreign_ids(update: Update, ledger: Ledger) -> DataFrame | None:
     return update.read(table) if table in update.tables() else None
 
 
+def _displaced_records(entries: DataFrame, calls: DataFrame) -> DataFrame:
+    """A feed can't be read again, so its ledger keeps the payloads. Records of files are rebuilt from their calls."""
+    if "payload" in entries.columns:
+        return json_records.unpack_messages(entries.drop("call_id")).drop("is_readable")
+    return as_record_text(to_records(calls)).join(entries, "call_id")
+
+
 def _undo(update: Update, overturned: DataFrame, order: Sequence[str]) -> int:
     """Make overturned records duplicates among the rejects. Returns how many had been stored as calls."""
     mark_as_duplicates(update, load.REJECTED_RECORDS, rejected(overturned).select(*order))
     displaced = accepted(overturned)
     stored = update.match(load.CALLS, displaced.select("call_id"))
     update.substitute(stored, None)
-    records = as_record_text(to_records(stored.rows)).join(displaced, "call_id")
+    records = _displaced_records(displaced, stored.rows)
     rejects = load.of_run(records.withColumn("reason", F.lit(DUPLICATE)), load.next_run_id(update))
     return update.append(load.REJECTED_RECORDS, rejects).count()
 

@@ -169,6 +169,14 @@ def test_the_feed_is_loaded_in_message_order(spark, store, deliver):
     assert rows(log) == [(3, len(MESSAGES), reasons.count(None))]
 
 
+def test_a_displaced_message_is_kept_aside_as_it_was_sent(store, deliver):
+    first, second = as_messages(in_arrival_order([record(call_id="a"), record(call_id="a", amount_promised="1.50e1")]))
+    deliver([[second], [first]], schema.CALL_FEED_SCHEMA, partial(loads.load_feed, store))
+    assert rows(store.read(load.REJECTED_RECORDS), "message_id", "payload", "amount_promised", "reason") == [
+        (second["message_id"], second["payload"], "1.50e1", "duplicate")
+    ]
+
+
 def test_the_feed_respects_ids_that_a_batch_job_loaded(spark, store, deliver):
     load.full_refresh(store, raw_frame(spark, RECORDS))
     loaded = rows(store.read(load.CALLS))
