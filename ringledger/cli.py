@@ -122,9 +122,7 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
 def _advise(spark: SparkSession, options: argparse.Namespace) -> None:
     """learn from the stored calls, save the model, and export each customer's best time to call as CSV"""
     store = Store(spark, options.store)
-    calls = store.read(load.CALLS)
-    connecting.train(store, calls)
-    exports.export_csv(connecting.best_time_to_call(store, calls), options.output)
+    exports.export_csv(connecting.best_time_to_call(store, store.read(load.CALLS)), options.output)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,13 +1,12 @@
 """How likely a planned call is to connect, and when and in which language to place it."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.measures import has_outcome
 from ringledger.models.effects import AdditiveModel, Factor, Loss
-from ringledger.sources.store import Store
+from ringledger.operators.joins import look_up
+from ringledger.sources.store import Snapshot, Store
 
 # The local hours at which the middle of the day and the evening begin.
 DAY_PART_STARTS = (11, 16)
@@ -28,53 +27,80 @@ _LOG_LOSS = Loss(
 
 # A call has a curvature of about 1/4, so a shrinkage of 8 trusts 32 calls as much as the prior.
 _HOUR = Factor("hour", ["call_hour"], 4)
-CONNECT_MODEL = AdditiveModel(
-    "connect",
-    [
-        _HOUR,
-        Factor("attempt", ["language", "retry_flag"], 4),
-        Factor("agent", ["agent_id"], 8),
-        Factor("customer_language", ["customer_phone", "language"], 4),
-        Factor("customer_day_part", ["customer_phone", "day_part"], 3),
-    ],
-    _LOG_LOSS,
-)
+_ATTEMPT = Factor("attempt", ["language", "retry_flag"], 4)
+_AGENT = Factor("agent", ["agent_id"], 8)
+_OWN_LANGUAGE = Factor("customer_language", ["customer_phone", "language"], 4)
+_OWN_DAY_PART = Factor("customer_day_part", ["customer_phone", "day_part"], 3)
+_OWN_HOUR = Factor("customer_hour", ["customer_phone", "call_hour"], 12)
+
+CONNECT_MODEL = AdditiveModel("connect", [_HOUR, _ATTEMPT, _AGENT, _OWN_LANGUAGE, _OWN_DAY_PART], _LOG_LOSS)
+TIMING_MODEL = AdditiveModel("timing", [*CONNECT_MODEL.factors, _OWN_HOUR], _LOG_LOSS)
 
 
 def _with_day_part(calls: DataFrame) -> DataFrame:
     return calls.withColumn("day_part", sum((F.col("call_hour") >= hour).cast("int") for hour in DAY_PART_STARTS))
 
 
-def train(store: Store, calls: DataFrame) -> None:
+def train(store: Store, calls: DataFrame, model: AdditiveModel = CONNECT_MODEL) -> None:
     """Learn from past calls, using only what is known before a call is placed, and save the model."""
-    CONNECT_MODEL.train(store, _with_day_part(calls), has_outcome("connected").cast("int"))
+    model.train(store, _with_day_part(calls), has_outcome("connected").cast("int"))
 
 
-def with_connect_probability(store: Store, planned: DataFrame, identity: Sequence[str] = ("call_id",)) -> DataFrame:
+def with_connect_probability(store: Store, planned: DataFrame) -> DataFrame:
     """Score calls from their ``agent_id``, ``customer_phone``, ``language``, ``retry_flag`` and ``call_hour``."""
-    scored = CONNECT_MODEL.score(store.snapshot(), _with_day_part(planned), identity)
+    scored = CONNECT_MODEL.score(store.snapshot(), _with_day_part(planned))
     return scored.select(*planned.columns, _probability(F.col("score")).alias("connect_probability"))
 
 
-def best_time_to_call(store: Store, calls: DataFrame) -> DataFrame:
-    """For each number, the hour and language in which an average agent's first attempt does best.
+def _habits(tables: Snapshot) -> DataFrame:
+    """Per number, its best ``language`` with the effect, and its own effects by ``day_part`` and ``call_hour``."""
 
-    Only languages that the number has been called in are considered. Within a part of the day the
-    model ranks hours alike for everyone, so trying each part's best hour covers all hours.
-    """
-    hours = _with_day_part(CONNECT_MODEL.effects(store.snapshot(), _HOUR))
-    best_hours = hours.groupBy("day_part").agg(F.max(F.struct("effect", "call_hour"))["call_hour"]).collect()
-    options = calls.select("customer_phone", "language").distinct()
-    planned = options.withColumns({"agent_id": F.lit(None).cast("string"), "retry_flag": F.lit(False)}).withColumn(
-        "call_hour", F.explode(F.lit([hour for _, hour in best_hours]).cast("array<int>"))
+    def effects_by(level: str) -> Column:
+        entry = F.when(F.col(level).isNotNull(), F.struct(level, "effect"))
+        return F.map_from_entries(F.collect_list(entry)).alias(level)
+
+    attempts, languages, day_parts, hours = (
+        TIMING_MODEL.effects(tables, factor) for factor in (_ATTEMPT, _OWN_LANGUAGE, _OWN_DAY_PART, _OWN_HOUR)
     )
-    best = F.max(F.struct("connect_probability", "call_hour", "language"))
+    first_attempts = attempts.where(~F.col("retry_flag")).select("language", F.col("effect").alias("usual"))
     return (
-        with_connect_probability(store, planned, ["customer_phone", "language", "call_hour"])
+        look_up(languages, first_attempts, ["language"], spread_by="customer_phone")
+        .withColumn("effect", F.col("effect") + F.zeroifnull("usual"))
+        .unionByName(day_parts, allowMissingColumns=True)
+        .unionByName(hours, allowMissingColumns=True)
         .groupBy("customer_phone")
         .agg(
-            best["call_hour"].alias("best_hour"),
-            best["language"].alias("best_language"),
-            best["connect_probability"].alias("connect_probability"),
+            F.max(F.when(F.col("language").isNotNull(), F.struct("effect", "language"))).alias("language"),
+            effects_by("day_part"),
+            effects_by("call_hour"),
+        )
+    )
+
+
+def best_time_to_call(store: Store, calls: DataFrame) -> DataFrame:
+    """Learn from past calls the hour and language in which an average agent's first attempt at each number does best.
+
+    Every hour in which anyone was called is considered, and every language that the number was called in.
+    Effects add up, so hour and language are chosen apart, from one shuffle of the customers' own effects.
+    The model is saved in the store.
+    """
+    train(store, calls, TIMING_MODEL)
+    tables = store.snapshot()
+    hours = _with_day_part(TIMING_MODEL.effects(tables, _HOUR)).select(F.collect_list(F.struct("*"))).scalar()
+
+    def rated(hour: Column) -> Column:
+        own = sum(F.zeroifnull(F.try_element_at(level, hour[level])) for level in ("day_part", "call_hour"))
+        return F.struct((hour["effect"] + own).alias("effect"), hour["call_hour"].alias("call_hour"))
+
+    score = TIMING_MODEL.baseline(tables) + F.col("hour.effect") + F.col("language.effect")
+    return (
+        _habits(tables)
+        .withColumn("hours", hours)
+        .withColumn("hour", F.array_max(F.transform("hours", rated)))
+        .select(
+            "customer_phone",
+            F.col("hour.call_hour").alias("best_hour"),
+            F.col("language.language").alias("best_language"),
+            _probability(score).alias("connect_probability"),
         )
     )

@@ -52,31 +52,32 @@ class AdditiveModel:
         with store.update() as update:
             baseline = F.coalesce(self.loss.baseline(target), F.lit(0.0))
             update.replace(f"{self.name}_baseline", examples.agg(baseline.alias("effect")))
-            scored = examples.withColumn("score", self._baseline(update))
+            scored = examples.withColumn("score", self.baseline(update))
             for factor in self.factors:
                 step = F.sum(self.loss.residual(target, score)) / (F.sum(self.loss.curvature(score)) + factor.shrinkage)
                 update.replace(f"{self.name}_{factor.name}", scored.groupBy(*factor.keys).agg(step.alias("effect")))
                 if factor != self.factors[-1]:
-                    scored, was_shuffled = self._add_effect(update, scored, factor, examples, ["identity"])
+                    scored, was_shuffled = self._add_effect(update, scored, factor, examples, "identity")
                     # Every later factor reads these scores, and would otherwise repeat the join.
                     scored = materialize(scored) if was_shuffled and factor != self.factors[-2] else scored
 
-    def score(self, tables: Snapshot, rows: DataFrame, identity: Sequence[str] = ("call_id",)) -> DataFrame:
-        """Add the saved model's ``score`` to rows that have the factors' columns, and differ in their ``identity``."""
-        scored = rows.withColumn("score", self._baseline(tables))
+    def score(self, tables: Snapshot, rows: DataFrame) -> DataFrame:
+        """Add the saved model's ``score`` to rows that have the factors' columns and a ``call_id``."""
+        scored = rows.withColumn("score", self.baseline(tables))
         for factor in self.factors:
-            scored, _ = self._add_effect(tables, scored, factor, rows, identity)
+            scored, _ = self._add_effect(tables, scored, factor, rows, "call_id")
         return scored
 
     def effects(self, tables: Snapshot, factor: Factor) -> DataFrame:
         """The levels of a factor with their ``effect``."""
         return tables.read(f"{self.name}_{factor.name}")
 
-    def _baseline(self, tables: Snapshot) -> Column:
+    def baseline(self, tables: Snapshot) -> Column:
+        """The score before any effect."""
         return F.lit(tables.read(f"{self.name}_baseline").collect()[0].effect)
 
     def _add_effect(
-        self, tables: Snapshot, scored: DataFrame, factor: Factor, unjoined: DataFrame, identity: Sequence[str]
+        self, tables: Snapshot, scored: DataFrame, factor: Factor, unjoined: DataFrame, identity: str
     ) -> tuple[DataFrame, bool]:
         """Also tells whether that took a shuffle. Hot levels are looked for in the rows before any join."""
         effects = self.effects(tables, factor)
@@ -84,7 +85,7 @@ class AdditiveModel:
             joined = scored.join(F.broadcast(effects), list(factor.keys), "left")
         else:
             is_hot = find_hot_keys(unjoined, factor.keys)
-            joined = salted_join(scored, effects, factor.keys, is_hot, F.struct(*identity))
+            joined = salted_join(scored, effects, factor.keys, is_hot, identity)
         total = F.col("score") + F.coalesce("effect", F.lit(0.0))
         return joined.withColumn("score", total).drop("effect"), not is_small
 

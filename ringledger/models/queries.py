@@ -23,9 +23,7 @@ def connect_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_time_to_call(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each customer, the local hour and language most likely to lead to a connected call."""
-    calls, store = stored_calls(spark, data_dir), empty_store(spark)
-    connecting.train(store, calls)
-    return connecting.best_time_to_call(store, calls)
+    return connecting.best_time_to_call(empty_store(spark), stored_calls(spark, data_dir))
 
 
 def impute_amounts_learned(spark: SparkSession, data_dir: str) -> DataFrame:

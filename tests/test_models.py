@@ -96,10 +96,25 @@ def test_best_time_follows_each_customers_habits(spark, tmp_path):
     assert recommended == habits | {"stranger": (19, "Hindi")}
 
 
+def test_best_time_tells_apart_habits_within_one_part_of_the_day(spark, store):
+    history = [
+        call(
+            f"{habit}-{day}-{hour}",
+            MONDAY.replace(hour=hour) + timedelta(day),
+            customer_phone=str(habit),
+            call_outcome="connected" if hour == habit else "no_answer",
+        )
+        for habit in range(8, 20)
+        for day in range(8)
+        for hour in range(8, 20)
+    ]
+    advice = connecting.best_time_to_call(store, calls_frame(spark, history))
+    assert dict(rows(advice, "customer_phone", "best_hour")) == {str(habit): habit for habit in range(8, 20)}
+
+
 def test_held_out_calls_that_happen_to_follow_the_advice_connect_more_often(spark, store, medium_dataset, calls):
     history = stored_calls(spark, medium_dataset)
     earlier = history.where(~is_recent(history, queries.HELD_OUT_DATES))
-    connecting.train(store, earlier)
     later = calls[calls.is_held_out].merge(connecting.best_time_to_call(store, earlier).toPandas())
     follows = ((later.call_hour - later.best_hour).abs() <= 1) & (later.language == later.best_language)
     connected = later.call_outcome == "connected"
