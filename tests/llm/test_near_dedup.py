@@ -125,3 +125,17 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_an_empty_table(spark):
     assert near_dedup.near_copy_classes(documents(spark, [])).count() == 0
+
+
+def test_pages_from_one_template_that_are_not_quite_copies_are_never_compared(spark, monkeypatch):
+    template, compared, compare = words(0, 400), set(), near_dedup._compare
+    pages = [(at, " ".join(template + words(at, 8 if at in (40, 70) else 14))) for at in range(1, 121)]
+
+    def noting(members, *others):
+        compared.update(doc_id for (doc_id,) in rows(members, "doc_id"))
+        return compare(members, *others)
+
+    monkeypatch.setattr(near_dedup, "_compare", noting)
+    classes = near_dedup.near_copy_classes(documents(spark, pages))
+    assert rows(classes.where("NOT kept"), "doc_id", "class_id") == [(70, 40)]
+    assert compared == {40, 70}
