@@ -10,6 +10,11 @@ from ringledger.operators.skew import shuffle_partitions
 from ringledger.session import materialize
 
 
+def dealt_by(rows: DataFrame, least_tasks: int, *keys: str) -> DataFrame:
+    """Shuffle rows by keys, over more tasks than the cluster is set to use if the size of the data calls for them."""
+    return rows.repartition(least_tasks, *keys) if least_tasks > shuffle_partitions(rows) else rows.repartition(*keys)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Column | str, **totals: Column) -> DataFrame:
     """Add to every row some aggregates over all rows with its keys, which must not be null.
 

@@ -4,22 +4,31 @@ Texts are dealt into *blocks* of a few megabytes. Each block counts its own shin
 counts, packed, to the *shards* that own their ranges of hashes. So a shard hears of a shingle once per
 block, however many texts hold it. Shards answer only for shingles that several texts hold, since most
 occur just once. The texts are shuffled a single time, and read from that shuffle twice.
+
+Blocks and shards both grow in number with the corpus, so the parcels between them would dwindle to
+single shingles. In a large corpus they travel by way of *relays*. Each adds up a wide range of hashes
+for some of the blocks, so nobody deals with more partners than the square root of the blocks.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ringledger.llm.groups import dealt_by
 from ringledger.llm.tasks import binary_rows, flatten, ship_library, slices
 from ringledger.llm.weighted_minhash import band_keys, sample_consistently
 from ringledger.llm.words import count_shingles
 from ringledger.operators.skew import shuffle_partitions
 
+_BLOCKS_PER_TASK = 16
+_COUNTS = "sender long, shard long, shingles binary, holders binary"
+_ANSWERS = "sender long, shingles binary, holders binary"
 _SIGNED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -43,6 +52,7 @@ class NearCopySettings:
         threshold: the least weighted Jaccard similarity of near copies.
         bands, band_samples: with 25 bands of 5, a pair at the threshold 0.8 is missed once in 20,000 times.
         block_bytes: about how much text a task counts at once.
+        direct_blocks: the most blocks that reach the shards without relays. It changes the plan, never the result.
         tile_texts, tile_shingles: about how many texts, and shingles, a task compares with as many others.
     """
 
@@ -51,6 +61,7 @@ class NearCopySettings:
     bands: int = 25
     band_samples: int = 5
     block_bytes: int = 8 * 2**20
+    direct_blocks: int = 16_384
     tile_texts: int = 512
     tile_shingles: int = 400_000
 
@@ -67,16 +78,14 @@ def _shingled(block: pa.Table, settings: NearCopySettings) -> Iterator[tuple]:
             yield batch["doc_id"][rows].to_pylist(), *count_shingles(batch["text"][rows], settings.shingle_words)
 
 
-def _count_in_block(block: pa.Table, shards: int, settings: NearCopySettings) -> pa.Table:
-    """For each shard, the block's shingles in its range and how many of the block's texts hold each."""
-    held = np.concatenate([shingles for _, shingles, _, _ in _shingled(block, settings)])
-    shingles, holders = np.unique(held, return_counts=True)
+def _parcels(sender: pa.Scalar, shingles: np.ndarray, holders: np.ndarray, shards: int) -> pa.Table:
+    """For each of so many equal ranges of hashes, the sorted shingles in it and their numbers of holders."""
     owners, starts = np.unique(((shingles >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32), return_index=True)
     offsets = np.append(starts, len(shingles))
     # Sorted hashes repeat their high bytes. Laid out byte by byte, those are compressed away in the shuffle.
     planes = shingles.view(np.uint8).reshape(-1, 8)
     columns = {
-        "block": pa.repeat(block["block"][0], len(owners)),
+        "sender": pa.repeat(sender, len(owners)),
         "shard": owners.astype(np.int64),
         "shingles": pa.array([planes[start:end].T.tobytes() for start, end in zip(offsets, offsets[1:])], pa.binary()),
         "holders": binary_rows(holders.astype("u4"), offsets),
@@ -84,34 +93,86 @@ def _count_in_block(block: pa.Table, shards: int, settings: NearCopySettings) ->
     return pa.table(columns)
 
 
-def _total_in_shard(counts: pa.Table) -> pa.Table:
-    """For each block, those of its shingles in this shard that several texts of the corpus hold, and how many."""
-    planes = [np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1) for packed in counts["shingles"]]
-    shingles = np.ascontiguousarray(np.concatenate(planes, axis=1).T).view(np.uint64).ravel()
-    in_block, offsets = flatten(counts["holders"], "u4")
-    _, which = np.unique(shingles, return_inverse=True)
-    holders = np.bincount(which, in_block).astype(np.int64)[which]
+def _shingles_in(parcels: pa.Table) -> np.ndarray:
+    planes = [np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1) for packed in parcels["shingles"]]
+    return np.ascontiguousarray(np.concatenate(planes, axis=1).T).view(np.uint64).ravel()
+
+
+def _answers(parcels: pa.Table, shingles: np.ndarray, holders: np.ndarray) -> pa.Table:
+    """For each parcel's sender, those of its shingles that several texts of the corpus hold, and how many."""
     common = np.flatnonzero(holders > 1)
-    offsets = np.searchsorted(common, offsets)
+    offsets = np.searchsorted(common, flatten(parcels["holders"], "u4")[1])
     columns = {
-        "block": counts["block"],
+        "sender": parcels["sender"],
         "shingles": binary_rows(shingles[common], offsets),
         "holders": binary_rows(holders[common], offsets),
     }
     return pa.table(columns).filter(np.diff(offsets) > 0)
 
 
+def _holder_finder(answers: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from shingles to their numbers of holders, which is 1 for those that got no answer."""
+    if not answers.num_rows:
+        return lambda shingles: np.ones(len(shingles), np.int64)
+    known, holders = flatten(answers["shingles"], "u8")[0], flatten(answers["holders"], "i8")[0]
+    order = np.argsort(known)
+    known, holders = known[order], holders[order]
+
+    def holders_of(shingles: np.ndarray) -> np.ndarray:
+        nearest = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+        return np.where(known[nearest] == shingles, holders[nearest], 1)
+
+    return holders_of
+
+
+def _count_in_block(block: pa.Table, shards: int, settings: NearCopySettings) -> pa.Table:
+    held = np.concatenate([shingles for _, shingles, _, _ in _shingled(block, settings)])
+    return _parcels(block["block"][0], *np.unique(held, return_counts=True), shards)
+
+
+def _total_in_shard(parcels: pa.Table) -> pa.Table:
+    shingles = _shingles_in(parcels)
+    _, which = np.unique(shingles, return_inverse=True)
+    return _answers(parcels, shingles, np.bincount(which, flatten(parcels["holders"], "u4")[0]).astype("i8")[which])
+
+
+def _merge_in_relay(parcels: pa.Table, shards: int) -> pa.Table:
+    shingles, which = np.unique(_shingles_in(parcels), return_inverse=True)
+    return _parcels(parcels["relay"][0], shingles, np.bincount(which, flatten(parcels["holders"], "u4")[0]), shards)
+
+
+def _pass_back(parcels: pa.Table, answers: pa.Table) -> pa.Table:
+    shingles = _shingles_in(parcels)
+    return _answers(parcels, shingles, _holder_finder(answers)(shingles))
+
+
+def _common_shingles(blocks: GroupedData, count: int, settings: NearCopySettings) -> DataFrame:
+    """The :func:`_answers` to each of ``count`` blocks."""
+    tasks = count // _BLOCKS_PER_TASK
+
+    def counted_for(shards: int) -> DataFrame:
+        return blocks.applyInArrow(lambda block: _count_in_block(block, shards, settings), _COUNTS)
+
+    def answered(parcels: DataFrame) -> DataFrame:
+        return dealt_by(parcels, tasks, "shard").groupBy("shard").applyInArrow(_total_in_shard, _ANSWERS)
+
+    if count <= settings.direct_blocks:
+        return answered(counted_for(count))
+    partners = math.ceil(math.sqrt(count))
+    relay = F.col("sender") - F.col("sender") % partners + F.col("shard")
+    relays = dealt_by(counted_for(partners).withColumn("relay", relay), tasks, "relay").groupBy("relay")
+    merged = relays.applyInArrow(lambda parcels: _merge_in_relay(parcels, partners**2), _COUNTS)
+    return relays.cogroup(answered(merged).groupBy("sender")).applyInArrow(_pass_back, _ANSWERS)
+
+
 def _sign_block(block: pa.Table, common: pa.Table, corpus_texts: int, settings: NearCopySettings) -> pa.Table:
     """The rows of :func:`sign_texts` for one block, given the shards' answers to it."""
     if not common.num_rows:
         return _SIGNED.empty_table()
-    known, holders = flatten(common["shingles"], "u8")[0], flatten(common["holders"], "i8")[0]
-    order = np.argsort(known)
-    known, holders, signed = known[order], holders[order], []
+    holders_of, signed = _holder_finder(common), []
     for ids, shingles, counts, offsets in _shingled(block, settings):
-        nearest = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-        is_common = known[nearest] == shingles
-        rarities = (1 + np.log((1 + corpus_texts) / (1 + np.where(is_common, holders[nearest], 1)))).astype("f4")
+        holders = holders_of(shingles)
+        is_common, rarities = holders > 1, (1 + np.log((1 + corpus_texts) / (1 + holders))).astype("f4")
         weights, text = counts * rarities, np.repeat(np.arange(len(ids)), np.diff(offsets))
         totals, unique = np.bincount(text, weights, len(ids)), np.bincount(text, weights * ~is_common, len(ids))
         for row in np.flatnonzero(totals - unique > settings.least_similarity * totals):
@@ -141,17 +202,13 @@ def sign_texts(texts: DataFrame, corpus_texts: int, corpus_bytes: int, settings:
     ship_library(texts.sparkSession)
     count = max(shuffle_partitions(texts), -(-corpus_bytes // settings.block_bytes))
     version = F.row_number().over(Window.partitionBy("block", "doc_id").orderBy(F.xxhash64("text")))
+    dealt = texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("block"), "doc_id", "text")
     blocks = (
-        texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("block"), "doc_id", "text")
-        .repartition("block")
+        dealt_by(dealt, count // _BLOCKS_PER_TASK, "block")
         .withColumn("version", version)
         .where(F.col("version") == 1)
         .groupBy("block")
     )
-    counts = blocks.applyInArrow(
-        lambda block: _count_in_block(block, count, settings), "block long, shard long, shingles binary, holders binary"
-    )
-    common = counts.groupBy("shard").applyInArrow(_total_in_shard, "block long, shingles binary, holders binary")
-    return blocks.cogroup(common.groupBy("block")).applyInArrow(
+    return blocks.cogroup(_common_shingles(blocks, count, settings).groupBy("sender")).applyInArrow(
         lambda block, answers: _sign_block(block, answers, corpus_texts, settings), from_arrow_schema(_SIGNED)
     )

@@ -10,11 +10,11 @@ import regex
 from pyspark.sql import functions as F
 
 from ringledger.llm import near_dedup, queries
-from ringledger.llm.shingle_weights import NearCopySettings
+from ringledger.llm.shingle_weights import NearCopySettings, sign_texts
 from ringledger.llm.weighted_minhash import sample_consistently, shared_weights
 from ringledger.llm.words import count_shingles, mix
 from tests.comparing import rows
-from tests.llm.samples import documents, prose, read_rows, words
+from tests.llm.samples import documents, plan_of, prose, read_rows, words
 
 
 def shingles(text):
@@ -104,6 +104,20 @@ def test_a_large_family_on_both_sides_of_the_threshold_loses_no_link_in_small_ti
     assert 10 < max(Counter(expected.values()).values()) < 89
 
 
+@pytest.mark.parametrize("copies", [0, 60])
+def test_relays_change_no_weight_and_tasks_grow_with_the_corpus(spark, copies):
+    family = [" ".join(edited(words(1, 200), seed, seed % 4)) for seed in range(1, copies + 1)]
+    texts = documents(spark, list(enumerate([*family, "", *(prose(seed, 40) for seed in range(100, 200))])))
+    direct, relayed = (
+        sign_texts(texts, copies + 101, 110_000, NearCopySettings(block_bytes=1000, direct_blocks=most))
+        for most in (110, 109)
+    )
+    assert (plan_of(direct).count("FlatMapCoGroups"), plan_of(relayed).count("FlatMapCoGroups")) == (1, 2)
+    assert set(regex.findall(r"hashpartitioning\(\w+#\d+L, (\d+)\)", plan_of(relayed))) == {"6"}
+    signed = sorted(direct.collect())
+    assert len(signed) == copies and sorted(relayed.collect()) == signed
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = words(3, 200_000)
     odd = [
