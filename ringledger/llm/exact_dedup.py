@@ -11,12 +11,14 @@ an owner of its own, and only the first text of each lane's links is compared wi
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringledger.llm.columns import text_of
-from ringledger.llm.groups import with_group_totals, without_dropped
+from ringledger.llm.groups import dealt_by, with_group_totals, without_dropped
 from ringledger.operators.joins import broadcast_if_small, look_up
 from ringledger.operators.skew import shuffle_partitions
 from ringledger.session import materialize, scratch_folder
@@ -26,6 +28,7 @@ BUCKET_BYTES = 256 * 2**20
 
 _ROW_OVERHEAD_BYTES = 64
 _LANES_PER_BUCKET = 4
+_MOST_NAMED_BUCKETS = 64
 _LINK = ("key", "lane", "link")
 
 
@@ -64,13 +67,18 @@ def _grow_directory(keys: DataFrame, depth: int, capacity: int, key_bits: int) -
         ), depth + 1
 
 
-def _chain(routed: DataFrame) -> DataFrame:
+def _route(keyed: DataFrame, directory: DataFrame, depth: int, key_bits: int, spread_by: str) -> DataFrame:
+    """Add the ``bucket`` that the directory names for each row's key."""
+    return look_up(keyed.select("*", _slot(depth, key_bits)), directory.select("slot", "bucket"), ["slot"], spread_by)
+
+
+def _chain(routed: DataFrame, least_tasks: int) -> DataFrame:
     """Each owner's work: number the links of its keys by comparing bytes, and find each link's first id and size."""
     in_chain = Window.partitionBy("bucket", "lane", "key")
     by_bytes, in_link = in_chain.orderBy("content", F.asc_nulls_last("doc_id")), Window.partitionBy("bucket", *_LINK)
     opens_link = ~F.lag("content").over(by_bytes).eqNullSafe(F.col("content"))
     return (
-        routed.repartition("bucket", "lane")
+        dealt_by(routed, least_tasks, "bucket", "lane")
         .withColumns({"opens_link": opens_link, "place": F.row_number().over(by_bytes)})
         .withColumn("text_sha256", F.sha2("content", 256))
         .withColumn("content", F.when(F.col("opens_link") & (F.col("lanes") > 1), F.col("content")))
@@ -115,14 +123,27 @@ class HashIndex:
             "text_sha256",
         )
 
+    def chains(self, keys: DataFrame) -> DataFrame:
+        """The first entry of each link with one of these keys, from the buckets that the directory names for them.
+
+        Bucket files are sorted, so a few buckets are read without the row groups and pages of the others.
+        """
+        directory = self.table("directory")
+        depth = directory.agg(F.max("local_depth")).first()[0]
+        wanted = materialize(_route(keys.select("key").distinct(), directory, depth, self.key_bits, "key").drop("slot"))
+        firsts, buckets = self.table("buckets").where("opens_link"), wanted.select("bucket").distinct()
+        if buckets.count() <= _MOST_NAMED_BUCKETS:
+            # Spark would widen a long IN list to a single range before the Parquet reader sees it.
+            firsts = firsts.where(reduce(or_, [F.col("bucket") == row[0] for row in buckets.collect()], F.lit(False)))
+        return firsts.join(broadcast_if_small(wanted), ["bucket", "key"], "semi")
+
     def find(self, arrivals: DataFrame, indexed: DataFrame) -> DataFrame:
         """For each later document its ``doc_id``, and the ``keep_id`` of the indexed text that it equals, or null.
 
         The index holds no texts, so the bytes behind matching keys are fetched from ``indexed``.
         """
         probes = _keyed(arrivals, self.key_bits)
-        links = self.table("buckets").where("opens_link").join(probes.select("key").distinct(), "key", "semi")
-        fetched = indexed.join(broadcast_if_small(materialize(links.select("doc_id"))), "doc_id", "semi")
+        fetched = indexed.join(broadcast_if_small(materialize(self.chains(probes).select("doc_id"))), "doc_id", "semi")
         known = _keyed(fetched, self.key_bits).groupBy("key", "content").agg(F.min("doc_id").alias("keep_id"))
         return look_up(probes, materialize(known), ["key", "content"], "doc_id").select("doc_id", "keep_id")
 
@@ -152,10 +173,10 @@ def build_index(
     directory.write.parquet(f"{index.folder}/directory")
 
     lanes = F.least("rows", F.ceil(F.col("size") / lane_bytes))
-    routed = look_up(rows.select("*", _slot(depth, key_bits)), directory.drop("local_depth"), ["slot"], "doc_id")
+    routed = _route(rows, directory, depth, key_bits, "doc_id")
     routed = look_up(routed, keys.where(lanes > 1).select("key", lanes.alias("lanes")), ["key"], "doc_id")
     routed = routed.withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.coalesce("lanes", F.lit(1))))
-    _chain(routed).write.parquet(f"{index.folder}/buckets")
+    _chain(routed, total // bucket_bytes).write.parquet(f"{index.folder}/buckets")
     _join_lanes(index.table("buckets")).write.parquet(f"{index.folder}/overflow")
     return index
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ringledger.llm import exact_dedup, queries
 from tests.comparing import in_any_order, rows
-from tests.llm.samples import documents, prose
+from tests.llm.samples import documents, plan_of, prose
 
 LONG = prose(0, 200_000)
 ODD_ROWS = [
@@ -70,6 +70,21 @@ def test_later_documents_are_found_in_the_index(spark, skewed_index):
     assert dict(rows(found)) == {900: 0, 901: 7, 902: None, 903: None}
 
 
+@pytest.mark.parametrize("named_buckets", [0, 64])
+def test_the_directory_leads_to_the_chain_of_every_key(skewed_index, monkeypatch, named_buckets):
+    monkeypatch.setattr(exact_dedup, "_MOST_NAMED_BUCKETS", named_buckets)
+    entries = skewed_index.table("buckets")
+    assert rows(skewed_index.chains(entries), "doc_id") == rows(entries.where("opens_link"), "doc_id")
+    assert skewed_index.chains(entries.where("doc_id < 0")).count() == 0
+    one = skewed_index.chains(entries.where("doc_id = 7"))
+    assert rows(one, "doc_id") == [(7,)]
+    assert bool(re.search(r"DataFilters: .*\(bucket#\d+L = \d+\)", plan_of(one))) == bool(named_buckets)
+
+
+def test_owner_tasks_grow_in_number_with_the_texts(spark, skewed_index):
+    assert len(skewed_index.table("buckets").inputFiles()) > 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_dropping_copies_keeps_other_columns_whatever_their_names(spark, large_data_plans):
     clashing = dict.fromkeys(("key", "kept", "content", "_salt"), F.lit("mine"))
     given = documents(spark, [(2, "a  b"), (1, "a\nb"), (3, "c"), (3, "c"), (4, None)]).withColumns(clashing)
