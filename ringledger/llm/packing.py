@@ -21,6 +21,8 @@ from ringledger.session import materialize
 
 SHARD_PIECES = 8192
 
+_SHARDS_PER_TASK = 64
+
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """The bin of each piece, if from the longest down each goes where it leaves the least room."""
@@ -120,7 +122,7 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) ->
     return (
         pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)))
         # Shards are small in bytes but not in work, so Spark must not merge their partitions.
-        .repartition(shuffle_partitions(pieces), shard)
+        .repartition(max(shuffle_partitions(pieces), shards // _SHARDS_PER_TASK), shard)
         .groupBy(shard)
         .applyInArrow(lambda key, rows: _pack_shard(key[0].as_py(), rows.drop_columns(shard), capacity), placed.schema)
     )
