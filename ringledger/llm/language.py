@@ -26,8 +26,8 @@ WINDOW_BYTES = 128
 
 
 def _windows(texts: pa.Array, overlap: int) -> tuple[np.ndarray, np.ndarray]:
-    """Windows that cover all bytes of the texts, at least one each, and the row of each text's first."""
-    content, offsets = flatten(texts)
+    """Windows that cover all bytes of the texts in lower case, at least one each, and the row of each text's first."""
+    content, offsets = flatten(pc.utf8_lower(texts))
     step = WINDOW_BYTES - overlap
     counts = np.maximum(-(-np.diff(offsets) // step), 1)
     text, place = expand(counts)
@@ -99,9 +99,9 @@ def learn_languages(
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add to every row ``lang_pred`` and its probability as ``score``, in place of any columns so named.
 
-    They depend on the whole ``text`` and on nothing else. A text that is null or has no letter is
-    ``und`` with score 0, as is every text if the model knows no language. Ties go to the language
-    that sorts first.
+    They depend on the whole ``text``, but not on its case, and on nothing else. A text that is null or
+    has no letter is ``und`` with score 0, as is every text if the model knows no language. Ties go to
+    the language that sorts first.
     """
     prediction = model.prediction()
     return documents.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
