@@ -2,11 +2,13 @@
 
 On its own ``from_json`` is too forgiving for an audit trail. It ignores whatever follows the first
 value, can't allow a bare ``NaN`` without allowing ``Infinity``, and returns an object and a string
-that spells one alike. It also respells numbers and refuses very long keys. The expressions here close
-those gaps: what the parser would alter or refuse is wrapped in marked strings, and unwrapped afterwards.
+that spells one alike. It also respells numbers, and refuses very long keys and very deep nesting. The
+expressions here close those gaps: what the parser would alter or refuse is wrapped in marked strings, and
+unwrapped afterwards.
 """
 
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,8 +28,11 @@ _WHITESPACE = " \t\r\n"
 # The parser's limit on keys, which no option lifts, is 50,000 UTF-16 units.
 _LONGEST_PLAIN_KEY = 25_000
 
-# Drawn anew in every process, so that no sender can put it into a delivery.
-_MARK = secrets.token_hex(8)
+# The parser reads any depth, but writes a value out as text only up to 1,000 levels.
+_DEEPEST_PLAIN_VALUE = 900
+
+# Drawn anew in every process, so that no sender can put them into a delivery.
+_MARK, _QUOTE_MARK, _BACKSLASH_MARK = (secrets.token_hex(8) for _ in range(3))
 
 
 def _wrap_numbers(text: Column) -> Column:
@@ -42,10 +47,42 @@ def _wrap_long_keys(text: Column) -> Column:
     return F.regexp_replace(text, rf"\G({passed_over})({_STRING_PATTERN})", f'$1"key{_MARK}":$2,"value{_MARK}"')
 
 
+def _deep_value_bounds(text: Column) -> Column:
+    """0, and then the offsets at which the text passes below ``_DEEPEST_PLAIN_VALUE`` levels and comes back."""
+
+    def advance(state: Column, run: Column) -> Column:
+        opens = F.right(run, F.lit(1)).isin("[", "{").cast("int")
+        depth, offset = state["depth"] + 2 * opens - 1, state["offset"] + F.length(run)
+        crosses = depth - opens == _DEEPEST_PLAIN_VALUE
+        bounds = F.when(crosses, F.array_append(state["bounds"], offset - opens)).otherwise(state["bounds"])
+        return F.struct(depth.alias("depth"), offset.alias("offset"), bounds.alias("bounds"))
+
+    up_to_brackets = F.regexp_extract_all(text, F.lit(rf'\G(?:[^"\[\]{{}}]++|{_STRING_PATTERN})*+[\[\]{{}}]'), 0)
+    return F.aggregate(up_to_brackets, F.expr("struct(0 AS depth, 0 AS offset, array(0) AS bounds)"), advance)["bounds"]
+
+
+def _wrap_deep_values(text: Column) -> Column:
+    """Make a marked string of every array or object that lies too deep. What is inside goes unchecked."""
+
+    def wrapped(value: Column) -> Column:
+        compact = F.regexp_replace(value, rf"({_STRING_PATTERN})|\s++", "$1")
+        content = F.replace(F.replace(compact, F.lit('"'), F.lit(_QUOTE_MARK)), F.lit("\\"), F.lit(_BACKSLASH_MARK))
+        return F.concat(F.lit(f'"{_MARK}'), content, F.lit('"'))
+
+    def rejoined(bounds: Column) -> Column:
+        ends = F.array_append(F.slice(bounds, 2, F.size(bounds)), F.length(text))
+        parts = F.zip_with(bounds, ends, lambda start, end: F.substr(text, start + 1, end - start))
+        return F.array_join(F.transform(parts, lambda part, at: F.when(at % 2 == 0, part).otherwise(wrapped(part))), "")
+
+    return evaluated_once(_deep_value_bounds(text), rejoined)
+
+
 def as_written(field_text: Column) -> Column:
     """One of the :func:`field_texts` with its numbers and keys as the sender spelled them."""
     wrapping = rf'\A{_MARK}|"{_MARK}([^"]*+)"|"key{_MARK}":({_STRING_PATTERN}),"value{_MARK}"'
-    return F.when(field_text.contains(_MARK), F.regexp_replace(field_text, wrapping, "$1$2")).otherwise(field_text)
+    quoted = F.replace(F.regexp_replace(field_text, wrapping, "$1$2"), F.lit(_QUOTE_MARK), F.lit('"'))
+    unwrapped = F.replace(quoted, F.lit(_BACKSLASH_MARK), F.lit("\\"))
+    return F.when(field_text.contains(_MARK), unwrapped).otherwise(field_text)
 
 
 def _elements(array_text: Column) -> Column:
@@ -61,6 +98,12 @@ def outline(text: Column) -> Column:
     return F.replace(F.regexp_replace(text, _STRING_PATTERN, '""'), F.lit("NaN"), F.lit("0"))
 
 
+def _is_well_formed(text: Column) -> Column:
+    """Whether the parser can skip over all of the text, which it does at any depth, and meets no Infinity."""
+    followed = F.concat(F.lit('{"":'), _wrap_long_keys(text), F.lit(f',"end{_MARK}":true}}'))
+    return F.from_json(followed, f"end{_MARK} boolean", _OPTIONS)[f"end{_MARK}"] & ~outline(text).contains("I")
+
+
 def _whole_value(text: Column, opening: str) -> Column:
     """The text in compact form if it is exactly one value with that opening bracket, else null.
 
@@ -80,8 +123,9 @@ def _whole_value(text: Column, opening: str) -> Column:
             _elements(F.concat(F.lit("["), wrapped, F.lit(","), end_mark, F.lit("]"))), first_if_whole
         )
 
-    # Only a text that is refused at first is searched for long keys.
-    second_try = F.when(F.octet_length(text) > _LONGEST_PLAIN_KEY, compact(_wrap_long_keys(_wrap_numbers(text))))
+    # Only a text that is refused at first, though nothing is wrong with it, is searched for long keys and deep values.
+    is_too_large = (F.octet_length(text) > 2 * _DEEPEST_PLAIN_VALUE) & _is_well_formed(text)
+    second_try = F.when(is_too_large, compact(_wrap_long_keys(_wrap_numbers(_wrap_deep_values(text)))))
     value = F.coalesce(compact(_wrap_numbers(text)), second_try)
     return F.when(F.btrim(text, F.lit(_WHITESPACE)).startswith(opening), value)
 
@@ -97,7 +141,7 @@ def _objects(compact_array: Column) -> Column:
     An element's own text shows its type, unless there are strings that start with a brace.
     """
     elements = _elements(compact_array)
-    shapes = F.when(compact_array.contains('"{'), element_outlines(compact_array)).otherwise(F.array())
+    shapes = F.when(compact_array.contains('"{'), _elements(outline(compact_array))).otherwise(F.array())
     return F.zip_with(elements, shapes, lambda text, shape: F.when(F.coalesce(shape, text).startswith("{"), text))
 
 
@@ -106,9 +150,13 @@ def array_objects(text: Column) -> Column:
     return evaluated_once(_whole_value(text, "["), _objects)
 
 
+def _at_any_depth(parse: Callable[[Column], Column], outlined: Column) -> Column:
+    return F.coalesce(parse(outlined), parse(_wrap_deep_values(outlined)))
+
+
 def element_outlines(text: Column) -> Column:
     """The :func:`outline` of each element of a JSON array."""
-    return _elements(outline(text))
+    return _at_any_depth(_elements, outline(text))
 
 
 def field_texts(object_text: Column, fields: StructType) -> Column:
@@ -150,4 +198,4 @@ def member_types(object_outline: Column) -> Column:
             .otherwise("number")
         )
 
-    return F.transform(F.map_values(_members(object_outline)), json_type)
+    return F.transform(F.map_values(_at_any_depth(_members, object_outline)), json_type)

@@ -123,6 +123,30 @@ def test_a_very_long_key_or_number_does_not_make_a_delivery_unreadable(spark):
     assert rows(drift, "json_key", "json_type") == [(key, "object"), ("n", "number")]
 
 
+def nested(depth, innermost):
+    return '[{"k":' * (depth // 2) + "[" * (depth % 2) + innermost + "]" * (depth % 2) + "}]" * (depth // 2)
+
+
+def test_no_depth_of_nesting_makes_a_delivery_unreadable(spark):
+    values = [nested(depth, r'[1.10,"é ]}\"\\",null]') for depth in (898, 899, *range(996, 1002), 50_000)]
+    objects = [f'{{"extra": {value}, "call_id": {value}, "{"k" * 60_000}": 1}}' for value in values[::4]]
+    objects += ['{"extra": %s, "call_id": %s}' % (value, value.replace(":", ":\n")) for value in values]
+    expected, bodies = values[::4] + values, [f"[0, {text}]" for text in objects]
+    records = json_records.delivered_records(json_records.unpack_deliveries(deliveries(spark, bodies)))
+    assert rows(records.where("call_id IS NOT NULL"), "file_id", "call_id") == list(enumerate(expected))
+    unpacked = json_records.unpack_messages(messages(spark, objects))
+    assert rows(unpacked, "message_id", "call_id") == list(enumerate(expected))
+    drift = schema_drift(deliveries(spark, bodies), messages(spark, objects)).where("json_key = 'extra'")
+    assert [row[2:4] for row in rows(drift)] == [("array", len(objects))] * 2
+
+
+def test_damage_is_noticed_at_any_depth(spark):
+    damaged = ["1,", "Infinity", "[1}", '"raw\ttab"', r'"\x"', "01", "1 2", "'a'", '"open', ""]
+    bodies = [nested(3000, text) for text in damaged] + [nested(3000, "1")[:-1], nested(3000, "1") + ',"more":[]']
+    unpacked = json_records.unpack_deliveries(deliveries(spark, [*bodies, nested(3000, "NaN")]))
+    assert rows(json_records.unreadable_files(unpacked), "file_id") == [(at,) for at in range(len(bodies))]
+
+
 def test_elements_that_are_no_objects_keep_their_place_and_have_no_fields(spark):
     assert call_ids(spark, '[0, null, "x", [{"call_id": "a"}], {"call_id": "b"}]') == [None] * 4 + ["b"]
     assert call_ids(spark, r'["{\"call_id\": \"a\"}", {"call_id": "b"}]') == [None, "b"]
