@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions.measures import has_outcome, mean_to_the_cent, observed_amount, percent, split_amount, sums
-from ringledger.operators.ordering import ranked
+from ringledger.operators.ordering import first_per_key, ranked
 from ringledger.schema import OUTCOMES
 
+LISTED_AGENTS = 3
+
 _KEYS = ("language", "call_hour", "duration_bucket", "call_date", "agent_id")
 _AMOUNTS = ("promises", "promised", "promised_large", "promised_oversized")
 
@@ -46,6 +48,17 @@ def condense(calls: DataFrame) -> DataFrame:
     )
 
 
+def advance(tallies: DataFrame, grown: DataFrame) -> DataFrame:
+    """Condensed tallies with some replaced by their grown totals, and without the agents that aren't listed.
+
+    Totals never shrink, so an agent can enter the list only when its own total grows. The result thus
+    suffices for the reports and for the next step, and its size doesn't depend on the number of agents.
+    """
+    latest = first_per_key(tallies.unionByName(grown), [*_KEYS, "has_agent"], [F.desc("total_calls")])
+    listed = ranked(latest.where("has_agent"), "total_calls", "agent_id").limit(LISTED_AGENTS)
+    return latest.where(~F.col("has_agent")).unionByName(listed)
+
+
 def _totals_by(tallies: DataFrame, key: str, *counts: str) -> DataFrame:
     usable = tallies.where("has_agent" if key == "agent_id" else "has_other_keys")
     return usable.groupBy(key).agg(*sums("total_calls", *counts))
@@ -87,7 +100,7 @@ def duration_bucket_analysis(tallies: DataFrame) -> DataFrame:
     return ranked(buckets, "total_calls", "duration_bucket")
 
 
-def top_agents(tallies: DataFrame, agents: int = 3) -> DataFrame:
+def top_agents(tallies: DataFrame, agents: int = LISTED_AGENTS) -> DataFrame:
     """The busiest agents, with their calls split by outcome."""
     return ranked(_totals_by(tallies, "agent_id", *OUTCOMES), "total_calls", "agent_id").limit(agents)
 

@@ -19,7 +19,7 @@ from ringledger.session import cached
 from ringledger.sources.json_records import MESSAGE_ORDER
 from ringledger.sources.store import Store, Update
 from ringledger.streaming.ledger import Ledger, check_messages
-from ringledger.streaming.runner import start, stream_into
+from ringledger.streaming.runner import stream_into
 
 FEED_QUALITY = "feed_quality"
 FEED_QUALITY_SCHEMA = table_of(
@@ -32,6 +32,8 @@ HOURLY_VOLUME_SCHEMA = table_of(
     hour_start_ist=TimestampNTZType(), language=StringType(), total_calls=LongType(), connected=LongType()
 )
 
+REPORT_TALLIES = "report_tallies"
+
 _QUALITY_LEDGER = Ledger("feed_quality_ledger", MESSAGE_ORDER, remember=("hour_start_utc",), has_redeliveries=True)
 _VOLUME_LEDGER = Ledger("hourly_volume_ledger", ARRIVAL_ORDER, remember=("hour_start_ist", "language", "is_connected"))
 
@@ -99,8 +101,14 @@ def keep_reports_current(
     """Publish the five reports anew after each batch of a stream of stored calls.
 
     Spark's state holds the totals of every hour and agent, not only of those listed, so one that
-    drops out of a top list can return with its full counts.
+    drops out of a top list can return with its full counts. A batch hands on only the totals that it
+    changes. They are merged into a small table in the checkpoint folder, which the reports are made from.
     """
-    totals = reports.condense(calls)
-    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda now, _: write_reports(now, output_folder))
-    return start(writer, checkpoint_folder, every)
+
+    def apply(update: Update, grown: DataFrame) -> None:
+        with cached(grown):
+            tallies = update.replace(REPORT_TALLIES, reports.advance(update.read(REPORT_TALLIES), grown))
+        write_reports(tallies, output_folder)
+
+    store, totals = Store(calls.sparkSession, checkpoint_folder), reports.condense(calls)
+    return stream_into(store, "keep_reports_current", totals, apply, {REPORT_TALLIES: totals.schema}, every)
