@@ -32,6 +32,24 @@ class ByteCnn:
         """All that is learned, in the order of :meth:`gradients`."""
         return [self.embedding, *self.kernels, self.filter_bias, self.output, self.output_bias]
 
+    def state(self) -> dict:
+        """The network's shape and parameters as plain lists and numbers."""
+        shape = {
+            "classes": len(self.output_bias),
+            "widths": list(self.widths),
+            "filters": len(self.kernels[0]),
+            "dimensions": len(self.embedding),
+        }
+        return {"shape": shape, "parameters": [values.tolist() for values in self.parameters]}
+
+    @classmethod
+    def from_state(cls, state: dict) -> "ByteCnn":
+        """The network that has this :meth:`state`."""
+        network = cls(**state["shape"], seed=0)
+        for values, learned in zip(network.parameters, state["parameters"], strict=True):
+            values[...] = learned
+        return network
+
     def _convolve(self, windows: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The embedded bytes under the widest filter, and each width's responses by filter, place and window."""
         count, places = len(windows), windows.shape[1] - max(self.widths) + 1

@@ -5,6 +5,7 @@ window of every text, in batches inside the scan, so prediction needs no shuffle
 the one that its windows find most probable on average, each weighing as much as the letters it holds.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -64,6 +65,16 @@ class LanguageModel:
         """:meth:`predict` as a column."""
         return map_texts(self.predict, "lang_pred string, score double", text)
 
+    def to_json(self) -> str:
+        """The model as text, to apply it to later batches without learning again."""
+        return json.dumps({"languages": list(self.languages), "network": self.network.state()})
+
+    @classmethod
+    def from_json(cls, text: str) -> "LanguageModel":
+        """The model that :meth:`to_json` spelled. It predicts exactly as the original does."""
+        saved = json.loads(text)
+        return cls(saved["languages"], ByteCnn.from_state(saved["network"]))
+
 
 def learn_languages(
     documents: DataFrame,

@@ -40,10 +40,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(documents, chain).drop("text")
 
 
+def tokenizer_path(folder: str | None = None) -> str:
+    """The production tokenizer's file. The folder defaults to ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum of its ids. The folder defaults to ``TOKENIZER_DIR``."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokens.token_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    """Where each piece of each document goes, with a checksum of its ids."""
+    pieces = tokens.token_pieces(documents, tokenizer_path(tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

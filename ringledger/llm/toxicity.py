@@ -9,6 +9,7 @@ sample, finds the terms that tell its categories apart and reduces each example
 vectors are gathered for fitting. Scoring then happens inside the scan, without a shuffle.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -166,6 +167,18 @@ class ClassifierChain:
             len(texts), np.repeat(np.arange(len(texts)), len(scores)), pa.array(np.column_stack(scores).ravel())
         )
 
+    def to_json(self) -> str:
+        """The chain as text, to apply it to later batches without learning again."""
+        terms, models = self.vocabulary.terms.tolist(), [model.tolist() for model in self.models]
+        return json.dumps({"categories": list(self.categories), "terms": terms, "models": models})
+
+    @classmethod
+    def from_json(cls, text: str) -> "ClassifierChain":
+        """The chain that :meth:`to_json` spelled. It predicts exactly as the original does."""
+        saved = json.loads(text)
+        vocabulary = Vocabulary(np.array(saved["terms"], np.uint64))
+        return cls(tuple(saved["categories"]), vocabulary, [np.array(model) for model in saved["models"]])
+
 
 def _telling_terms(examples: DataFrame, labels: Sequence[str], count: int) -> Vocabulary:
     """For each label, up to ``count`` terms that are most surely several times as common in its positives."""

@@ -67,6 +67,12 @@ def test_a_prediction_does_not_depend_on_its_neighbours(model):
     assert alone.as_py() == pytest.approx(among.as_py())
 
 
+def test_a_saved_model_predicts_as_the_original(model):
+    texts = pa.array(["", *(prose(seed, 4, "".join(LETTERS.values())) for seed in range(20))])
+    for original in (model, language.LanguageModel([], ByteCnn(0, (2,), 4, 3, seed=1))):
+        assert language.LanguageModel.from_json(original.to_json()).predict(texts) == original.predict(texts)
+
+
 def test_capitals_make_no_difference(model):
     texts = [prose(5, 30, letters) for letters in LETTERS.values()]
     assert model.predict(pa.array([text.upper() for text in texts])) == model.predict(pa.array(texts))

@@ -43,6 +43,15 @@ def test_a_category_is_predicted_through_the_one_before_it():
     assert features.beside(features.probabilities(models[0])).probabilities(models[1])[30:40].min() > 0.5
 
 
+def test_a_saved_chain_predicts_as_the_original():
+    texts, choices = pa.array(["", *(prose(seed, 9) for seed in range(5))]), np.random.default_rng(0)
+    terms = np.unique(toxicity._distinct_terms(texts).flatten().to_numpy()).astype(np.uint64)
+    models = [choices.normal(0, 0.1, len(terms) + extra) for extra in (1, 2)]
+    chain = toxicity.ClassifierChain(("insult", "toxic"), toxicity.Vocabulary(terms), models)
+    restored = toxicity.ClassifierChain.from_json(chain.to_json())
+    assert restored.categories == chain.categories and restored.predict(texts) == chain.predict(texts)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     # The abuse in these texts is made up for the test.
     texts = [(at, prose(at % 7, 20) + f" {at} you " + ("idiot" if at % 3 == 0 else "hero")) for at in range(90)]
