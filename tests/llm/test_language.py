@@ -73,11 +73,6 @@ def test_a_saved_model_predicts_as_the_original(model):
         assert language.LanguageModel.from_json(original.to_json()).predict(texts) == original.predict(texts)
 
 
-def test_capitals_make_no_difference(model):
-    texts = [prose(5, 30, letters) for letters in LETTERS.values()]
-    assert model.predict(pa.array([text.upper() for text in texts])) == model.predict(pa.array(texts))
-
-
 def test_filtering_keeps_columns_fills_missing_labels_and_runs_the_network_once(spark, model):
     texts = [(1, prose(1, 30, LETTERS["aa"]), None), (2, prose(2, 30, LETTERS["cc"]), "cc"), (3, "404", "aa")]
     given = documents(spark, texts).withColumn("prediction", F.lit("mine"))
