@@ -267,8 +267,8 @@ def test_streamed_reports_equal_published_ones(spark, deliver, tmp_path):
 
 def test_an_agent_returns_to_the_list_with_full_counts_though_only_listed_ones_are_carried(spark, deliver, tmp_path):
     live, checkpoint = tmp_path / "live", str(tmp_path / "checkpoint")
-    steps = [("aabbbcd", ["b,3", "a,2", "d,1"]), ("eeeefffff", ["f,5", "e,4", "b,3"]), ("aaaac", ["a,6", "f,5", "e,4"])]
-    for agents, listed in steps:
+    steps = {"aabbbcd": ["b,3", "a,2", "d,1"], "eeeefffff": ["f,5", "e,4", "b,3"], "aaaac": ["a,6", "f,5", "e,4"]}
+    for agents, listed in steps.items():
         batch = [call(f"{agents}{at}", "2025-03-01T10:00:00", agent_id=agent) for at, agent in enumerate(agents)]
         deliver([batch], schema.CALLS_SCHEMA, lambda calls: monitors.keep_reports_current(calls, str(live), checkpoint))
         assert [line[:3] for line in (live / "q4_top_agents.csv").read_text().splitlines()[1:]] == listed
