@@ -5,12 +5,12 @@ before it. In training, those probabilities come from models that have not seen
 a later model learns how far to trust the earlier ones on new texts, rather than on their own examples.
 
 The terms are words and their first bytes, which stand in for stems in any language. Spark draws a bounded
-sample, finds the terms that tell its categories apart and reduces each example to them. Only those short
-vectors are gathered for fitting. Scoring then happens inside the scan, without a shuffle.
+sample of different texts, finds all terms that tell its categories apart and reduces each example to them.
+Only those sparse vectors are gathered for fitting. Scoring then happens inside the scan, without a shuffle.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import or_
@@ -18,12 +18,12 @@ from operator import or_
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.llm.columns import text_of
 from ringledger.llm.learning import Adam, balanced_sample
-from ringledger.llm.tasks import map_texts
+from ringledger.llm.tasks import map_texts, offsets_of
 from ringledger.llm.words import FIRST_BYTES, mix, split_words
 from ringledger.session import materialize
 
@@ -68,6 +68,10 @@ def _distinct_terms(texts: pa.Array) -> pa.ListArray:
     return _per_row(len(texts), rows, pa.array(terms))
 
 
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(logits / 2)
+
+
 @dataclass(frozen=True)
 class Features:
     """A sparse matrix of ``shape``, as the row, column and value of each entry."""
@@ -85,8 +89,7 @@ class Features:
 
     def probabilities(self, model: np.ndarray) -> np.ndarray:
         """Apply a logistic model: a weight per column, and then the intercept."""
-        logits = np.bincount(self.rows, self.values * model[self.columns], self.shape[0]) + model[-1]
-        return 0.5 + 0.5 * np.tanh(logits / 2)
+        return _logistic(np.bincount(self.rows, self.values * model[self.columns], self.shape[0]) + model[-1])
 
 
 @dataclass(frozen=True)
@@ -115,6 +118,21 @@ class Vocabulary:
         )
 
 
+def _multiplier(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int) -> Callable:
+    """Multiplication of a sparse matrix by a vector, prepared so that repeating it allocates nothing per entry."""
+    order = np.argsort(rows, kind="stable")
+    columns, values, products = columns[order], values[order], np.empty(len(order))
+    counts = np.bincount(rows)
+    filled = np.flatnonzero(counts)
+    starts = offsets_of(counts)[filled]
+
+    def multiply(vector: np.ndarray) -> np.ndarray:
+        np.multiply(vector.take(columns, out=products, mode="clip"), values, out=products)
+        return np.bincount(filled, np.add.reduceat(products, starts), height)
+
+    return multiply
+
+
 def _fit_logistic(features: Features, targets: np.ndarray, is_used: np.ndarray, penalty: float) -> np.ndarray:
     """Fit on some rows, weighing the positives as much in all as the negatives.
 
@@ -123,10 +141,13 @@ def _fit_logistic(features: Features, targets: np.ndarray, is_used: np.ndarray,
     weights = is_used * is_used.sum() / 2 / np.maximum(np.bincount(targets, is_used, 2), 1)[targets]
     model = np.append(np.zeros(features.shape[1]), -1.0)
     optimiser = Adam([model])
+    used = (weights > 0)[features.rows]
+    rows, columns, values = features.rows[used], features.columns[used], features.values[used]
+    logits = _multiplier(rows, columns, values, features.shape[0])
+    slopes = _multiplier(columns, rows, values, features.shape[1])
     for step in range(_FITTING_STEPS):
-        errors = weights * (features.probabilities(model) - targets)
-        slopes = np.bincount(features.columns, features.values * errors[features.rows], features.shape[1])
-        optimiser.step([np.append(slopes + penalty, errors.sum())], 1 - step / _FITTING_STEPS)
+        errors = weights * (_logistic(logits(model) + model[-1]) - targets)
+        optimiser.step([np.append(slopes(errors) + penalty, errors.sum())], 1 - step / _FITTING_STEPS)
         np.maximum(model[:-1], 0, out=model[:-1])
     return model
 
@@ -180,8 +201,8 @@ class ClassifierChain:
         return cls(tuple(saved["categories"]), vocabulary, [np.array(model) for model in saved["models"]])
 
 
-def _telling_terms(examples: DataFrame, labels: Sequence[str], count: int) -> Vocabulary:
-    """For each label, up to ``count`` terms that are most surely several times as common in its positives."""
+def _telling_terms(examples: DataFrame, labels: Sequence[str]) -> Vocabulary:
+    """Every term that is surely several times as common in the positives of some label as in its negatives."""
     tallies = [F.count_if(F.col(name) == value).alias(f"{name}_{value}") for name in labels for value in (0, 1)]
     totals = examples.agg(*tallies).first()
     held = examples.select(*labels, F.explode(map_texts(_distinct_terms, "array<long>")).alias("term"))
@@ -191,19 +212,32 @@ def _telling_terms(examples: DataFrame, labels: Sequence[str], count: int) -> Vo
         negatives, positives = F.col(f"{name}_0") + 0.5, F.col(f"{name}_1") + 0.5
         log_ratio = F.log(positives / (totals[f"{name}_1"] + 1)) - F.log(negatives / (totals[f"{name}_0"] + 1))
         lower_bound = log_ratio - F.sqrt(1 / positives + 1 / negatives)
-        best = by_term.where((positives > 2) & (lower_bound > 1)).orderBy(lower_bound.desc(), "term").limit(count)
-        terms.update(row.term for row in best.collect())
+        telling = by_term.where((positives > 2) & (lower_bound > 1)).select("term")
+        terms.update(telling.toArrow()["term"].to_pylist())
     return Vocabulary(np.array(sorted(terms), np.uint64))
 
 
+def _most_common(name: str) -> Column:
+    return F.expr(f"mode() WITHIN GROUP (ORDER BY `{name.replace('`', '``')}` DESC)")
+
+
 def label_examples(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, seed: int = 0) -> DataFrame:
-    """The ``text`` and labels of at most ``max_examples`` documents, balanced by the label ``toxic``.
+    """The ``text`` and labels of at most ``max_examples`` different texts, balanced by the label ``toxic``.
 
-    Labels that are null or have no document are ignored. Of documents that repeat an id, one text counts.
+    Copies of a text become one example before the sample is drawn. It has their least ``doc_id`` and, for each
+    label, the value that most of them have, or the greater in a tie. Labels that are null or have no document
+    are ignored. Of documents that repeat an id, one text counts.
     """
-    chosen = F.broadcast(materialize(balanced_sample(labels.drop("text"), "toxic", max_examples, seed)))
-    texts = documents.select("doc_id", text_of().alias("text")).join(chosen, "doc_id", "semi")
-    return texts.groupBy("doc_id").agg(F.max("text").alias("text")).join(chosen, "doc_id")
+    labels = labels.drop("text").where(F.col("toxic").isNotNull())
+    texts, digest = documents.select("doc_id", text_of().alias("text")), F.unhex(F.sha2("text", 256))
+    # Digests stand in for the texts until the sample is drawn, so that no other text is shuffled.
+    digests = texts.groupBy("doc_id").agg(F.max(digest).alias("text"))
+    votes = [_most_common(name).alias(name) for name in labels.drop("doc_id").columns]
+    different = materialize(digests.join(labels, "doc_id").groupBy("text").agg(F.min("doc_id").alias("doc_id"), *votes))
+    chosen = F.broadcast(materialize(balanced_sample(different, "toxic", max_examples, seed)))
+    drawn = texts.join(chosen.select("doc_id", F.col("text").alias("digest")), "doc_id")
+    examples = drawn.groupBy("doc_id").agg(F.max(F.when(digest == F.col("digest"), F.col("text"))).alias("text"))
+    return examples.join(chosen.drop("text"), "doc_id")
 
 
 def with_seeded_categories(examples: DataFrame, seeds: Mapping[str, Sequence[str]] = SEED_WORDS) -> DataFrame:
@@ -225,7 +259,6 @@ def learn_chain(
     categories: Sequence[str],
     *,
     folds: int = 3,
-    terms_per_category: int = 512,
     penalty: float = 0.2,
 ) -> ClassifierChain:
     """Learn a chain over the label columns ``categories`` of a sample from :func:`label_examples`.
@@ -237,7 +270,7 @@ def learn_chain(
     labels = [f"label_{at}" for at in range(len(categories))]
     as_numbers = [F.col(name).cast("boolean").cast("double").alias(label) for name, label in zip(categories, labels)]
     sample = materialize(examples.select("text", F.xxhash64("text").alias("text_hash"), *as_numbers))
-    vocabulary = _telling_terms(sample, labels, terms_per_category)
+    vocabulary = _telling_terms(sample, labels)
 
     entries = map_texts(vocabulary.entries, "array<struct<column: long, value: double>>")
     table = sample.withColumn("text", entries).toArrow().sort_by(

@@ -1,10 +1,11 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from ringledger.llm import queries, toxicity
 from tests.comparing import rows
-from tests.llm.samples import documents, prose, table
+from tests.llm.samples import documents, prose, table, words
 
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 CATEGORIES = [*toxicity.SEED_WORDS, "toxic"]
@@ -24,6 +25,28 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, la
     assert counts[1, True] > 20 * counts.get((0, True), 0)
 
 
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["exact", "near"])
+def test_copies_of_one_long_toxic_text_hide_no_other_abuse(spark, ending):
+    # The abusive words are made up for the test.
+    abuse, long = [f"{word}zq" for word in words("abuse", 10)], prose("long", 800)
+    toxic = [f"{prose(at % 7, 30)} {at} {abuse[at % 10]}" for at in range(80)]
+    toxic += [f"{long} {abuse[0]}{ending.format(at)}" for at in range(300)]
+    texts = toxic + [f"{prose(at % 7, 30)} {at}" for at in range(600)]
+    labels = table(spark, [(at, int(at < len(toxic))) for at in range(len(texts))], LABELS)
+    chain = toxicity.learn_chain(toxicity.label_examples(documents(spark, enumerate(texts)), labels), ["toxic"])
+    unseen = pa.array([f"{prose(3, 30)} {word}" for word in (*abuse, "friend")])
+    assert [score > 0.5 for (score,) in chain.predict(unseen).to_pylist()] == [True] * 10 + [False]
+
+
+def test_copies_take_one_place_in_the_sample_and_vote_on_its_label(spark):
+    given = [("copied", int(at > 5)) for at in range(300)] + [("tied", 0), ("tied", 1), ("tied", None)]
+    given += [("outvoted", 1), ("outvoted", 0), ("outvoted", 0), ("single", 1)]
+    corpus = documents(spark, [(at, text) for at, (text, _) in enumerate(given)])
+    labels = table(spark, [(at, toxic) for at, (_, toxic) in enumerate(given)], LABELS)
+    examples = toxicity.label_examples(corpus, labels, max_examples=4)
+    assert sorted(examples.collect()) == [(0, "copied", 1), (300, "tied", 1), (303, "outvoted", 0), (306, "single", 1)]
+
+
 def test_later_models_learn_from_out_of_fold_probabilities():
     # Each row has a column to itself, so a model can recall the rows it saw but predict no other.
     every = np.arange(60)
