@@ -27,7 +27,6 @@ _ARC_HEADERS = {
         + rb" (?P<length>\d{1,18})\r?\n"
     ),
 }
-_LONGEST_LINE = 2**16
 _CHUNK_BYTES = 2**20
 _GZIP_MAGIC = b"\x1f\x8b"
 
@@ -127,7 +126,7 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
     Content is taken by its declared length, so it may hold anything, even text that looks like a header.
     """
     offset, version = 0, None
-    while line := stream.readline(_LONGEST_LINE):
+    while line := stream.readline():
         if line.strip():
             describes_file = line.startswith(b"filedesc:")
             if not (version or describes_file):
@@ -152,7 +151,7 @@ def warc_member(headers: Mapping[str, str | None], block: bytes) -> bytes:
 
 def read_warc(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """The headers, by their names in lower case, and the block of each record. SHA-1 block digests are verified."""
-    while line := stream.readline(_LONGEST_LINE):
+    while line := stream.readline():
         if not line.strip():
             continue
         headers = {}

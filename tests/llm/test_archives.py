@@ -36,6 +36,15 @@ def test_headers_are_parsed_by_version_and_content_by_length(version):
     assert content[second.offset :].startswith(b"http://example.com/next ")
 
 
+@pytest.mark.parametrize("version", [1, 2])
+def test_a_very_long_header_line_is_read_to_its_end(version):
+    captures = page("%C3%A9" * 200_000, 1, b"long"), page("next", 2, b"short")
+    content = b"".join(arc_records(version, *captures))
+    _, *records = archive_files.read_arc(io.BytesIO(content))
+    assert [(record.url, record.content) for record in records] == [(url, block) for url, *_, block in captures]
+    assert content[records[1].offset :].startswith(b"http://example.com/next ")
+
+
 @pytest.mark.parametrize(
     "records",
     [
