@@ -49,7 +49,7 @@ def test_copies_are_dropped_and_secrets_listed_without_their_text(run, tmp_path)
     near = run("drop-near-copies", source=exact)
     assert [sorted(row["doc_id"] for row in read(path)) for path in (exact, near)] == [[0, 2, 3], [0, 3]]
     (found,) = read(run("find-secrets", source=near))
-    assert found == {"doc_id": 3, "kind": "assign", "start": 11, "end": 19, "novelty": found["novelty"]}
+    assert found == dict(doc_id=3, kind="assign", start=0, end=19, novelty=found["novelty"], value_start=11)
 
 
 def test_an_old_archive_is_converted(run, tmp_path):
