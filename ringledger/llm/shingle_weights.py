@@ -33,6 +33,7 @@ _SIGNED = pa.schema(
     {
         "doc_id": pa.int64(),
         "size": pa.int64(),
+        "length": pa.int64(),
         "weight": pa.float64(),
         "unique_share": pa.float64(),
         "shingles": pa.binary(),
@@ -49,8 +50,9 @@ class NearCopySettings:
 
     Attributes:
         shingle_words: the words in a shingle.
-        threshold: the least weighted Jaccard similarity of near copies.
-        bands, band_samples: with 25 bands of 5, a pair at the threshold 0.8 is missed once in 20,000 times.
+        threshold: the least weighted Jaccard similarity of near copies, as ``near_dedup`` defines it.
+        bands, band_samples: with 25 bands of 5, a pair whose sampled weights have a similarity of 0.8 is missed
+            once in 20,000 times, and at 0.7 once in 100.
         block_bytes: about how much text a task counts at once.
         direct_blocks: the most blocks that reach the shards without relays. It changes the plan, never the result.
         tile_texts, tile_shingles: about how many texts, and shingles, a task compares with as many others.
@@ -174,16 +176,20 @@ def _sign_block(block: pa.Table, common: pa.Table, corpus_texts: int, settings:
         holders = holders_of(shingles)
         is_common, rarities = holders > 1, (1 + np.log((1 + corpus_texts) / (1 + holders))).astype("f4")
         weights, text = counts * rarities, np.repeat(np.arange(len(ids)), np.diff(offsets))
-        totals, unique = np.bincount(text, weights, len(ids)), np.bincount(text, weights * ~is_common, len(ids))
-        for row in np.flatnonzero(totals - unique > settings.least_similarity * totals):
+        totals, lengths, common_weights, sizes = (
+            np.bincount(text, values, len(ids)) for values in (weights, counts, weights * is_common, counts * is_common)
+        )
+        common_shares = np.maximum(common_weights / np.maximum(totals, 1), sizes / np.maximum(lengths, 1))
+        for row in np.flatnonzero(common_shares > settings.least_similarity):
             entries = np.arange(offsets[row], offsets[row + 1])
-            shared, stand_in = entries[is_common[entries]], entries[~is_common[entries]][:1]
+            shared, unique = entries[is_common[entries]], entries[~is_common[entries]]
+            weights[entries] = counts[entries] * np.minimum(rarities[entries], totals[row] / lengths[row])
             # No other text holds the unique shingles, so one of them can carry the weight of all.
-            weights[stand_in] = unique[row]
-            sampled = np.append(shared, stand_in)
+            weights[unique[:1]] = weights[unique].sum()
+            sampled = np.append(shared, unique[:1])
             samples = sample_consistently(shingles[sampled], weights[sampled], settings.bands * settings.band_samples)
             values = (
-                *(ids[row], counts[shared].sum(), totals[row], unique[row] / totals[row]),
+                *(ids[row], int(sizes[row]), int(lengths[row]), totals[row], 1 - common_shares[row]),
                 *(shingles[shared].tobytes(), counts[shared].astype("i4").tobytes(), rarities[shared].tobytes()),
                 band_keys(samples, settings.bands),
             )
@@ -195,9 +201,12 @@ def sign_texts(texts: DataFrame, corpus_texts: int, corpus_bytes: int, settings:
     """The weighted shingles and band ``buckets`` of each text that could be a near copy of another.
 
     A shingle weighs its count in the text times its rarity, 1 + ln((1 + texts) / (1 + holders)).
-    No text is more similar to another than the share of its ``weight`` that it has in common with
-    the whole corpus, so leaving out those below the threshold loses no pair. Of rows that repeat an
-    id, the text with the smallest hash counts.
+    In sampling, no shingle counts as rarer than its text's average. Otherwise the edits in a text
+    with many near copies would outweigh the rest, and keep it out of their buckets.
+
+    No text is more similar to another than the share of its ``weight`` or of its ``length``, whichever
+    is larger, that it has in common with the whole corpus. So leaving out those below the threshold
+    loses no pair. Of rows that repeat an id, the text with the smallest hash counts.
     """
     ship_library(texts.sparkSession)
     count = max(shuffle_partitions(texts), -(-corpus_bytes // settings.block_bytes))

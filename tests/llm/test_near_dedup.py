@@ -31,13 +31,16 @@ def brute_force(given):
             holders[shingle].append(text)
     rarity = {shingle: 1 + math.log((1 + len(bags)) / (1 + len(texts))) for shingle, texts in holders.items()}
     weight = {text: sum(count * rarity[shingle] for shingle, count in bag.items()) for text, bag in bags.items()}
-    shared = Counter()
+    shared, shared_count = Counter(), Counter()
     for shingle, texts in holders.items():
         for one, other in combinations(texts, 2):
             shared[one, other] += min(bags[one][shingle], bags[other][shingle]) * rarity[shingle]
+            shared_count[one, other] += min(bags[one][shingle], bags[other][shingle])
     classes = {text or "": doc_id for doc_id, text in sorted(given, key=lambda row: -row[0])}
     for (one, other), both in shared.items():
-        if both >= 0.8 * (weight[one] + weight[other] - both):
+        differing_count = bags[one].total() + bags[other].total() - 2 * shared_count[one, other]
+        differing = min(weight[one] + weight[other] - 2 * both, both * (differing_count / shared_count[one, other]))
+        if both >= 4 * differing:
             low, high = sorted((classes[one], classes[other]))
             classes = {text: low if found == high else found for text, found in classes.items()}
     return {doc_id: classes[text or ""] for doc_id, text in given}
@@ -144,6 +147,7 @@ def test_an_empty_table(spark):
 def test_pages_from_one_template_that_are_not_quite_copies_are_never_compared(spark, monkeypatch):
     template, compared, compare = words(0, 400), set(), near_dedup._compare
     pages = [(at, " ".join(template + words(at, 8 if at in (40, 70) else 14))) for at in range(1, 121)]
+    pages += [(at, " ".join(template + words(at, 95))) for at in range(121, 241)]
 
     def noting(members, *others):
         compared.update(doc_id for (doc_id,) in rows(members, "doc_id"))
@@ -151,5 +155,20 @@ def test_pages_from_one_template_that_are_not_quite_copies_are_never_compared(sp
 
     monkeypatch.setattr(near_dedup, "_compare", noting)
     classes = near_dedup.near_copy_classes(documents(spark, pages))
-    assert rows(classes.where("NOT kept"), "doc_id", "class_id") == [(70, 40)]
-    assert compared == {40, 70}
+    assert rows(classes.where("NOT kept"), "doc_id", "class_id") == [(at, 1) for at in range(2, 121)]
+    assert compared == set(range(1, 121))
+
+
+@pytest.mark.parametrize("copies", [2, 600])
+def test_near_copies_share_a_class_however_many_they_are(spark, copies):
+    family = [(at, " ".join(edited(words(0, 200), at, 2))) for at in range(1, copies + 1)]
+    others = [(at, prose(at, 60)) for at in range(1000, 1050)]
+    classes = near_dedup.near_copy_classes(documents(spark, family + others))
+    assert dict(rows(classes, "doc_id", "class_id")) == {at: 1 for at, _ in family} | {at: at for at, _ in others}
+
+
+def test_boilerplate_neither_hides_a_copy_nor_joins_different_texts(spark):
+    footer = words(0, 60)
+    pages = [(at, " ".join(words(at, 100) + footer)) for at in range(1, 200)] + [(200, " ".join(words(7, 100)))]
+    classes = near_dedup.near_copy_classes(documents(spark, pages))
+    assert rows(classes.where("NOT kept"), "doc_id", "class_id") == [(200, 7)]
