@@ -133,7 +133,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """export all stored calls as CSV, or as JSON records in their raw form"""
     job = publish.export_calls_csv if options.format == "csv" else publish.export_records_json
-    job(Store(spark, options.store).read(load.CALLS), options.output)
+    job(Store(spark, options.store).read(load.CALLS), options.output, compress=options.compress)
 
 
 def _inspect(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -191,7 +191,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("name", help="name of the answer")
     sql.add_argument("query")
 
-    command("export", _export, "store", "output").add_argument("--format", choices=("csv", "json"), default="csv")
+    export = command("export", _export, "store", "output")
+    export.add_argument("--format", choices=("csv", "json"), default="csv")
+    export.add_argument("--compress", action="store_true", help="write gzip files")
+
     command("inspect", _inspect, "store")
     command("compact", _compact, "store")
     return parser

@@ -89,17 +89,17 @@ def run_sql(store: Store, sql: str, output_folder: str, name: str) -> DataFrame:
     return answer
 
 
-def export_calls_csv(calls: DataFrame, folder: str) -> DataFrame:
-    """Export calls for systems without time or boolean types. Returns the export as read back."""
+def export_calls_csv(calls: DataFrame, folder: str, *, compress: bool = False) -> DataFrame:
+    """Export calls for systems without time or boolean types, plain or gzipped. Returns the export as read back."""
     spark = calls.sparkSession
     encoded = flags_as_integers(times_as_text(calls.select(*CALL_COLUMNS)))
-    exports.export_csv(encoded, folder)
+    exports.export_csv(encoded, folder, compress=compress)
     return exports.read_csv(spark, folder, encoded.schema)
 
 
-def export_records_json(calls: DataFrame, folder: str) -> DataFrame:
-    """Export calls as JSON Lines in the form that records arrive in. Returns the export as read back."""
+def export_records_json(calls: DataFrame, folder: str, *, compress: bool = False) -> DataFrame:
+    """Export calls as JSON Lines in the form that records arrive in, plain or gzipped. Returns the export as read back."""
     spark = calls.sparkSession
     records = to_records(calls)
-    exports.export_json_lines(records, folder)
+    exports.export_json_lines(records, folder, compress=compress)
     return spark.read.schema(records.schema).json(folder, mode="FAILFAST", recursiveFileLookup=True)

@@ -317,7 +317,8 @@ PREVIEW_ROWS_SQL = f"SELECT {', '.join(inspection.PREVIEW_COLUMNS)} FROM stored_
 
 def export_calls_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calls as a system without time or boolean types finds them in the CSV export."""
-    return publish.export_calls_csv(stored_calls(spark, data_dir), f"{scratch_folder(spark, 'export')}/calls")
+    folder = f"{scratch_folder(spark, 'export')}/calls"
+    return publish.export_calls_csv(stored_calls(spark, data_dir), folder, compress=True)
 
 
 EXPORT_CALLS_CSV_SQL = f"SELECT * REPLACE ({steps.TEMPORAL_TEXTS_SQL}, {steps.INTEGER_FLAGS_SQL}) FROM stored_calls"
@@ -325,7 +326,8 @@ EXPORT_CALLS_CSV_SQL = f"SELECT * REPLACE ({steps.TEMPORAL_TEXTS_SQL}, {steps.IN
 
 def export_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calls as the ten-field records of the JSON export."""
-    return publish.export_records_json(stored_calls(spark, data_dir), f"{scratch_folder(spark, 'export')}/calls")
+    folder = f"{scratch_folder(spark, 'export')}/calls"
+    return publish.export_records_json(stored_calls(spark, data_dir), folder, compress=True)
 
 
 EXPORT_RAW_JSON_SQL = """
@@ -355,9 +357,11 @@ def _publish_edition(store: Store, folder: str, edition: int) -> DataFrame:
         )
 
     agent_days = exports.read_csv(store.spark, f"{folder}/agent_days", answer.schema)
+    calls_csv = publish.export_calls_csv(calls, f"{folder}/calls_csv", compress=True)
+    calls_json = publish.export_records_json(calls, f"{folder}/calls_json", compress=True)
     outputs = [
-        counted("calls_csv", publish.export_calls_csv(calls, f"{folder}/calls_csv"), ["call_id"], F.lit(1)),
-        counted("calls_json", publish.export_records_json(calls, f"{folder}/calls_json"), ["call_id"], F.lit(1)),
+        counted("calls_csv", calls_csv, ["call_id"], F.lit(1)),
+        counted("calls_json", calls_json, ["call_id"], F.lit(1)),
         counted("agent_days", agent_days, ["agent_id", "call_date"], F.col("total_calls")),
     ]
     return materialize(reduce(DataFrame.unionByName, outputs))

@@ -43,6 +43,9 @@ _TEXT_TYPES = (*_JSON_TYPES, "binary", "void", "interval")
 # For output that is valid only as a whole file, whatever limit the session sets.
 _UNBROKEN_FILES = {"maxRecordsPerFile": "0"}
 
+# The fastest level of gzip saves nearly as much as the usual one. A reader can't split such a file, so they stay short.
+_COMPRESSED_FILES = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "500000"}
+
 # A pattern with room for every decimal place of the smallest double.
 _PLAIN_DECIMAL = "0.0" + "#" * 339
 
@@ -106,10 +109,10 @@ def write_csv_file(report: DataFrame, path: str) -> None:
         files.publish(spark, written, path, replace=True)
 
 
-def export_csv(rows: DataFrame, folder: str) -> None:
-    """Export any number of rows as CSV files with headers, in place of the earlier edition."""
+def export_csv(rows: DataFrame, folder: str, *, compress: bool = False) -> None:
+    """Export any number of rows as CSV files with headers, plain or gzipped, in place of the earlier edition."""
     with _new_edition(rows.sparkSession, folder) as edition:
-        _csv_writer(rows).csv(edition)
+        _csv_writer(rows).options(**(_COMPRESSED_FILES if compress else {})).csv(edition)
 
 
 def _csv_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
@@ -135,10 +138,10 @@ def read_csv_lines(spark: SparkSession, paths: list[str], schema: StructType | s
     return _csv_reader(spark, schema).csv(paths, header=False)
 
 
-def export_json_lines(rows: DataFrame, folder: str) -> None:
-    """Export one JSON object per line, nulls spelled out, in place of the earlier edition."""
+def export_json_lines(rows: DataFrame, folder: str, *, compress: bool = False) -> None:
+    """Export one JSON object per line, nulls spelled out, plain or gzipped, in place of the earlier edition."""
     with _new_edition(rows.sparkSession, folder) as edition:
-        rows.write.json(edition, ignoreNullFields=False)
+        rows.write.options(**(_COMPRESSED_FILES if compress else {})).json(edition, ignoreNullFields=False)
 
 
 def write_json_arrays(rows: DataFrame, folder: str, element: Column, order: Sequence[str]) -> None:

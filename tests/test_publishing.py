@@ -1,4 +1,5 @@
 import csv
+import gzip
 import json
 from datetime import datetime
 from pathlib import Path
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ringledger.analytics import reports
 from ringledger.functions.measures import percent
-from ringledger.plans import load, publish
+from ringledger.plans import load, publish, queries
 from ringledger.sources import exports
 from tests.comparing import rows
 from tests.samples import AWKWARD_TEXTS, call, calls_frame
@@ -156,3 +157,21 @@ def test_an_export_keeps_its_earlier_edition_aside_and_replaces_nothing_else(spa
     assert read_with_csv_module(tmp_path / "_superseded") == [{"id": "1"}]
     with pytest.raises(FileExistsError):
         exports.export_csv(spark.range(1), str(tmp_path))
+
+
+@pytest.mark.parametrize("export", [publish.export_calls_csv, publish.export_records_json])
+def test_a_compressed_export_replaces_a_plain_one_with_the_same_lines(spark, tmp_path, export):
+    calls, folder = calls_frame(spark, [call(text) for text in AWKWARD_TEXTS]), tmp_path / "calls"
+    expected = rows(export(calls, str(folder)))
+    plain = [path.read_bytes() for path in exported_files(folder)]
+    assert rows(export(calls, str(folder), compress=True)) == expected
+    assert [gzip.decompress(path.read_bytes()) for path in exported_files(folder)] == plain
+
+
+def test_a_published_edition_takes_a_fraction_of_the_space_of_its_text(store, tmp_path):
+    store_calls(store, [call(f"call {at}") for at in range(2000)])
+    found = queries._publish_edition(store, str(tmp_path), 1)
+    assert dict(rows(found, "output_name", "data_rows")) == {"agent_days": 1, "calls_csv": 2000, "calls_json": 2000}
+    for name in ("calls_csv", "calls_json"):
+        written = b"".join(path.read_bytes() for path in exported_files(tmp_path / name))
+        assert 4 * len(written) < len(gzip.decompress(written))
