@@ -100,11 +100,12 @@ def test_a_large_family_on_both_sides_of_the_threshold_loses_no_link_in_small_ti
     texts = [
         edited(base, seed, seed % 6) for seed in range(1, 90)
     ] + drifting + [words(seed, 60) for seed in range(100, 250)]
+    texts += [edited(base, seed, 9 + seed % 3) for seed in range(300, 330)]
     given = list(zip(random.Random(0).sample(range(1000), len(texts)), map(" ".join, texts)))
     expected = brute_force(given)
     found = near_dedup.near_copy_classes(documents(spark, given), NearCopySettings(block_bytes=30_000, tile_texts=12))
     assert dict(rows(found, "doc_id", "class_id")) == expected
-    assert 10 < max(Counter(expected.values()).values()) < 89
+    assert max(Counter(expected.values()).values()) == 89
 
 
 @pytest.mark.parametrize("copies", [0, 60])
