@@ -56,6 +56,13 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
         start = end
 
 
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and their allocators would keep it."""
+    pa.default_memory_pool().release_unused()
+    # This one trims the C heap, which numpy and other native libraries use too.
+    pa.system_memory_pool().release_unused()
+
+
 def flatten(values: pa.Array | pa.ChunkedArray, dtype: str = "u1") -> tuple[np.ndarray, np.ndarray]:
     """A text or binary column as one array of numbers, and the offsets at which its rows start and end."""
     if isinstance(values, pa.ChunkedArray):

@@ -1,7 +1,8 @@
 """Turn documents into token ids with a Hugging Face tokenizer file, cut to the length of a sequence."""
 
+import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from ringledger.llm.columns import text_of
-from ringledger.llm.tasks import binary_rows, expand, flatten, offsets_of, ship_library, slices
+from ringledger.llm.tasks import binary_rows, expand, flatten, offsets_of, release_freed_memory, ship_library, slices
 
 _SLICE_BYTES = 4 * 2**20
 _MEMO_BYTES = 48 * 2**20
+_MEMO_CHUNK_BYTES = 2**20
 _BYTES_PER_CALL = 2**16
 
 
@@ -44,15 +46,31 @@ def _word_starts(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def _extended(values: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+    """The values and then some more. Only a last chunk that is still small is copied."""
+    chunks = values.chunks
+    if chunks and chunks[-1].nbytes < _MEMO_CHUNK_BYTES:
+        more = pa.concat_arrays([chunks.pop(), more])
+    return pa.chunked_array([*chunks, more])
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives. Where it safely can, it asks about each different word only once."""
 
     def __init__(self, definition: str, memo_bytes: int = _MEMO_BYTES):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word, self._memo_bytes = _splits_at_words(self._tokenizer), memo_bytes
-        self._words = self._ids = pa.array([], pa.binary())
+        self._definition, self._memo_bytes = definition, memo_bytes
+        self._words = self._ids = pa.chunked_array([], pa.binary())
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _by_word(self) -> bool:
+        return _splits_at_words(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset among them."""
@@ -77,21 +95,14 @@ class Encoder:
         """The ids of different words. A full memo keeps the half it met first, where the frequent words are."""
         if self._words.nbytes + self._ids.nbytes > self._memo_bytes:
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places, known = np.full(len(words), -1), np.flatnonzero(wanted_as >= 0)
-        places[wanted_as[known]] = known
+        wanted_as = pc.index_in(self._words, words)
+        known_ids, places = self._ids.filter(wanted_as.is_valid()), np.full(len(words), -1)
+        places[wanted_as.drop_null().to_numpy()] = np.arange(len(known_ids))
         new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words, self._ids = (
-            pa.concat_arrays([self._words, new]),
-            pa.concat_arrays([self._ids, self._ask(new.cast(pa.string()))]),
-        )
-        return self._ids.take(places)
-
-
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> Encoder:
-    return Encoder(definition)
+        places[places < 0] = len(known_ids) + np.arange(len(new))
+        new_ids = self._ask(new.cast(pa.string()))
+        self._words, self._ids = _extended(self._words, new), _extended(self._ids, new_ids)
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(places)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, limit: int) -> pa.RecordBatch:
@@ -113,14 +124,21 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, limit: int, end_id:
     with a null or repeated id, and other columns are ignored. The executors need no copy of the file.
     """
     ship_library(documents.sparkSession)
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps a broadcast, and so the memo, from task to task, and drops it when it turns to other work.
+    encoder = documents.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+
+    def pieces_of(rows: pa.RecordBatch) -> pa.RecordBatch:
+        ids, offsets = encoder.value.encode(rows["text"])
+        return _cut(rows["doc_id"], np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)), limit)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark already runs a task per core. The tokenizer would add a thread per core to each, with its own memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        release_freed_memory()
         for batch in batches:
             for rows in slices(batch["text"], _SLICE_BYTES):
-                ids, offsets = _worker_encoder(definition).encode(batch["text"][rows])
-                ended = np.insert(ids, offsets[1:], end_id)
-                yield _cut(batch["doc_id"][rows], ended, offsets + np.arange(len(offsets)), limit)
+                yield pieces_of(batch[rows])
+                release_freed_memory()
 
     texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")

@@ -1,3 +1,4 @@
+import gc
 import os
 import zlib
 from collections import defaultdict
@@ -65,6 +66,27 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
     assert ids.tolist() == tokenizer.encode("Hello,  World.", add_special_tokens=False).ids
 
 
+def test_a_large_memo_is_used_without_being_copied(tokenizer_file, plain_ids):
+    encoder, pool = tokens.Encoder(Tokenizer.from_file(tokenizer_file).to_str()), pa.default_memory_pool()
+    texts, at_first = [prose(seed, 30_000) for seed in range(8)], pool.bytes_allocated()
+    for text in texts:
+        encoder.encode(pa.array([text]))
+    memo_bytes, allocated = pool.bytes_allocated() - at_first, pool.total_bytes_allocated()
+    mixed = " ".join([*(text[-200:] for text in reversed(texts)), prose(8, 30)])
+    assert encoder.encode(pa.array([mixed]))[0].tolist() == plain_ids(mixed)
+    assert pool.total_bytes_allocated() - allocated < memo_bytes / 2
+
+
+def test_workers_drop_the_tokenizer_when_they_turn_to_other_work(spark, tokenizer_file):
+    def count_encoders(batches):
+        for _ in batches:
+            yield pa.record_batch({"held": [sum(type(value) is tokens.Encoder for value in gc.get_objects())]})
+
+    texts = spark.range(0, 16, 1, 16).select(F.col("id").alias("doc_id"), F.lit("Some words.").alias("text"))
+    assert len(tokens.token_pieces(texts, tokenizer_file, 64, 0).collect()) == 16
+    assert [row.held for row in texts.mapInArrow(count_encoders, "held long").collect()] == [0] * 16
+
+
 def test_swaps_empty_a_bin_that_best_fit_needs():
     lengths = np.array([5, 4, 3, 3, 3, 2])
     start = packing.best_fit(lengths, 10)
