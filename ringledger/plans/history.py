@@ -10,12 +10,14 @@ from ringledger.operators.ordering import MAX, MIN, SUM, Running
 from ringledger.operators.validation import as_record_text, own_fault, well_formed
 from ringledger.plans.load import CALLS, ensure_tables
 from ringledger.plans.merge import log_merge
-from ringledger.schema import CALL_COLUMNS
-from ringledger.session import materialize
-from ringledger.sources.store import Store
+from ringledger.schema import CALL_COLUMNS, RECORD_FIELDS
+from ringledger.session import RowCounts, materialize
+from ringledger.sources.store import Store, Update
 
 CALL_VERSIONS = "call_versions"
 
+_ARRIVAL = ("ingest_seq", "received_at")
+
 
 def _as_versions(
     calls: DataFrame, number: Column, valid_from: Column, valid_to: Column, is_current: Column
@@ -30,17 +32,37 @@ def _as_versions(
     )
 
 
-def _taking_effect(records: DataFrame, history: DataFrame) -> DataFrame:
-    """The well-formed records that start later than their call's current version and all its records before them."""
+def _beside_history(records: DataFrame, history: DataFrame) -> DataFrame:
+    """The well-formed records as calls, less those that don't start later than their call's current version.
+
+    ``has_current`` tells whether there is such a version, and ``is_alone`` that there is neither one nor another
+    record of the call. Both are found from the ids, so only calls with several versions need to be looked up.
+    """
+    start, ids = F.col("start_time_ist"), materialize(records.groupBy("call_id").count())
+    current = history.where("is_current").select("call_id", "is_current", start.alias("current_start"))
+    (current,) = narrow_to(ids.select("call_id"), current)
+    with_several = (
+        ids.join(current, "call_id", "left")
+        .where(F.col("is_current") | (F.col("count") > 1))
+        .select("call_id", "current_start", F.isnotnull("is_current").alias("has_current"))
+    )
+    met = look_up(records.select(*_ARRIVAL, *RECORD_FIELDS), materialize(with_several), ["call_id"], "ingest_seq")
+    incoming = enrich(well_formed(met), keep=[*_ARRIVAL, "current_start", "has_current"])
+    return incoming.where(F.isnull("current_start") | (start > F.col("current_start"))).select(
+        *CALL_COLUMNS,
+        "ingest_seq",
+        F.col("received_at").alias("valid_from"),
+        "has_current",
+        (F.isnull("has_current") & F.isnotnull("ingest_seq")).alias("is_alone"),
+    )
+
+
+def _taking_effect(incoming: DataFrame) -> DataFrame:
+    """The records that start later than all records of their call before them."""
     start = F.col("start_time_ist")
-    incoming = materialize(enrich(well_formed(records), keep=["ingest_seq", "received_at"]))
     compared = Running("earlier_start", MAX, start, F.col("ingest_seq")).over_skewed_keys(incoming, ["call_id"])
-    rising = materialize(compared.where(F.coalesce(start > F.col("earlier_start"), F.lit(True))))
-    current = history.where("is_current").select("call_id", start.alias("current_start"))
-    (current,) = narrow_to(rising.select("call_id"), current)
-    met = look_up(rising, materialize(current), ["call_id"], spread_by="ingest_seq")
-    later = met.where(F.coalesce(start > F.col("current_start"), F.lit(True)))
-    return later.select(*CALL_COLUMNS, F.col("received_at").alias("valid_from"))
+    rising = compared.where(F.coalesce(start > F.col("earlier_start"), F.lit(True)))
+    return rising.select(*CALL_COLUMNS, "valid_from", "has_current")
 
 
 def _linked(versions: DataFrame) -> DataFrame:
@@ -48,12 +70,29 @@ def _linked(versions: DataFrame) -> DataFrame:
     start = to_micros(F.col("start_time_ist"))
     number = Running("number", SUM, F.coalesce("version_no", F.lit(1)), start, inclusive=True)
     following = Running("following", MIN, F.struct("start_time_ist", "valid_from"), -start)
-    linked = following.over_skewed_keys(number.over_skewed_keys(versions, ["call_id"]), ["call_id"])
+    linked = number.over_skewed_keys(versions, ["call_id"], then=following)
     return _as_versions(
         linked, F.col("number"), F.col("valid_from"), F.col("following.valid_from"), F.isnull("following")
     )
 
 
+def _add_versions(update: Update, records: DataFrame) -> int:
+    """Write the records that take effect, close the versions that they follow, and return how many were added.
+
+    A call's only version has nothing to be compared or linked with, so it skips the shuffles and sorts for that.
+    """
+    of_alone, of_others = RowCounts(added=F.col("is_alone")), RowCounts(added=F.lit(True))
+    incoming = materialize(of_alone.watch(_beside_history(records, update.read(CALL_VERSIONS))))
+    alone = _as_versions(incoming.where("is_alone"), F.lit(1), F.col("valid_from"), F.lit(None), F.lit(True))
+
+    added = materialize(of_others.watch(_taking_effect(materialize(incoming.where(~F.col("is_alone"))))))
+    followed = added.where("has_current").select("call_id", F.lit(True).alias("is_current")).distinct()
+    closed = update.match(CALL_VERSIONS, materialize(followed))
+    linked = _linked(materialize(closed.rows.unionByName(added.drop("has_current"), allowMissingColumns=True)))
+    update.substitute(closed, alone.unionByName(linked))
+    return of_alone.get()["added"] + of_others.get()["added"]
+
+
 def record_versions(store: Store, records: DataFrame) -> None:
     """Add a raw batch to the table ``call_versions``, which starts from the stored calls, and log the run.
 
@@ -68,7 +107,4 @@ def record_versions(store: Store, records: DataFrame) -> None:
             stored = _as_versions(update.read(CALLS), F.lit(1), F.lit(None), F.lit(None), F.lit(True))
             update.create(CALL_VERSIONS, stored.schema, part_by="call_date")
             update.append(CALL_VERSIONS, stored)
-        added = materialize(_taking_effect(records, update.read(CALL_VERSIONS)))
-        closed = update.match(CALL_VERSIONS, added.select("call_id", F.lit(True).alias("is_current")).distinct())
-        update.substitute(closed, _linked(materialize(closed.rows.unionByName(added, allowMissingColumns=True))))
-        log_merge(update, records.withColumn("reason", own_fault()), added.count())
+        log_merge(update, records.withColumn("reason", own_fault()), _add_versions(update, records))

@@ -11,7 +11,7 @@ from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +38,9 @@ _DEFAULT_SETTINGS = {
 _CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _SETTINGS_LOCK = threading.Lock()
 
+# An isolated session would compile its generated classes anew for every write that it counts.
+_COUNTING_SETTINGS = {"spark.sql.artifact.isolation.enabled": "false"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Results are the same in any other session."""
@@ -97,6 +100,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class RowCounts:
+    """How many rows meet each of some named conditions, counted during a write instead of by another scan."""
+
+    def __init__(self, **conditions: Column):
+        self._counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+        self._observation = Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows, to be written with no further shuffle: only the last stage counts a retried task once."""
+        # A session that observes can't be serialized any more, which Spark ML's classifiers need of the caller's.
+        # A union runs in the session of its left side.
+        apart = empty_table(child_session(rows.sparkSession, _COUNTING_SETTINGS), rows.schema).union(rows)
+        return apart.observe(self._observation, *self._counts)
+
+    def get(self) -> dict[str, int]:
+        """The counts by name. This waits until the watched rows have been written."""
+        return self._observation.get
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     with _SETTINGS_LOCK:

@@ -9,11 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ringledger.operators.dedup import RepeatedKeyError
+from ringledger.operators.ordering import Running
 from ringledger.plans import history, load, merge, publish, quarantine, queries
 from ringledger.schema import CALL_FEED_SCHEMA
 from ringledger.sources.store import Store
 from tests.comparing import ask_duckdb, in_any_order, rows
-from tests.samples import as_messages, as_table, messy_records, raw_frame, record
+from tests.samples import as_messages, as_table, call, calls_frame, messy_records, raw_frame, record
 
 BATCH = [
     record(call_id="a"),
@@ -21,6 +22,18 @@ BATCH = [
     record(call_id="b", amount_promised=None),
     record(call_id="c", language="hindi"),
 ]
+ODD_CALLS = [
+    call(None, "2025-05-01T09:00:00"),
+    call("twice", "2025-05-02T09:00:00"),
+    call("twice", "2025-05-09T09:00:00"),
+    call("undated", "2025-05-03T09:00:00", call_date=None),
+    call("untimed", "2025-05-04T09:00:00", start_time_ist=None),
+]
+ODD_BATCH = [
+    *(record(call_id=call_id) for call_id in (None, None, "", "twice", "undated", "untimed")),
+    *[record(call_id="copied", ingest_seq=20)] * 2,
+    record(call_id="unplaced", ingest_seq=None),
+]
 LOG_COUNTS = ("id", "records_processed", "records_rejected", "records_loaded")
 
 
@@ -133,6 +146,58 @@ def test_the_history_goes_on_from_its_current_versions_and_adds_none_twice(spark
     ]
 
 
+def store_calls(store, calls):
+    """Store calls as they are, without the checks of a load."""
+    with store.update() as update:
+        load.ensure_tables(update)
+        update.append(load.CALLS, calls_frame(store.spark, calls))
+
+
+def test_the_history_sorts_only_calls_with_several_versions(spark, store, monkeypatch):
+    sorted_ids, over_skewed_keys = set(), Running.over_skewed_keys
+
+    def note_ids(running, versions, keys, **others):
+        sorted_ids.update(call_id for (call_id,) in rows(versions, "call_id"))
+        return over_skewed_keys(running, versions, keys, **others)
+
+    monkeypatch.setattr(Running, "over_skewed_keys", note_ids)
+    store_calls(store, [call("corrected"), call("untouched")])
+    history.record_versions(store, raw_frame(spark, [*BATCH, record(call_id="corrected")]))
+    assert sorted_ids == {"a", "corrected"}
+    assert rows(store.read(history.CALL_VERSIONS).where("is_current"), "call_id", "version_no") == [
+        ("a", 2),
+        ("b", 1),
+        ("corrected", 2),
+        ("untouched", 1),
+    ]
+    assert rows(store.read(load.INGESTION_LOG), *LOG_COUNTS) == [(1, 5, 1, 4)]
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_the_history_of_null_and_repeated_ids_and_of_an_empty_batch(spark, store, request, is_large):
+    if is_large:
+        request.getfixturevalue("large_data_plans")
+    store_calls(store, ODD_CALLS)
+    for batch in (ODD_BATCH, []):
+        history.record_versions(store, raw_frame(spark, batch))
+    versions = rows(store.read(history.CALL_VERSIONS), "call_id", "version_no", F.day("start_time_ist"), "is_current")
+    assert versions == in_any_order(
+        [
+            (None, 1, 1, True),
+            ("", 1, 7, True),
+            *[("copied", 2, 7, True)] * 2,
+            ("twice", 1, 2, False),
+            ("twice", 2, 7, False),
+            ("twice", 3, 9, True),
+            ("undated", 1, 3, False),
+            ("undated", 2, 7, True),
+            ("untimed", 1, None, False),
+            ("untimed", 2, 7, False),
+        ]
+    )
+    assert rows(store.read(load.INGESTION_LOG), *LOG_COUNTS) == [(1, 9, 2, 6), (2, 0, 0, 0)]
+
+
 def test_appending_in_pieces_or_twice_gives_the_same_calls(spark, store, tmp_path):
     records = messy_records(120)
     at_once = Store(spark, str(tmp_path / "at once"))

@@ -4,6 +4,9 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from ringledger import session
@@ -135,6 +138,23 @@ def test_publishing_passes_over_the_calls_once(spark, tmp_path):
     assert rows_read.value == 50
 
 
+def test_a_write_counts_the_rows_of_a_retried_task_once(spark):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    counts = session.RowCounts(even=F.col("id") % 2 == 0, negative=F.col("id") < 0)
+    session.materialize(counts.watch(spark.range(9).mapInArrow(fail_first_attempt, "id long")))
+    assert counts.get() == {"even": 5, "negative": 0}
+
+
+def test_counting_leaves_the_session_usable_for_classifiers(spark):
+    session.materialize(session.RowCounts(rows=F.lit(True)).watch(spark.range(1)))
+    examples = spark.range(4).select(array_to_vector(F.array("id")).alias("features"), (F.col("id") % 2).alias("label"))
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 4
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
