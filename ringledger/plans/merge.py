@@ -1,6 +1,7 @@
 """Merge a batch into what the store already holds: corrected calls, and running summaries."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from ringledger.operators.validation import ARRIVAL_ORDER, as_record_text, own_f
 from ringledger.plans import load
 from ringledger.plans.load import CALLS, REJECTED_RECORDS, LoadSummary, add_calls, ensure_tables
 from ringledger.schema import CALL_COLUMNS
-from ringledger.session import cached
-from ringledger.sources.store import Store, Update
+from ringledger.session import RowCounts, cached, materialized
+from ringledger.sources.store import FOLDER_COLUMN, Store, Update
 
 DAILY_VOLUME = "daily_volume"
 MERGE_ACTIONS = "merge_actions"
@@ -33,11 +34,8 @@ def winning_versions(
     """
     version = ["call_id", "start_time_ist"]
     start, stored_start = F.col("start_time_ist"), F.col("_stored_start")
-    wins = start > stored_start
-    if origins is None:
-        (stored,) = narrow_to(records.select("call_id"), calls.select(*version))
-    else:
-        stored, origins = narrow_to(records.select("call_id"), calls.select(*version), origins)
+    stored, wins = calls.select(*version), start > stored_start
+    if origins is not None:
         stored = stored.join(origins.groupBy(*version).agg(F.min(F.struct(*order)).alias("_origin")), version, "left")
         wins |= (start == stored_start) & (F.struct(*order) < F.col("_origin"))
 
@@ -51,34 +49,56 @@ def winning_versions(
 
 def log_merge(update: Update, checked: DataFrame, records_loaded: int) -> None:
     """Log a merge as a run, and keep under its id the records that have a fault as their ``reason``."""
-    run_id = load.next_run_id(update)
-    rejects = update.append(REJECTED_RECORDS, load.of_run(rejected(checked), run_id)).count()
-    load.log_run(update, run_id, rejects, records_loaded, passed_over=checked.count() - rejects - records_loaded)
+    run_id, counts = load.next_run_id(update), RowCounts(rejects=F.isnotnull("reason"), offered=F.isnull("reason"))
+    update.append(REJECTED_RECORDS, load.of_run(rejected(counts.watch(checked)), run_id))
+    counted = counts.get()
+    load.log_run(update, run_id, counted["rejects"], records_loaded, passed_over=counted["offered"] - records_loaded)
 
 
-def store_versions(update: Update, checked: DataFrame, winners: DataFrame) -> None:
+def store_versions(update: Update, checked: DataFrame, winners: DataFrame, located: DataFrame | None = None) -> None:
     """Write a batch's :func:`winning_versions`, each in place of the version that it beat, and log the run.
 
-    Only the dates that lose a version are rewritten. A call with an origin has been counted as loaded before.
+    Only the dates that lose a version are rewritten; they are looked for among the ``located`` calls, if given.
+    A call with an origin has been counted as loaded before.
     """
     loaded = winners.where(~F.col("has_origin")).count()
-    beaten = update.match(CALLS, winners.where(F.col("merge_action") == UPDATED).select("call_id"))
+    beaten = update.match(CALLS, winners.where(F.col("merge_action") == UPDATED).select("call_id"), located=located)
     update.substitute(beaten, winners.select(*CALL_COLUMNS))
     log_merge(update, checked, loaded)
 
 
+@contextmanager
+def merged(
+    update: Update, checked: DataFrame, order: Sequence[str], origins: DataFrame | None = None
+) -> Iterator[DataFrame]:
+    """Merge and log records that have their own fault as ``reason``. The block gets their :func:`winning_versions`.
+
+    If the batch is small enough to thin out the stored calls, those that it meets are noted with their folders.
+    One pass over the stored ids then serves both to compare versions and to find the folders to rewrite.
+    """
+    ensure_tables(update)
+    ids, calls = checked.select("call_id"), update.locate(CALLS).select("call_id", "start_time_ist", FOLDER_COLUMN)
+    if origins is None:
+        (stored,) = narrow_to(ids, calls)
+    else:
+        stored, origins = narrow_to(ids, calls, origins)
+    with (
+        nullcontext(calls) if stored is calls else materialized(stored) as met,
+        cached(winning_versions(checked, met, order, origins)) as winners,
+    ):
+        store_versions(update, checked, winners, located=met)
+        yield winners
+
+
 def upsert_latest(store: Store, records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> None:
     """Merge new and corrected records into the calls table, which keeps each call's latest start.
 
     The run is logged, and records that are not well-formed join the rejects. The table
     ``merge_actions`` lists the calls that this merge inserted or updated.
     """
-    records = as_record_text(records)
-    with store.update() as update:
-        ensure_tables(update)
-        with cached(winning_versions(records, update.read(CALLS), order)) as winners:
-            store_versions(update, records.withColumn("reason", own_fault()), winners)
-            update.replace(MERGE_ACTIONS, winners.select("call_id", "merge_action"))
+    checked = as_record_text(records).withColumn("reason", own_fault())
+    with store.update() as update, merged(update, checked, order) as winners:
+        update.replace(MERGE_ACTIONS, winners.select("call_id", "merge_action"))
 
 
 def calls_with_merge_action(store: Store) -> DataFrame:

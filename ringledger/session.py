@@ -11,6 +11,7 @@ from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -52,7 +53,12 @@ def child_session(spark: SparkSession, settings: Mapping[str, str] | None = None
     """A session with views of its own, and with the parent's settings except for those given."""
     child = spark.newSession()
     for name, value in {**spark.conf.getAll, **(settings or {})}.items() - child.conf.getAll.items():
-        child.conf.set(name, value)
+        try:
+            child.conf.set(name, value)
+        except AnalysisException as error:
+            # A stream's session spells the JVM options differently. They hold for the whole application anyway.
+            if error.getCondition() != "CANNOT_MODIFY_CONFIG" or name in (settings or {}):
+                raise
     return child
 
 
@@ -100,6 +106,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for a block, so that the batches of a stream leave no files behind."""
+    spark = rows.sparkSession
+    with files.draft_folder(spark, _shared_folder(spark)) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 class RowCounts:
     """How many rows meet each of some named conditions, counted during a write instead of by another scan."""
 

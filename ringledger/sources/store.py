@@ -22,6 +22,7 @@ from ringledger.session import empty_table
 from ringledger.sources import files
 
 PART_COLUMN = "store_part"
+FOLDER_COLUMN = "store_folder"
 
 
 class ConcurrentUpdateError(RuntimeError):
@@ -68,18 +69,26 @@ class Snapshot:
         paths = self.paths(table) if paths is None else paths
         return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
-    def match(self, table: str, keys: DataFrame, among: Column | None = None) -> Match:
+    def locate(self, table: str) -> DataFrame:
+        """The rows of a table, each with the folder of its file in ``FOLDER_COLUMN``."""
+        file = F.col("_metadata.file_path") if self.paths(table) else F.lit("")
+        return self.read(table).withColumn(FOLDER_COLUMN, F.regexp_replace(file, "/[^/]*$", ""))
+
+    def match(
+        self, table: str, keys: DataFrame, among: Column | None = None, located: DataFrame | None = None
+    ) -> Match:
         """Find the rows that equal a row of ``keys`` in its columns, with one pass over those columns.
 
         ``among`` is a condition that all such rows are known to meet, by which the pass can skip files.
+        ``located`` is a part of :meth:`locate` that is known to hold them all, to be searched in place of the table.
         """
         if not self.paths(table):
             return Match(table, self.read(table), [], self.read(table))
         wanted = broadcast_if_small(keys.toDF(*(f"_wanted_{name}" for name in keys.columns)))
         is_wanted = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
-        candidates = self.read(table) if among is None else self.read(table).where(among)
-        located = candidates.select(*keys.columns, F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("_in"))
-        found = located.join(wanted, is_wanted, "left_semi").select("_in").distinct().collect()
+        located = self.locate(table) if located is None else located
+        candidates = located if among is None else located.where(among)
+        found = candidates.join(wanted, is_wanted, "left_semi").select(FOLDER_COLUMN).distinct().collect()
         # Spark reports folders as URIs, but takes and lists them as plain Hadoop paths.
         paths = files.holding([unquote(uri).replace(":///", ":/", 1) for (uri,) in found], self.paths(table))
         rows = self.read(table, paths)
@@ -101,15 +110,7 @@ class Update(Snapshot):
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it or adding columns as needed. Returns them as written."""
-        self._admit_columns(table, rows.schema.toNullable())
-        if part_by := self._tables[table]["part_by"]:
-            # Rebalancing gathers each part into few files, and splits a large one over several tasks.
-            rows = rows.withColumn(PART_COLUMN, F.expr(part_by)).hint("rebalance", PART_COLUMN)
-        folder = self.store.write_rows(table, rows)
-        folders = files.subfolders(self.store.spark, folder) if part_by else [folder]
-        self.written.update(folders)
-        self._list(table, [*self.paths(table), *folders])
-        return self.read(table, folders)
+        return self.read(table, self._write(table, rows))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make these the only rows of a table. Returns them as written."""
@@ -123,7 +124,19 @@ class Update(Snapshot):
     def rewrite(self, table: str, paths: Sequence[str], rows: DataFrame) -> None:
         """Let rows stand in for some of a table's listed paths."""
         self._list(table, sorted(set(self.paths(table)) - set(paths)))
-        self.append(table, rows)
+        self._write(table, rows)
+
+    def _write(self, table: str, rows: DataFrame) -> list[str]:
+        """Add rows to a table, and return the new folders that hold them."""
+        self._admit_columns(table, rows.schema.toNullable())
+        if part_by := self._tables[table]["part_by"]:
+            # Rebalancing gathers each part into few files, and splits a large one over several tasks.
+            rows = rows.withColumn(PART_COLUMN, F.expr(part_by)).hint("rebalance", PART_COLUMN)
+        folder = self.store.write_rows(table, rows)
+        folders = files.subfolders(self.store.spark, folder) if part_by else [folder]
+        self.written.update(folders)
+        self._list(table, [*self.paths(table), *folders])
+        return folders
 
     def _list(self, table: str, paths: Sequence[str]) -> None:
         """Paths inside the store are listed relative to it, so that it can be copied or moved."""

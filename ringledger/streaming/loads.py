@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZTyp
 from ringledger.operators.enrichment import to_records
 from ringledger.operators.validation import ARRIVAL_ORDER, accepted, as_record_text, own_fault, rejected
 from ringledger.plans import load
-from ringledger.plans.merge import add_counts, store_versions, winning_versions
+from ringledger.plans.merge import add_counts, merged
 from ringledger.schema import DUPLICATE, table_of
 from ringledger.session import cached, concurrently
 from ringledger.sources import json_records
@@ -148,12 +148,7 @@ def _upsert(store: Store, name: str, checked: DataFrame, order: Sequence[str], e
     columns = table_of(call_id=StringType(), start_time_ist=TimestampNTZType(), **dict.fromkeys(order, LongType()))
 
     def apply(update: Update, batch: DataFrame) -> None:
-        load.ensure_tables(update)
-        with (
-            cached(batch),
-            cached(winning_versions(batch, update.read(load.CALLS), order, update.read(origins))) as winners,
-        ):
-            store_versions(update, batch, winners)
+        with cached(batch), merged(update, batch, order, update.read(origins)) as winners:
             update.append(origins, winners.select(*columns.names))
 
     return stream_into(store, name, checked, apply, {**load.CORE_TABLES, origins: columns}, every)

@@ -2,6 +2,7 @@
 
 import json
 import time
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from ringledger.operators.dedup import RepeatedKeyError
 from ringledger.operators.ordering import Running
+from ringledger.operators.validation import own_fault
 from ringledger.plans import history, load, merge, publish, quarantine, queries
 from ringledger.schema import CALL_FEED_SCHEMA
-from ringledger.sources.store import Store
+from ringledger.sources.store import Snapshot, Store
 from tests.comparing import ask_duckdb, in_any_order, rows
 from tests.samples import as_messages, as_table, call, calls_frame, messy_records, raw_frame, record
 
@@ -225,6 +227,68 @@ def test_an_upsert_moves_a_corrected_call_and_is_idempotent(spark, store):
     assert rows(store.read(load.CALLS)) == merged
 
 
+def counting(frame, rows_read):
+    """The same rows, added to an accumulator whenever they are read."""
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count_rows, frame.schema)
+
+
+def test_a_merge_is_logged_with_one_pass_over_its_records(spark, store):
+    rows_read = spark.sparkContext.accumulator(0)
+    with store.update() as update:
+        load.ensure_tables(update)
+        merge.log_merge(update, counting(raw_frame(spark, BATCH), rows_read).withColumn("reason", own_fault()), 2)
+    assert rows_read.value == len(BATCH)
+    assert rows(store.read(load.INGESTION_LOG), *LOG_COUNTS) == [(1, 4, 1, 2)]
+
+
+def test_a_small_merge_passes_over_the_stored_ids_once(spark, store, monkeypatch):
+    store_calls(store, [call("a", "2025-05-01T09:00:00"), call("untouched", "2025-05-02T09:00:00")])
+    (folder,) = (path for path in store.snapshot().paths(load.CALLS) if path.endswith("2025-05-02"))
+    (untouched,) = Path(folder.removeprefix("file:")).glob("*.parquet")
+    content, match = untouched.read_bytes(), Snapshot.match
+
+    def match_without_the_file(*arguments, **options):
+        untouched.write_bytes(b"made up for the test, so that reading the file again fails")
+        return match(*arguments, **options)
+
+    monkeypatch.setattr(Snapshot, "match", match_without_the_file)
+    merge.upsert_latest(store, raw_frame(spark, BATCH))
+    untouched.write_bytes(content)
+    assert rows(store.read(load.CALLS), "call_id", F.day("call_date")) == [("a", 8), ("b", 7), ("untouched", 2)]
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_merge_of_null_and_repeated_ids_and_of_an_empty_batch(spark, store, request, is_large):
+    if is_large:
+        request.getfixturevalue("large_data_plans")
+    store_calls(store, ODD_CALLS)
+    for batch in (ODD_BATCH, []):
+        merge.upsert_latest(store, raw_frame(spark, batch))
+    loaded = [(call_id, 7) for call_id in ("", "copied", "twice", "undated", "unplaced", "untimed")]
+    assert rows(store.read(load.CALLS), "call_id", F.day("start_time_ist")) == in_any_order(
+        [(None, 1), ("untimed", None), *loaded]
+    )
+    assert rows(store.read(load.INGESTION_LOG), *LOG_COUNTS) == [(1, 9, 2, 6), (2, 0, 0, 0)]
+
+
+def test_a_merge_leaves_nothing_in_scratch_space(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("ringledger.session._shared_folder", lambda spark: str(tmp_path / "scratch"))
+    store_calls(store, [call("a")])
+    merge.upsert_latest(store, raw_frame(spark, BATCH))
+    assert list(tmp_path.glob("scratch/*")) == []
+
+
+def test_a_merge_can_start_a_store(spark, store):
+    merge.upsert_latest(store, raw_frame(spark, BATCH))
+    assert rows(merge.calls_with_merge_action(store), "call_id", "merge_action") == [(key, "inserted") for key in "ab"]
+
+
 def test_the_daily_volume_counts_no_call_twice(spark, store):
     merge.rebuild_daily_volume(store)
     merge.append_with_daily_volume(store, raw_frame(spark, BATCH))
