@@ -22,6 +22,7 @@ from ringledger.schema import CALL_COLUMNS, LOCAL_OFFSET, RECORD_FIELDS
 
 # A medium call lasts this long, both ends included. Anything less is short, anything more long.
 MEDIUM_CALL_SECONDS = (60, 300)
+DURATION_BUCKETS = ("short", "medium", "long")
 
 _PARSERS = {
     "start_time": parse_timestamp,

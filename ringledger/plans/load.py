@@ -8,14 +8,14 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.operators.dedup import require_unique
-from ringledger.operators.enrichment import enrich
+from ringledger.operators.enrichment import DURATION_BUCKETS, enrich
 from ringledger.operators.validation import ARRIVAL_ORDER, accepted, as_record_text, rejected, validate
-from ringledger.schema import CALLS_SCHEMA, INGESTION_LOG_SCHEMA
-from ringledger.session import cached, concurrently
+from ringledger.schema import CALLS_SCHEMA, INGESTION_LOG_SCHEMA, REJECT_REASONS, UNREADABLE
+from ringledger.session import RowCounts, cached, concurrently
 from ringledger.sources import json_records
 from ringledger.sources.store import Snapshot, Store, Update
 
@@ -26,14 +26,14 @@ UNREADABLE_FILES = "unreadable_files"
 
 CORE_TABLES = {CALLS: CALLS_SCHEMA, INGESTION_LOG: INGESTION_LOG_SCHEMA}
 
-TableWriter = Callable[[str, DataFrame], DataFrame]
+TableWriter = Callable[[str, DataFrame, RowCounts], DataFrame]
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LoadSummary:
-    """What one run did, counted from the files that it wrote."""
+    """What one run did, counted as it wrote its files."""
 
     run_id: int
     calls_by_bucket: dict[str, int]
@@ -102,6 +102,14 @@ def log_run(update: Update, run_id: int, records_rejected: int, records_loaded:
     update.append(INGESTION_LOG, update.store.spark.range(1, numPartitions=1).select(*columns))
 
 
+def _by_value(column: str, values: Sequence[str]) -> dict[str, Column]:
+    return {value: F.col(column) == value for value in values}
+
+
+def _occurring(counts: RowCounts) -> dict[str, int]:
+    return {name: count for name, count in counts.get().items() if count}
+
+
 def write_batch(update: Update, judged: DataFrame, write_calls: TableWriter) -> tuple[LoadSummary, DataFrame]:
     """Write validated records as calls and rejects. Returns the counts and the calls as written.
 
@@ -109,18 +117,16 @@ def write_batch(update: Update, judged: DataFrame, write_calls: TableWriter) ->
         RepeatedKeyError: two of the calls have the same id.
     """
     spark = judged.sparkSession
+    of_calls = RowCounts(imputed=F.col("is_amount_imputed"), **_by_value("duration_bucket", DURATION_BUCKETS))
+    of_rejects = RowCounts(**_by_value("reason", (*REJECT_REASONS, UNREADABLE)))
     run_id, calls = concurrently(
-        spark, lambda: next_run_id(update), lambda: write_calls(CALLS, enrich(accepted(judged)))
+        spark, lambda: next_run_id(update), lambda: write_calls(CALLS, enrich(accepted(judged)), of_calls)
     )
     rejects = of_run(rejected(judged), run_id)
-    reasons, buckets, _ = concurrently(
-        spark,
-        lambda: update.append(REJECTED_RECORDS, rejects).groupBy("reason").count().collect(),
-        lambda: calls.groupBy("duration_bucket").agg(F.count("*"), F.count_if("is_amount_imputed")).collect(),
-        lambda: require_unique(calls),
-    )
-    by_bucket = {bucket: count for bucket, count, _ in buckets}
-    return LoadSummary(run_id, by_bucket, dict(reasons), sum(imputed for _, _, imputed in buckets)), calls
+    concurrently(spark, lambda: update.append(REJECTED_RECORDS, rejects, of_rejects), lambda: require_unique(calls))
+    by_bucket = _occurring(of_calls)
+    imputed = by_bucket.pop("imputed", 0)
+    return LoadSummary(run_id, by_bucket, _occurring(of_rejects), imputed), calls
 
 
 def _load(update: Update, judged: DataFrame, write_calls: TableWriter) -> tuple[LoadSummary, DataFrame]:

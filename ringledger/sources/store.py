@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringledger.operators.joins import broadcast_if_small
-from ringledger.session import empty_table
+from ringledger.session import RowCounts, empty_table
 from ringledger.sources import files
 
 PART_COLUMN = "store_part"
@@ -108,14 +108,17 @@ class Update(Snapshot):
         self.create(table, schema)
         self._list(table, [*self.paths(table), files.qualified(self.store.spark, path)])
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it or adding columns as needed. Returns them as written."""
-        return self.read(table, self._write(table, rows))
+    def append(self, table: str, rows: DataFrame, counts: RowCounts | None = None) -> DataFrame:
+        """Add rows to a table, creating it or adding columns as needed. Returns them as written.
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        ``counts`` are taken by the tasks that write the files.
+        """
+        return self.read(table, self._write(table, rows, counts))
+
+    def replace(self, table: str, rows: DataFrame, counts: RowCounts | None = None) -> DataFrame:
         """Make these the only rows of a table. Returns them as written."""
         self.create(table, rows.schema, self._tables.pop(table, {}).get("part_by"))
-        return self.append(table, rows)
+        return self.append(table, rows, counts)
 
     def substitute(self, match: Match, rows: DataFrame | None) -> None:
         """Put rows, or none, in the place of matched ones. Only the paths that hold a match are rewritten."""
@@ -126,13 +129,13 @@ class Update(Snapshot):
         self._list(table, sorted(set(self.paths(table)) - set(paths)))
         self._write(table, rows)
 
-    def _write(self, table: str, rows: DataFrame) -> list[str]:
+    def _write(self, table: str, rows: DataFrame, counts: RowCounts | None = None) -> list[str]:
         """Add rows to a table, and return the new folders that hold them."""
         self._admit_columns(table, rows.schema.toNullable())
         if part_by := self._tables[table]["part_by"]:
             # Rebalancing gathers each part into few files, and splits a large one over several tasks.
             rows = rows.withColumn(PART_COLUMN, F.expr(part_by)).hint("rebalance", PART_COLUMN)
-        folder = self.store.write_rows(table, rows)
+        folder = self.store.write_rows(table, counts.watch(rows) if counts else rows)
         folders = files.subfolders(self.store.spark, folder) if part_by else [folder]
         self.written.update(folders)
         self._list(table, [*self.paths(table), *folders])

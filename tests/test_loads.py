@@ -14,7 +14,7 @@ from ringledger.operators.ordering import Running
 from ringledger.operators.validation import own_fault
 from ringledger.plans import history, load, merge, publish, quarantine, queries
 from ringledger.schema import CALL_FEED_SCHEMA
-from ringledger.sources.store import Snapshot, Store
+from ringledger.sources.store import PART_COLUMN, Snapshot, Store
 from tests.comparing import ask_duckdb, in_any_order, rows
 from tests.samples import as_messages, as_table, call, calls_frame, messy_records, raw_frame, record
 
@@ -62,6 +62,30 @@ def test_a_batch_without_accepted_records_empties_the_table_and_is_logged(spark,
     assert rows(store.read(load.INGESTION_LOG), *LOG_COUNTS)[-1] == (2, 0, 0, 0)
 
 
+class IdsOnlyStore(Store):
+    """A store whose files of calls and rejects hold only the ids, so that nothing else can be read back."""
+
+    def write_rows(self, table, rows):
+        if table in (load.CALLS, load.REJECTED_RECORDS):
+            rows = rows.drop(*set(rows.columns) - {"call_id", PART_COLUMN})
+        return super().write_rows(table, rows)
+
+
+def test_a_load_is_summed_up_without_reading_its_files_back(spark, store):
+    summary = load.full_refresh(IdsOnlyStore(spark, store.location), raw_frame(spark, BATCH))
+    assert summary == load.LoadSummary(1, {"medium": 2}, {"duplicate": 1, "bad_type": 1}, amounts_imputed=1)
+
+
+@pytest.mark.usefixtures("large_data_plans")
+@pytest.mark.parametrize("batch", [messy_records(200), [record(call_id=None)] * 2, [record(call_id="")], []])
+def test_a_summary_agrees_with_the_stored_rows(spark, store, batch):
+    summary = load.full_refresh(store, raw_frame(spark, batch))
+    calls, rejects = store.read(load.CALLS), store.read(load.REJECTED_RECORDS)
+    assert summary.calls_by_bucket == dict(rows(calls.groupBy("duration_bucket").count()))
+    assert summary.rejects_by_reason == dict(rows(rejects.groupBy("reason").count()))
+    assert (summary.records_read, summary.amounts_imputed) == (len(batch), calls.where("is_amount_imputed").count())
+
+
 def test_reruns_extend_an_existing_log(spark, small_dataset):
     earlier = ask_duckdb(small_dataset, f"SELECT {', '.join(LOG_COUNTS)} FROM ingestion_log ORDER BY id").to_pylist()
     *kept, first, second = rows(queries.etl_rerun_audit_log(spark, small_dataset), *LOG_COUNTS)
